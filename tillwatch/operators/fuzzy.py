@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.functions.numbers import clamp, divide_down, divide_up
-from tillwatch.operators.joins import lookup
 
 MAX_EDITS = 2
 
@@ -31,22 +31,25 @@ _MAX_SEGMENTS = 64
 
 
 def closest_names(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """(``name``, ``target_id``, ``distance``), including each probe's closest targets.
+    """Each probe's ``name`` with the other columns of its closest targets, and their ``distance``.
 
     Both inputs have distinct values of ``name``, and ``targets`` has a unique ``target_id``. A probe
     with an equal target gets that one. Any other gets every target within ``MAX_EDITS`` insertions,
     deletions and substitutions of code points.
     """
-    targets = targets.select("name", "target_id")
-    equal = probes.join(targets, "name").select("name", "target_id", F.lit(0).alias("distance"))
+    equal = probes.select("name").join(targets, "name").withColumn("distance", F.lit(0))
     mistyped = probes.join(targets, "name", "left_anti")
-
     index = _signatures(targets, [(0, 0)]).select("signature", "target_id")
-    lookups = _signatures(mistyped, _GROWTH).select("signature", "name")
-    candidates = lookups.join(index, "signature").select("name", "target_id").distinct()
-    named = lookup(candidates, targets.withColumnRenamed("name", "target"), "target_id", "inner")
-    distance = F.levenshtein("name", "target", MAX_EDITS).alias("distance")
-    return equal.unionByName(named.select("name", "target_id", distance).where("distance >= 0"))
+    close = (
+        _signatures(mistyped, _GROWTH)
+        .join(index, "signature")
+        .select("name", "target_id")
+        .distinct()
+        .join(targets.withColumnRenamed("name", "target"), "target_id")
+        .withColumn("distance", F.levenshtein("name", "target", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+    )
+    return equal.unionByName(close.drop("target"))
 
 
 def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
@@ -74,7 +77,7 @@ def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         .withColumn("target_length", F.length("name") - F.col("tail_shift"))
         .where(length >= 0)
         .withColumn("segments", clamp(wanted_segments, 2, _MAX_SEGMENTS).cast("int"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - 2)))
-        .withColumn("second", F.explode(F.sequence(first + 1, segments - 1)))
+        .withColumn("first", each_of(0, segments - 2))
+        .withColumn("second", each_of(first + 1, segments - 1))
         .withColumn("signature", F.xxhash64(length, first, second, *intact))
     )

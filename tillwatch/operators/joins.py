@@ -1,4 +1,4 @@
-"""An equi-join for rows of which a single key may hold a large part."""
+"""Equi-joins for rows of which a single key may hold a large part."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.operators.sizing import fits_broadcast, has_small_inputs, shuffle_partitions
 from tillwatch.sources.workspace import materialize
 
@@ -15,6 +16,8 @@ SAMPLE_FRACTION = 0.01
 ROWS_PER_SLICE = 2_000
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# Bounds the broadcast bit filter, in 64-bit words. With a million keys, 3% of other rows pass it.
+FILTER_WORDS = 2**19
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -42,12 +45,37 @@ def lookup(
     spread = F.xxhash64(*(rows[name] for name in rows.columns), F.spark_partition_id())
     slices = F.coalesce("_slices", F.lit(1))
     salted = _with_slices(rows, hot_keys, keys).withColumn("_salt", F.pmod(spread, slices))
-    copies = _with_slices(table, hot_keys, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
+    copies = _with_slices(table, hot_keys, keys).withColumn("_salt", each_of(0, slices - 1))
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_matching(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of a large table, with few rows per key, whose key is among the ``wanted`` ones.
+
+    If the keys are too many to broadcast, a semi-join would shuffle the whole table. A bit filter of
+    their hashes, which has a fixed greatest size, then discards most other rows where they are read.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(wanted.select(keys)):
+        rows = rows_possibly_matching(rows, wanted, keys)
+    return rows.join(wanted, keys, "left_semi")
+
+
+def rows_possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the wanted keys and of some others, found without shuffling ``rows``.
+
+    A small table is not worth filtering. The key columns must have the same types on both sides.
+    """
+    if has_small_inputs(rows):
+        return rows
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The heaviest keys and the slices that each needs, stored so that both join sides agree."""
     needed = F.ceil(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_SLICE))

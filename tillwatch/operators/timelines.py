@@ -1,4 +1,4 @@
-"""Operators over days: calendars, dense series, merged intervals and spans of equal state.
+"""Operators over days: calendars, merged intervals and spans of equal state.
 
 They expect at most a few rows per key and day, so whatever they sort or collect for one key is
 bounded by the calendar and not by the size of the data.
@@ -25,38 +25,6 @@ def for_each_day(rows: DataFrame, days: DateRange, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(days.as_array()))
 
 
-def dense_series(
-    rows: DataFrame, keys: Sequence[str], offset: Column, value: str, length: int
-) -> DataFrame:
-    """One row per key with ``series``: its values by offset, and 0 where it has no row.
-
-    Offsets must be unique within a key and lie in ``range(length)``. Gaps are filled after the
-    shuffle, so empty days never cross the network.
-    """
-    point = F.struct(offset.alias("offset"), F.col(value).alias("value"))
-    points, zero = F.col("points"), F.lit(0).cast(rows.schema[value].dataType)
-
-    def with_gap_before(current: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(points, index - 1)["offset"], F.lit(-1))
-        gap = F.array_repeat(zero, current["offset"] - previous - 1)
-        return F.array_append(gap, current["value"])
-
-    tail = F.array_repeat(zero, length - 1 - F.element_at(points, -1)["offset"])
-    # Collecting a list shrinks nothing, so it is not worth starting before the shuffle.
-    collected = (
-        rows.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
-    series = F.concat(F.flatten(F.transform(points, with_gap_before)), tail)
-    return collected.select(*keys, evaluated_once(series).alias("series"))
-
-
-def evaluated_once(expression: Column) -> Column:
-    """The expression, kept from being copied into each filter that refers to it afterwards."""
-    return F.explode(F.array(expression))
-
-
 def number_runs(
     intervals: DataFrame, keys: Sequence[str], first: str, last: str, max_gap_days: int
 ) -> DataFrame:

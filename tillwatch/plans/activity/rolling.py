@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import activity_status, low_sales_flag
 from tillwatch.functions.numbers import add_up, zero_fill
-from tillwatch.operators.timelines import dense_series, for_each_day
+from tillwatch.operators.day_blocks import to_series
+from tillwatch.operators.timelines import for_each_day
 from tillwatch.plans.core.roster import merchants
-from tillwatch.plans.core.sales import merchant_day_totals
+from tillwatch.plans.core.sales import merchant_blocks
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -22,8 +23,8 @@ def rolling_status(
     The rows are unfolded from one series per merchant after the last shuffle, and never sorted.
     """
     days = settings.history
-    totals = merchant_day_totals(roster, sales, stores, days)
-    series = dense_series(totals, ["url_id"], days.offset_of("trx_date"), "trx", len(days))
+    blocks = merchant_blocks(roster, sales, stores, days)
+    series = to_series(blocks, "url_id", F.lit(days.first), len(days))
     everyone = merchants(roster).join(series, "url_id", "left")
 
     today = days.offset_of("run_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.functions.numbers import clamp, sum_where
 from tillwatch.plans.core.window import cohort_activity, day_columns
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
@@ -31,7 +32,7 @@ def active_share_by_threshold(
         .agg(F.count("*").alias("members"))
     )
     return (
-        by_total.withColumn("max_low", F.explode(F.sequence(F.lit(0), F.lit(highest_low))))
+        by_total.withColumn("max_low", each_of(0, highest_low))
         .groupBy("acc_date", "max_low", "min_low_days")
         .agg(
             F.sum("members").alias("merchants"),

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.functions.dates import month_label
-from tillwatch.functions.numbers import divide_down, divide_up, sum_where, zero_fill
-from tillwatch.operators.joins import lookup
+from tillwatch.functions.numbers import add_up, divide_down, divide_up, sum_where, zero_fill
 from tillwatch.operators.ordered import histogram, median, value_at
 from tillwatch.operators.subtotals import ALL, with_grand_total
 from tillwatch.plans.core.payments import store_starts
-from tillwatch.plans.core.sales import paid_rows, selling_days
+from tillwatch.plans.core.sales import selling_days, with_series_since_start
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -63,42 +63,23 @@ def first_sale_waits(payments: DataFrame, sales: DataFrame, settings: Settings)
 def weekly_ramp(payments: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
     """Each cohort's weekly orders by completed weeks since the first payment, silent stores too."""
     weeks_completed = divide_down(F.datediff(F.lit(settings.run_date), "start") + 1, 7)
-    starts = (
-        store_starts(payments)
-        .where(F.col("start") >= settings.history_start)
-        .select("store_id", "start", weeks_completed.cast("int").alias("weeks"))
-        .where(F.col("weeks") > 0)
-    )
-    age = F.datediff("trx_date", "start")
-    paid = paid_rows(sales, settings.history).select("store_id", "trx_date", "trx_count")
-    sold = (
-        lookup(paid, starts, "store_id", "inner")
-        .where((age >= 0) & (age < 7 * F.col("weeks")))
-        .select("store_id", "start", divide_down(age, 7).cast("int").alias("week_no"), "trx_count")
-    )
-    every_week = starts.select(
-        "store_id",
-        "start",
-        F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)).alias("week_no"),
-    )
+    starts = store_starts(payments).where((F.col("start") >= settings.history_start) & (weeks_completed > 0))
+    week_total = add_up(F.get("series", 7 * F.col("week_no") + day) for day in range(7))
     weekly = (
-        sold.unionByName(every_week, allowMissingColumns=True)
-        .groupBy("store_id", "start", "week_no")
-        .agg(zero_fill(F.sum("trx_count")).alias("trx"))
-        .withColumn("month", F.trunc("start", "month"))
+        with_series_since_start(starts, sales, settings.history, len(settings.history))
+        .withColumn("week_no", each_of(0, weeks_completed.cast("int") - 1))
+        .withColumn("trx", zero_fill(week_total))
     )
     trx, stores = F.col("trx"), F.sum("frequency")
     return (
-        histogram(weekly, ["month", "week_no"], "trx")
-        .groupBy("month", "week_no")
+        histogram(weekly, ["cohort", "week_no"], "trx")
+        .groupBy("cohort", "week_no")
         .agg(
             stores.alias("store_count"),
             (F.sum(trx.cast("double") * F.col("frequency")) / stores).alias("mean_trx"),
             median("trx").alias("median_trx"),
             (sum_where(trx > 0, "frequency") / stores).alias("selling_share"),
         )
-        .withColumn("month", month_label("month"))
-        .withColumnRenamed("month", "cohort")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.functions.dates import month_label, months_since
 from tillwatch.plans.core.payments import store_starts
 from tillwatch.plans.core.sales import selling_days
@@ -51,7 +52,7 @@ def growth_by_month(sales: DataFrame, settings: Settings) -> DataFrame:
     now, before = F.array_contains("sold_in", month), F.array_contains("sold_in", month - 1)
     is_first = F.array_min("sold_in") == month
     flows = (
-        sold.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(_last_month(settings)))))
+        sold.withColumn("month", each_of(0, _last_month(settings)))
         .groupBy("month")
         .agg(
             F.count_if(now).alias("selling_stores"),

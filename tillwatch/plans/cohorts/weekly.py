@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import each_day, week_closing
-from tillwatch.functions.numbers import sum_where
-from tillwatch.operators.joins import lookup
+from tillwatch.functions.dates import week_closing
 from tillwatch.plans.core.roster import cohort_members
-from tillwatch.plans.core.status import good_day_steps, status_spans
+from tillwatch.plans.core.status import active_by_cohort, active_spans, good_day_steps
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -27,24 +25,18 @@ def weekly_activity(
     steps = good_day_steps(roster, sales, stores, weeks, settings)
     # A step shows on the next weekly date, so changes that cancel out within a week are not seen.
     weekly_steps = steps.withColumn("day", week_closing("day", weeks.last))
-    spans = lookup(cohort_members(roster), status_spans(weekly_steps, weeks, settings), "url_id", "inner")
-
-    active, switched = F.col("active"), F.col("run_date") == F.col("first_day")
-    comparable = F.col("run_date") > weeks.first
-    counts = (
-        spans.groupBy("acc_date", "active", "first_day", "last_day")
-        .agg(F.count("*").alias("members"))
-        .withColumn("run_date", each_day("first_day", "last_day", step_days=7))
-        .groupBy("acc_date", "run_date")
-        .agg(
-            F.sum("members").alias("merchants"),
-            sum_where(active, "members").alias("active_merchants"),
-            F.when(comparable, sum_where(switched & active, "members")).alias("became_active"),
-            F.when(comparable, sum_where(switched & ~active, "members")).alias("became_non_active"),
-        )
+    spans = active_spans(weekly_steps, weeks, settings)
+
+    in_order = Window.partitionBy("acc_date").orderBy("run_date")
+    active, gained = F.col("active_merchants"), F.col("became_active")
+    active_before = F.lag(active).over(in_order)
+    return active_by_cohort(cohort_members(roster), spans, weeks, step_days=7).withColumns(
+        {
+            "became_active": F.when(active_before.isNotNull(), gained),
+            "became_non_active": active_before + gained - active,
+            "active_mean_4w": F.avg(active).over(in_order.rowsBetween(1 - SMOOTHING_WEEKS, 0)),
+        }
     )
-    recent = Window.partitionBy("acc_date").orderBy("run_date").rowsBetween(1 - SMOOTHING_WEEKS, 0)
-    return counts.withColumn("active_mean_4w", F.avg("active_merchants").over(recent))
 
 
 def cohort_weekly_trend(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange
 from tillwatch.functions.numbers import zero_fill
+from tillwatch.operators.day_blocks import pack_days, sum_blocks, to_series, unpack_days
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.timelines import dense_series
 from tillwatch.plans.core.roster import listed_stores, merchant_stores
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
@@ -31,13 +33,21 @@ def store_totals(sales: DataFrame, days: DateRange) -> DataFrame:
     return paid_rows(sales, days).groupBy("store_id").agg(F.sum("trx_count").alias("trx"))
 
 
-def store_day_totals(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
-    """(``store_id``, ``trx_date``, ``trx``) for the store-days that have paid rows.
+def store_blocks(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
+    """Each store's daily totals in day blocks.
 
     A chain's many rows per day are summed before the shuffle. From here on no store has more rows
     than the calendar has days, so joins and windows by store are safe.
     """
-    return paid_rows(sales, days).groupBy("store_id", "trx_date").agg(F.sum("trx_count").alias("trx"))
+    return pack_days(paid_rows(sales, days), ["store_id"], "trx_date", F.col("trx_count"))
+
+
+def store_day_totals(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
+    """(``store_id``, ``trx_date``, ``trx``) for the store-days that have paid rows.
+
+    The rows come partitioned by store, so per-store joins, windows and aggregates do not shuffle them.
+    """
+    return unpack_days(store_blocks(sales, days).repartition("store_id"), "trx_date", "trx")
 
 
 def selling_days(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
@@ -47,24 +57,18 @@ def selling_days(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
 
 def store_series(sales: DataFrame, days: DateRange) -> DataFrame:
     """Each store that has paid rows in ``days`` with ``series``, its total on each of those days."""
-    totals = store_day_totals(sales, days)
-    return dense_series(totals, ["store_id"], days.offset_of("trx_date"), "trx", len(days))
+    return to_series(store_blocks(sales, days), "store_id", F.lit(days.first), len(days))
 
 
-def series_since_start(starts: DataFrame, sales: DataFrame, days: DateRange, length: int) -> DataFrame:
-    """(``store_id``, ``start``, ``series``): a store's totals on its first ``length`` days.
+def with_series_since_start(
+    starts: DataFrame, sales: DataFrame, days: DateRange, length: int
+) -> DataFrame:
+    """Give each store ``series``, its totals on the ``length`` days from its ``start``.
 
-    Only sales within ``days`` are read, and a store without any on its first days has no row.
+    Only sales within ``days`` are read. A store without any around those days gets null.
     """
-    paid = paid_rows(sales, days).select("store_id", "trx_date", "trx_count")
-    totals = (
-        lookup(paid, starts.select("store_id", "start"), "store_id", "inner")
-        .withColumn("age", F.datediff("trx_date", "start"))
-        .where(F.col("age").between(0, length - 1))
-        .groupBy("store_id", "start", "age")
-        .agg(F.sum("trx_count").alias("trx"))
-    )
-    return dense_series(totals, ["store_id", "start"], F.col("age"), "trx", length)
+    blocks = store_blocks(sales, days).join(starts.select("store_id", "start"), "store_id")
+    return starts.join(to_series(blocks, "store_id", F.col("start"), length), "store_id", "left")
 
 
 def roster_sales(
@@ -93,12 +97,18 @@ def merchant_rows(
     return with_merchant(paid, roster, stores).select("url_id", "trx_date", "trx_count")
 
 
-def merchant_day_totals(
+def by_merchant(
+    blocks: DataFrame, roster: DataFrame, stores: DataFrame, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add up the stores' day blocks under the merchants that they count for."""
+    return sum_blocks(blocks.join(merchant_stores(roster, stores), "store_id"), ["url_id", *apart_by])
+
+
+def merchant_blocks(
     roster: DataFrame, sales: DataFrame, stores: DataFrame, days: DateRange
 ) -> DataFrame:
-    """(``url_id``, ``trx_date``, ``trx``) for the merchant-days that have paid rows."""
-    rows = merchant_rows(roster, sales, stores, days)
-    return rows.groupBy("url_id", "trx_date").agg(F.sum("trx_count").alias("trx"))
+    """Each merchant's daily totals in day blocks."""
+    return by_merchant(store_blocks(sales, days), roster, stores)
 
 
 def roster_paid_sales(

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import DateRange
+from tillwatch.functions.dates import DateRange, each_day
 from tillwatch.functions.labels import is_good_day
+from tillwatch.functions.numbers import clamp, sum_where
+from tillwatch.operators.day_blocks import pack_days, unpack_days
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.timelines import state_spans
-from tillwatch.plans.core.roster import merchants
-from tillwatch.plans.core.sales import merchant_day_totals, paid_rows, with_merchant
+from tillwatch.plans.core.sales import by_merchant, merchant_blocks, paid_rows
 from tillwatch.settings import Settings
 
 
@@ -44,57 +46,85 @@ def window_steps(days: DataFrame, key: str, settings: Settings, since: str = "tr
 def good_day_steps(
     roster: DataFrame, sales: DataFrame, stores: DataFrame, run_dates: DateRange, settings: Settings
 ) -> DataFrame:
-    """Steps of each merchant's ``good_days``, with a step of 0 for all on the first run date."""
-    totals = merchant_day_totals(roster, sales, stores, run_dates.with_lead_in(settings.lookback_days))
-    good = totals.where(is_good_day(F.col("trx"), settings)).select(
-        "url_id", "trx_date", F.lit(1).alias("good_days")
+    """The steps of each merchant's ``good_days`` that bear on ``run_dates``."""
+    blocks = merchant_blocks(roster, sales, stores, run_dates.with_lead_in(settings.lookback_days))
+    good = (
+        unpack_days(blocks.repartition("url_id"), "trx_date", "trx")
+        .where(is_good_day(F.col("trx"), settings))
+        .select("url_id", "trx_date", F.lit(1).alias("good_days"))
     )
-    everyone = merchants(roster).select(
-        "url_id", F.lit(run_dates.first).alias("trx_date"), F.lit(0).alias("good_days")
-    )
-    # One shuffle by merchant, before the rows double, serves the aggregate and the windows after it.
-    return window_steps(good.unionByName(everyone).repartition("url_id"), "url_id", settings)
+    return window_steps(good, "url_id", settings)
 
 
-def status_spans(steps: DataFrame, run_dates: DateRange, settings: Settings) -> DataFrame:
-    """(``url_id``, ``active``, ``first_day``, ``last_day``) for each run of dates with one status."""
+def active_spans(steps: DataFrame, run_dates: DateRange, settings: Settings) -> DataFrame:
+    """(``url_id``, ``first_day``, ``last_day``) for each run of dates on which a merchant is active."""
     spans = state_spans(steps, ["url_id"], run_dates, enough_good_days("good_days", settings))
-    return spans.withColumnRenamed("state", "active")
+    return spans.where("state").drop("state")
 
 
-def merchant_arrivals(
-    roster: DataFrame, sales: DataFrame, stores: DataFrame, settings: Settings
+def active_by_cohort(
+    members: DataFrame, active: DataFrame, run_dates: DateRange, step_days: int = 1
 ) -> DataFrame:
-    """(``url_id``, ``trx_date``, ``known_on``, ``trx``): orders by the first run that could see them.
+    """``merchants``, ``active_merchants`` and ``became_active`` per ``acc_date`` and ``run_date``.
 
-    For rows that arrived too late for any window, ``known_on`` is the day their date left it.
+    Members with equal spans are counted before the spans are unfolded into dates.
     """
-    visible_on = F.greatest("trx_date", F.col("loaded_at").cast("date"))
-    rows = paid_rows(sales).select(
-        "store_id",
-        "trx_date",
-        F.least(visible_on, leaves_window_on(settings)).alias("known_on"),
-        "trx_count",
+    spans = (
+        lookup(members, active, "url_id", "inner")
+        .groupBy("acc_date", "first_day", "last_day")
+        .agg(F.count("*").alias("active"))
+    )
+    whole_cohorts = (
+        members.groupBy("acc_date")
+        .agg(F.count("*").alias("listed"), F.lit(0).alias("active"))
+        .withColumns({"first_day": F.lit(run_dates.first), "last_day": F.lit(run_dates.last)})
+        .where(F.lit(len(run_dates) > 0))
     )
     return (
-        with_merchant(rows, roster, stores)
-        .groupBy("url_id", "trx_date", "known_on")
-        .agg(F.sum("trx_count").alias("trx"))
+        spans.unionByName(whole_cohorts, allowMissingColumns=True)
+        .withColumn("run_date", each_day("first_day", "last_day", step_days))
+        .groupBy("acc_date", "run_date")
+        .agg(
+            F.sum("listed").alias("merchants"),
+            F.sum("active").alias("active_merchants"),
+            sum_where(F.col("run_date") == F.col("first_day"), "active").alias("became_active"),
+        )
     )
 
 
+def arrival_blocks(
+    roster: DataFrame, sales: DataFrame, stores: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each merchant's orders in day blocks, apart by the ``delay`` until a run could see them.
+
+    Rows that arrived too late for any window all have the window's length as their delay.
+    """
+    lag_days = F.datediff(F.col("loaded_at").cast("date"), "trx_date")
+    rows = paid_rows(sales).withColumn("delay", clamp(lag_days, 0, settings.window_days))
+    blocks = pack_days(rows, ["store_id", "delay"], "trx_date", F.col("trx_count"))
+    return by_merchant(blocks, roster, stores, apart_by=["delay"])
+
+
 def good_day_revisions(arrivals: DataFrame, settings: Settings) -> DataFrame:
-    """The arrivals that changed a day's verdict: ``good_days`` is 1 if it became good, -1 if low."""
+    """The arrivals that changed a day's verdict, each with the date it became ``known_on``.
+
+    ``good_days`` is 1 where the day became good and -1 where a void made it low again.
+    """
     so_far = (
         Window.partitionBy("url_id", "trx_date")
-        .orderBy("known_on")
+        .orderBy("delay")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     after = is_good_day(F.col("running_trx"), settings).cast("int")
     before = is_good_day(F.col("running_trx") - F.col("trx"), settings).cast("int")
     return (
-        arrivals.repartition("url_id")
+        unpack_days(arrivals.repartition("url_id"), "trx_date", "trx")
         .withColumn("running_trx", F.sum("trx").over(so_far))
-        .select("url_id", "trx_date", "known_on", (after - before).alias("good_days"))
+        .select(
+            "url_id",
+            "trx_date",
+            F.date_add("trx_date", "delay").alias("known_on"),
+            (after - before).alias("good_days"),
+        )
         .where(F.col("good_days") != 0)
     )

@@ -1 +1 @@
-"""Figures for dashboards that trade a stated, small error for far less shuffling."""
+"""Figures for dashboards that may carry a small, stated error where that saves work."""

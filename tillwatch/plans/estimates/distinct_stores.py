@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.functions.dates import DateRange, month_label
 from tillwatch.functions.numbers import sum_where
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.subtotals import ALL, with_grand_total
 from tillwatch.operators.timelines import date_spine
 from tillwatch.plans.core.payments import store_starts
@@ -35,11 +35,13 @@ def reach_by_cohort(payments: DataFrame, sales: DataFrame) -> DataFrame:
 
     Stores that never paid form the cohort 'none'. Subtotals merge sketches, not sales rows.
     """
-    rows = selling_rows(sales).select("store_id", F.trunc("trx_date", "month").alias("month"), "trx_count")
     cells = (
-        lookup(rows, store_starts(payments).select("store_id", "cohort"), "store_id")
+        selling_rows(sales)
+        .groupBy("store_id", F.trunc("trx_date", "month").alias("month"))
+        .agg(F.sum("trx_count").alias("trx"))
+        .join(store_starts(payments), "store_id", "left")
         .groupBy(F.coalesce("cohort", F.lit("none")).alias("cohort"), "month")
-        .agg(F.sum("trx_count").alias("trx"), _store_sketch())
+        .agg(F.sum("trx").alias("trx"), _store_sketch())
         .withColumn("trx_month", month_label("month"))
     )
     labels = ["cohort", "trx_month"]
@@ -58,7 +60,7 @@ def trailing_store_counts(summaries: DataFrame, run_dates: DateRange) -> DataFra
     """Estimated distinct stores over each trailing window, from the daily summaries alone."""
     age = F.col("age")
     counts = (
-        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(TRAILING_DAYS) - 1))))
+        summaries.withColumn("age", each_of(0, max(TRAILING_DAYS) - 1))
         .withColumn("run_date", F.date_add("trx_date", age))
         .where(run_dates.holds("run_date"))
         .groupBy("run_date")

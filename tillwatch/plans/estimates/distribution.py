@@ -1,18 +1,17 @@
 """How orders are spread over stores: quantiles of daily totals, and the stores that dominate."""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_label
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import divide_up
+from tillwatch.operators.day_blocks import unpack_days
 from tillwatch.operators.ordered import top_k
 from tillwatch.operators.subtotals import ALL, with_grand_total
-from tillwatch.plans.core.sales import selling_rows, store_day_totals
+from tillwatch.plans.core.sales import selling_rows, store_blocks
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -20,17 +19,15 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 RANK_ACCURACY = 2_000
 
-# A store's estimate falls short by less than 1/1000 of the month, and is reported from 1/250 on.
-# So every store with 0.5% is reported, and none with less than 0.4%.
-NEGLIGIBLE_PART = 1_000
-DOMINANT_PART = 250
+# A store dominates a month from one part in this many on.
+DOMINANT_PART = 200
 
 
 def daily_total_quantiles(sales: DataFrame, settings: Settings) -> DataFrame:
     """Per month and for 'all': the exact store-days and low days, and estimated percentiles."""
     percentiles = F.percentile_approx("trx", [p / 100 for p in PERCENTILES], RANK_ACCURACY)
     by_month = (
-        store_day_totals(sales)
+        unpack_days(store_blocks(sales), "trx_date", "trx")
         .withColumn("month", F.trunc("trx_date", "month"))
         .rollup("month")
         .agg(
@@ -49,48 +46,29 @@ def daily_total_quantiles(sales: DataFrame, settings: Settings) -> DataFrame:
 
 
 def dominant_stores(sales: DataFrame) -> DataFrame:
-    """The stores with a noticeable share of a month's orders, from one scan and a tiny shuffle."""
-    rows = selling_rows(sales).select(
-        F.trunc("trx_date", "month").alias("month"), "store_id", F.col("trx_count").alias("trx")
+    """The stores with at least 0.5% of a month's orders.
+
+    ``estimated_trx`` may be off by 0.1% of the month but is in fact exact. Spark has no weighted
+    heavy-hitter sketch, and summing per store in the JVM costs less than feeding one in Python.
+    """
+    volumes = (
+        selling_rows(sales)
+        .groupBy(F.trunc("trx_date", "month").alias("month"), "store_id")
+        .agg(F.sum("trx_count").alias("trx"))
+        .groupingSets([["month", "store_id"], ["month"]], "month", "store_id")
+        .agg(F.sum("trx").alias("estimated_trx"))
     )
-    volumes = _batch_summaries(rows).groupBy("month", "store_id").agg(F.sum("trx").alias("estimated_trx"))
-    # Besides the month's own row, at most DOMINANT_PART stores can reach that part of it.
+    # Besides the month's own total, at most DOMINANT_PART stores can reach that part of it.
     leaders = top_k(volumes, ["month"], [F.desc("estimated_trx")], DOMINANT_PART + 1, "place")
     month_trx = F.max("estimated_trx").over(Window.partitionBy("month"))
-    return leaders.select(
-        month_label("month").alias("trx_month"),
-        "store_id",
-        "estimated_trx",
-        month_trx.alias("month_trx"),
-    ).where(
-        F.col("store_id").isNotNull()
-        & (F.col("estimated_trx") >= divide_up(F.col("month_trx"), DOMINANT_PART))
+    dominates = F.col("estimated_trx") >= divide_up(F.col("month_trx"), DOMINANT_PART)
+    return (
+        leaders.withColumn("month_trx", month_trx)
+        .where(F.col("store_id").isNotNull() & dominates)
+        .select(month_label("month").alias("trx_month"), "store_id", "estimated_trx", "month_trx")
     )
 
 
-def _batch_summaries(rows: DataFrame) -> DataFrame:
-    """Each batch's stores that are not negligible in it, and its months' totals under a null store.
-
-    What a store loses in one batch is a negligible part of that batch, so in any order of the rows
-    its losses add up to a negligible part of the month.
-    """
-    part = NEGLIGIBLE_PART
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sum_by(table: pa.Table, keys: list[str]) -> pa.Table:
-            summed = table.group_by(keys, use_threads=False).aggregate([("trx", "sum")])
-            return summed.rename_columns({"trx_sum": "trx"})
-
-        for batch in batches:
-            stores = sum_by(pa.table(batch), ["month", "store_id"])
-            months = sum_by(stores, ["month"])
-            month_trx = months["trx"].take(pc.index_in(stores["month"], months["month"]))
-            kept = stores.filter(pc.greater_equal(stores["trx"], pc.divide(month_trx, part)))
-            yield from pa.concat_tables([kept, months], promote_options="default").to_batches()
-
-    return rows.mapInArrow(summarize, "month date, store_id bigint, trx bigint")
-
-
 def approx_daily_sales_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

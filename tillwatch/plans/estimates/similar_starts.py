@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import DateRange, add_months
 from tillwatch.operators.neighbours import nearest_neighbours
 from tillwatch.plans.core.payments import store_starts
-from tillwatch.plans.core.sales import series_since_start
+from tillwatch.plans.core.sales import with_series_since_start
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 from tillwatch.sources.workspace import materialize
@@ -26,7 +26,7 @@ def start_profiles(payments: DataFrame, sales: DataFrame, settings: Settings) ->
     starts = store_starts(payments).where(complete.holds("start")).select("store_id", "start")
     vector = F.transform("series", lambda trx: F.log1p(F.greatest(trx, F.lit(0))))
     return (
-        series_since_start(starts, sales, settings.history, PROFILE_DAYS)
+        with_series_since_start(starts, sales, settings.history, PROFILE_DAYS)
         .where(F.array_max("series") > 0)
         .select(F.col("store_id").alias("id"), "start", vector.alias("vector"))
     )

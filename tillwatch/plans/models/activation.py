@@ -11,7 +11,7 @@ from tillwatch.functions.dates import DateRange
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.operators.linear import LinearModel, fit_logistic
 from tillwatch.plans.core.payments import first_payments
-from tillwatch.plans.core.sales import series_since_start
+from tillwatch.plans.core.sales import with_series_since_start
 from tillwatch.plans.models.features import (
     days_ending,
     good_count,
@@ -57,12 +57,11 @@ def new_store_examples(payments: DataFrame, sales: DataFrame, settings: Settings
         .withColumnRenamed("paid_on", "start")
         .where(observed.holds("start"))
     )
-    series = series_since_start(starts, sales, settings.history, OUTCOME_DAY + 1)
     is_known = F.date_add("start", OUTCOME_DAY) <= settings.run_date
     outcome = F.when(is_known, is_active_at(F.lit(OUTCOME_DAY), settings))
     features = _features(settings)
     return (
-        starts.join(series, ["store_id", "start"], "left")
+        with_series_since_start(starts, sales, settings.history, OUTCOME_DAY + 1)
         .withColumn("opening", days_ending(F.lit(OBSERVED_DAYS - 1), OBSERVED_DAYS))
         .withColumns(features)
         .select("store_id", "start", *features, outcome.alias("active_day_60"))

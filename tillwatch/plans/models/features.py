@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import array_total
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.settings import Settings
@@ -21,10 +22,6 @@ def last_days(days: Column, length: int, skip: int = 0) -> Column:
     return F.slice(days, -(length + skip), length)
 
 
-def array_total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def selling_count(days: Column) -> Column:
     return F.size(F.filter(days, lambda trx: trx > 0))
 

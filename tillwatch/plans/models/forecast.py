@@ -11,10 +11,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import evaluated_once, first_positive
 from tillwatch.functions.dates import DateRange
 from tillwatch.functions.numbers import add_up, divide_down
 from tillwatch.plans.core.sales import store_series
-from tillwatch.plans.models.features import array_total, days_ending, last_days
+from tillwatch.plans.models.features import days_ending, last_days
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -30,39 +31,49 @@ RHYTHM_PRIOR = 0.3
 DAILY_DECAY = 0.88
 
 
-def forecast_week(sales: DataFrame, settings: Settings) -> DataFrame:
-    """``forecast_trx`` for the seven days after the run date, learned from the days up to it.
+def _typical_day(past: Column) -> Column:
+    """The middle total of the recent selling days."""
+    ascending = F.sort_array(F.filter(last_days(past, SELLING_DAYS), lambda trx: trx > 0))
+    return F.get(ascending, divide_down(F.size(ascending) - 1, 2)).cast("double")
 
-    ``last_week_trx`` is the naive forecast, and ``actual_trx`` what the table holds for the day.
-    """
-    run_date = settings.run_date
-    days = DateRange(run_date - timedelta(PAST_DAYS - 1), run_date + timedelta(7))
-    past, typical, rhythm = F.col("past"), F.col("typical"), F.col("rhythm")
-    selling = F.sort_array(F.filter(last_days(past, SELLING_DAYS), lambda trx: trx > 0))
-    weekday_totals = F.transform(
+
+def _rhythm(past: Column, typical: Column) -> Column:
+    """Relative orders on the seven weekdays, starting with that of the first day."""
+    return F.transform(
         F.sequence(F.lit(0), F.lit(6)),
-        lambda weekday: add_up(F.get(past, weekday + 7 * week) for week in range(PAST_WEEKS)),
-    )
-    since_opening = F.sequence(
-        F.array_position(F.transform(past, lambda trx: trx > 0), True).cast("int") - 1,
-        F.lit(PAST_DAYS - 1),
+        lambda weekday: RHYTHM_PRIOR * typical
+        + add_up(F.get(past, weekday + 7 * week) for week in range(PAST_WEEKS)),
     )
 
-    def weighted(values: Column, period: int) -> Column:
-        def weigh(day: Column) -> Column:
-            return F.get(values, day % period) * F.pow(DAILY_DECAY, PAST_DAYS - 1 - day)
 
-        return array_total(F.transform(since_opening, weigh))
+def _level(past: Column, rhythm: Column) -> Column:
+    """Recent orders per unit of rhythm, over the days since the first sale."""
+    days = F.sequence(first_positive(past), F.lit(PAST_DAYS - 1))
+
+    def decayed_total(values: Column, period: int) -> Column:
+        return F.aggregate(
+            days, F.lit(0.0), lambda total, day: DAILY_DECAY * total + F.get(values, day % period)
+        )
 
-    ahead = F.col("ahead")
+    return decayed_total(past, PAST_DAYS) / decayed_total(rhythm, 7)
+
+
+def forecast_week(sales: DataFrame, settings: Settings) -> DataFrame:
+    """``forecast_trx`` for the seven days after the run date, learned from the days up to it.
+
+    ``last_week_trx`` is the naive forecast, and ``actual_trx`` what the table holds for the day.
+    """
+    days = DateRange.ending(settings.run_date + timedelta(7), PAST_DAYS + 7)
+    past, typical, rhythm, ahead = map(F.col, ("past", "typical", "rhythm", "ahead"))
+    capped = F.transform(past, lambda trx: F.least(trx, OUTLIER_FACTOR * typical))
     return (
         store_series(sales, days)
-        .where(F.array_max(F.slice("series", PAST_DAYS - SELLING_DAYS + 1, SELLING_DAYS)) > 0)
-        .withColumn("past", days_ending(F.lit(PAST_DAYS - 1), PAST_DAYS))
-        .withColumn("typical", F.get(selling, divide_down(F.size(selling) - 1, 2)).cast("double"))
-        .withColumn("past", F.transform(past, lambda trx: F.least(trx, OUTLIER_FACTOR * typical)))
-        .withColumn("rhythm", F.transform(weekday_totals, lambda trx: trx + RHYTHM_PRIOR * typical))
-        .withColumn("level", weighted(past, PAST_DAYS) / weighted(rhythm, 7))
+        .withColumn("past", evaluated_once(days_ending(F.lit(PAST_DAYS - 1), PAST_DAYS)))
+        .withColumn("typical", evaluated_once(_typical_day(past)))
+        .where(typical.isNotNull())
+        .withColumn("past", evaluated_once(capped))
+        .withColumn("rhythm", evaluated_once(_rhythm(past, typical)))
+        .withColumn("level", _level(past, rhythm))
         .select("store_id", "series", "level", F.posexplode(rhythm).alias("ahead", "weekday"))
         .select(
             "store_id",

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import first_positive
 from tillwatch.functions.dates import DateRange
 from tillwatch.functions.labels import NON_ACTIVE
 from tillwatch.functions.numbers import zero_fill
@@ -36,7 +37,7 @@ def _features(settings: Settings) -> dict[str, Column]:
     """How far above the threshold a store sells, how regularly, and in which direction it moves."""
     past = F.col("past")
     week, fortnight = last_days(past, 7), last_days(past, 14)
-    days_open = PAST_DAYS + 1 - F.array_position(F.transform(past, lambda trx: trx > 0), True)
+    days_open = PAST_DAYS - first_positive(past)
     safe_level = F.log1p(F.lit(3 * settings.max_low_sales))
     return {
         "level": zero_fill(selling_level(week)),

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import array_total, each_of
 from tillwatch.functions.numbers import clamp
 from tillwatch.operators.linear import LinearModel, fit_least_squares
 from tillwatch.plans.core.payments import first_payments
 from tillwatch.plans.core.roster import onboarding_days
 from tillwatch.plans.core.sales import store_series
 from tillwatch.plans.models.features import (
-    array_total,
     days_ending,
     last_days,
     log_count,
@@ -88,7 +88,7 @@ def listed_store_histories(
 
 def train_uplift_model(histories: DataFrame, settings: Settings) -> UpliftModel:
     """Learn from the weekly looks at waiting stores whose outcome is known by the run date."""
-    weekly = F.explode(F.sequence(F.lit(0), F.lit(MAX_AGE_DAYS), F.lit(7)))
+    weekly = each_of(0, MAX_AGE_DAYS, step=7)
     looks = histories.where(F.col("start") >= settings.history_start).withColumn("days_waiting", weekly)
     outcome_end = F.col("eve") + 7 + OUTCOME_DAYS
     outcome = F.log1p(array_total(days_ending(outcome_end, OUTCOME_DAYS)) / OUTCOME_DAYS)

@@ -9,10 +9,10 @@ from tillwatch.functions.dates import each_day, month_label
 from tillwatch.functions.numbers import sum_where
 from tillwatch.operators.timelines import date_spine, state_spans
 from tillwatch.plans.core.status import (
+    arrival_blocks,
     enough_good_days,
     good_day_revisions,
     leaves_window_on,
-    merchant_arrivals,
 )
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
@@ -56,7 +56,7 @@ def status_restatements(
         step(leaves_window_on(settings), -change, -change),
     )
     recorded = sales.where(settings.history.holds("trx_date"))
-    revisions = good_day_revisions(merchant_arrivals(roster, recorded, stores, settings), settings)
+    revisions = good_day_revisions(arrival_blocks(roster, recorded, stores, settings), settings)
     verdicts = F.struct(
         enough_good_days("good_then", settings).alias("then"),
         enough_good_days("good_now", settings).alias("now"),

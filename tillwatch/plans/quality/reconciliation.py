@@ -100,7 +100,7 @@ def suggest_stores(roster: DataFrame, stores: DataFrame) -> DataFrame:
     names = reusable(names, "store-names")
     best = F.min(F.struct("distance", "store_id", "registered_url", "tied_stores"))
     suggestions = (
-        lookup(closest_names(wanted.select("name").distinct(), names), names.drop("name"), "target_id")
+        closest_names(wanted.select("name").distinct(), names)
         .groupBy("name", "distance")
         .agg(
             F.min("target_id").alias("store_id"),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange, each_day
 from tillwatch.functions.labels import low_sales_flag
+from tillwatch.operators.day_blocks import pack_days, unpack_days
 from tillwatch.operators.distinct import count_distinct_where
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.timelines import state_spans
-from tillwatch.plans.core.sales import merchant_rows
-from tillwatch.plans.core.status import status_spans, window_steps
+from tillwatch.plans.core.sales import by_merchant, paid_rows
+from tillwatch.plans.core.status import active_spans, window_steps
 from tillwatch.plans.reports.cohorts import RUN_DATE, finish_report, onboarding_counts, store_key
 from tillwatch.plans.reports.publish import ReportFolder
 from tillwatch.plans.reports.summary import labelled_entries
@@ -32,13 +33,13 @@ def build_report_history(
     Only two counts depend on the date. The others are taken once and repeated.
     """
     entries = labelled_entries(roster, settings).where(F.col("acc_date").isNotNull())
-    active = _active_spans(roster, sales, stores, run_dates, settings)
+    active = _reported_active(roster, sales, stores, run_dates, settings)
     by_date = _activity_by_date(entries, active, run_dates, settings)
     fixed = count_distinct_where(entries, ["acc_date"], onboarding_counts(settings))
     return finish_report(by_date.join(fixed, "acc_date"), settings)
 
 
-def _active_spans(
+def _reported_active(
     roster: DataFrame, sales: DataFrame, stores: DataFrame, run_dates: DateRange, settings: Settings
 ) -> DataFrame:
     """The runs of dates on which each merchant is active.
@@ -46,18 +47,19 @@ def _active_spans(
     A day is worth one good day less its low flags. Under the classic rules, which flag every sales
     row, that can be negative.
     """
+    trx, summed = F.col("trx_count"), F.col("summed")
     if settings.corrected:
-        low_flags = low_sales_flag(F.sum("trx_count"), settings)
+        per_row, low_flags = trx, low_sales_flag(summed, settings)
     else:
-        low_flags = F.sum(low_sales_flag(F.col("trx_count"), settings))
+        per_row, low_flags = low_sales_flag(trx, settings), summed
+    rows = paid_rows(sales, run_dates.with_lead_in(settings.lookback_days))
+    blocks = by_merchant(pack_days(rows, ["store_id"], "trx_date", per_row), roster, stores)
     worth = (
-        merchant_rows(roster, sales, stores, run_dates.with_lead_in(settings.lookback_days))
-        .groupBy("url_id", "trx_date")
-        .agg((1 - low_flags).alias("good_days"))
+        unpack_days(blocks.repartition("url_id"), "trx_date", "summed")
+        .select("url_id", "trx_date", (1 - low_flags).alias("good_days"))
         .where(F.col("good_days") != 0)
     )
-    steps = window_steps(worth.repartition("url_id"), "url_id", settings)
-    return status_spans(steps, run_dates, settings).where("active").drop("active")
+    return active_spans(window_steps(worth, "url_id", settings), run_dates, settings)
 
 
 def _activity_by_date(

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import evaluated_once
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import add_up
-from tillwatch.operators.timelines import evaluated_once, for_each_day
+from tillwatch.operators.timelines import for_each_day
 from tillwatch.plans.core.sales import store_series
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables

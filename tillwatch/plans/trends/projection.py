@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.functions.dates import week_closing
 from tillwatch.functions.labels import first_match, is_good_day
 from tillwatch.functions.numbers import add_up, divide_down, sum_where
@@ -78,7 +79,7 @@ def project_states(sales: DataFrame, settings: Settings, horizon_weeks: int = 26
 
     mix = F.aggregate(F.array_repeat(F.lit(1), "weeks_ahead"), "today", one_week_later)
     by_state = F.explode(F.map_from_arrays(F.lit(STATES), mix))
-    weeks_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_weeks)))
+    weeks_ahead = each_of(0, horizon_weeks)
     return chain.withColumn("weeks_ahead", weeks_ahead).select(
         "weeks_ahead", by_state.alias("state", "expected_stores")
     )

@@ -67,12 +67,14 @@ class MergedSales:
         return self._table.read().where(~F.col("deleted")).drop("deleted")
 
 
-def merge_sales_changes(tables: Tables, folder: str) -> DataFrame:
+def merge_sales_changes(tables: Tables, folder: str, compact: bool = False) -> DataFrame:
     """Apply the change log to the table in ``folder``, which the first run copies from the sales."""
     table = MergedSales(tables.spark, folder)
     if not table.exists():
         table.initialize(tables.sales)
     table.merge(tables.sales_changes)
+    if compact:
+        table.compact()
     return table.read()
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange
 from tillwatch.functions.labels import status_label
-from tillwatch.plans.core.status import good_day_steps, status_spans
+from tillwatch.plans.core.roster import merchants
+from tillwatch.plans.core.status import active_spans, good_day_steps
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 from tillwatch.sources.versioned import UpsertTable, date_of, version_of
@@ -42,15 +43,28 @@ class StatusHistory:
         if not new_dates:
             return
         steps = good_day_steps(tables.roster, tables.sales, tables.stores, new_dates, settings)
-        runs = status_spans(steps, new_dates, settings).select(
-            "url_id",
-            status_label(F.col("active")).alias("status"),
-            F.col("first_day").alias("valid_from"),
-        )
+        runs = _status_runs(merchants(tables.roster), active_spans(steps, new_dates, settings), new_dates)
         current = self.read().where(F.col("valid_to").isNull())
         self._table.upsert(_continue_versions(current, runs), version_of(settings.run_date))
 
 
+def _status_runs(everyone: DataFrame, active: DataFrame, dates: DateRange) -> DataFrame:
+    """Each merchant's status on the first date, and on every date on which it changes."""
+
+    def switch(day: Column, to_active: bool) -> Column:
+        return F.struct(day.alias("valid_from"), F.lit(to_active).alias("active"))
+
+    on_and_off = F.array(switch(F.col("first_day"), True), switch(F.date_add("last_day", 1), False))
+    return (
+        active.select("url_id", F.inline(on_and_off))
+        .union(everyone.select("url_id", F.lit(dates.first), F.lit(False)))
+        .where(dates.holds("valid_from"))
+        .repartition("url_id")
+        .groupBy("url_id", "valid_from")
+        .agg(status_label(F.bool_or("active")).alias("status"))
+    )
+
+
 def _continue_versions(current: DataFrame, runs: DataFrame) -> DataFrame:
     """The versions that later runs open, and the current versions that they close."""
     in_order = Window.partitionBy("url_id").orderBy("valid_from")

@@ -11,6 +11,8 @@ from tillwatch.functions.dates import DateRange
 from tillwatch.sources import filesystem
 from tillwatch.sources.workspace import cached
 
+_HISTORY_WRITERS = 8
+
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, old columns included, and return it as stored."""
@@ -46,7 +48,7 @@ def write_screened(rows: DataFrame, rejected: Column, folder: str) -> Screened:
 
 @dataclass(frozen=True)
 class DatedHistory:
-    """A table with one partition per run date. Columns are matched by name."""
+    """A table of small reports with one partition per run date. Columns are matched by name."""
 
     spark: SparkSession
     path: str
@@ -81,5 +83,7 @@ class DatedHistory:
             write_snapshot(nothing, f"{self.path}/{self.date_column}={day}")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # One file per date. The fixed task count keeps a backfill's many small files parallel.
+        by_date = rows.repartition(_HISTORY_WRITERS, self.date_column)
+        writer = by_date.write.partitionBy(self.date_column).mode(mode)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -130,6 +130,13 @@ class UpsertTable:
         untouched = copy.join(changes.select(self._keys), self._keys, "left_anti")
         return newest.where(~F.col(_REMOVED)).select(copy.columns).unionByName(untouched)
 
+    def rows_of(self, version: int) -> DataFrame:
+        """The rows that one write stored."""
+        if self._changes.latest_version(before=version + 1) != version:
+            return self._copies.read_versions([version]).drop(_VERSION)
+        changes = self._changes.read_versions([version])
+        return changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows."""
         self._copies.write(rows, _next_version(self.latest_version()) if version is None else version)

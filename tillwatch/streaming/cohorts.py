@@ -8,16 +8,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import DateRange, each_day, parse_day_first
+from tillwatch.functions.dates import DateRange, parse_day_first
 from tillwatch.functions.labels import ACTIVE, is_stocked
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.timelines import for_each_day
+from tillwatch.operators.day_blocks import BLOCK_SCHEMA, overlaps
 from tillwatch.plans.core.roster import cohort_members
 from tillwatch.plans.core.status import (
+    active_by_cohort,
+    active_spans,
+    arrival_blocks,
     good_day_revisions,
-    leaves_window_on,
-    merchant_arrivals,
-    status_spans,
     window_steps,
 )
 from tillwatch.plans.core.window import day_columns, judge_by_day, store_windows, sum_by_merchant
@@ -84,7 +83,7 @@ class ReportHistory(StreamJob):
 
     @cached_property
     def _arrivals(self) -> AppendTable:
-        schema = "url_id string, trx_date date, known_on date, trx bigint"
+        schema = f"url_id string, delay int, {BLOCK_SCHEMA}"
         return AppendTable(self.spark, f"{self.folder}/arrivals", schema)
 
     @cached_property
@@ -96,8 +95,8 @@ class ReportHistory(StreamJob):
         return sales.drop("recap_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = merchant_arrivals(self.tables.roster, batch, self.tables.stores, self.settings)
-        in_time = F.col("known_on") < leaves_window_on(self.settings)
+        arrivals = arrival_blocks(self.tables.roster, batch, self.tables.stores, self.settings)
+        in_time = F.col("delay") < self.settings.window_days
         self._arrivals.write(arrivals.where(in_time), batch_id)
         open_day = batch.agg(F.max("loaded_at").cast("date")).first()[0]
         if open_day is not None and open_day > self.settings.run_dates.first:
@@ -118,21 +117,18 @@ class ReportHistory(StreamJob):
             self._history.write(self._activity_as_known(days), version_of(last))
 
     def _activity_as_known(self, days: DateRange) -> DataFrame:
-        settings, members = self.settings, cohort_members(self.tables.roster)
-        in_reach = days.with_lead_in(settings.lookback_days).holds("trx_date")
-        revisions = good_day_revisions(self._arrivals.read().where(in_reach), settings)
-        steps = window_steps(revisions, "url_id", settings, since="known_on")
-        keys = ["acc_date", "data_collection_date"]
-        active = (
-            lookup(members, status_spans(steps, days, settings).where("active"), "url_id", "inner")
-            .groupBy("acc_date", "first_day", "last_day")
-            .agg(F.count("*").alias("members"))
-            .withColumn("data_collection_date", each_day("first_day", "last_day"))
-            .groupBy(*keys)
-            .agg(F.sum("members").alias("active_merchant"))
+        settings = self.settings
+        in_reach = days.with_lead_in(settings.lookback_days)
+        arrivals = self._arrivals.read().where(overlaps(F.lit(in_reach.first), len(in_reach)))
+        steps = window_steps(good_day_revisions(arrivals, settings), "url_id", settings, "known_on")
+        spans = active_spans(steps, days, settings)
+        return active_by_cohort(cohort_members(self.tables.roster), spans, days).withColumnsRenamed(
+            {
+                "run_date": "data_collection_date",
+                "merchants": "store_acq",
+                "active_merchants": "active_merchant",
+            }
         )
-        sizes = members.groupBy("acc_date").agg(F.count("*").alias("store_acq"))
-        return for_each_day(sizes, days, "data_collection_date").join(active, keys, "left").na.fill(0)
 
 
 def onboarding_split(roster: DataFrame, settings: Settings) -> DataFrame:

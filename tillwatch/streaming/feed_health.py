@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import hour_start, local_time
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import zero_fill
-from tillwatch.operators.joins import lookup
-from tillwatch.plans.core.sales import paid_rows, store_day_totals
+from tillwatch.operators.joins import rows_matching, rows_possibly_matching
+from tillwatch.plans.core.sales import paid_rows
 from tillwatch.plans.upkeep.sales_merge import deciding_changes
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
 from tillwatch.sources.versioned import AppendTable, UpsertTable
-from tillwatch.sources.workspace import cached
+from tillwatch.sources.workspace import materialize
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
 
@@ -113,28 +113,26 @@ class SalesCorrections(StreamJob):
         return deciding_changes(changes).withColumn("is_paid", is_paid).select("recap_id", *_VALUES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._changed_rows.upsert(batch, batch_id)
-            with cached(self._shifts(batch, batch_id)) as shifts:
-                revised = self._revised_days(shifts, batch_id)
-                self._changed_days.upsert(revised, batch_id, remove=F.col("old_trx") == F.col("new_trx"))
+        self._changed_rows.upsert(batch, batch_id)
+        revised = self._revised_days(materialize(self._shifts(batch_id), "shifts"), batch_id)
+        self._changed_days.upsert(revised, batch_id, remove=F.col("old_trx") == F.col("new_trx"))
 
     def read(self) -> DataFrame:
         return self._changed_days.read()
 
-    def _shifts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _shifts(self, batch_id: int) -> DataFrame:
         """By how much the batch moves each store-day's total."""
-        changed_before = self._changed_rows.read(before=batch_id)
-        ids = batch.select("recap_id")
-        first_seen = ids.join(changed_before, "recap_id", "left_anti")
+        batch = self._changed_rows.rows_of(batch_id)
+        changed_before = rows_matching(self._changed_rows.read(before=batch_id), batch, "recap_id")
+        originals = rows_matching(self.tables.sales, batch, "recap_id")
 
         def signed(rows: DataFrame, shift: Column) -> DataFrame:
             return paid_rows(rows).select(*_STORE_DAY, shift.alias("shift"))
 
         trx = F.col("trx_count")
         return (
-            signed(self.tables.sales.join(first_seen, "recap_id", "left_semi"), -trx)
-            .union(signed(changed_before.join(ids, "recap_id", "left_semi"), -trx))
+            signed(originals.join(changed_before, "recap_id", "left_anti"), -trx)
+            .union(signed(changed_before, -trx))
             .union(signed(batch, trx))
             .groupBy(*_STORE_DAY)
             .agg(F.sum("shift").alias("shift"))
@@ -144,8 +142,12 @@ class SalesCorrections(StreamJob):
     def _revised_days(self, shifts: DataFrame, batch_id: int) -> DataFrame:
         # Naming the dates, at most one per calendar day, lets the scan skip all others.
         dates = [day for (day,) in shifts.select(F.col("trx_date").cast("string")).distinct().collect()]
-        on_those_dates = self.tables.sales.where(F.col("trx_date").isin(dates)).select(_VALUES)
-        originals = store_day_totals(lookup(on_those_dates, shifts, _STORE_DAY, "left_semi"))
+        on_those_dates = self.tables.sales.where(F.col("trx_date").isin(dates))
+        originals = (
+            rows_possibly_matching(paid_rows(on_those_dates), shifts, _STORE_DAY)
+            .groupBy(*_STORE_DAY)
+            .agg(F.sum("trx_count").alias("trx"))
+        )
         so_far = self._changed_days.read(before=batch_id).select(*_STORE_DAY, "new_trx")
         old, new = (is_good_day(F.col(name), self.settings) for name in ("old_trx", "new_trx"))
         return (

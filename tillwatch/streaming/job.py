@@ -81,8 +81,14 @@ class StreamJob(ABC):
 
     def catch_up(self, landing_dir: str) -> None:
         """Resume from the saved progress, take in all files that have arrived, and stop."""
-        streams = [read_feed(self.spark, landing_dir, table) for table in self.feeds]
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*self._open_feeds(landing_dir), availableNow=True).awaitTermination()
+
+    def follow(self, landing_dir: str, interval: str) -> None:
+        """Resume from the saved progress and keep taking in files until the query is stopped."""
+        self.start(*self._open_feeds(landing_dir), processingTime=interval).awaitTermination()
+
+    def _open_feeds(self, landing_dir: str) -> list[DataFrame]:
+        return [read_feed(self.spark, landing_dir, table) for table in self.feeds]
 
 
 @contextmanager

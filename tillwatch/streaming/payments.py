@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import each_day, month_label
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, rows_possibly_matching
 from tillwatch.plans.core.payments import dated_payments, earliest_payment
 from tillwatch.plans.core.sales import selling_rows
 from tillwatch.sources.versioned import AppendTable, UpsertTable
@@ -60,12 +60,11 @@ def usage_after_payment(invoices: DataFrame, selling: DataFrame) -> DataFrame:
     ``selling`` may hold several partial sums of one store and day. The invoices of one store and day
     are matched as one, and by equal dates, so a chain's invoices never meet all of its sales.
     """
-    keys = ["store_id", "paid_on"]
+    keys, store_day = ["store_id", "paid_on"], ["store_id", "trx_date"]
+    usage_days = each_day("paid_on", F.date_add("paid_on", USAGE_DAYS - 1))
+    wanted = invoices.select(keys).distinct().withColumn("trx_date", usage_days)
     usage = (
-        invoices.select(keys)
-        .distinct()
-        .withColumn("trx_date", each_day("paid_on", F.date_add("paid_on", USAGE_DAYS - 1)))
-        .join(selling, ["store_id", "trx_date"])
+        wanted.join(rows_possibly_matching(selling, wanted, store_day), store_day)
         .groupBy(*keys)
         .agg(
             F.min("trx_date").alias("first_sale_on"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
+from tillwatch.sources import filesystem
 from tillwatch.sources.tables import Tables
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.job import StreamJob
@@ -38,6 +39,8 @@ def replay(job: StreamJob, landing_dir: str, deliveries: int = 3) -> None:
     The job stops after every delivery and resumes from its saved progress, just as it does when a
     scheduler runs it. Files that land later carry on from where the replay ended.
     """
+    if any(filesystem.list_names(job.spark, f"{landing_dir}/{table}") for table in job.feeds):
+        raise ValueError(f"{landing_dir} already holds files, and a replay would deliver rows twice")
     parts = {
         table: split_by_arrival(job.tables.read(table), ARRIVAL[table], deliveries)
         for table in job.feeds

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_good_day, low_sales_flag
+from tillwatch.operators.day_blocks import BLOCK_SCHEMA, first_day_in_block, sum_blocks, unpack_days
+from tillwatch.operators.joins import rows_matching
 from tillwatch.operators.timelines import number_runs
-from tillwatch.plans.core.sales import paid_rows, selling_rows, store_day_totals
+from tillwatch.plans.core.sales import paid_rows, selling_rows, store_blocks, store_day_totals
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.versioned import AppendTable, UpsertTable
 from tillwatch.sources.workspace import cached
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
 
-STORE_DAY_SCHEMA = "store_id bigint, trx_date date, trx bigint"
-
 
 class DailyTotals(StreamJob):
     """Each store's paid total and low-sales flag per day. A late row revises its day."""
@@ -79,7 +79,7 @@ class ActivationDates(StreamJob):
 
     @cached_property
     def _ledger(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/ledger", STORE_DAY_SCHEMA)
+        return AppendTable(self.spark, f"{self.folder}/ledger", f"store_id bigint, {BLOCK_SCHEMA}")
 
     @cached_property
     def _activations(self) -> UpsertTable:
@@ -90,24 +90,19 @@ class ActivationDates(StreamJob):
         return paid_rows(sales).select("store_id", "trx_date", "is_paid", "trx_count")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.write(store_day_totals(batch), batch_id)
+        self._ledger.write(store_blocks(batch), batch_id)
         was_activated = F.col("activated_on").isNotNull()
         open_stores = (
             self._ledger.read_versions([batch_id])
             .groupBy("store_id")
-            .agg(F.min("trx_date").alias("changed_from"))
+            .agg(F.min(first_day_in_block()).alias("changed_from"))
             .join(self._activations.read(before=batch_id), "store_id", "left")
             .where(~was_activated | (F.col("changed_from") <= F.col("activated_on")))
             .select("store_id", was_activated.alias("was_activated"))
         )
         with cached(open_stores):
-            totals = (
-                self._ledger.read()
-                .join(open_stores, "store_id", "left_semi")
-                .repartition("store_id")
-                .groupBy("store_id", "trx_date")
-                .agg(F.sum("trx").alias("trx"))
-            )
+            history = rows_matching(self._ledger.read(), open_stores, "store_id").repartition("store_id")
+            totals = unpack_days(sum_blocks(history, ["store_id"]), "trx_date", "trx")
             judged = open_stores.join(first_activations(totals, self.settings), "store_id", "left")
             not_activated = F.col("activated_on").isNull()
             changes = judged.where(F.col("was_activated") | ~not_activated)
