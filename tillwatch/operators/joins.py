@@ -41,10 +41,11 @@ def lookup(
     if hot_keys.isEmpty():
         return rows.join(table, keys, how)
 
-    # The partition id parts exact copies, and unlike a random salt it is the same on a task retry.
-    spread = F.xxhash64(*(rows[name] for name in rows.columns), F.spark_partition_id())
+    # Salting by source partition parts even exact copies, and unlike a random salt it puts each row
+    # in the same place when a task is retried.
     slices = F.coalesce("_slices", F.lit(1))
-    salted = _with_slices(rows, hot_keys, keys).withColumn("_salt", F.pmod(spread, slices))
+    salt = F.spark_partition_id() % slices
+    salted = _with_slices(rows, hot_keys, keys).withColumn("_salt", salt)
     copies = _with_slices(table, hot_keys, keys).withColumn("_salt", each_of(0, slices - 1))
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 

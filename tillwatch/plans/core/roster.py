@@ -28,8 +28,7 @@ def prepare_roster(roster: DataFrame) -> DataFrame:
     the payment month exactly as typed.
     """
     return (
-        drop_blank_rows(roster)
-        .withColumn("onboard_date", month_label(parse_day_first(F.col("onboard_date"))))
+        roster.withColumn("onboard_date", month_label(parse_day_first(F.col("onboard_date"))))
         .withColumnRenamed("onboard_date", "onboard_month")
         .withColumn("acc_date", F.col("payment_date"))
     )
@@ -82,7 +81,7 @@ def onboarding_days(roster: DataFrame) -> DataFrame:
 
 def prepared_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster as the reports read it: no blank rows, with cohort key and onboarding month."""
-    return prepare_roster(Tables(spark, data_dir).roster)
+    return prepare_roster(drop_blank_rows(Tables(spark, data_dir).roster))
 
 
 def latest_period_roster(spark: SparkSession, data_dir: str) -> DataFrame:

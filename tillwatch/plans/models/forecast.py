@@ -37,18 +37,20 @@ def _typical_day(past: Column) -> Column:
     return F.get(ascending, divide_down(F.size(ascending) - 1, 2)).cast("double")
 
 
-def _rhythm(past: Column, typical: Column) -> Column:
-    """Relative orders on the seven weekdays, starting with that of the first day."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(6)),
-        lambda weekday: RHYTHM_PRIOR * typical
-        + add_up(F.get(past, weekday + 7 * week) for week in range(PAST_WEEKS)),
-    )
+def _rhythm(past: Column, opening: Column, typical: Column) -> Column:
+    """Mean orders since the first sale on each weekday, starting with that of the first day."""
+
+    def mean_on(weekday: Column) -> Column:
+        orders = add_up(F.get(past, weekday + 7 * week) for week in range(PAST_WEEKS))
+        times_open = PAST_WEEKS - divide_up(opening - weekday, 7)
+        return (orders + RHYTHM_PRIOR * typical) / (times_open + RHYTHM_PRIOR)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(6)), mean_on)
 
 
-def _level(past: Column, rhythm: Column) -> Column:
+def _level(past: Column, opening: Column, rhythm: Column) -> Column:
     """Recent orders per unit of rhythm, over the days since the first sale."""
-    days = F.sequence(first_positive(past), F.lit(PAST_DAYS - 1))
+    days = F.sequence(opening, F.lit(PAST_DAYS - 1))
 
     def decayed_total(values: Column, period: int) -> Column:
         return F.aggregate(
@@ -64,7 +66,8 @@ def forecast_week(sales: DataFrame, settings: Settings) -> DataFrame:
     ``last_week_trx`` is the naive forecast, and ``actual_trx`` what the table holds for the day.
     """
     days = DateRange.ending(settings.run_date + timedelta(7), PAST_DAYS + 7)
-    past, typical, rhythm, ahead = map(F.col, ("past", "typical", "rhythm", "ahead"))
+    past, opening, typical = F.col("past"), F.col("opening"), F.col("typical")
+    rhythm, ahead = F.col("rhythm"), F.col("ahead")
     capped = F.transform(past, lambda trx: F.least(trx, OUTLIER_FACTOR * typical))
     return (
         store_series(sales, days)
@@ -72,8 +75,9 @@ def forecast_week(sales: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("typical", evaluated_once(_typical_day(past)))
         .where(typical.isNotNull())
         .withColumn("past", evaluated_once(capped))
-        .withColumn("rhythm", evaluated_once(_rhythm(past, typical)))
-        .withColumn("level", _level(past, rhythm))
+        .withColumn("opening", first_positive(past))
+        .withColumn("rhythm", evaluated_once(_rhythm(past, opening, typical)))
+        .withColumn("level", _level(past, opening, rhythm))
         .select("store_id", "series", "level", F.posexplode(rhythm).alias("ahead", "weekday"))
         .select(
             "store_id",

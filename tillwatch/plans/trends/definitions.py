@@ -114,3 +114,12 @@ projected AS (
 )
 SELECT * FROM projected
 """
+
+# The day factors have no closed form. The tests check that they fit these cells, given per store.
+SELLING_CELLS_SQL = f"""
+WITH {STORE_DAYS}
+SELECT list(trx_date ORDER BY trx_date) AS dates, list(trx ORDER BY trx_date) AS totals
+FROM store_days
+WHERE trx > 0 AND trx_date BETWEEN DATE '2023-02-01' AND DATE '2024-01-28'
+GROUP BY store_id
+"""

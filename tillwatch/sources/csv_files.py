@@ -9,11 +9,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillwatch.functions.text import parse_whole_number
 from tillwatch.sources.schemas import ROSTER_HEADERS, ROSTER_NUMBERS
 
-# Spark's defaults would trim cells and treat a backslash as an escape.
+# Spark's defaults would trim cells, and treat backslashes and NUL characters as escapes.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

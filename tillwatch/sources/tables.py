@@ -45,7 +45,7 @@ class Tables:
         if unknown:
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
         self.spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
         self._sources = sources
 
     def read(self, table: str) -> DataFrame:
@@ -54,9 +54,9 @@ class Tables:
         if isinstance(source, DataFrame):
             require_columns(source.columns, schema.names, table)
             return source
-        if source is None and self._data_dir is None:
+        if source is None and self.data_dir is None:
             raise ValueError(f"no location is given for the {table} table")
-        return read_table(self.spark, source or f"{self._data_dir}/{table}.parquet", schema)
+        return read_table(self.spark, source or f"{self.data_dir}/{table}.parquet", schema)
 
     @cached_property
     def roster(self) -> DataFrame:
