@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import evaluated_once, first_positive
 from tillwatch.functions.dates import DateRange
-from tillwatch.functions.numbers import add_up, divide_down
+from tillwatch.functions.numbers import add_up, divide_down, divide_up
 from tillwatch.plans.core.sales import store_series
 from tillwatch.plans.models.features import days_ending, last_days
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
