@@ -69,6 +69,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def awkward_database(spark, awkward_dir) -> str:
+    """The URL of the awkward sales and stores in Derby, inside the Spark process and serverless."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    url = "jdbc:derby:memory:awkward;create=true"
+    for table in ("sales_daily", "stores"):
+        rows = Tables(spark, awkward_dir).read(table)
+        # Spark quotes the column names, and Derby reads unquoted names as upper case.
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table)
+    return url
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

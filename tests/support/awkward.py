@@ -17,11 +17,11 @@ STORE_IDS = [*range(1, 61), -5, 0, 2**62]
 FIRST_DAY = date(2023, 1, 10)
 DAYS = 392
 
-_NAMES = ["-", "", " ", "Shop-1", " shop-2 ", "café", "café", "CAFÉ", "\U0001f600", "url_id"]
+_NAMES = ["-", "", " ", "Shop-1", " shop-2 ", "caf\u00e9", "cafe\u0301", "CAF\u00c9", "\U0001f600", "url_id"]
 _MONTHS = ["2023-02", "2023-06", "2023-11", "2023-12", "2024-01"]
 _BAD_MONTHS = ["", " 2023-11", "2023-11\n", "2023-13", "2023-11-05", "2023-02-30", "5/11/2023", 'a,"b"']
 _BAD_DATES = [
-    "", "31/02/2023", " 1/6/2023", "1/6/2023\n", "1/6/23", "2023-06-01", "0/6/2023", "١/6/2023",
+    "", "31/02/2023", " 1/6/2023", "1/6/2023\n", "1/6/23", "2023-06-01", "0/6/2023", "\u0661/6/2023",
     "29/2/2024", "1/1/0000", "1/1/0001", "31/12/9999", "10/10/1582",
 ]
 _NOTES = ["", "NULL", ' a, "b" ', "back\\slash\\", "two\r\nlines\n", "\r", "\ttab", '""', "#", "x" * 30_000]

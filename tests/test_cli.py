@@ -41,6 +41,20 @@ def test_publish_from_a_csv_roster(spark, small_dir, tmp_path):
     assert_matches_sql(ReportFolder(spark, str(tmp_path)).history.read(), DEFINITIONS["cohort_report"], small_dir)
 
 
+def test_publish_and_fetch_from_the_configured_database(
+    spark, configure, awkward_database, awkward_dir, tmp_path
+):
+    configure("spark.tillwatch.database.url", awkward_database)
+    options = f"--out {tmp_path} --run-date 2024-01-28".split()
+    main(["publish", "--from-database", "--roster", f"{awkward_dir}/roster.parquet", *options])
+    history = ReportFolder(spark, str(tmp_path)).history.read()
+    assert_matches_sql(history, DEFINITIONS["cohort_report"], awkward_dir)
+
+    main(["fetch-sales", "--data", awkward_dir, *options])
+    fetched = spark.read.parquet(f"{tmp_path}/paid_sales")
+    assert_matches_sql(fetched, DEFINITIONS["roster_paid_sales"], awkward_dir)
+
+
 @pytest.mark.parametrize(
     "command, output",
     [
@@ -48,7 +62,6 @@ def test_publish_from_a_csv_roster(spark, small_dir, tmp_path):
         ("acquire", "new_merchants/roster"),
         ("acquire --publish", "new_merchants/cohort_report"),
         ("backfill --first-date 2024-01-27", "all_periods/cohort_report"),
-        ("export", "report_export"),
         ("load-sales --loaded-before 2024-01-28", "sales_copy/rows"),
         ("merge-sales --compact", "merged_sales"),
         ("screen-sales", "screened_sales"),
@@ -68,6 +81,12 @@ def test_command_writes_its_output(run, tmp_path, command, output):
     assert list((tmp_path / output).rglob("part-*"))
 
 
+def test_export_follows_publish(run, tmp_path):
+    run("publish --latest-period")
+    run("export --edition latest_period")
+    assert len(list((tmp_path / "latest_period").glob("*_csv/*.csv"))) == 3
+
+
 def test_stream_replays_history_into_its_table(run, tmp_path):
     run(f"stream selling-spells --landing {tmp_path}/landing --replay")
     assert list((tmp_path / "streams/selling-spells/spells").rglob("part-*"))

@@ -24,7 +24,7 @@ def assert_maps(spark):
 def test_day_first_dates_must_be_exact_and_real(assert_maps):
     valid = {"3/2/2024": day("2024-02-03"), "03/02/2024": day("2024-02-03"), "29/2/2024": day("2024-02-29")}
     invalid = ["29/2/2023", "0/1/2024", "1/13/2024", "1/1/24", "1/1/0000", "2024-02-03", "", None]
-    padded = [" 3/2/2024", "3/2/2024 ", "3/2/2024\n", "3/2/2024 10:30", "٣/2/2024"]
+    padded = [" 3/2/2024", "3/2/2024 ", "3/2/2024\n", "3/2/2024 10:30", "\u0663/2/2024"]
     assert_maps(dates.parse_day_first, valid | dict.fromkeys(invalid + padded))
 
 
@@ -74,8 +74,8 @@ def test_whole_numbers_in_cells(assert_maps):
 
 
 def test_folding_touches_ascii_letters_and_outer_spaces_only(assert_maps):
-    assert_maps(text.fold_name, {" CAFÉ X\t": "cafÉ x\t"})
+    assert_maps(text.fold_name, {" CAF\u00c9 X\t": "caf\u00c9 x\t"})
 
 
 def test_canonical_spelling_composes_accents(assert_maps):
-    assert_maps(text.canonical_spelling, {" CAFÉ ": "café", "Shop": "shop", None: None})
+    assert_maps(text.canonical_spelling, {" CAFE\u0301 ": "caf\u00e9", "Shop": "shop", None: None})

@@ -12,7 +12,7 @@ from tillwatch.functions.dates import DateRange
 from tillwatch.plans.reports.acquisition import extract_and_publish
 from tillwatch.plans.reports.backfill import backfill_history
 from tillwatch.plans.reports.cohorts import build_cohort_report
-from tillwatch.plans.reports.export import REPORT_HEADERS, export_report
+from tillwatch.plans.reports.export import REPORT_HEADERS, export_published, export_report
 from tillwatch.plans.reports.publish import (
     LATEST_PERIOD,
     Publication,
@@ -87,19 +87,30 @@ def test_backfill_replaces_its_own_dates_only(tables, make_tables, tmp_path):
     assert rows_by_day == {26: 2, 27: 1, 28: 2}
 
 
-def exported_records(folder: Path) -> list[list[str]]:
-    (file,) = folder.glob("*.csv")
+def exported_records(folder: str) -> list[list[str]]:
+    (file,) = Path(folder).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
 
 
 def test_export_is_one_sorted_file_that_replaces_the_last(tables, tmp_path):
     report = build_cohort_report(tables.roster, tables.sales, tables.stores, TODAY)
-    export_report(report, str(tmp_path))
-    header, december, january = exported_records(tmp_path)
+    header, december, january = exported_records(export_report(report, str(tmp_path)))
     assert header == list(REPORT_HEADERS.values())
     assert december == ["2024-01-28", "2023-12", "1", *[""] * 6, "1", "", "", "1", "", "", "100.00"]
     assert january[1] == "2024-01"
 
-    export_report(report.where("false"), str(tmp_path))
-    assert exported_records(tmp_path) == [header]
+    assert exported_records(export_report(report.where("false"), str(tmp_path))) == [header]
+
+
+def test_snapshots_are_exported_in_order_under_the_spreadsheet_headers(spark, tables, tmp_path):
+    folder = ReportFolder(spark, str(tmp_path))
+    Publication(tables, folder, TODAY).run()
+    export_published(folder)
+
+    header, *days = exported_records(f"{folder.daily_path}_csv")
+    assert header == ["url_id", "date_trx_days", "Number of Transaction", "flag_low_sales"]
+    assert days == sorted(days) and days[7] == ["alpha", "2024-01-28", "9", "0"]
+    header, alpha, _ = exported_records(f"{folder.summary_path}_csv")
+    cells = dict(zip(header, alpha, strict=True))
+    assert (cells["2024-01-28"], cells["Periode"], cells["On Board Date"]) == ("9", "2023-12", "")

@@ -1,24 +1,20 @@
 """CSV and JDBC sources, the sinks, and the tables that survive a stopped write."""
 
 import csv
-import os
 import random
-import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, bag
+from tests.support.compare import bag
 from tests.support.frames import frame
 from tests.support.tables import day
 from tillwatch import DEFAULT_SETTINGS, Tables
 from tillwatch.functions.dates import DateRange
-from tillwatch.plans.core.definitions import ROSTER_PAID_SALES_SQL
-from tillwatch.plans.upkeep.database_extract import extract_paid_sales
 from tillwatch.sources.csv_files import read_roster_csv, write_roster_csv
-from tillwatch.sources.database import CONFIG_PREFIX, SalesDatabase
+from tillwatch.sources.database import CONFIG_PREFIX, Database
 from tillwatch.sources.schemas import ROSTER_HEADERS
 from tillwatch.sources.sinks import DatedHistory, write_screened
 from tillwatch.sources.versioned import AppendTable, SnapshotTable, UpsertTable
@@ -37,7 +33,7 @@ def write_records(path, records, line_end="\n", encoding="utf-8") -> str:
 @pytest.mark.parametrize("files", [1, 5])
 def test_csv_returns_all_text_undamaged(spark, make_tables, tmp_path, files):
     # Made-up text, pieced together from everything that CSV treats specially.
-    pieces = ['"', ",", "\\", "\r", "\n", "\r\n", "\t", " ", "\0", "#", "NULL", "﻿", "\U0001f600", "a"]
+    pieces = ['"', ",", "\\", "\r", "\n", "\r\n", "\t", " ", "\0", "#", "NULL", "\ufeff", "\U0001f600", "a"]
     chance = random.Random(files)
     entries = [
         {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in ("period", "note", "onboard_date")}
@@ -65,29 +61,24 @@ def test_csv_with_another_header_fails(spark, tmp_path, header):
         read_roster_csv(spark, str(tmp_path)).count()
 
 
-def test_database_extract_loses_and_doubles_no_row(spark, awkward_dir, tmp_path):
-    # Derby runs inside the Spark process and needs no server. It reads unquoted names as upper case.
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    url, tables = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", Tables(spark, awkward_dir)
-    tables.sales.toDF(*map(str.upper, tables.sales.columns)).write.jdbc(url, "sales_daily")
+@pytest.mark.parametrize("connections", [1, 7])
+def test_a_divided_read_loses_and_doubles_no_row(spark, awkward_database, awkward_dir, connections):
+    database, tables = Database(awkward_database, connections=connections), Tables(spark, awkward_dir)
     window = DEFAULT_SETTINGS.window
-    wanted = bag(tables.sales.where((F.col("is_paid") == 1) & window.holds("trx_date")))
-
-    for connections in (1, 7):
-        assert bag(SalesDatabase(url, connections=connections).read_paid_sales(spark, window)) == wanted
-    assert SalesDatabase(url).read_paid_sales(spark, window.shifted(400)).isEmpty()
-    extract = extract_paid_sales(tables, SalesDatabase(url), str(tmp_path), DEFAULT_SETTINGS)
-    assert_matches_sql(extract, ROSTER_PAID_SALES_SQL, awkward_dir)
+    wanted = tables.sales.where((F.col("is_paid") == 1) & window.holds("trx_date"))
+    assert bag(database.read_paid_sales(spark, window)) == bag(wanted)
+    assert database.read_paid_sales(spark, window.shifted(400)).isEmpty()
+    assert bag(database.read_stores(spark)) == bag(tables.stores)
 
 
 def test_database_settings_come_from_configuration_and_stay_out_of_logs():
     # The address and the password are made up for the test.
     given = {"url": "jdbc:mysql://db.example/pos", "connections": "3", "password": "not-a-secret"}
-    database = SalesDatabase.from_config({CONFIG_PREFIX + key: value for key, value in given.items()})
+    database = Database.from_config({CONFIG_PREFIX + key: value for key, value in given.items()})
     assert (database.connections, database.properties) == (3, {"password": "not-a-secret"})
     assert "not-a-secret" not in repr(database)
     with pytest.raises(ValueError, match="url"):
-        SalesDatabase.from_config({"spark.app.name": "other"})
+        Database.from_config({"spark.app.name": "other"})
 
 
 def test_history_replacement_also_clears_a_date_that_has_no_rows_any_more(spark, tmp_path):

@@ -38,7 +38,7 @@ def brute_force(data_dir: str) -> dict[tuple, int]:
 @pytest.fixture
 def mistyped_dir(make_dir) -> str:
     """Made-up names of every length over few letters, corrupted on purpose by up to three edits."""
-    chance, letters = random.Random(0), "abA-é\U0001f600"
+    chance, letters = random.Random(0), "abA-\u00e9\U0001f600"
 
     def mistype(name: str) -> str:
         for _ in range(chance.randrange(4)):

@@ -101,7 +101,8 @@ def test_every_sales_row_is_either_accepted_or_quarantined_whole(tables, tmp_pat
 
 def test_ingested_sheets_can_be_read_as_a_roster(spark, tables, tmp_path):
     stored = ingest_worksheets(tables.roster_sheets, str(tmp_path))
-    assert Tables(spark, roster=f"{tmp_path}/outcome=accepted").roster.count() == stored.accepted.count() > 0
+    roster = Tables(spark, roster=f"{tmp_path}/ingested_sheets/outcome=accepted").roster
+    assert roster.count() == stored.accepted.count() > 0
     raw = ["sheet_id", "row_no", F.to_json("cells")]
     quarantined = bag(stored.quarantined.select(raw))
     assert quarantined and quarantined < bag(tables.roster_sheets.select(raw))

@@ -17,10 +17,9 @@ from tillwatch.plans.quality.sales_checks import screen_sales
 from tillwatch.plans.reports import publish
 from tillwatch.plans.reports.acquisition import extract_and_publish, extract_new_merchants
 from tillwatch.plans.reports.backfill import backfill_history
-from tillwatch.plans.reports.cohorts import build_cohort_report
-from tillwatch.plans.reports.export import export_report
+from tillwatch.plans.reports.export import export_published
 from tillwatch.plans.reports.repaired import write_repaired_roster
-from tillwatch.plans.upkeep.database_extract import extract_paid_sales, fetch_window
+from tillwatch.plans.upkeep.database_extract import extract_paid_sales, fetch_stores, fetch_window
 from tillwatch.plans.upkeep.merchant_days import update_merchant_days
 from tillwatch.plans.upkeep.roster_merge import merge_acquisitions, upsert_roster_edits
 from tillwatch.plans.upkeep.sales_load import SalesCopy
@@ -31,7 +30,7 @@ from tillwatch.session import build_session
 from tillwatch.settings import Settings
 from tillwatch.sources import schemas
 from tillwatch.sources.csv_files import read_roster_csv
-from tillwatch.sources.database import CONFIG_PREFIX, SalesDatabase
+from tillwatch.sources.database import CONFIG_PREFIX, Database
 from tillwatch.sources.sinks import write_snapshot
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming.cohorts import CohortActivity, OnboardingFunnel, ReportHistory
@@ -77,15 +76,14 @@ def _backfill(tables: Tables, settings: Settings, args: argparse.Namespace) -> N
 
 
 def _export(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
-    """Write the cohort report as one CSV file for spreadsheets."""
-    report = build_cohort_report(tables.roster, tables.sales, tables.stores, settings)
-    export_report(report, f"{args.out}/report_export")
+    """Export the published tables as CSV for spreadsheets."""
+    export_published(publish.ReportFolder(tables.spark, args.out, args.edition))
 
 
 def _fetch_sales(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """Fetch the window's paid sales of roster stores from the configured database."""
-    database = SalesDatabase.from_config(tables.spark.conf.getAll)
-    extract_paid_sales(tables, database, f"{args.out}/paid_sales", settings)
+    database = Database.from_config(tables.spark.conf.getAll)
+    extract_paid_sales(tables, database, args.out, settings)
 
 
 def _load_sales(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
@@ -100,22 +98,22 @@ def _merge_sales(tables: Tables, settings: Settings, args: argparse.Namespace) -
 
 def _screen_sales(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """Split the sales rows into usable ones and a quarantine."""
-    screen_sales(tables.sales, tables.stores, f"{args.out}/screened_sales")
+    screen_sales(tables.sales, tables.stores, args.out)
 
 
 def _ingest_sheets(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """Turn raw worksheet grids into a typed roster and a quarantine."""
-    ingest_worksheets(tables.roster_sheets, f"{args.out}/ingested_sheets")
+    ingest_worksheets(tables.roster_sheets, args.out)
 
 
 def _check_roster(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """List the roster entries that distort the report."""
-    validate_roster(tables.roster, f"{args.out}/roster_issues")
+    validate_roster(tables.roster, args.out)
 
 
 def _repair_roster(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """Write the roster with identifiers and payment months repaired."""
-    write_repaired_roster(tables, f"{args.out}/repaired_roster")
+    write_repaired_roster(tables, args.out)
 
 
 def _edit_roster(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
@@ -207,13 +205,15 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--replace-history", action="store_true", help="replace the run date's history rows"
         )
-    command("backfill", _backfill).add_argument("--first-date", type=date.fromisoformat)
-    for options in (nightly, acquire, command("export", _export)):
         options.add_argument(
-            "--sales-from-database",
+            "--from-database",
             action="store_true",
-            help=f"read the window's sales from the database named by {CONFIG_PREFIX}*",
+            help=f"read sales and stores from the database named by {CONFIG_PREFIX}*",
         )
+    command("backfill", _backfill).add_argument("--first-date", type=date.fromisoformat)
+    command("export", _export).add_argument(
+        "--edition", choices=publish.EDITIONS, default=publish.ALL_PERIODS
+    )
     command("fetch-sales", _fetch_sales)
     command("load-sales", _load_sales).add_argument("--loaded-before", type=datetime.fromisoformat)
     command("merge-sales", _merge_sales).add_argument(
@@ -252,9 +252,10 @@ def _tables(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     sources = {table: given[table] for table in schemas.BY_TABLE if given.get(table)}
     if given.get("roster_csv"):
         sources["roster"] = read_roster_csv(spark, args.roster_csv, "\r\n" if args.crlf else "\n")
-    if given.get("sales_from_database"):
-        database = SalesDatabase.from_config(spark.conf.getAll)
+    if given.get("from_database"):
+        database = Database.from_config(spark.conf.getAll)
         sources["sales_daily"] = fetch_window(spark, database, settings)
+        sources["stores"] = fetch_stores(spark, database)
     return Tables(spark, args.data, **sources)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import evaluated_once
 from tillwatch.functions.numbers import zero_fill
+from tillwatch.operators.sizing import shuffle_partitions
 
 BLOCK_DAYS = 8
 _SLOTS = [f"slot_{slot}" for slot in range(BLOCK_DAYS)]
@@ -37,6 +38,15 @@ def sum_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.groupBy(*keys, "block").agg(*(F.sum(name).alias(name) for name in _SLOTS))
 
 
+def gather(blocks: DataFrame, key: str) -> DataFrame:
+    """Bring each key's blocks into one partition.
+
+    Blocks are small to send but unfold into much work, so the partition count is fixed: adaptive
+    execution would merge partitions by their bytes.
+    """
+    return blocks.repartition(shuffle_partitions(blocks), key)
+
+
 def unpack_days(blocks: DataFrame, day: str, value: str) -> DataFrame:
     """One row for each day that has a value. The blocks' partitioning is kept."""
     keys = [name for name in blocks.columns if name not in ("block", *_SLOTS)]
@@ -77,8 +87,7 @@ def to_series(blocks: DataFrame, key: str, first_day: Column, length: int) -> Da
     laid_out = F.concat(F.flatten(F.transform(pieces, with_gap_before)), F.array_repeat(zero, length))
     # Collecting a list shrinks nothing, so it is not worth starting before the shuffle.
     return (
-        blocks.where(overlaps(first_day, length))
-        .repartition(key)
+        gather(blocks.where(overlaps(first_day, length)), key)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(key, evaluated_once(F.slice(laid_out, BLOCK_DAYS + 1, length)).alias("series"))

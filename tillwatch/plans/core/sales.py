@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange
 from tillwatch.functions.numbers import zero_fill
-from tillwatch.operators.day_blocks import pack_days, sum_blocks, to_series, unpack_days
+from tillwatch.operators.day_blocks import gather, pack_days, sum_blocks, to_series, unpack_days
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.core.roster import listed_stores, merchant_stores
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
@@ -47,7 +47,7 @@ def store_day_totals(sales: DataFrame, days: DateRange | None = None) -> DataFra
 
     The rows come partitioned by store, so per-store joins, windows and aggregates do not shuffle them.
     """
-    return unpack_days(store_blocks(sales, days).repartition("store_id"), "trx_date", "trx")
+    return unpack_days(gather(store_blocks(sales, days), "store_id"), "trx_date", "trx")
 
 
 def selling_days(sales: DataFrame, days: DateRange | None = None) -> DataFrame:

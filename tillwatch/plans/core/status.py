@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import DateRange, each_day
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import clamp, sum_where
-from tillwatch.operators.day_blocks import pack_days, unpack_days
+from tillwatch.operators.day_blocks import gather, pack_days, unpack_days
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.timelines import state_spans
 from tillwatch.plans.core.sales import by_merchant, merchant_blocks, paid_rows
@@ -49,7 +49,7 @@ def good_day_steps(
     """The steps of each merchant's ``good_days`` that bear on ``run_dates``."""
     blocks = merchant_blocks(roster, sales, stores, run_dates.with_lead_in(settings.lookback_days))
     good = (
-        unpack_days(blocks.repartition("url_id"), "trx_date", "trx")
+        unpack_days(gather(blocks, "url_id"), "trx_date", "trx")
         .where(is_good_day(F.col("trx"), settings))
         .select("url_id", "trx_date", F.lit(1).alias("good_days"))
     )
@@ -118,7 +118,7 @@ def good_day_revisions(arrivals: DataFrame, settings: Settings) -> DataFrame:
     after = is_good_day(F.col("running_trx"), settings).cast("int")
     before = is_good_day(F.col("running_trx") - F.col("trx"), settings).cast("int")
     return (
-        unpack_days(arrivals.repartition("url_id"), "trx_date", "trx")
+        unpack_days(gather(arrivals, "url_id"), "trx_date", "trx")
         .withColumn("running_trx", F.sum("trx").over(so_far))
         .select(
             "url_id",

@@ -76,16 +76,16 @@ def nearest_centre(centres: list[tuple[float, ...]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def segment_stores(sales: DataFrame, folder: str, settings: Settings, segments: int = 4) -> DataFrame:
+def segment_stores(sales: DataFrame, output_dir: str, settings: Settings, segments: int = 4) -> DataFrame:
     """Store each store's segment, and each segment's size and mean shares. Returns the former."""
     shares = weekday_shares(sales, settings)
     # A fixed layout makes the seeded start of k-means, and so the grouping, repeatable.
     shares = shares.repartition(shuffle_partitions(shares), "store_id").sortWithinPartitions("store_id")
     with cached(shares):
         segment = nearest_centre(learn_centres(shares, segments))
-        stores = write_snapshot(shares.withColumn("segment", segment), f"{folder}/stores")
+        stores = write_snapshot(shares.withColumn("segment", segment), f"{output_dir}/store_segments")
     means = [F.avg(name).alias(name) for name in SHARES]
-    write_snapshot(stores.groupBy("segment").agg(F.count("*").alias("stores"), *means), f"{folder}/segments")
+    write_snapshot(stores.groupBy("segment").agg(F.count("*").alias("stores"), *means), f"{output_dir}/segments")
     return stores
 
 

@@ -45,9 +45,9 @@ def roster_issues(roster: DataFrame) -> DataFrame:
     )
 
 
-def validate_roster(roster: DataFrame, path: str) -> DataFrame:
-    """Replace the issue list at ``path``, log the count per issue, and return it as stored."""
-    issues = write_snapshot(roster_issues(roster), path)
+def validate_roster(roster: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the table ``roster_issues``, log the count per issue, and return it as stored."""
+    issues = write_snapshot(roster_issues(roster), f"{output_dir}/roster_issues")
     for issue, entries in sorted(issues.groupBy("issue").count().collect()):
         log.info("%s: %d roster entries", issue, entries)
     return issues
@@ -80,7 +80,7 @@ def merchant_records(roster: DataFrame) -> DataFrame:
 
 def roster_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster entries that silently distort the report, with each reason."""
-    return validate_roster(Tables(spark, data_dir).roster, new_folder(spark, "roster-issues"))
+    return validate_roster(Tables(spark, data_dir).roster, new_folder(spark, "checks"))
 
 
 def roster_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

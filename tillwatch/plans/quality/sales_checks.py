@@ -36,9 +36,10 @@ def with_rejection_reason(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup(sales, register, "store_id").select(*sales.columns, reason.alias("reason"))
 
 
-def screen_sales(sales: DataFrame, stores: DataFrame, folder: str) -> Screened:
+def screen_sales(sales: DataFrame, stores: DataFrame, output_dir: str) -> Screened:
     """Store the usable sales rows, and quarantine the others whole with their reason."""
-    return write_screened(with_rejection_reason(sales, stores), F.col("reason").isNotNull(), folder)
+    checked = with_rejection_reason(sales, stores)
+    return write_screened(checked, F.col("reason").isNotNull(), f"{output_dir}/screened_sales")
 
 
 def sales_fates(
@@ -109,7 +110,7 @@ def repeated_row_impact(
 def sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the sales table and show the quarantined rows with their reason."""
     tables = Tables(spark, data_dir)
-    stored = screen_sales(tables.sales, tables.stores, new_folder(spark, "screened-sales"))
+    stored = screen_sales(tables.sales, tables.stores, new_folder(spark, "checks"))
     return stored.quarantined.select("recap_id", "store_id", "trx_date", "reason")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange, each_day
 from tillwatch.functions.labels import low_sales_flag
-from tillwatch.operators.day_blocks import pack_days, unpack_days
+from tillwatch.operators.day_blocks import gather, pack_days, unpack_days
 from tillwatch.operators.distinct import count_distinct_where
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.timelines import state_spans
@@ -55,7 +55,7 @@ def _reported_active(
     rows = paid_rows(sales, run_dates.with_lead_in(settings.lookback_days))
     blocks = by_merchant(pack_days(rows, ["store_id"], "trx_date", per_row), roster, stores)
     worth = (
-        unpack_days(blocks.repartition("url_id"), "trx_date", "summed")
+        unpack_days(gather(blocks, "url_id"), "trx_date", "summed")
         .select("url_id", "trx_date", (1 - low_flags).alias("good_days"))
         .where(F.col("good_days") != 0)
     )

@@ -1,16 +1,21 @@
-"""The cohort report as one CSV file for spreadsheet readers."""
+"""The published tables as CSV for spreadsheet readers: sorted, and under the headers they know."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.plans.reports.cohorts import PERCENTAGES, RUN_DATE, cohort_report
+from tillwatch.plans.reports.publish import ReportFolder
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.csv_files import read_cells, write_csv
+from tillwatch.sources.schemas import ROSTER_HEADERS
 from tillwatch.sources.workspace import new_folder
 
 # The headers that the readers' spreadsheets look up, odd spelling and spacing included.
+DAILY_HEADERS = {"trx_date": "date_trx_days", "trx_count": "Number of Transaction"}
 REPORT_HEADERS = {
     "data_collection_date": "Data Collection Date",
     "acc_date": "acc_date",
@@ -31,11 +36,12 @@ REPORT_HEADERS = {
 }
 
 
-def export_report(report: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by a single CSV file of a report or its history, by date and cohort.
+def export_report(report: DataFrame, output_dir: str) -> str:
+    """Replace the export of a report, or of its history, by a single file. Returns its folder.
 
-    One task writes it, which is safe for a table with one row per cohort and run date.
+    One task writes it, which is safe for a table with one row per run date and cohort.
     """
+    folder = f"{output_dir}/cohort_report_csv"
     presented = (
         report.repartition(1)
         .sortWithinPartitions(RUN_DATE, "acc_date")
@@ -43,12 +49,31 @@ def export_report(report: DataFrame, folder: str) -> None:
         .select(*(F.col(name).alias(header) for name, header in REPORT_HEADERS.items()))
     )
     write_csv(presented, folder)
+    return folder
+
+
+def export_published(published: ReportFolder) -> None:
+    """Replace the exports that lie beside the three published tables.
+
+    The snapshots grow with the roster, so they become several files, whose names continue the order.
+    """
+    daily = published.read_daily().orderBy("url_id", "trx_date")
+    write_csv(daily.withColumnsRenamed(DAILY_HEADERS), f"{published.daily_path}_csv")
+    summary = published.read_summary().orderBy("url_id")
+    write_csv(summary.toDF(*map(_summary_header, summary.columns)), f"{published.summary_path}_csv")
+    export_report(published.history.read(), published.path)
+
+
+def _summary_header(column: str) -> str:
+    day = column.removeprefix("trx_")
+    if day.isdigit():
+        return date.fromisoformat(day).isoformat()
+    return ROSTER_HEADERS.get("onboard_date" if column == "onboard_month" else column, column)
 
 
 def report_sheet_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Export the cohort report for spreadsheets and show the file cell by cell."""
-    folder = new_folder(spark, "report-export")
-    export_report(cohort_report(spark, data_dir, settings), folder)
-    return read_cells(spark, folder)
+    report = cohort_report(spark, data_dir, settings)
+    return read_cells(spark, export_report(report, new_folder(spark, "reports")))

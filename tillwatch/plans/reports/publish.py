@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 ALL_PERIODS = "all_periods"
 LATEST_PERIOD = "latest_period"
 NEW_MERCHANTS = "new_merchants"
+EDITIONS = (ALL_PERIODS, LATEST_PERIOD, NEW_MERCHANTS)
 
 
 class ReportFolder:

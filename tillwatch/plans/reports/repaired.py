@@ -42,9 +42,10 @@ def repair_roster(roster: DataFrame, stores: DataFrame) -> DataFrame:
     return registered.withColumns(repairs).select(roster.columns)
 
 
-def write_repaired_roster(tables: Tables, path: str) -> DataFrame:
-    """Replace the repaired roster at ``path`` and return it as stored."""
-    return write_snapshot(repair_roster(tables.roster, tables.stores), path)
+def write_repaired_roster(tables: Tables, output_dir: str) -> DataFrame:
+    """Replace the table ``repaired_roster`` under ``output_dir`` and return it as stored."""
+    repaired = repair_roster(tables.roster, tables.stores)
+    return write_snapshot(repaired, f"{output_dir}/repaired_roster")
 
 
 def cohort_report_repaired_roster(
@@ -52,5 +53,5 @@ def cohort_report_repaired_roster(
 ) -> DataFrame:
     """The corrected cohort report after repairing the roster from the store register."""
     tables = Tables(spark, data_dir)
-    roster = write_repaired_roster(tables, new_folder(spark, "repaired-roster"))
+    roster = write_repaired_roster(tables, new_folder(spark, "reports"))
     return build_cohort_report(roster, tables.sales, tables.stores, settings.with_corrections())

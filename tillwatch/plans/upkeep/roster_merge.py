@@ -53,7 +53,7 @@ def apply_edits(roster: DataFrame, winners: DataFrame) -> DataFrame:
         {**values, "merge_action": F.when(unchanged, "kept").otherwise("updated")}
     )
     unlisted = winners.join(merchants(roster), "url_id", "left_anti")
-    return _with_inserted(listed, unlisted)
+    return _with_inserted(listed, unlisted, roster.columns)
 
 
 def add_acquisitions(roster: DataFrame, acquired: DataFrame) -> DataFrame:
@@ -71,12 +71,13 @@ def add_acquisitions(roster: DataFrame, acquired: DataFrame) -> DataFrame:
         {**values, "merge_action": F.when(unchanged, "kept").otherwise("filled")}
     )
     unmatched = acquired.join(roster.select("invoice_no").distinct(), "invoice_no", "left_anti")
-    return _with_inserted(listed, unmatched.join(listed_stores(roster), "store_id", "left_anti"))
+    unlisted = unmatched.join(listed_stores(roster), "store_id", "left_anti")
+    return _with_inserted(listed, unlisted, roster.columns)
 
 
-def _with_inserted(listed: DataFrame, added: DataFrame) -> DataFrame:
+def _with_inserted(listed: DataFrame, added: DataFrame, columns: list[str]) -> DataFrame:
     inserted = added.withColumn("merge_action", F.lit("inserted"))
-    kept = listed.select(*schemas.ROSTER.names, "merge_action")
+    kept = listed.select(*columns, "merge_action")
     return kept.unionByName(inserted, allowMissingColumns=True)
 
 

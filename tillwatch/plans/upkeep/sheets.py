@@ -11,11 +11,11 @@ from tillwatch.sources.worksheets import USABLE, parse_worksheets
 from tillwatch.sources.workspace import new_folder
 
 
-def ingest_worksheets(sheets: DataFrame, folder: str) -> Screened:
+def ingest_worksheets(sheets: DataFrame, output_dir: str) -> Screened:
     """Store the usable rows as a roster, and the others with their verdict and raw cells."""
     rejected = F.col("verdict") != USABLE
     parsed = parse_worksheets(sheets).withColumn("cells", F.when(rejected, F.col("cells")))
-    return write_screened(parsed, rejected, folder)
+    return write_screened(parsed, rejected, f"{output_dir}/ingested_sheets")
 
 
 def roster_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading sales straight from the production database over JDBC."""
+"""Reading sales and stores straight from the production database over JDBC."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DateRange
 from tillwatch.sources import schemas
@@ -14,24 +15,26 @@ CONFIG_PREFIX = "spark.tillwatch.database."
 
 
 @dataclass(frozen=True)
-class SalesDatabase:
-    """A sales table behind a JDBC connection.
+class Database:
+    """The input tables behind a JDBC connection. The address and properties are never printed.
 
     Attributes:
         url: The JDBC URL.
-        table: A table or view with the columns of ``schemas.SALES``, or an aliased subquery that
-            renames a table's columns to those.
-        connections: How many connections read in parallel, each a range of ``recap_id``.
-        properties: Further JDBC options such as ``user`` and ``password``. Never printed.
+        sales_table: A table or view with the columns of ``schemas.SALES``, or an aliased subquery
+            that renames a table's columns to those.
+        stores_table: The same for ``schemas.STORES``.
+        connections: How many connections read in parallel, each a range of ids.
+        properties: Further JDBC options, such as ``user`` and ``password``.
     """
 
     url: str = field(repr=False)
-    table: str = "sales_daily"
+    sales_table: str = "sales_daily"
+    stores_table: str = "stores"
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_config(cls, config: Mapping[str, str]) -> SalesDatabase:
+    def from_config(cls, config: Mapping[str, str]) -> Database:
         """Build from the ``spark.tillwatch.database.*`` entries of a session's configuration."""
         options = {
             key.removeprefix(CONFIG_PREFIX): value
@@ -40,29 +43,38 @@ class SalesDatabase:
         }
         if "url" not in options:
             raise ValueError(f"{CONFIG_PREFIX}url is not set")
-        url, table = options.pop("url"), options.pop("table", cls.table)
-        return cls(url, table, int(options.pop("connections", cls.connections)), options)
+        return cls(
+            url=options.pop("url"),
+            sales_table=options.pop("salesTable", cls.sales_table),
+            stores_table=options.pop("storesTable", cls.stores_table),
+            connections=int(options.pop("connections", cls.connections)),
+            properties=options,
+        )
 
     def read_paid_sales(self, spark: SparkSession, days: DateRange) -> DataFrame:
-        """The paid rows of ``days``. The database filters, so no other row leaves it.
+        """The paid rows of ``days``. The database filters, so no other row leaves it."""
+        wanted = f"is_paid = 1 AND trx_date BETWEEN '{days.first}' AND '{days.last}'"
+        return self._read(spark, f"{self.sales_table} WHERE {wanted}", schemas.SALES, "recap_id")
+
+    def read_stores(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self.stores_table, schemas.STORES, "store_id")
 
-        The id ranges are cut from those rows' own bounds. Cut from the whole table's, they would
-        put all recent rows on the last connection. The outer ranges are open, so no row is lost.
+    def _read(self, spark: SparkSession, source: str, schema: StructType, key: str) -> DataFrame:
+        """Read in ranges of ``key`` that are cut from the wanted rows' own bounds.
+
+        Cut from the whole table's, they would put all recent rows on the last connection. The outer
+        ranges are open, so a row that arrives after the bounds were taken is not lost.
         """
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        wanted = (
-            f"FROM {self.table} "
-            f"WHERE is_paid = 1 AND trx_date BETWEEN '{days.first}' AND '{days.last}'"
-        )
-        bounds = f"(SELECT MIN(recap_id) AS first_id, MAX(recap_id) AS last_id {wanted}) bounds"
+        bounds = f"(SELECT MIN({key}) AS first_id, MAX({key}) AS last_id FROM {source}) bounds"
         first_id, last_id = spark.read.jdbc(self.url, bounds, properties=properties).first()
         rows = spark.read.jdbc(
             self.url,
-            f"(SELECT {', '.join(schemas.SALES.names)} {wanted}) paid_sales",
-            column="recap_id",
+            f"(SELECT {', '.join(schema.names)} FROM {source}) wanted",
+            column=key,
             lowerBound=first_id or 0,
             upperBound=last_id or 0,
             numPartitions=self.connections,
             properties=properties,
         )
-        return rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in schemas.SALES))
+        return rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in schema))

@@ -15,9 +15,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
+from tillwatch.operators.joins import rows_matching
 from tillwatch.sources import filesystem
+from tillwatch.sources.schemas import extended
 
 _VERSION = "version"
 _REMOVED = "is_removed"
@@ -59,7 +61,7 @@ class _VersionedFolder:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given writes, each with its ``version``."""
-        schema = StructType([*self.schema, StructField(_VERSION, LongType())])
+        schema = extended(self.schema, **{_VERSION: LongType()})
         reader = self.spark.read.schema(schema)
         if versions:
             reader = reader.option("basePath", self.path)
@@ -111,19 +113,24 @@ class UpsertTable:
         self._keys = list(keys)
         self._compact_every = compact_every
         self._copies = SnapshotTable(spark, f"{path}/full", schema)
-        change_schema = StructType([*self._copies.schema, StructField(_REMOVED, BooleanType())])
+        change_schema = extended(self._copies.schema, **{_REMOVED: BooleanType()})
         self._changes = AppendTable(spark, f"{path}/changes", change_schema)
 
     def latest_version(self, before: int | None = None) -> int | None:
         versions = (self._copies.latest_version(before), self._changes.latest_version(before))
         return max((version for version in versions if version is not None), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        copy = self._copies.read(before)
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or those whose key is in ``keys_of``. The others are then never shuffled."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys_of is None else rows_matching(rows, keys_of, self._keys)
+
+        copy = wanted(self._copies.read(before))
         pending = self._pending(before)
         if not pending:
             return copy
-        changes = newest = self._changes.read_versions(pending)
+        changes = newest = wanted(self._changes.read_versions(pending))
         if len(pending) > 1:
             recency = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
             newest = changes.withColumn("recency", recency).where(F.col("recency") == 1)

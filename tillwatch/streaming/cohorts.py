@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import DateRange, parse_day_first
 from tillwatch.functions.labels import ACTIVE, is_stocked
 from tillwatch.operators.day_blocks import BLOCK_SCHEMA, overlaps
+from tillwatch.operators.joins import lookup, rows_possibly_matching
+from tillwatch.operators.sizing import reusable
 from tillwatch.plans.core.roster import cohort_members
 from tillwatch.plans.core.status import (
     active_by_cohort,
@@ -20,7 +22,7 @@ from tillwatch.plans.core.status import (
     window_steps,
 )
 from tillwatch.plans.core.window import day_columns, judge_by_day, store_windows, sum_by_merchant
-from tillwatch.plans.upkeep.roster_merge import apply_edits, winning_edits
+from tillwatch.plans.upkeep.roster_merge import EDITABLE, apply_edits, winning_edits
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.versioned import AppendTable, SnapshotTable, UpsertTable, date_of, version_of
 from tillwatch.streaming.job import StreamJob
@@ -31,6 +33,7 @@ class CohortActivity(StreamJob):
     """Each cohort's active merchants on the run date, refreshed as the window's sales arrive.
 
     The state is one row per store. It belongs to one run date, so another date needs a new folder.
+    A day's batches touch nearly every selling store, so the counts are simply taken afresh.
     """
 
     output_mode = "update"
@@ -131,28 +134,30 @@ class ReportHistory(StreamJob):
         )
 
 
-def onboarding_split(roster: DataFrame, settings: Settings) -> DataFrame:
-    """Each cohort's merchants as onboarded by support, else on their own, else not at all."""
-    by_support, stocked = F.col("by_support"), F.col("stocked")
+def onboarding_paths(roster: DataFrame, settings: Settings, weight: int = 1) -> DataFrame:
+    """What each member adds to its cohort's counts: onboarded by support, else unaided, else not."""
+    by_support = F.bool_or(parse_day_first(F.col("onboard_date")).isNotNull())
+    stocked = F.bool_or(is_stocked(F.col("product_count"), settings))
+    counted_in = {
+        "store_acq": F.lit(True),
+        "by_support": by_support,
+        "self_onboard": ~by_support & stocked,
+        "not_onboarded": ~by_support & ~stocked,
+    }
     return (
         roster.na.drop(subset=["url_id", "payment_date"])
         .groupBy(F.col("payment_date").alias("acc_date"), "url_id")
-        .agg(
-            F.bool_or(parse_day_first(F.col("onboard_date")).isNotNull()).alias("by_support"),
-            F.bool_or(is_stocked(F.col("product_count"), settings)).alias("stocked"),
-        )
-        .groupBy("acc_date")
-        .agg(
-            F.count("*").alias("store_acq"),
-            F.count_if(by_support).alias("by_support"),
-            F.count_if(~by_support & stocked).alias("self_onboard"),
-            F.count_if(~by_support & ~stocked).alias("not_onboarded"),
-        )
+        .agg(*((holds.cast("bigint") * weight).alias(name) for name, holds in counted_in.items()))
+        .drop("url_id")
     )
 
 
 class OnboardingFunnel(StreamJob):
-    """Each cohort's onboarding counts, refreshed as the support team edits the roster."""
+    """Each cohort's onboarding counts, refreshed as the support team edits the roster.
+
+    The state holds each merchant's winning edits. The whole roster is counted once; after that a
+    batch takes the merchants it edits out of the counts and puts them back as they now stand.
+    """
 
     feeds = ("roster_edits",)
     output_mode = "update"
@@ -178,8 +183,21 @@ class OnboardingFunnel(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._winners.upsert(batch, batch_id)
-        edited = apply_edits(self.tables.roster, self._winners.read())
-        self._cohorts.write(onboarding_split(edited, self.settings), batch_id)
+        winners = self._winners.rows_of(batch_id)
+        earlier_winners = self._winners.read(before=batch_id, keys_of=winners)
+        roster = self.tables.roster.select("url_id", *EDITABLE)
+        candidates = rows_possibly_matching(roster, winners, ["url_id"])
+        entries = reusable(lookup(candidates, winners, "url_id", "left_semi"), "edited-entries")
+
+        if self._cohorts.latest_version(before=batch_id) is None:
+            so_far = onboarding_paths(roster, self.settings)
+        else:
+            so_far = self._cohorts.read(before=batch_id)
+        taken_out = onboarding_paths(apply_edits(entries, earlier_winners), self.settings, -1)
+        put_back = onboarding_paths(apply_edits(entries, winners), self.settings)
+        sums = [F.sum(name).alias(name) for name in so_far.drop("acc_date").columns]
+        cohorts = so_far.union(taken_out).union(put_back).groupBy("acc_date").agg(*sums)
+        self._cohorts.write(cohorts.where(F.col("store_acq") > 0), batch_id)
 
     def read(self) -> DataFrame:
         return self._cohorts.read()

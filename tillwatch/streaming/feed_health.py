@@ -123,7 +123,7 @@ class SalesCorrections(StreamJob):
     def _shifts(self, batch_id: int) -> DataFrame:
         """By how much the batch moves each store-day's total."""
         batch = self._changed_rows.rows_of(batch_id)
-        changed_before = rows_matching(self._changed_rows.read(before=batch_id), batch, "recap_id")
+        changed_before = self._changed_rows.read(before=batch_id, keys_of=batch)
         originals = rows_matching(self.tables.sales, batch, "recap_id")
 
         def signed(rows: DataFrame, shift: Column) -> DataFrame:
@@ -141,18 +141,18 @@ class SalesCorrections(StreamJob):
 
     def _revised_days(self, shifts: DataFrame, batch_id: int) -> DataFrame:
         # Naming the dates, at most one per calendar day, lets the scan skip all others.
-        dates = [day for (day,) in shifts.select(F.col("trx_date").cast("string")).distinct().collect()]
+        dates = [day for (day,) in shifts.select("trx_date").distinct().collect()]
         on_those_dates = self.tables.sales.where(F.col("trx_date").isin(dates))
         originals = (
             rows_possibly_matching(paid_rows(on_those_dates), shifts, _STORE_DAY)
             .groupBy(*_STORE_DAY)
             .agg(F.sum("trx_count").alias("trx"))
         )
-        so_far = self._changed_days.read(before=batch_id).select(*_STORE_DAY, "new_trx")
+        so_far = self._changed_days.read(before=batch_id, keys_of=shifts)
         old, new = (is_good_day(F.col(name), self.settings) for name in ("old_trx", "new_trx"))
         return (
             shifts.join(originals, _STORE_DAY, "left")
-            .join(so_far, _STORE_DAY, "left")
+            .join(so_far.select(*_STORE_DAY, "new_trx"), _STORE_DAY, "left")
             .withColumn("old_trx", zero_fill("trx"))
             .withColumn("new_trx", F.coalesce("new_trx", "old_trx") + F.col("shift"))
             .withColumn("flag_changed", old != new)

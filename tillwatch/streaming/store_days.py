@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_good_day, low_sales_flag
-from tillwatch.operators.day_blocks import BLOCK_SCHEMA, first_day_in_block, sum_blocks, unpack_days
+from tillwatch.operators.day_blocks import (
+    BLOCK_SCHEMA,
+    first_day_in_block,
+    gather,
+    sum_blocks,
+    unpack_days,
+)
 from tillwatch.operators.joins import rows_matching
 from tillwatch.operators.timelines import number_runs
 from tillwatch.plans.core.sales import paid_rows, selling_rows, store_blocks, store_day_totals
@@ -101,7 +107,7 @@ class ActivationDates(StreamJob):
             .select("store_id", was_activated.alias("was_activated"))
         )
         with cached(open_stores):
-            history = rows_matching(self._ledger.read(), open_stores, "store_id").repartition("store_id")
+            history = gather(rows_matching(self._ledger.read(), open_stores, "store_id"), "store_id")
             totals = unpack_days(sum_blocks(history, ["store_id"]), "trx_date", "trx")
             judged = open_stores.join(first_activations(totals, self.settings), "store_id", "left")
             not_activated = F.col("activated_on").isNull()
@@ -132,9 +138,8 @@ class SellingSpells(StreamJob):
         with cached(store_day_totals(batch)) as totals:
             day = F.col("trx_date")
             arrived = totals.withColumns({"first_day": day, "last_day": day, "days": F.array(day)})
-            stored = self._spells.read(before=batch_id)
-            pieces = stored.join(totals.select("store_id").distinct(), "store_id", "left_semi")
-            pieces = pieces.unionByName(arrived.select(stored.columns))
+            stored = self._spells.read(before=batch_id, keys_of=totals.select("store_id").distinct())
+            pieces = stored.unionByName(arrived.select(stored.columns))
             spells = (
                 number_runs(pieces, ["store_id"], "first_day", "last_day", self.settings.lookback_days)
                 .groupBy("store_id", "run_no")
