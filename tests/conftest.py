@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 from tillwatch import Tables
-from tillwatch.session import build_session
+from tillwatch.session import build_session, session_options
 
 
 @pytest.fixture(scope="session")
@@ -28,18 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Set session options for one test."""
-    before = {}
-
-    def set_option(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield set_option
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as until_the_end:
+        yield lambda key, value: until_the_end.enter_context(session_options(spark, {key: value}))
 
 
 @pytest.fixture

@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import each_of
 from tillwatch.operators.ordered import top_k
+from tillwatch.sources.tables import no_rows
 from tillwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -42,7 +44,7 @@ def nearest_neighbours(
     items = materialize(top_k(items, ["vector"], ["id"], k, "copy_no"), "items")
     pivots = _draw_pivots(items.where(F.col("copy_no") == 1))
     if not len(pivots):
-        matches = queries.sparkSession.createDataFrame([], _MATCHES)
+        matches = no_rows(queries.sparkSession, _MATCHES)
     else:
         home = _nearest_cells(pivots, 1)[0].alias("cell")
         index = materialize(items.select("id", "vector", home), "item-cells")
@@ -104,7 +106,7 @@ def _search(queries: DataFrame, index: DataFrame, pivots: np.ndarray, probes: in
         return (
             rows.join(F.broadcast(layout), "cell")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64("id"), f"{own}_blocks"))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .withColumn(f"{other}_block", each_of(0, F.col(f"{other}_blocks") - 1))
         )
 
     def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:

@@ -33,7 +33,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.numShufflePartitions()
+    """The session's partition count, or for small input no more than one per core."""
+    spark = rows.sparkSession
+    configured = spark._jconf.numShufflePartitions()
+    if has_small_inputs(rows):
+        return min(configured, spark.sparkContext.defaultParallelism)
+    return configured
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:

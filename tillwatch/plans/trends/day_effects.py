@@ -25,7 +25,6 @@ def day_factors(sales: DataFrame, settings: Settings) -> DataFrame:
     # One row per store, of at most one cell per calendar day, is all that the passes read.
     stores = (
         selling_days(sales, days)
-        .repartition("store_id")
         .groupBy("store_id")
         .agg(F.collect_list(cell).alias("cells"), F.sum(F.col("trx").cast("double")).alias("total"))
         .select(F.col("cells.offset").alias("columns"), F.col("cells.trx").alias("trx"), "total")

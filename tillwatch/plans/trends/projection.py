@@ -30,7 +30,7 @@ def weekly_state_runs(sales: DataFrame, settings: Settings) -> DataFrame:
         is_good_day(F.col("trx"), settings).cast("int").alias("good_days"),
         F.lit(1).alias("selling_days"),
     )
-    steps = window_steps(days.repartition("store_id"), "store_id", settings)
+    steps = window_steps(days, "store_id", settings)
     state = first_match(
         {"active": enough_good_days("good_days", settings), "low": F.col("selling_days") > 0},
         otherwise="silent",

@@ -14,7 +14,7 @@ from tillwatch.functions.dates import local_time, midnight_after
 from tillwatch.functions.numbers import sum_where
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, read_parts
 from tillwatch.sources.versioned import SnapshotTable
 from tillwatch.sources.workspace import new_folder
 
@@ -44,10 +44,8 @@ class SalesCopy:
 
     def read(self) -> DataFrame:
         schema = schemas.extended(schemas.SALES, load_no=IntegerType())
-        loads = [self._load_path(load_no) for load_no in self._progress.versions()]
-        reader = self._spark.read.schema(schema)
-        rows = reader.option("basePath", self._rows_path).parquet(*loads) if loads else reader.parquet()
-        return rows.select(schema.names)
+        loads = [f"load_no={load_no}" for load_no in self._progress.versions()]
+        return read_parts(self._spark, self._rows_path, loads, schema)
 
     def load(self, sales: DataFrame, loaded_before: datetime | None = None) -> Load:
         """Copy the rows not yet copied that arrived before the given time, by default all."""
@@ -67,7 +65,7 @@ class SalesCopy:
         # Rebalancing gathers each day into few files and still splits a day that is very large.
         new_rows = sales.select(schemas.SALES.names).where(is_new).hint("rebalance", "trx_date")
         writer = new_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("trx_date").parquet(self._load_path(load.load_no))
+        writer.partitionBy("trx_date").parquet(f"{self._rows_path}/load_no={load.load_no}")
         return load
 
     def record(self, load: Load) -> None:
@@ -81,9 +79,6 @@ class SalesCopy:
             return Load(0, datetime.min)
         return Load(load_no, self._progress.read().first().cutoff)
 
-    def _load_path(self, load_no: int) -> str:
-        return f"{self._rows_path}/load_no={load_no}"
-
 
 def summarize_loads(copy: DataFrame) -> DataFrame:
     """Rows and paid orders per load and sales day."""

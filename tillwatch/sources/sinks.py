@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange
 from tillwatch.sources import filesystem
+from tillwatch.sources.tables import no_rows
 from tillwatch.sources.workspace import cached
 
 _HISTORY_WRITERS = 8
@@ -57,8 +58,9 @@ class DatedHistory:
 
     def read(self) -> DataFrame:
         """All rows so far, with the date first; none before the first write."""
-        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if not filesystem.exists(self.spark, self.path):
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.select(self.date_column, *rows.drop(self.date_column).columns)
 
     def append(self, rows: DataFrame) -> None:

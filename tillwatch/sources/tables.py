@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.sources import schemas
@@ -32,6 +32,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_parts(spark: SparkSession, base: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+    """Read some ``column=value`` folders of a partitioned table. Without any, there are no rows."""
+    if not parts:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", base)
+    return reader.parquet(*(f"{base}/{part}" for part in parts)).select(schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(nulls).where(F.lit(False))
+
+
 class Tables:
     """The inputs of a run.
 
@@ -47,8 +62,14 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
         self._sources = sources
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
+
+    def _open(self, table: str) -> DataFrame:
         schema = schemas.BY_TABLE[table]
         source = self._sources.get(table)
         if isinstance(source, DataFrame):
@@ -58,37 +79,37 @@ class Tables:
             raise ValueError(f"no location is given for the {table} table")
         return read_table(self.spark, source or f"{self.data_dir}/{table}.parquet", schema)
 
-    @cached_property
+    @property
     def roster(self) -> DataFrame:
         """The hand-kept onboarding list, one row per entry."""
         return self.read("roster")
 
-    @cached_property
+    @property
     def sales(self) -> DataFrame:
         """Orders counted per store, day and paid state."""
         return self.read("sales_daily")
 
-    @cached_property
+    @property
     def stores(self) -> DataFrame:
         """The store register, one row per store."""
         return self.read("stores")
 
-    @cached_property
+    @property
     def payments(self) -> DataFrame:
         """Subscription payments. Rows with one invoice number are copies."""
         return self.read("payments")
 
-    @cached_property
+    @property
     def roster_sheets(self) -> DataFrame:
         """Roster worksheets as raw cell grids."""
         return self.read("roster_sheets")
 
-    @cached_property
+    @property
     def roster_edits(self) -> DataFrame:
         """The support team's partial edits of the roster."""
         return self.read("roster_edits")
 
-    @cached_property
+    @property
     def sales_changes(self) -> DataFrame:
         """The change log of the sales table."""
         return self.read("sales_changes")

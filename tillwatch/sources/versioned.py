@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from tillwatch.operators.joins import rows_matching
 from tillwatch.sources import filesystem
 from tillwatch.sources.schemas import extended
+from tillwatch.sources.tables import read_parts
 
 _VERSION = "version"
 _REMOVED = "is_removed"
@@ -62,10 +63,7 @@ class _VersionedFolder:
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given writes, each with its ``version``."""
         schema = extended(self.schema, **{_VERSION: LongType()})
-        reader = self.spark.read.schema(schema)
-        if versions:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        return read_parts(self.spark, self.path, [f"{_VERSION}={n}" for n in versions], schema)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"

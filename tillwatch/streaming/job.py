@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import session_options
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
 from tillwatch.sources.tables import Tables
@@ -40,16 +39,25 @@ class StreamJob(ABC):
         feeds: The tables read as streams, in the order that ``plan`` takes them. Any other table is
             read from ``tables`` and stays fixed.
         output_mode: 'update' if ``plan`` aggregates, so that a batch holds the groups it changed.
+        partitions: Into how many parts the query splits its state, by default the session's shuffle
+            partitions. Spark keeps the number of the first start for good.
     """
 
     feeds: ClassVar[tuple[str, ...]] = ("sales_daily",)
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        tables: Tables,
+        folder: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        partitions: int | None = None,
+    ):
         self.spark = tables.spark
         self.tables = tables
         self.folder = folder
         self.settings = settings
+        self.partitions = partitions
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -76,7 +84,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_OPTIONS):
+        # What the session says about state wins. A query copies the options when it starts.
+        options = {key: self.spark.conf.get(key, value) for key, value in _STATE_OPTIONS.items()}
+        if self.partitions is not None:
+            options["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with session_options(self.spark, options):
             return writer.start()
 
     def catch_up(self, landing_dir: str) -> None:
@@ -89,16 +101,3 @@ class StreamJob(ABC):
 
     def _open_feeds(self, landing_dir: str) -> list[DataFrame]:
         return [read_feed(self.spark, landing_dir, table) for table in self.feeds]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set the options that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.sizing import shuffle_partitions
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import filesystem
 from tillwatch.sources.tables import Tables
@@ -28,7 +31,7 @@ def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFram
     cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (parts - 1)
     arrived = F.col(arrival)
     bounds = [F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts]
-    middle = [(arrived > low) & (arrived <= high) for low, high in zip(bounds, bounds[1:], strict=False)]
+    middle = [(arrived > low) & (arrived <= high) for low, high in pairwise(bounds)]
     conditions = [arrived.isNull() | (arrived <= bounds[0]), *middle, arrived > bounds[-1]]
     return [rows.where(condition) for condition in conditions]
 
@@ -55,7 +58,8 @@ def replayed_result(
     job_type: type[StreamJob], spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """A job's final table after a replay of the whole input into a new folder."""
-    folder = new_folder(spark, "stream")
-    job = job_type(Tables(spark, data_dir), f"{folder}/job", settings)
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "stream")
+    partitions = max(shuffle_partitions(tables.read(table)) for table in job_type.feeds)
+    job = job_type(tables, f"{folder}/job", settings, partitions)
     replay(job, f"{folder}/landing")
     return job.finish()
