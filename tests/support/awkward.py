@@ -17,15 +17,48 @@ STORE_IDS = [*range(1, 61), -5, 0, 2**62]
 FIRST_DAY = date(2023, 1, 10)
 DAYS = 392
 
-_NAMES = ["-", "", " ", "Shop-1", " shop-2 ", "caf\u00e9", "cafe\u0301", "CAF\u00c9", "\U0001f600", "url_id"]
+_NAMES = [
+    "-",
+    "",
+    " ",
+    "Shop-1",
+    " shop-2 ",
+    "caf\u00e9",
+    "cafe\u0301",
+    "CAF\u00c9",
+    "\U0001f600",
+    "url_id",
+]
 _MONTHS = ["2023-02", "2023-06", "2023-11", "2023-12", "2024-01"]
-_BAD_MONTHS = ["", " 2023-11", "2023-11\n", "2023-13", "2023-11-05", "2023-02-30", "5/11/2023", 'a,"b"']
+_BAD_MONTHS = [
+    "", " 2023-11", "2023-11\n", "2023-13", "2023-11-05", "2023-02-30", "5/11/2023", 'a,"b"'
+]
 _BAD_DATES = [
-    "", "31/02/2023", " 1/6/2023", "1/6/2023\n", "1/6/23", "2023-06-01", "0/6/2023", "\u0661/6/2023",
+    "",
+    "31/02/2023",
+    " 1/6/2023",
+    "1/6/2023\n",
+    "1/6/23",
+    "2023-06-01",
+    "0/6/2023",
+    "\u0661/6/2023",
     "29/2/2024", "1/1/0000", "1/1/0001", "31/12/9999", "10/10/1582",
 ]
-_NOTES = ["", "NULL", ' a, "b" ', "back\\slash\\", "two\r\nlines\n", "\r", "\ttab", '""', "#", "x" * 30_000]
-_NUMBER_CELLS = ["12.0", " 12 ", "1,200", "#N/A", "12.", "-0", "12.50", "9" * 18, "9" * 19, "7\n", "+7"]
+_NOTES = [
+    "",
+    "NULL",
+    ' a, "b" ',
+    "back\\slash\\",
+    "two\r\nlines\n",
+    "\r",
+    "\ttab",
+    '""',
+    "#",
+    "x" * 30_000,
+]
+_NUMBER_CELLS = [
+    "12.0", " 12 ", "1,200", "#N/A", "12.", "-0", "12.50", "9" * 18, "9" * 19, "7\n", "+7"
+]
 _CHANNELS = ["web", "Web ", "WEB", "direct", "", "  ", "unknown"]
 
 
@@ -101,14 +134,17 @@ class _Maker:
 
     def sale(self, store_id: int, trx_date: date, busy: bool) -> dict:
         usual = self.pick(8, 9, 9, 12, 30, 31) if busy else self.pick(0, 1, 4, 8, 9)
+        wrong_clock = self.pick(date(2001, 1, 1), date(2031, 7, 19))
         arrival = trx_date + timedelta(self.pick(*[0] * 12, 1, 1, 2, 7, 8, 40, 366, -1))
         return self.with_nulls(
             {
                 "store_id": store_id,
-                "trx_date": self.pick(date(2001, 1, 1), date(2031, 7, 19)) if self.often(0.003) else trx_date,
+                "trx_date": wrong_clock if self.often(0.003) else trx_date,
                 "is_paid": self.pick(*[1] * 20, 0, 2),
                 "trx_count": self.pick(-9, -30, 10**6) if self.often(0.02) else usual,
-                "loaded_at": datetime.combine(arrival, self.pick(time(0), time(2, 30), time(12), time.max)),
+                "loaded_at": datetime.combine(
+                    arrival, self.pick(time(0), time(2, 30), time(12), time.max)
+                ),
             },
             "loaded_at",
         )
@@ -120,7 +156,9 @@ class _Maker:
             for trx_date in (FIRST_DAY + timedelta(offset) for offset in range(DAYS)):
                 if self.often(0.04):
                     mood = self.pick("shut", "slow", "busy", "busy")
-                per_day = 20 if store_id == HOT_STORE else 0 if mood == "shut" else self.pick(1, 1, 1, 1, 2)
+                per_day = 20 if store_id == HOT_STORE else 0 if mood == "shut" else self.pick(
+                    1, 1, 1, 1, 2
+                )
                 rows += (self.sale(store_id, trx_date, mood == "busy") for _ in range(per_day))
         steady = {"store_id": 58, "is_paid": 1, "trx_count": 9, "loaded_at": datetime(2024, 1, 28)}
         rows += ({**steady, "trx_date": date(2024, 1, day)} for day in range(1, 29))
@@ -131,12 +169,19 @@ class _Maker:
         rows = []
         for number in range(260):
             store_id = self.store_id()
-            edge = self.pick(date(2021, 5, 1), date(2023, 2, 1), date(2023, 10, 31), date(2024, 1, 31))
-            paid_on = max(edge if self.often(0.15) else self.day(), FIRST_DAY + timedelta(store_id % 60 * 6 - 60))
+            edge = self.pick(
+                date(2021, 5, 1), date(2023, 2, 1), date(2023, 10, 31), date(2024, 1, 31)
+            )
+            paid_on = max(
+                edge if self.often(0.15) else self.day(),
+                FIRST_DAY + timedelta(store_id % 60 * 6 - 60),
+            )
             activated = paid_on + timedelta(self.pick(0, 0, 1, 30))
             row = {
                 "invoice_no": f"INV-{number}",
-                "billing_no": self.pick("-", "", "shop-3", f"BIL-{store_id}", f"BIL-{store_id + 1}"),
+                "billing_no": self.pick(
+                    "-", "", "shop-3", f"BIL-{store_id}", f"BIL-{store_id + 1}"
+                ),
                 "store_id": store_id,
                 "data_channel": self.pick(*_CHANNELS),
                 "paid_on": paid_on,
@@ -162,7 +207,10 @@ class _Maker:
                 cells = [None if entry[name] is None else str(entry[name]) for name in columns[:-1]]
                 grid.append([*cells, "second", "overlong"][: self.pick(5, 12, 13, 14)])
             first_row = 2 if sheet_id == 7 else 1
-            rows += ({"sheet_id": sheet_id, "row_no": n, "cells": c} for n, c in enumerate(grid, first_row))
+            rows += (
+                {"sheet_id": sheet_id, "row_no": n, "cells": c}
+                for n, c in enumerate(grid, first_row)
+            )
         self.random.shuffle(rows)
         return rows
 

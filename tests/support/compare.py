@@ -43,7 +43,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
 
     if not all(actual[name].equals(expected[name]) for name in exact):
-        pairs = zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist(), strict=True)
+        pairs = zip(
+            actual.select(exact).to_pylist(), expected.select(exact).to_pylist(), strict=True
+        )
         got, wanted = next((got, wanted) for got, wanted in pairs if got != wanted)
         raise AssertionError(f"first difference: {got} instead of {wanted}")
     for name in doubles:

@@ -34,7 +34,7 @@ def sold(store_id: int, first_day: str, counts: Iterable[int | None], **columns)
 
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Write rows as Parquet. Columns left out are null, and sales rows get an id if they lack one."""
+    """Write rows as Parquet. Columns left out are null, and sales rows without an id get one."""
     if table == "sales_daily":
         rows = ({"recap_id": number, **row} for number, row in enumerate(rows, start=1))
     path.parent.mkdir(parents=True, exist_ok=True)

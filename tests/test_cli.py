@@ -19,10 +19,25 @@ ALPHA = {"period": "2024-01", "store_id": 1, "url_id": "alpha", "payment_date":
 @pytest.fixture
 def run(spark, make_dir, tmp_path):
     payment = {"invoice_no": "INV-1", "store_id": 1, "paid_on": day("2024-01-05")}
-    data_dir = make_dir(roster=[ALPHA], stores=[ALPHA], payments=[payment], sales_daily=sold(1, "2024-01-26", [3] * 3))
+    data_dir = make_dir(
+        roster=[ALPHA],
+        stores=[ALPHA],
+        payments=[payment],
+        sales_daily=sold(1, "2024-01-26", [3] * 3),
+    )
 
     def run_command(command: str) -> None:
-        main([*command.split(), "--data", data_dir, "--out", str(tmp_path), "--run-date", "2024-01-28"])
+        main(
+            [
+                *command.split(),
+                "--data",
+                data_dir,
+                "--out",
+                str(tmp_path),
+                "--run-date",
+                "2024-01-28",
+            ]
+        )
 
     return run_command
 
@@ -37,8 +52,11 @@ def test_publish_takes_look_back_and_thresholds_and_reports_its_rows(spark, run,
 
 def test_publish_from_a_csv_roster(spark, small_dir, tmp_path):
     write_roster_csv(Tables(spark, small_dir).roster, f"{tmp_path}/csv")
-    main(f"publish --data {small_dir} --roster-csv {tmp_path}/csv --out {tmp_path} --run-date 2024-01-28".split())
-    assert_matches_sql(ReportFolder(spark, str(tmp_path)).history.read(), DEFINITIONS["cohort_report"], small_dir)
+    inputs = ["--data", small_dir, "--roster-csv", f"{tmp_path}/csv"]
+    main(["publish", *inputs, "--out", str(tmp_path), "--run-date", "2024-01-28"])
+    assert_matches_sql(
+        ReportFolder(spark, str(tmp_path)).history.read(), DEFINITIONS["cohort_report"], small_dir
+    )
 
 
 def test_publish_and_fetch_from_the_configured_database(
@@ -94,4 +112,6 @@ def test_stream_replays_history_into_its_table(run, tmp_path):
 
 def test_list_describes_every_query(capsys):
     main(["list"])
-    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert (
+        [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    )

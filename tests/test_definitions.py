@@ -17,7 +17,9 @@ def test_on_typical_rows(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_on_awkward_rows_with_the_plans_for_large_input(spark, as_large, configure, awkward_dir, name):
+def test_on_awkward_rows_with_the_plans_for_large_input(
+    spark, as_large, configure, awkward_dir, name
+):
     configure("spark.sql.session.timeZone", "America/New_York")
     result = QUERIES[name](spark, awkward_dir)
 

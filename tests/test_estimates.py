@@ -11,7 +11,10 @@ from tests.support.frames import frame
 from tests.support.tables import day, sold
 from tillwatch.operators import neighbours
 from tillwatch.plans.estimates import definitions
-from tillwatch.plans.estimates.distinct_stores import approx_cohort_reach, approx_rolling_selling_stores
+from tillwatch.plans.estimates.distinct_stores import (
+    approx_cohort_reach,
+    approx_rolling_selling_stores,
+)
 from tillwatch.plans.estimates.distribution import PERCENTILES, approx_daily_sales_quantiles
 from tillwatch.plans.estimates.similar_starts import approx_similar_starts
 from tillwatch.plans.trends.day_effects import calendar_day_effects
@@ -24,7 +27,9 @@ def data_dir(request) -> str:
 
 
 def assert_counts_are_close(estimates, exact_sql: str, data_dir: str, exact_columns: int) -> None:
-    for estimated, exact in zip(sorted(bag(estimates)), sorted(sql_rows(exact_sql, data_dir)), strict=True):
+    for estimated, exact in zip(
+        sorted(bag(estimates)), sorted(sql_rows(exact_sql, data_dir)), strict=True
+    ):
         assert estimated[:exact_columns] == exact[:exact_columns]
         for estimate, count in zip(estimated[exact_columns:], exact[exact_columns:], strict=True):
             assert abs(estimate - count) <= (max(3, 0.05 * count) if count else 0)
@@ -48,7 +53,9 @@ def test_daily_sales_quantiles(spark, data_dir):
         totals = np.array(exact[row.trx_month] or [])
         assert (row.store_days, row.low_days) == (len(totals), (totals <= 8).sum())
         for percentile in PERCENTILES if len(totals) else ():
-            estimate, rank, slack = row[f"p{percentile}"], percentile / 100 * len(totals), 0.005 * len(totals) + 1
+            estimate, rank, slack = (
+                row[f"p{percentile}"], percentile / 100 * len(totals), 0.005 * len(totals) + 1
+            )
             assert estimate in totals
             assert (totals < estimate).sum() - slack <= rank <= (totals <= estimate).sum() + slack
 
@@ -63,7 +70,8 @@ def assert_peers_are_close(peers, queries: dict, items: dict) -> None:
 
     close_enough = []
     for query, listed in found.items():
-        nearest = np.sort(np.linalg.norm(np.array(list(items.values())) - queries[query], axis=1))[:5]
+        distances = np.linalg.norm(np.array(list(items.values())) - queries[query], axis=1)
+        nearest = np.sort(distances)[:5]
         assert listed == sorted(set(listed)) and len(listed) == len(nearest)
         close_enough += [distance <= 1.1 * nearest[-1] for distance, _ in listed]
     assert sum(close_enough) >= 0.9 * len(close_enough)
@@ -83,7 +91,9 @@ def test_neighbours_among_noise_and_copies_in_small_blocks(spark, monkeypatch, i
     vectors[::3] = vectors[0]
     numbered = list(enumerate(vectors.tolist()))
     queries, items = dict(numbered[:300]), dict(numbered[300:])
-    frames = (frame(spark, "id bigint, vector array<double>", rows.items()) for rows in (queries, items))
+    frames = (
+        frame(spark, "id bigint, vector array<double>", rows.items()) for rows in (queries, items)
+    )
     assert_peers_are_close(neighbours.nearest_neighbours(*frames, k=5), queries, items)
 
 
@@ -104,7 +114,11 @@ def test_day_factors_along_a_thin_chain_and_in_separate_sets(spark, make_dir):
     # Each store links just two days, which fixes the ratio of their factors.
     first = day("2023-03-01")
     pairs = np.random.default_rng(0).integers(1, 30, size=(200, 2))
-    chain = [row for n, pair in enumerate(pairs.tolist()) for row in sold(n, str(first + timedelta(n)), pair)]
+    chain = [
+        row
+        for n, pair in enumerate(pairs.tolist())
+        for row in sold(n, str(first + timedelta(n)), pair)
+    ]
     apart = sold(900, "2024-01-01", [1, 3]) + sold(901, "2024-01-10", [7, 0, -2])
     factors = np.cumprod([1, *(pairs[:, 1] / pairs[:, 0])])
 

@@ -22,7 +22,11 @@ def assert_maps(spark):
 
 
 def test_day_first_dates_must_be_exact_and_real(assert_maps):
-    valid = {"3/2/2024": day("2024-02-03"), "03/02/2024": day("2024-02-03"), "29/2/2024": day("2024-02-29")}
+    valid = {
+        "3/2/2024": day("2024-02-03"),
+        "03/02/2024": day("2024-02-03"),
+        "29/2/2024": day("2024-02-29"),
+    }
     invalid = ["29/2/2023", "0/1/2024", "1/13/2024", "1/1/24", "1/1/0000", "2024-02-03", "", None]
     padded = [" 3/2/2024", "3/2/2024 ", "3/2/2024\n", "3/2/2024 10:30", "\u0663/2/2024"]
     assert_maps(dates.parse_day_first, valid | dict.fromkeys(invalid + padded))
@@ -30,12 +34,16 @@ def test_day_first_dates_must_be_exact_and_real(assert_maps):
 
 def test_month_of_text(assert_maps):
     valid = dict.fromkeys(["2024-02", "2024-02-29", "9/2/2024"], "2024-02")
-    assert_maps(dates.month_of_text, valid | dict.fromkeys(["2024-13", "2024-2", "2023-02-29", "2024-02-1"]))
+    assert_maps(
+        dates.month_of_text, valid | dict.fromkeys(["2024-13", "2024-2", "2023-02-29", "2024-02-1"])
+    )
 
 
 def test_hour_start_ignores_summer_time(assert_maps, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
-    assert_maps(dates.hour_start, {datetime(2023, 3, 12, 2, 30): datetime(2023, 3, 12, 2)}, "timestamp_ntz")
+    assert_maps(
+        dates.hour_start, {datetime(2023, 3, 12, 2, 30): datetime(2023, 3, 12, 2)}, "timestamp_ntz"
+    )
 
 
 def test_week_closing(assert_maps):

@@ -54,7 +54,9 @@ def up_to(rows: list[dict], column: str, last_day: str) -> list[dict]:
     return [row for row in rows if row[column] and row[column] <= day(last_day)]
 
 
-@pytest.mark.parametrize("query, sql, score, outcome, least", CLASSIFIERS, ids=[c[0].__name__ for c in CLASSIFIERS])
+@pytest.mark.parametrize(
+    "query, sql, score, outcome, least", CLASSIFIERS, ids=[c[0].__name__ for c in CLASSIFIERS]
+)
 def test_scores_rank_held_out_outcomes(spark, medium_dir, query, sql, score, outcome, least):
     rows = checked(query(spark, medium_dir), sql, medium_dir)
     assert rows[score].between(0, 1).all()
@@ -70,11 +72,18 @@ def test_every_due_store_gets_a_number(spark, request, query, folder):
 
 @pytest.mark.parametrize(
     "query, last_known, hindsight",
-    [(inactivity_risk, "2023-12-31", "went_inactive"), (store_sales_forecast, "2024-01-28", "actual_trx")],
+    [
+        (inactivity_risk, "2023-12-31", "went_inactive"),
+        (store_sales_forecast, "2024-01-28", "actual_trx"),
+    ],
 )
 def test_later_sales_change_no_prediction(spark, small_dir, make_dir, query, last_known, hindsight):
-    known_then = make_dir(sales_daily=up_to(stored_rows(small_dir, "sales_daily"), "trx_date", last_known)[::-1])
-    assert bag(query(spark, known_then).drop(hindsight)) == bag(query(spark, small_dir).drop(hindsight))
+    known_then = make_dir(
+        sales_daily=up_to(stored_rows(small_dir, "sales_daily"), "trx_date", last_known)[::-1]
+    )
+    assert bag(query(spark, known_then).drop(hindsight)) == bag(
+        query(spark, small_dir).drop(hindsight)
+    )
 
 
 @pytest.mark.parametrize(
@@ -84,16 +93,20 @@ def test_later_sales_change_no_prediction(spark, small_dir, make_dir, query, las
         (expiry_examples, "expire_date <= '2023-09-14' AND term_is_known", "renewed"),
     ],
 )
-def test_features_use_nothing_after_the_day_of_judgement(spark, awkward_dir, make_tables, examples, judged_by_then, outcome):
+def test_features_use_nothing_after_the_day_of_judgement(
+    spark, awkward_dir, make_tables, examples, judged_by_then, outcome
+):
     known_then = make_tables(
         sales_daily=up_to(stored_rows(awkward_dir, "sales_daily"), "trx_date", "2023-08-31"),
         payments=up_to(stored_rows(awkward_dir, "payments"), "paid_on", "2023-08-31"),
     )
-    then, now = (
-        bag(examples(tables.payments, tables.sales, DEFAULT_SETTINGS).where(judged_by_then).drop(outcome))
-        for tables in (known_then, Tables(spark, awkward_dir))
-    )
-    assert then and then == now
+
+    def features(tables: Tables):
+        rows = examples(tables.payments, tables.sales, DEFAULT_SETTINGS)
+        return bag(rows.where(judged_by_then).drop(outcome))
+
+    then = features(known_then)
+    assert then and then == features(Tables(spark, awkward_dir))
 
 
 def test_forecast_beats_repeating_last_week(spark, medium_dir):
@@ -137,13 +150,19 @@ def test_uplift_finds_a_planted_effect_and_not_the_ramp_up(spark, make_dir):
         if needs_help and wait is not None:
             rate[wait:] *= 1.5
         onboard_date = None if wait is None else f"{start + timedelta(wait):%d/%m/%Y}"
-        payment = {"invoice_no": str(store_id), "paid_on": start, "product_count": 2 if needs_help else 80}
+        payment = {
+            "invoice_no": str(store_id), "paid_on": start, "product_count": 2 if needs_help else 80
+        }
         tables["roster"].append({"store_id": store_id, "onboard_date": onboard_date})
         tables["payments"].append({"store_id": store_id, **payment})
         tables["sales_daily"] += sold(store_id, str(start), chance.poisson(rate).tolist())
 
     waiting = onboarding_uplift(spark, make_dir(**tables)).toArrow().to_pandas()
-    gain = (waiting["uplift"] / waiting["daily_trx_if_waiting"]).groupby(waiting["store_id"] % 2).mean()
+    gain = (
+        (waiting["uplift"] / waiting["daily_trx_if_waiting"])
+        .groupby(waiting["store_id"] % 2)
+        .mean()
+    )
     assert sorted(waiting["store_id"]) == list(range(240, 400))
     assert gain.tolist() == pytest.approx([0.5, 0.0], abs=0.1)
 

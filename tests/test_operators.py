@@ -21,10 +21,12 @@ from tillwatch.operators.timelines import state_spans
 
 @pytest.fixture
 def skewed(spark):
-    """A third exact copies of one row, a third with a null key, and a third spread over many keys."""
+    """A third copies of one row, a third with a null key, and a third spread over many keys."""
     third = F.col("id") % 3
     key = F.when(third == 0, 0).when(third == 1, F.col("id") % 1_000)
-    return spark.range(90_000, numPartitions=16).select(key.alias("key"), (third * F.col("id")).alias("value"))
+    return spark.range(90_000, numPartitions=16).select(
+        key.alias("key"), (third * F.col("id")).alias("value")
+    )
 
 
 @pytest.fixture
@@ -41,7 +43,9 @@ def test_salted_lookup_equals_the_plain_join(as_large, skewed, labels, how):
 
 def test_lookup_spreads_copies_and_null_keys_over_tasks(as_large, configure, skewed, labels):
     configure("spark.sql.adaptive.enabled", "false")
-    placed = lookup(skewed, labels, "key").select("key", "label", F.spark_partition_id().alias("task"))
+    placed = lookup(skewed, labels, "key").select(
+        "key", "label", F.spark_partition_id().alias("task")
+    )
     largest_pile = max(bag(placed).values())
     assert largest_pile < 30_000 / 2
 
@@ -53,7 +57,9 @@ def test_lookup_leaves_small_input_to_spark(skewed, labels):
 def test_bit_filter_keeps_every_match_and_little_else(spark, as_large):
     rows, wanted = spark.range(-100_000, 100_000), spark.range(-150_000, 150_000, 50)
     assert 4_000 <= rows_possibly_matching(rows, wanted, ["id"]).count() < 4_200
-    assert bag(rows_matching(rows, wanted, "id")) == {(key,): 1 for key in range(-100_000, 100_000, 50)}
+    assert bag(rows_matching(rows, wanted, "id")) == {
+        (key,): 1 for key in range(-100_000, 100_000, 50)
+    }
 
 
 def test_distinct_counts_tell_no_match_from_null_keys(spark):
@@ -103,7 +109,9 @@ def test_day_blocks_keep_every_day_apart(spark):
     totals = {date: date.day - 9 for date in random.Random(0).sample(list(days), 15)}
     rows = frame(spark, "key int, day date, n bigint", [(1, *item) for item in totals.items()] * 2)
     blocks = pack_days(rows, ["key"], "day", F.col("n"))
-    assert bag(unpack_days(blocks, "day", "n")) == {(1, date, 2 * n): 1 for date, n in totals.items()}
+    assert (
+        bag(unpack_days(blocks, "day", "n")) == {(1, date, 2 * n): 1 for date, n in totals.items()}
+    )
 
     shown = DateRange(day("1969-12-21"), day("1970-02-03"))
     series = to_series(blocks, "key", F.lit(shown.first), len(shown)).first().series
@@ -122,7 +130,9 @@ def test_state_spans_equal_a_day_by_day_walk(spark):
         for state, run in groupby(levels.items(), key=lambda item: item[1] > 0):
             dates = [date for date, _ in run]
             expected[key, state, dates[0], dates[-1]] = 1
-    spans = state_spans(frame(spark, "key int, day date, n int", steps), ["key"], days, F.col("n") > 0)
+    spans = state_spans(
+        frame(spark, "key int, day date, n int", steps), ["key"], days, F.col("n") > 0
+    )
     assert bag(spans) == expected
 
 

@@ -15,7 +15,9 @@ def sales_scans(plan: str) -> list[str]:
 def test_the_report_reads_the_window_once_and_only_the_columns_it_needs(spark, as_large, small_dir):
     plan = plan_of(QUERIES["cohort_report"](spark, small_dir), "formatted")
     (scan,) = sales_scans(plan)
-    for pushed in ("EqualTo(is_paid,1)", "OrEqual(trx_date,2024-01-21)", "OrEqual(trx_date,2024-01-28)"):
+    for pushed in (
+        "EqualTo(is_paid,1)", "OrEqual(trx_date,2024-01-21)", "OrEqual(trx_date,2024-01-28)"
+    ):
         assert pushed in scan
     for unneeded in ("loaded_at", "recap_id", "note", "Broadcast", "Python", "SinglePartition"):
         assert unneeded not in plan
@@ -26,13 +28,16 @@ def test_the_report_reads_the_window_once_and_only_the_columns_it_needs(spark, a
 )
 def test_per_store_series_shuffle_day_blocks_only(spark, as_large, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    shuffle_keys = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+    shuffle_keys = [
+        re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    ]
     assert len(shuffle_keys) == 2 and shuffle_keys[0] == "store_id"
     assert "Generate" not in plan[plan.index("Exchange") :]
 
 
 @pytest.mark.parametrize(
-    "name", ["rolling_activity_status", "cohort_weekly_trend", "late_sales_restatement", "cohort_survival"]
+    "name",
+    ["rolling_activity_status", "cohort_weekly_trend", "late_sales_restatement", "cohort_survival"],
 )
 def test_year_long_analyses_scan_the_sales_once(spark, as_large, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir), "formatted")

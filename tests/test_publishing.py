@@ -49,7 +49,9 @@ def test_a_roster_without_periods_publishes_empty_tables(spark, make_tables, tmp
     assert ReportFolder(spark, str(tmp_path), LATEST_PERIOD).history.read().isEmpty()
 
 
-@pytest.mark.parametrize("table, column", [("roster", "url_id"), ("sales_daily", "is_paid"), ("stores", "url_id")])
+@pytest.mark.parametrize(
+    "table, column", [("roster", "url_id"), ("sales_daily", "is_paid"), ("stores", "url_id")]
+)
 def test_a_missing_column_fails_before_any_write(spark, small_dir, tmp_path, table, column):
     damaged = str(tmp_path / "damaged")
     Tables(spark, small_dir).read(table).drop(column).write.parquet(damaged)
@@ -65,7 +67,9 @@ def test_a_failed_extract_publishes_nothing(spark, small_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_stopped_run_adds_no_history_and_its_restart_leaves_no_old_columns(spark, tables, tmp_path):
+def test_a_stopped_run_adds_no_history_and_its_restart_leaves_no_old_columns(
+    spark, tables, tmp_path
+):
     folder = ReportFolder(spark, str(tmp_path))
     Publication(tables, folder, YESTERDAY, replace_history=True).run()
     yesterdays = bag(folder.history.read())
@@ -83,7 +87,9 @@ def test_backfill_replaces_its_own_dates_only(tables, make_tables, tmp_path):
     backfill_history(tables, str(tmp_path), DateRange(day("2024-01-26"), day("2024-01-28")), TODAY)
     shrunk = make_tables(roster=ROSTER[:1])
     history = backfill_history(shrunk, str(tmp_path), DateRange.ending(day("2024-01-27"), 1), TODAY)
-    rows_by_day = {date.day: rows for (date,), rows in bag(history.select("data_collection_date")).items()}
+    rows_by_day = {
+        date.day: rows for (date,), rows in bag(history.select("data_collection_date")).items()
+    }
     assert rows_by_day == {26: 2, 27: 1, 28: 2}
 
 

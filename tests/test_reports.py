@@ -82,7 +82,13 @@ def test_daily_table_fills_gaps_and_keeps_to_the_window(seven):
 
 def test_summary_labels_each_entry(seven):
     summary = build_merchant_summary(*inputs(seven), CLASSIC).select(
-        "url_id", "no_active_day", "avg_trx", "status", "onboard_month", "status_product", "store_id_exists"
+        "url_id",
+        "no_active_day",
+        "avg_trx",
+        "status",
+        "onboard_month",
+        "status_product",
+        "store_id_exists",
     )
     assert set(bag(summary)) == {
         ("alpha", 0, 9.0, "Active", "2024-01", "Active", "yes"),
@@ -102,7 +108,9 @@ def test_undeclared_roster_columns_pass_through(seven):
     assert summary.where("url_id = 'alpha'").first().desk == "ALPHA"
 
 
-@pytest.mark.parametrize("settings, expected", [(CLASSIC, CLASSIC_REPORT), (CORRECTED, CORRECTED_REPORT)])
+@pytest.mark.parametrize(
+    "settings, expected", [(CLASSIC, CLASSIC_REPORT), (CORRECTED, CORRECTED_REPORT)]
+)
 def test_report_of_all_periods_and_of_the_latest(seven, settings, expected):
     assert figures(build_cohort_report(*inputs(seven), settings)) == expected
     latest = in_period(seven.roster, max_period(seven.roster))
@@ -110,7 +118,9 @@ def test_report_of_all_periods_and_of_the_latest(seven, settings, expected):
 
 
 def test_look_back_and_thresholds_are_settings(seven):
-    settings = replace(CORRECTED, lookback_days=2, max_low_sales=7, min_low_days=1, max_few_products=4)
+    settings = replace(
+        CORRECTED, lookback_days=2, max_low_sales=7, min_low_days=1, max_few_products=4
+    )
     summary = build_merchant_summary(*inputs(seven), settings)
     assert summary.columns[1:4] == ["trx_20240308", "trx_20240309", "trx_20240310"]
     rows = summary.collect()
@@ -118,9 +128,13 @@ def test_look_back_and_thresholds_are_settings(seven):
     assert {row.url_id for row in rows if row.status_product != "Active"} == {"delta", "foxtrot"}
 
 
-@pytest.mark.parametrize("settings, expected", [(CLASSIC, (16, 5.0, "Non active")), (CORRECTED, (0, 10.0, "Active"))])
+@pytest.mark.parametrize(
+    "settings, expected", [(CLASSIC, (16, 5.0, "Non active")), (CORRECTED, (0, 10.0, "Active"))]
+)
 def test_two_rows_on_one_day(make_tables, settings, expected):
-    tables = make_tables(roster=[ALPHA], stores=[ALPHA], sales_daily=sold(1, "2024-03-03", [5] * 8) * 2)
+    tables = make_tables(
+        roster=[ALPHA], stores=[ALPHA], sales_daily=sold(1, "2024-03-03", [5] * 8) * 2
+    )
     row = build_merchant_summary(*inputs(tables), settings).first()
     assert (row.no_active_day, row.avg_trx, row.status) == expected
     assert row.trx_20240310 == 10
@@ -134,9 +148,13 @@ def test_an_entry_without_a_name_still_selects_its_store(make_tables):
 
 
 def test_a_full_payment_date_is_a_cohort_of_its_own(make_tables):
-    tables = make_tables(roster=[{**ALPHA, "payment_date": "2024-01-05", "onboard_date": "6/1/2024"}])
+    tables = make_tables(
+        roster=[{**ALPHA, "payment_date": "2024-01-05", "onboard_date": "6/1/2024"}]
+    )
     row = build_cohort_report(*inputs(tables), CLASSIC).first()
-    assert (row.acc_date, row.total_onboard_by_support, row.regular_onboard) == ("2024-01-05", 1, None)
+    assert (
+        (row.acc_date, row.total_onboard_by_support, row.regular_onboard) == ("2024-01-05", 1, None)
+    )
 
 
 def test_the_latest_period_is_the_greatest_raw_label(make_tables):
@@ -159,7 +177,9 @@ def test_repairing_twice_equals_repairing_once(spark, awkward_dir):
     assert bag(repair_roster(once, tables.stores)) == bag(once)
 
 
-@pytest.mark.parametrize("wrong", [{"lookback_days": -1}, {"max_low_sales": -1}, {"min_low_days": 9}])
+@pytest.mark.parametrize(
+    "wrong", [{"lookback_days": -1}, {"max_low_sales": -1}, {"min_low_days": 9}]
+)
 def test_meaningless_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         replace(CLASSIC, **wrong)

@@ -33,24 +33,46 @@ def write_records(path, records, line_end="\n", encoding="utf-8") -> str:
 @pytest.mark.parametrize("files", [1, 5])
 def test_csv_returns_all_text_undamaged(spark, make_tables, tmp_path, files):
     # Made-up text, pieced together from everything that CSV treats specially.
-    pieces = ['"', ",", "\\", "\r", "\n", "\r\n", "\t", " ", "\0", "#", "NULL", "\ufeff", "\U0001f600", "a"]
+    pieces = [
+        '"',
+        ",",
+        "\\",
+        "\r",
+        "\n",
+        "\r\n",
+        "\t",
+        " ",
+        "\0",
+        "#",
+        "NULL",
+        "\ufeff",
+        "\U0001f600",
+        "a",
+    ]
     chance = random.Random(files)
     entries = [
-        {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in ("period", "note", "onboard_date")}
+        {
+            name: "".join(chance.choices(pieces, k=chance.randrange(5)))
+            for name in ("period", "note", "onboard_date")
+        }
         for _ in range(2_000)
     ]
     like_header = {**ROSTER_HEADERS, "store_id": 2**63 - 1, "product_count": -(2**63)}
     roster = make_tables(roster=[*entries, like_header, {"note": "x" * 100_000}, {}]).roster
 
     write_roster_csv(roster.repartition(files), str(tmp_path))
-    assert bag(read_roster_csv(spark, str(tmp_path))) == bag(roster.replace("", None).na.drop("all"))
+    assert (
+        bag(read_roster_csv(spark, str(tmp_path))) == bag(roster.replace("", None).na.drop("all"))
+    )
 
 
 def test_csv_as_a_spreadsheet_saves_it(spark, tmp_path):
     record = ["2024-01", "", "", "12.0", "", "alpha", "", "one\ntwo", "", "", "#N/A", "3/2/2024"]
     path = write_records(tmp_path / "export.csv", [HEADERS, record, [""] * 12], "\r\n", "utf-8-sig")
     (row,) = read_roster_csv(spark, path, line_end="\r\n").collect()
-    assert (row.store_id, row.note, row.product_count, row.onboard_date) == (12, "one\ntwo", None, "3/2/2024")
+    assert (row.store_id, row.note, row.product_count, row.onboard_date) == (
+        12, "one\ntwo", None, "3/2/2024"
+    )
 
 
 @pytest.mark.parametrize("header", [HEADERS[::-1], HEADERS[1:], [*HEADERS, "Desk"]])
@@ -63,7 +85,8 @@ def test_csv_with_another_header_fails(spark, tmp_path, header):
 
 @pytest.mark.parametrize("connections", [1, 7])
 def test_a_divided_read_loses_and_doubles_no_row(spark, awkward_database, awkward_dir, connections):
-    database, tables = Database(awkward_database, connections=connections), Tables(spark, awkward_dir)
+    database = Database(awkward_database, connections=connections)
+    tables = Tables(spark, awkward_dir)
     window = DEFAULT_SETTINGS.window
     wanted = tables.sales.where((F.col("is_paid") == 1) & window.holds("trx_date"))
     assert bag(database.read_paid_sales(spark, window)) == bag(wanted)
@@ -118,7 +141,9 @@ def test_upserts_and_removals_across_compactions(spark, tmp_path):
         changes = {key: chance.choice([None, version, -key]) for key in chance.sample(range(8), 4)}
         rows = frame(spark, "key int, value int", changes.items())
         table.upsert(rows, version, remove=F.col("value").isNull())
-        states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
+        states.append(
+            {key: value for key, value in (states[-1] | changes).items() if value is not None}
+        )
         assert sorted(table.read().collect()) == sorted(states[-1].items())
         assert dict(table.rows_of(version).collect()).keys() == changes.keys() & states[-1].keys()
     assert dict(table.read(before=3).collect()) == states[3]

@@ -31,7 +31,8 @@ def brute_force(data_dir: str) -> dict[tuple, int]:
             if abs(len(left) - len(right)) <= 2 and (distance := edit_distance(left, right)) <= 2:
                 close.append((distance, store_id, registered))
         distance, store_id, registered = min(close, default=(None, None, None))
-        matches[name, store_id, registered, distance, sum(other[0] == distance for other in close)] = 1
+        tied = sum(other[0] == distance for other in close)
+        matches[name, store_id, registered, distance, tied] = 1
     return matches
 
 
@@ -46,8 +47,13 @@ def mistyped_dir(make_dir) -> str:
             name = name[:at] + chance.choice(["", "", *letters]) + name[at + chance.randrange(2) :]
         return name
 
-    names = ["".join(chance.choices(letters, k=length)) for length in [*range(22), *range(22), 65, 140]]
-    stores = [{"store_id": -number, "url_id": name} for number, name in enumerate([*names, *names[:9], None])]
+    names = [
+        "".join(chance.choices(letters, k=length)) for length in [*range(22), *range(22), 65, 140]
+    ]
+    stores = [
+        {"store_id": -number, "url_id": name}
+        for number, name in enumerate([*names, *names[:9], None])
+    ]
     roster = [{"url_id": mistype(name)} for name in names for _ in range(12)]
     return make_dir(stores=stores, roster=[*roster, {"url_id": f" {names[9]} "}, {}])
 

@@ -63,7 +63,9 @@ class Harness:
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_disorder_and_a_crash_do_not_change_the_result(spark, as_large, configure, awkward_dir, tmp_path, job_type):
+def test_disorder_and_a_crash_do_not_change_the_result(
+    spark, as_large, configure, awkward_dir, tmp_path, job_type
+):
     configure("spark.sql.shuffle.partitions", "2")
     tables, feeds = Tables(spark, awkward_dir), awkward_tables()
     stream = Harness(job_type, tables, tmp_path)
@@ -110,7 +112,9 @@ def test_a_day_is_appended_when_it_closes_and_never_revised(make_tables, tmp_pat
     stream = Harness(ReportHistory, make_tables(roster=[alpha], stores=[alpha]), tmp_path, settings)
 
     def active_by_day(history) -> list[tuple]:
-        return sorted((row.data_collection_date.day, row.active_merchant) for row in history.collect())
+        return sorted(
+            (row.data_collection_date.day, row.active_merchant) for row in history.collect()
+        )
 
     stream.deliver(sold(1, "2024-01-05", [9] * 4))
     assert stream.run().isEmpty()

@@ -52,7 +52,9 @@ def test_the_change_log_can_be_merged_in_any_batches_and_again(spark, tables, tm
     table.compact()
     table.merge(changes.where(~is_late))
     assert bag(table.read()) == merged
-    assert_matches_sql(table.read().drop("loaded_at"), definitions.SALES_CHANGES_MERGE_SQL, tables.data_dir)
+    assert_matches_sql(
+        table.read().drop("loaded_at"), definitions.SALES_CHANGES_MERGE_SQL, tables.data_dir
+    )
 
 
 def test_applying_the_edits_again_changes_nothing(spark, tables, tmp_path):
@@ -61,17 +63,22 @@ def test_applying_the_edits_again_changes_nothing(spark, tables, tmp_path):
     assert bag(second) == bag(first.withColumn("merge_action", F.lit("kept")))
 
     quarantined = bag(spark.read.parquet(f"{tmp_path}/quarantined_edits"))
-    assert quarantined and quarantined == bag(tables.roster_edits.where("url_id IS NULL").distinct())
+    assert (
+        quarantined and quarantined == bag(tables.roster_edits.where("url_id IS NULL").distinct())
+    )
 
 
 def test_merging_the_acquisitions_again_changes_nothing(spark, small_dir, tmp_path):
     first, second = (
-        merge_acquisitions(Tables(spark, small_dir), str(tmp_path), day("2024-01-31")) for _ in range(2)
+        merge_acquisitions(Tables(spark, small_dir), str(tmp_path), day("2024-01-31"))
+        for _ in range(2)
     )
     assert bag(second) == bag(first.withColumn("merge_action", F.lit("kept")))
 
 
-def test_a_refreshed_table_equals_a_rebuilt_one_also_after_the_roster_changed(spark, tables, tmp_path):
+def test_a_refreshed_table_equals_a_rebuilt_one_also_after_the_roster_changed(
+    spark, tables, tmp_path
+):
     old_stores = tables.stores.replace({"shop-7": "shop-8", "shop-8": "shop-7"})
     old_roster = tables.roster.where("store_id < 40").replace("shop-9", "since-renamed")
     yesterday = Tables(spark, tables.data_dir, roster=old_roster, stores=old_stores)
@@ -96,7 +103,7 @@ def test_status_history_in_any_steps_equals_a_single_build(spark, tables, tmp_pa
 
 def test_every_sales_row_is_either_accepted_or_quarantined_whole(tables, tmp_path):
     stored = screen_sales(tables.sales, tables.stores, str(tmp_path))
-    assert bag(stored.accepted.drop("reason")) + bag(stored.quarantined.drop("reason")) == bag(tables.sales)
+    assert bag(stored.accepted.union(stored.quarantined).drop("reason")) == bag(tables.sales)
 
 
 def test_ingested_sheets_can_be_read_as_a_roster(spark, tables, tmp_path):

@@ -171,7 +171,9 @@ def _rule_options() -> argparse.ArgumentParser:
     rules.add_argument("--lookback-days", type=int, help="window days before the run date")
     rules.add_argument("--max-low-sales", type=int, help="most orders on a low day")
     rules.add_argument("--min-low-days", type=int, help="fewest low days of an inactive merchant")
-    rules.add_argument("--max-few-products", type=int, help="most products of an unstocked merchant")
+    rules.add_argument(
+        "--max-few-products", type=int, help="most products of an unstocked merchant"
+    )
     rules.add_argument("--corrected", action="store_true", help="use the corrected counting rules")
     return parser
 
@@ -181,7 +183,9 @@ def _input_options() -> argparse.ArgumentParser:
     inputs = parser.add_argument_group("inputs")
     inputs.add_argument("--data", help="folder that holds <table>.parquet for each input")
     for table in schemas.BY_TABLE:
-        inputs.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help=f"read {table} here")
+        inputs.add_argument(
+            f"--{table.replace('_', '-')}", metavar="PATH", help=f"read {table} here"
+        )
     inputs.add_argument("--roster-csv", metavar="PATH", help="read the roster from CSV exports")
     inputs.add_argument("--crlf", action="store_true", help="the exports' records end in CR LF")
     return parser
@@ -233,18 +237,24 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder per feed")
     stream.add_argument("--replay", action="store_true", help="first land the stored tables there")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
-    stream.add_argument("--ended", action="store_true", help="nothing more will come for the run date")
+    stream.add_argument(
+        "--ended", action="store_true", help="nothing more will come for the run date"
+    )
 
     query = command("query", _query, rules)
     query.add_argument("name", choices=catalog.QUERIES, metavar="name")
-    query.add_argument("--data", required=True, help="folder that holds <table>.parquet for each input")
+    query.add_argument(
+        "--data", required=True, help="folder that holds <table>.parquet for each input"
+    )
     commands.add_parser("list", help="List the named queries.")
     return parser
 
 
 def _settings(args: argparse.Namespace) -> Settings:
     given = vars(args)
-    return Settings(**{field.name: given[field.name] for field in fields(Settings) if field.name in given})
+    return Settings(
+        **{field.name: given[field.name] for field in fields(Settings) if field.name in given}
+    )
 
 
 def _tables(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Tables:

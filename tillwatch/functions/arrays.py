@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def evaluated_once(expression: Column) -> Column:
-    """A costly expression in a form that the optimiser cannot copy into later filters and lambdas."""
+    """Keep the optimiser from copying a costly expression into later filters and lambdas."""
     return F.explode(F.array(expression))
 
 

@@ -1,8 +1,8 @@
 """Daily sums packed eight days to a row, which is how long histories travel between stages.
 
-A time series per key takes two shuffles if a key can be hot: one to sum each day, and one to bring a
-key's days together. Every join in between is another. Summing straight into blocks costs about the
-same as summing into days, and leaves an eighth of the rows for all shuffles after the first.
+A time series per key takes two shuffles if a key can be hot: one to sum each day, and one to bring
+a key's days together. Every join in between is another. Summing straight into blocks costs about
+the same as summing into days, and leaves an eighth of the rows for all shuffles after the first.
 
 A block has its keys, ``block`` and one slot per day, which is null if the day has no row.
 """
@@ -26,10 +26,11 @@ BLOCK_SCHEMA = ", ".join(["block date", *(f"{name} bigint" for name in _SLOTS)])
 def pack_days(rows: DataFrame, keys: Sequence[str], day: str, value: Column) -> DataFrame:
     """Sum a whole-number value per key and day. ``block`` is the first date of each block."""
     slot, amount = F.col("slot"), F.col("amount")
+    sums = [F.sum(F.when(slot == index, amount)).alias(name) for index, name in enumerate(_SLOTS)]
     return (
         rows.withColumns({"slot": F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS)), "amount": value})
         .groupBy(*keys, F.date_sub(day, slot).alias("block"))
-        .agg(*(F.sum(F.when(slot == index, amount)).alias(name) for index, name in enumerate(_SLOTS)))
+        .agg(*sums)
     )
 
 
@@ -59,32 +60,39 @@ def unpack_days(blocks: DataFrame, day: str, value: str) -> DataFrame:
 
 def first_day_in_block() -> Column:
     """The earliest day of a block that has a value."""
-    slot = F.coalesce(*(F.when(F.col(name).isNotNull(), index) for index, name in enumerate(_SLOTS)))
+    slot = F.coalesce(
+        *(F.when(F.col(name).isNotNull(), index) for index, name in enumerate(_SLOTS))
+    )
     return F.date_add("block", slot)
 
 
 def overlaps(first_day: Column, length: int) -> Column:
     """Whether a block holds any of the ``length`` days from ``first_day``."""
-    return F.col("block").between(F.date_sub(first_day, BLOCK_DAYS - 1), F.date_add(first_day, length - 1))
+    return F.col("block").between(
+        F.date_sub(first_day, BLOCK_DAYS - 1), F.date_add(first_day, length - 1)
+    )
 
 
 def to_series(blocks: DataFrame, key: str, first_day: Column, length: int) -> DataFrame:
     """One row per key with ``series``: its values on the ``length`` days from ``first_day``.
 
     Days without a value are 0; they are filled in after the shuffle. ``first_day`` may differ from
-    key to key, and a key has at most one row per block, so what is collected is bounded by ``length``.
+    key to key, and a key has at most one row per block, so ``length`` bounds what is collected.
     """
     piece = F.struct(
-        F.datediff("block", first_day).alias("offset"), F.array(*map(zero_fill, _SLOTS)).alias("values")
+        F.datediff("block", first_day).alias("offset"),
+        F.array(*map(zero_fill, _SLOTS)).alias("values"),
     )
     pieces, zero = F.col("pieces"), F.lit(0).cast("bigint")
 
-    # The first block can begin before the first day, so the pieces are laid out from one block early.
+    # The first block can begin before the first day, so the layout starts one block early.
     def with_gap_before(current: Column, index: Column) -> Column:
         filled_to = F.coalesce(F.get(pieces, index - 1)["offset"] + BLOCK_DAYS, F.lit(-BLOCK_DAYS))
         return F.concat(F.array_repeat(zero, current["offset"] - filled_to), current["values"])
 
-    laid_out = F.concat(F.flatten(F.transform(pieces, with_gap_before)), F.array_repeat(zero, length))
+    laid_out = F.concat(
+        F.flatten(F.transform(pieces, with_gap_before)), F.array_repeat(zero, length)
+    )
     # Collecting a list shrinks nothing, so it is not worth starting before the shuffle.
     return (
         gather(blocks.where(overlaps(first_day, length)), key)

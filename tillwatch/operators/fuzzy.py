@@ -33,9 +33,9 @@ _MAX_SEGMENTS = 64
 def closest_names(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Each probe's ``name`` with the other columns of its closest targets, and their ``distance``.
 
-    Both inputs have distinct values of ``name``, and ``targets`` has a unique ``target_id``. A probe
-    with an equal target gets that one. Any other gets every target within ``MAX_EDITS`` insertions,
-    deletions and substitutions of code points.
+    Both inputs have distinct values of ``name``, and ``targets`` has a unique ``target_id``. A
+    probe with an equal target gets that one. Any other gets every target within ``MAX_EDITS``
+    insertions, deletions and substitutions of code points.
     """
     equal = probes.select("name").join(targets, "name").withColumn("distance", F.lit(0))
     mistyped = probes.join(targets, "name", "left_anti")
@@ -64,7 +64,8 @@ def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         return F.substring("name", boundary(start) + shift + 1, boundary(end) - boundary(start))
 
     shifts = [
-        F.struct(F.lit(a).alias("middle_shift"), F.lit(a + b).alias("tail_shift")) for a, b in growths
+        F.struct(F.lit(a).alias("middle_shift"), F.lit(a + b).alias("tail_shift"))
+        for a, b in growths
     ]
     wanted_segments = F.greatest(F.least(length, F.lit(_SHORT_NAME)), divide_up(length, 2))
     intact = [

@@ -52,7 +52,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that links to a smaller one has that link and no other."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("is_high"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("links"), F.max("is_high").alias("is_high")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
 
 

@@ -53,8 +53,8 @@ def lookup(
 def rows_matching(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of a large table, with few rows per key, whose key is among the ``wanted`` ones.
 
-    If the keys are too many to broadcast, a semi-join would shuffle the whole table. A bit filter of
-    their hashes, which has a fixed greatest size, then discards most other rows where they are read.
+    If the keys are too many to broadcast, a semi-join would shuffle the whole table. A bit filter
+    of their hashes, of bounded size, then discards most other rows where they are read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(wanted.select(keys)):

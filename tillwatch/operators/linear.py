@@ -33,7 +33,9 @@ class LinearModel:
     weights: Mapping[str, float]
 
     def predict(self) -> Column:
-        terms = (weight * F.col(name).cast("double") for name, weight in sorted(self.weights.items()))
+        terms = (
+            weight * F.col(name).cast("double") for name, weight in sorted(self.weights.items())
+        )
         return add_up([F.lit(self.intercept), *terms])
 
     def probability(self) -> Column:
@@ -42,7 +44,9 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         terms = {_INTERCEPT: self.intercept, **self.weights}
-        rows = [F.struct(F.lit(t).alias("term"), F.lit(w).alias("weight")) for t, w in terms.items()]
+        rows = [
+            F.struct(F.lit(t).alias("term"), F.lit(w).alias("weight")) for t, w in terms.items()
+        ]
         write_snapshot(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))), path)
 
     @classmethod
@@ -70,7 +74,9 @@ def _fit(rows: DataFrame, features: Sequence[str], label: str, family: str) -> L
             return _constant_model(low or 0.0, count, family)
         fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(examples)
     weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
+    return LinearModel(
+        round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True))
+    )
 
 
 def _constant_model(label: float, count: int, family: str) -> LinearModel:

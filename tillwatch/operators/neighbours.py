@@ -37,8 +37,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """(``id``, ``peer_no``, ``peer_id``, ``distance``): ``k`` items per query, or all if fewer.
 
-    Both inputs have a unique ``id`` and a ``vector``. Distances are exact. About ``accuracy`` of all
-    peers, or more, lie within ``slack`` times their query's true k-th distance.
+    Both inputs have a unique ``id`` and a ``vector``. Distances are exact. About ``accuracy`` of
+    all peers, or more, lie within ``slack`` times their query's true k-th distance.
     """
     # Of equal items only the k with the smallest ids can be anyone's nearest.
     items = materialize(top_k(items, ["vector"], ["id"], k, "copy_no"), "items")
@@ -76,7 +76,8 @@ def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
     def rank_cells(vectors: pd.Series) -> pd.Series:
         ranked = []
         for start in range(0, len(vectors), chunk_rows):
-            remoteness = half_squares - np.stack(vectors.values[start : start + chunk_rows]) @ pivots.T
+            chunk = np.stack(vectors.values[start : start + chunk_rows])
+            remoteness = half_squares - chunk @ pivots.T
             nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
             order = np.argsort(np.take_along_axis(remoteness, nearest, axis=1), axis=1)
             ranked.extend(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
@@ -85,7 +86,9 @@ def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
     return rank_cells("vector")
 
 
-def _search(queries: DataFrame, index: DataFrame, pivots: np.ndarray, probes: int, k: int) -> DataFrame:
+def _search(
+    queries: DataFrame, index: DataFrame, pivots: np.ndarray, probes: int, k: int
+) -> DataFrame:
     """The ``k`` best items of every block that each query probes.
 
     A cell with many items or many queries is cut into blocks on either side, so no task holds more
@@ -123,7 +126,9 @@ def _search(queries: DataFrame, index: DataFrame, pivots: np.ndarray, probes: in
             asking.select(["id", "probe_no"])
             .take(owners)
             .append_column("peer_id", offered["id"].take(peers))
-            .append_column("distance", pa.array(np.linalg.norm(left[owners] - right[peers], axis=1)))
+            .append_column(
+                "distance", pa.array(np.linalg.norm(left[owners] - right[peers], axis=1))
+            )
         )
 
     width, keys = pivots.shape[1], ["cell", "query_block", "item_block"]

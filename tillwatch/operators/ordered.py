@@ -94,7 +94,10 @@ def _carried_between_slices(
         parts,
         Window.partitionBy(*group).orderBy("_slice"),
         {name: fold._replace(value=name) for name, fold in preceding.items()},
-        {"_parts": total(F.lit(1)), **{name: f._replace(value=name) for name, f in overall.items()}},
+        {
+            "_parts": total(F.lit(1)),
+            **{name: f._replace(value=name) for name, f in overall.items()},
+        },
     )
     return across.where(F.col("_parts") > 1).select(
         F.struct("_slice", *group).alias("_part"), F.struct(*folds).alias("_carry")

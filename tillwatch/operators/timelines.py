@@ -43,9 +43,9 @@ def state_spans(steps: DataFrame, keys: Sequence[str], days: DateRange, state: C
     """Turn dated steps into the maximal spans of days on which a key keeps one state.
 
     ``steps`` has the keys, ``day`` and any number of counters, each row giving the amounts by which
-    they move on that day. ``state`` is an expression over the counters' running totals. Steps before
-    the range take effect on its first day. A key's spans start with its first step, so a step of 0
-    on the first day makes them cover the whole range.
+    they move on that day. ``state`` is an expression over the counters' running totals. Steps
+    before the range take effect on its first day. A key's spans start with its first step, so a
+    step of 0 on the first day makes them cover the whole range.
 
     Returns the keys with ``state``, ``first_day`` and ``last_day``.
     """

@@ -1 +1 @@
-"""Merchant activity beyond the nightly report: over time, by threshold, and as lists for support."""
+"""Merchant activity beyond the nightly report: over time, by threshold, and as call lists."""

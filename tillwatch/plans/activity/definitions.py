@@ -52,7 +52,8 @@ FROM today
 MERCHANT_AUDIT_SAMPLE_SQL = f"""
 WITH {_CURRENT}
 SELECT acc_date, status,
-       CAST(row_number() OVER (PARTITION BY acc_date, status ORDER BY sha256('2024-01-28:' || url_id))
+       CAST(row_number() OVER (PARTITION BY acc_date, status
+                               ORDER BY sha256('2024-01-28:' || url_id))
             AS INTEGER) AS draw_no,
        url_id,
        count(*) OVER (PARTITION BY acc_date, status) AS stratum_size,

@@ -12,7 +12,12 @@ from tillwatch.operators.ordered import histogram, median, top_k
 from tillwatch.operators.sizing import reusable
 from tillwatch.plans.core.roster import cohort_members
 from tillwatch.plans.core.sales import store_totals
-from tillwatch.plans.core.window import cohort_activity, judge_by_day, store_windows, sum_by_merchant
+from tillwatch.plans.core.window import (
+    cohort_activity,
+    judge_by_day,
+    store_windows,
+    sum_by_merchant,
+)
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -47,7 +52,9 @@ def steepest_declines(
     window_before = settings.window.shifted(-settings.window_days)
     before = store_totals(sales, window_before).withColumnRenamed("trx", "previous_trx")
     per_store = store_windows(sales, settings).join(before, "store_id", "full")
-    judged = judge_by_day(cohort_members(roster), sum_by_merchant(per_store, roster, stores), settings)
+    judged = judge_by_day(
+        cohort_members(roster), sum_by_merchant(per_store, roster, stores), settings
+    )
     fall = F.col("previous_trx") - F.col("current_trx")
     candidates = judged.withColumns(
         {"previous_trx": zero_fill("previous_trx"), "current_trx": F.col("window_trx")}
@@ -71,7 +78,13 @@ def stratified_sample(
     return (
         top_k(members, stratum, [lot], draws, "draw_no")
         .join(members.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
-        .select(*stratum, "draw_no", "url_id", size, (size / F.least(size, F.lit(draws))).alias("weight"))
+        .select(
+            *stratum,
+            "draw_no",
+            "url_id",
+            size,
+            (size / F.least(size, F.lit(draws))).alias("weight"),
+        )
     )
 
 

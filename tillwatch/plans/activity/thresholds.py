@@ -13,7 +13,11 @@ from tillwatch.sources.tables import Tables
 
 
 def active_share_by_threshold(
-    roster: DataFrame, sales: DataFrame, stores: DataFrame, settings: Settings, highest_low: int = 20
+    roster: DataFrame,
+    sales: DataFrame,
+    stores: DataFrame,
+    settings: Settings,
+    highest_low: int = 20,
 ) -> DataFrame:
     """Each cohort's active share for every ``max_low`` up to ``highest_low`` and ``min_low_days``.
 

@@ -16,8 +16,8 @@ from tillwatch.sources.tables import Tables
 def label_payments(payments: DataFrame) -> DataFrame:
     """One row per invoice: 'new' for a store's first, 'comeback' after a lapse, else 'renewal'.
 
-    ``covered_until`` is the latest expiry among the store's earlier payments, and a comeback is paid
-    more than the grace period after it.
+    ``covered_until`` is the latest expiry among the store's earlier payments, and a comeback is
+    paid more than the grace period after it.
     """
     invoices = dated_payments(payments).select("invoice_no", "store_id", "paid_on", "expire_date")
     history = running_aggregates(

@@ -76,7 +76,8 @@ counted AS (
     FROM (SELECT DISTINCT cohort, lifetime AS lifetime_days FROM lives) JOIN lives USING (cohort)
     GROUP BY ALL
 )
-SELECT *, product(1 - stopped / at_risk) OVER (PARTITION BY cohort ORDER BY lifetime_days) AS survival
+SELECT *, product(1 - stopped / at_risk)
+          OVER (PARTITION BY cohort ORDER BY lifetime_days) AS survival
 FROM counted
 """
 

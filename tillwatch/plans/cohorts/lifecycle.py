@@ -20,7 +20,7 @@ SILENT_DAYS = 28
 
 
 def selling_lives(payments: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
-    """Each store that started within the history, with its first and last selling day since then."""
+    """Each store that started within the history, with its first and last selling day since."""
     since_start = F.when(F.col("trx_date") >= F.col("start"), F.col("trx_date"))
     return (
         store_starts(payments)
@@ -63,7 +63,9 @@ def first_sale_waits(payments: DataFrame, sales: DataFrame, settings: Settings)
 def weekly_ramp(payments: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
     """Each cohort's weekly orders by completed weeks since the first payment, silent stores too."""
     weeks_completed = divide_down(F.datediff(F.lit(settings.run_date), "start") + 1, 7)
-    starts = store_starts(payments).where((F.col("start") >= settings.history_start) & (weeks_completed > 0))
+    starts = store_starts(payments).where(
+        (F.col("start") >= settings.history_start) & (weeks_completed > 0)
+    )
     week_total = add_up(F.get("series", 7 * F.col("week_no") + day) for day in range(7))
     weekly = (
         with_series_since_start(starts, sales, settings.history, len(settings.history))
@@ -96,7 +98,9 @@ def survival_curves(payments: DataFrame, sales: DataFrame, settings: Settings) -
         .agg(F.count_if(has_stopped).alias("stopped"), F.count_if(~has_stopped).alias("censored"))
     )
     cohort = Window.partitionBy("cohort")
-    at_risk = F.sum(F.col("stopped") + F.col("censored")).over(cohort.orderBy(F.desc("lifetime_days")))
+    at_risk = F.sum(F.col("stopped") + F.col("censored")).over(
+        cohort.orderBy(F.desc("lifetime_days"))
+    )
     survived = F.product(1 - F.col("stopped") / F.col("at_risk"))
     return by_lifetime.select(
         "cohort", "lifetime_days", at_risk.alias("at_risk"), "stopped", "censored"

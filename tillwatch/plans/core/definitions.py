@@ -4,6 +4,8 @@ A definition says what a query returns under the default settings in the most di
 grids and no thought for scale. It expects the input tables as views under their own names.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 RUN_DATE = "2024-01-28"
 ROSTER_COLUMNS = (
     "period, invoice_no, billing_no, store_id, data_channel, url_id, payment_date, note, "
@@ -32,7 +34,7 @@ def month_of(day: str) -> str:
 
 def folded(text: str) -> str:
     """An expression: the text without outer spaces and with A to Z lower-cased."""
-    return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def two_decimals(value: str) -> str:
@@ -126,7 +128,10 @@ active_as_known AS (
 
 
 def daily_rows(
-    roster: str = "roster", sales: str = "sales_daily", run_date: str = RUN_DATE, summed: bool = False
+    roster: str = "roster",
+    sales: str = "sales_daily",
+    run_date: str = RUN_DATE,
+    summed: bool = False,
 ) -> str:
     """The merchant-day table, with a row per sales row or, if ``summed``, per day."""
     trx = "sum(trx_count)" if summed else "trx_count"
@@ -135,7 +140,8 @@ def daily_rows(
     FROM (
         SELECT url_id, trx_date, CAST(coalesce({trx}, 0) AS BIGINT) AS trx_count
         FROM (SELECT DISTINCT url_id FROM {roster} WHERE url_id IS NOT NULL)
-        CROSS JOIN (SELECT DATE '{run_date}' - CAST(back AS INTEGER) AS trx_date FROM range(8) r(back))
+        CROSS JOIN (SELECT DATE '{run_date}' - CAST(back AS INTEGER) AS trx_date
+                    FROM range(8) r(back))
         LEFT JOIN (
             SELECT url_id, trx_date, trx_count
             FROM {sales} JOIN stores USING (store_id)
@@ -148,7 +154,8 @@ def daily_rows(
 def activity_matrix(daily: str) -> str:
     """One row per merchant of a merchant-day table. The day columns are the default window's."""
     per_day = ", ".join(
-        f"CAST(sum(trx_count) FILTER (trx_date = DATE '2024-01-{day}') AS BIGINT) AS trx_202401{day}"
+        f"CAST(sum(trx_count) FILTER (trx_date = DATE '2024-01-{day}') AS BIGINT) "
+        f"AS trx_202401{day}"
         for day in range(21, 29)
     )
     return f"""

@@ -25,8 +25,12 @@ def earliest_payment(details: Sequence[str]) -> Column:
 
 def first_payments(payments: DataFrame) -> DataFrame:
     """Each store's first payment ever, with all its columns."""
-    details = [name for name in payments.columns if name not in ("store_id", "paid_on", "invoice_no")]
-    firsts = dated_payments(payments).groupBy("store_id").agg(earliest_payment(details).alias("first"))
+    details = [
+        name for name in payments.columns if name not in ("store_id", "paid_on", "invoice_no")
+    ]
+    firsts = (
+        dated_payments(payments).groupBy("store_id").agg(earliest_payment(details).alias("first"))
+    )
     return firsts.select("store_id", "first.*")
 
 

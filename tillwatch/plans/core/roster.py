@@ -50,7 +50,7 @@ def merchants(roster: DataFrame) -> DataFrame:
 
 
 def cohort_members(roster: DataFrame) -> DataFrame:
-    """Distinct (``acc_date``, ``url_id``). Conflicting entries put a merchant in several cohorts."""
+    """Distinct (``acc_date``, ``url_id``). Conflicting entries can mean several cohorts."""
     return roster.select(F.col("payment_date").alias("acc_date"), "url_id").na.drop().distinct()
 
 

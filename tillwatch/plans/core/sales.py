@@ -17,7 +17,7 @@ from tillwatch.sources.tables import Tables
 
 
 def paid_rows(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
-    """The paid rows that have a store and a date, within ``days`` if given. Null counts become 0."""
+    """The paid rows with a store and a date, within ``days`` if given. Null counts become 0."""
     dated = F.col("trx_date").isNotNull() if days is None else days.holds("trx_date")
     paid = sales.where((F.col("is_paid") == 1) & F.col("store_id").isNotNull() & dated)
     return paid.withColumn("trx_count", zero_fill("trx_count"))
@@ -45,7 +45,7 @@ def store_blocks(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
 def store_day_totals(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
     """(``store_id``, ``trx_date``, ``trx``) for the store-days that have paid rows.
 
-    The rows come partitioned by store, so per-store joins, windows and aggregates do not shuffle them.
+    The rows come partitioned by store, so joins, windows and aggregates by store need no shuffle.
     """
     return unpack_days(gather(store_blocks(sales, days), "store_id"), "trx_date", "trx")
 
@@ -56,7 +56,7 @@ def selling_days(sales: DataFrame, days: DateRange | None = None) -> DataFrame:
 
 
 def store_series(sales: DataFrame, days: DateRange) -> DataFrame:
-    """Each store that has paid rows in ``days`` with ``series``, its total on each of those days."""
+    """Each store that has paid rows in ``days`` with ``series``, its total on each of them."""
     return to_series(store_blocks(sales, days), "store_id", F.lit(days.first), len(days))
 
 
@@ -101,7 +101,9 @@ def by_merchant(
     blocks: DataFrame, roster: DataFrame, stores: DataFrame, apart_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add up the stores' day blocks under the merchants that they count for."""
-    return sum_blocks(blocks.join(merchant_stores(roster, stores), "store_id"), ["url_id", *apart_by])
+    return sum_blocks(
+        blocks.join(merchant_stores(roster, stores), "store_id"), ["url_id", *apart_by]
+    )
 
 
 def merchant_blocks(

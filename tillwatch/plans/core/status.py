@@ -30,7 +30,9 @@ def enough_good_days(counter: str, settings: Settings) -> Column:
     return F.col(counter) >= settings.min_good_days
 
 
-def window_steps(days: DataFrame, key: str, settings: Settings, since: str = "trx_date") -> DataFrame:
+def window_steps(
+    days: DataFrame, key: str, settings: Settings, since: str = "trx_date"
+) -> DataFrame:
     """Steps that add each row's counters from ``since`` until its ``trx_date`` leaves the window.
 
     Every column but the key and the dates is a counter.
@@ -57,7 +59,7 @@ def good_day_steps(
 
 
 def active_spans(steps: DataFrame, run_dates: DateRange, settings: Settings) -> DataFrame:
-    """(``url_id``, ``first_day``, ``last_day``) for each run of dates on which a merchant is active."""
+    """(``url_id``, ``first_day``, ``last_day``) for each of a merchant's runs of active dates."""
     spans = state_spans(steps, ["url_id"], run_dates, enough_good_days("good_days", settings))
     return spans.where("state").drop("state")
 

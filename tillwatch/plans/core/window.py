@@ -25,8 +25,8 @@ def pivot_window(rows: DataFrame, key: str, settings: Settings) -> DataFrame:
     """Reduce the window's sales rows to one row per key.
 
     Each day column sums that day's ``trx_count`` and is null without a row. ``sales_rows`` counts
-    the rows and ``low_rows`` the low ones. One aggregate does what a pivot, a second aggregate and a
-    join between the two would.
+    the rows and ``low_rows`` the low ones. One aggregate does what a pivot, a second aggregate and
+    a join between the two would.
     """
     trx = F.col("trx_count")
     days = zip(settings.window, day_columns(settings), strict=True)
@@ -44,7 +44,7 @@ def store_windows(sales: DataFrame, settings: Settings) -> DataFrame:
 def sum_by_merchant(
     per_store: DataFrame, roster: DataFrame, stores: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up every column of a one-row-per-store table over the listed stores of each ``url_id``."""
+    """Add up a table with one row per store over the listed stores of each ``url_id``."""
     sums = [F.sum(name).alias(name) for name in per_store.columns if name != "store_id"]
     urls = registered_urls(roster, stores, scope)
     return per_store.join(urls, "store_id").groupBy(*scope, "url_id").agg(*sums)
@@ -88,7 +88,7 @@ def with_activity(windows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def judge_by_day(members: DataFrame, windows: DataFrame, settings: Settings) -> DataFrame:
-    """Give rows that name a merchant its daily totals, ``window_trx`` and its status by those days."""
+    """Give rows that name a merchant its daily totals, ``window_trx`` and status by day."""
     judged = with_activity(lookup(members, windows, "url_id"), settings.with_corrections())
     return judged.withColumn("window_trx", add_up(map(F.col, day_columns(settings))))
 

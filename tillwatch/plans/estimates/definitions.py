@@ -1,4 +1,4 @@
-"""The exact answers behind the estimates in plain DuckDB SQL, by which the tests judge their error."""
+"""The exact answers behind the estimates in plain DuckDB SQL, which the tests compare with."""
 
 from tillwatch.plans.core.definitions import STARTS, STORE_DAYS, days, month_of
 

@@ -53,7 +53,11 @@ def reach_by_cohort(payments: DataFrame, sales: DataFrame) -> DataFrame:
 
 def daily_summaries(sales: DataFrame, days: DateRange) -> DataFrame:
     """One row of bounded size per selling day: its exact row count and a sketch of its stores."""
-    return selling_rows(sales, days).groupBy("trx_date").agg(F.count("*").alias("rows"), _store_sketch())
+    return (
+        selling_rows(sales, days)
+        .groupBy("trx_date")
+        .agg(F.count("*").alias("rows"), _store_sketch())
+    )
 
 
 def trailing_store_counts(summaries: DataFrame, run_dates: DateRange) -> DataFrame:

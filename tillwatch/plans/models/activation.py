@@ -86,8 +86,12 @@ def early_activation_score(
     """
     tables = Tables(spark, data_dir)
     held_out = DateRange.ending(settings.run_date - timedelta(OUTCOME_DAY), HELD_OUT_DAYS)
-    examples = materialize(new_store_examples(tables.payments, tables.sales, settings), "new-stores")
+    examples = materialize(
+        new_store_examples(tables.payments, tables.sales, settings), "new-stores"
+    )
     model_path = new_folder(spark, "activation-model")
     earlier = examples.where(F.col("start") < held_out.first)
     train_activation_model(earlier, settings).save(spark, model_path)
-    return score_activation(examples.where(held_out.holds("start")), LinearModel.load(spark, model_path))
+    return score_activation(
+        examples.where(held_out.holds("start")), LinearModel.load(spark, model_path)
+    )

@@ -9,7 +9,8 @@ from tillwatch.plans.models.segments import SHARES
 
 def _is_active(store_id: str, day: str) -> str:
     return f"""(SELECT count(*) >= 5 FROM store_days d
-                WHERE d.store_id = {store_id} AND trx > 8 AND trx_date BETWEEN {day} - 7 AND {day})"""
+                WHERE d.store_id = {store_id} AND trx > 8
+                  AND trx_date BETWEEN {day} - 7 AND {day})"""
 
 
 INACTIVITY_OUTCOMES_SQL = f"""

@@ -36,7 +36,7 @@ EXAMPLE_SPACING_DAYS = 14
 def _features(settings: Settings) -> dict[str, Column]:
     """How far above the threshold a store sells, how regularly, and in which direction it moves."""
     past = F.col("past")
-    week, fortnight = last_days(past, 7), last_days(past, 14)
+    week, fortnight, month = last_days(past, 7), last_days(past, 14), last_days(past, 28)
     days_open = PAST_DAYS - first_positive(past)
     safe_level = F.log1p(F.lit(3 * settings.max_low_sales))
     return {
@@ -46,7 +46,7 @@ def _features(settings: Settings) -> dict[str, Column]:
         "change_over_fortnight": level_change(fortnight, last_days(past, 14, skip=14)),
         "change_over_month": level_change(fortnight, last_days(past, 28, skip=28)),
         "good_share_of_week": good_count(week, settings) / 7,
-        "good_share_of_month": good_count(last_days(past, 28), settings) / F.least(days_open, F.lit(28)),
+        "good_share_of_month": good_count(month, settings) / F.least(days_open, F.lit(28)),
         "selling_share": selling_count(past) / days_open,
     }
 
@@ -54,16 +54,19 @@ def _features(settings: Settings) -> dict[str, Column]:
 def _active_stores(looks: DataFrame, settings: Settings) -> DataFrame:
     """The stores that are active at their ``offset``, with the features as of that day."""
     offset = F.col("offset")
-    active = looks.where(is_active_at(offset, settings))
-    return active.withColumn("past", days_ending(offset, PAST_DAYS)).withColumns(_features(settings))
+    return (
+        looks.where(is_active_at(offset, settings))
+        .withColumn("past", days_ending(offset, PAST_DAYS))
+        .withColumns(_features(settings))
+    )
 
 
 def train_inactivity_model(sales: DataFrame, settings: Settings) -> LinearModel:
     """Learn from the earlier dates whose outcome is known by the run date."""
     days = settings.history
     latest = len(days) - 1 - HORIZON_DAYS
-    offsets = list(range(latest, settings.lookback_days - 1, -EXAMPLE_SPACING_DAYS))
-    looks = store_series(sales, days).withColumn("offset", F.explode(F.lit(offsets).cast("array<int>")))
+    offsets = F.lit(list(range(latest, -1, -EXAMPLE_SPACING_DAYS))).cast("array<int>")
+    looks = store_series(sales, days).withColumn("offset", F.explode(offsets))
     outcome = ~is_active_at(F.col("offset") + HORIZON_DAYS, settings)
     examples = _active_stores(looks, settings).withColumn("went_inactive", outcome)
     return fit_logistic(examples, list(_features(settings)), "went_inactive")

@@ -53,7 +53,10 @@ def _with_payments_so_far(expiring: DataFrame) -> DataFrame:
     )
     up_to_day = Window.partitionBy("store_id").orderBy("day")
     bought = F.when(F.col("is_judgement") == 0, F.col("expire_date"))
-    so_far = {"terms_so_far": F.count(bought).over(up_to_day), "covered_until": F.max(bought).over(up_to_day)}
+    so_far = {
+        "terms_so_far": F.count(bought).over(up_to_day),
+        "covered_until": F.max(bought).over(up_to_day),
+    }
     return timeline.withColumns(so_far).where(F.col("is_judgement") == 1)
 
 

@@ -26,7 +26,9 @@ FINE_CLUSTERS_PER_SEGMENT = 5
 def weekday_shares(sales: DataFrame, settings: Settings) -> DataFrame:
     """Each store with enough selling days, and each weekday's part of its orders."""
     trx, weekday = F.col("trx").cast("double"), F.weekday("trx_date")
-    shares = [(sum_where(weekday == day, trx) / F.sum(trx)).alias(name) for day, name in enumerate(SHARES)]
+    shares = [
+        (sum_where(weekday == day, trx) / F.sum(trx)).alias(name) for day, name in enumerate(SHARES)
+    ]
     return (
         selling_days(sales, settings.history)
         .groupBy("store_id")
@@ -39,8 +41,8 @@ def weekday_shares(sales: DataFrame, settings: Settings) -> DataFrame:
 def learn_centres(shares: DataFrame, segments: int) -> list[tuple[float, ...]]:
     """The mean shares of at most ``segments`` groups, in a fixed order.
 
-    With only a few centres, k-means often settles with two of them in one natural group. So it finds
-    many fine clusters, and those are merged, cheapest pair first.
+    With only a few centres, k-means often settles with two of them in one natural group. So it
+    finds many fine clusters, and those are merged, cheapest pair first.
     """
     if shares.isEmpty():
         return [(1 / len(SHARES),) * len(SHARES)]
@@ -76,16 +78,19 @@ def nearest_centre(centres: list[tuple[float, ...]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def segment_stores(sales: DataFrame, output_dir: str, settings: Settings, segments: int = 4) -> DataFrame:
+def segment_stores(
+    sales: DataFrame, output_dir: str, settings: Settings, segments: int = 4
+) -> DataFrame:
     """Store each store's segment, and each segment's size and mean shares. Returns the former."""
     shares = weekday_shares(sales, settings)
     # A fixed layout makes the seeded start of k-means, and so the grouping, repeatable.
-    shares = shares.repartition(shuffle_partitions(shares), "store_id").sortWithinPartitions("store_id")
-    with cached(shares):
-        segment = nearest_centre(learn_centres(shares, segments))
-        stores = write_snapshot(shares.withColumn("segment", segment), f"{output_dir}/store_segments")
+    by_store = shares.repartition(shuffle_partitions(shares), "store_id")
+    with cached(by_store.sortWithinPartitions("store_id")) as fixed:
+        segmented = fixed.withColumn("segment", nearest_centre(learn_centres(fixed, segments)))
+        stores = write_snapshot(segmented, f"{output_dir}/store_segments")
     means = [F.avg(name).alias(name) for name in SHARES]
-    write_snapshot(stores.groupBy("segment").agg(F.count("*").alias("stores"), *means), f"{output_dir}/segments")
+    profiles = stores.groupBy("segment").agg(F.count("*").alias("stores"), *means)
+    write_snapshot(profiles, f"{output_dir}/segments")
     return stores
 
 
@@ -93,4 +98,6 @@ def weekday_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each store's weekday shares and its segment, one of four weekly rhythms."""
-    return segment_stores(Tables(spark, data_dir).sales, new_folder(spark, "weekday-segments"), settings)
+    return segment_stores(
+        Tables(spark, data_dir).sales, new_folder(spark, "weekday-segments"), settings
+    )

@@ -50,7 +50,9 @@ class UpliftModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> UpliftModel:
-        return cls(*(LinearModel.load(spark, f"{folder}/{arm}") for arm in ("onboarded", "left_waiting")))
+        return cls(
+            *(LinearModel.load(spark, f"{folder}/{arm}") for arm in ("onboarded", "left_waiting"))
+        )
 
 
 def _features() -> dict[str, Column]:
@@ -70,26 +72,31 @@ def _features() -> dict[str, Column]:
 def _with_features(looks: DataFrame, settings: Settings) -> DataFrame:
     """Add the features as they stood ``days_waiting`` days after each store's start."""
     eve = settings.history.offset_of("start") + F.col("days_waiting") - 1
-    return looks.withColumns({"eve": eve, "past": days_ending(eve, PAST_DAYS)}).withColumns(_features())
+    dated = looks.withColumns({"eve": eve, "past": days_ending(eve, PAST_DAYS)})
+    return dated.withColumns(_features())
 
 
 def listed_store_histories(
     roster: DataFrame, payments: DataFrame, sales: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Each listed store that has paid: its start, products then, onboarding day and daily series."""
+    """Each listed store that has paid: its start, products then, onboarding day and series."""
     firsts = first_payments(payments.select("store_id", "paid_on", "invoice_no", "product_count"))
     return (
         onboarding_days(roster)
         .join(firsts.where(F.col("paid_on") <= settings.run_date), "store_id")
         .join(store_series(sales, settings.history), "store_id", "left")
-        .select("store_id", F.col("paid_on").alias("start"), "product_count", "onboarded_on", "series")
+        .select(
+            "store_id", F.col("paid_on").alias("start"), "product_count", "onboarded_on", "series"
+        )
     )
 
 
 def train_uplift_model(histories: DataFrame, settings: Settings) -> UpliftModel:
     """Learn from the weekly looks at waiting stores whose outcome is known by the run date."""
     weekly = each_of(0, MAX_AGE_DAYS, step=7)
-    looks = histories.where(F.col("start") >= settings.history_start).withColumn("days_waiting", weekly)
+    looks = histories.where(F.col("start") >= settings.history_start).withColumn(
+        "days_waiting", weekly
+    )
     outcome_end = F.col("eve") + 7 + OUTCOME_DAYS
     outcome = F.log1p(array_total(days_ending(outcome_end, OUTCOME_DAYS)) / OUTCOME_DAYS)
     examples = (
@@ -98,11 +105,13 @@ def train_uplift_model(histories: DataFrame, settings: Settings) -> UpliftModel:
         .withColumn("outcome", outcome)
     )
     still_to_wait = F.datediff("onboarded_on", "start") - F.col("days_waiting")
-    arms = (still_to_wait.between(0, 6), still_to_wait.isNull() | (still_to_wait >= 7 + OUTCOME_DAYS))
+    onboarded_that_week = still_to_wait.between(0, 6)
+    waits_throughout = still_to_wait.isNull() | (still_to_wait >= 7 + OUTCOME_DAYS)
     onboarded, left_waiting = (
-        fit_least_squares(examples.where(arm), list(_features()), "outcome") for arm in arms
+        fit_least_squares(examples.where(group), list(_features()), "outcome")
+        for group in (onboarded_that_week, waits_throughout)
     )
-    # If one group shows no variation, or is empty, nothing can be compared and no uplift is claimed.
+    # If either group is empty or never varies, nothing can be compared and no uplift is claimed.
     if not (onboarded.weights and left_waiting.weights):
         onboarded = left_waiting
     return UpliftModel(onboarded, left_waiting)
@@ -114,7 +123,9 @@ def score_waiting_stores(histories: DataFrame, model: UpliftModel, settings: Set
     def expected(arm: LinearModel) -> Column:
         return F.greatest(F.expm1(arm.predict()), F.lit(0.0))
 
-    waiting = histories.where(F.col("onboarded_on").isNull() | (F.col("onboarded_on") > settings.run_date))
+    waiting = histories.where(
+        F.col("onboarded_on").isNull() | (F.col("onboarded_on") > settings.run_date)
+    )
     looks = waiting.withColumn("days_waiting", F.datediff(F.lit(settings.run_date), "start") + 1)
     return (
         _with_features(looks, settings)

@@ -18,7 +18,8 @@ onboarded AS (
 )"""
 
 ONBOARDING_FUNNEL_BY_CHANNEL_SQL = f"""
-SELECT ['cohort_channel', 'cohort', 'channel', 'all'][grouping(acc_date, channel) + 1] AS group_level,
+SELECT ['cohort_channel', 'cohort', 'channel', 'all'][grouping(acc_date, channel) + 1]
+           AS group_level,
        acc_date, channel,
        count(DISTINCT url_id) AS merchants,
        count(DISTINCT url_id) FILTER (store_id IS NOT NULL) AS with_store,

@@ -62,7 +62,7 @@ def support_queue(roster: DataFrame, payments: DataFrame, settings: Settings) ->
     """
     days = settings.history
     done = F.when(F.col("onboarded_on").isNotNull(), F.greatest("onboarded_on", "start"))
-    # Stores with the same two dates move together, so the rows unfolded depend on the calendar only.
+    # Stores with the same two dates move together, so the calendar bounds the rows unfolded.
     stays = (
         onboarding_days(roster)
         .join(store_starts(payments), "store_id")
@@ -88,7 +88,10 @@ def support_queue(roster: DataFrame, payments: DataFrame, settings: Settings) ->
     queue = (
         stays.withColumn("queue_date", each_day("first_day", "last_day"))
         .groupBy(today)
-        .agg(*(count.alias(name) for name, count in counts.items()), mean_wait.alias("mean_wait_days"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            mean_wait.alias("mean_wait_days"),
+        )
     )
     calendar = date_spine(roster.sparkSession, days, "queue_date")
     return calendar.join(queue, "queue_date", "left").na.fill(0, list(counts))

@@ -63,7 +63,9 @@ def sales_around_onboarding(roster: DataFrame, sales: DataFrame, settings: Setti
             (COMPARED_DAYS - F.count_if(before & good)).alias("before_low_days"),
             (COMPARED_DAYS - F.count_if(after & good)).alias("after_low_days"),
         )
-        .withColumn("ratio", F.when(F.col("before_trx") > 0, F.col("after_trx") / F.col("before_trx")))
+        .withColumn(
+            "ratio", F.when(F.col("before_trx") > 0, F.col("after_trx") / F.col("before_trx"))
+        )
     )
 
 

@@ -104,7 +104,8 @@ FROM (
     SELECT sales.*,
            CASE WHEN is_paid IS DISTINCT FROM 1 THEN 'not_paid'
                 WHEN sales.store_id IS NULL THEN 'no_store_id'
-                WHEN (sales.store_id IN (SELECT store_id FROM roster)) IS NOT TRUE THEN 'not_on_roster'
+                WHEN (sales.store_id IN (SELECT store_id FROM roster)) IS NOT TRUE
+                    THEN 'not_on_roster'
                 WHEN stores.store_id IS NULL THEN 'unknown_store'
                 WHEN stores.url_id IN (SELECT url_id FROM roster) THEN 'reported'
                 ELSE 'url_not_on_roster' END AS fate

@@ -63,7 +63,9 @@ def status_restatements(
     )
     then, now = F.col("state")["then"], F.col("state")["now"]
     counts = (
-        state_spans(revisions.select("url_id", F.inline(moves)), ["url_id"], settings.run_dates, verdicts)
+        state_spans(
+            revisions.select("url_id", F.inline(moves)), ["url_id"], settings.run_dates, verdicts
+        )
         .where(then | now)
         .groupBy("state", "first_day", "last_day")
         .agg(F.count("*").alias("merchants"))

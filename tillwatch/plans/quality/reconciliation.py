@@ -128,7 +128,7 @@ def roster_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def roster_payment_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """New merchants left off the roster, stores that never paid, and entries in the wrong cohort."""
+    """Merchants left off the roster, stores that never paid, and entries in the wrong cohort."""
     tables = Tables(spark, data_dir)
     return reconcile_with_billing(tables.roster, tables.payments, settings)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.labels import activity_status, first_match, is_good_day, low_sales_flag
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.sizing import reusable
 from tillwatch.plans.core.roster import listed_stores, merchant_stores
 from tillwatch.plans.core.sales import paid_rows, with_merchant
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
@@ -19,12 +20,16 @@ MAX_AGE_DAYS = 365
 
 
 def with_rejection_reason(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add ``reason``, the first rule that a row breaks; null for a usable row."""
+    """Add ``reason``, the first rule that a row breaks; null for a usable row.
+
+    The rows are joined to the few unknown stores and not to the whole register. While those fit a
+    broadcast, the sales are never shuffled and keep their order by date.
+    """
     age = F.datediff(F.col("loaded_at").cast("date"), "trx_date")
     reason = first_match(
         {
             "no_store_id": F.col("store_id").isNull(),
-            "unknown_store": F.col("registered").isNull(),
+            "unknown_store": F.col("is_unknown"),
             "no_date": F.col("trx_date").isNull(),
             "future_date": age < 0,
             "stale_date": age > MAX_AGE_DAYS,
@@ -32,8 +37,9 @@ def with_rejection_reason(sales: DataFrame, stores: DataFrame) -> DataFrame:
             "bad_count": F.col("trx_count").isNull() | (F.col("trx_count") < 0),
         }
     )
-    register = stores.select("store_id", F.lit(True).alias("registered"))
-    return lookup(sales, register, "store_id").select(*sales.columns, reason.alias("reason"))
+    unknown = sales.select("store_id").distinct().join(stores, "store_id", "left_anti")
+    flagged = reusable(unknown, "unknown-stores").withColumn("is_unknown", F.lit(True))
+    return lookup(sales, flagged, "store_id").select(*sales.columns, reason.alias("reason"))
 
 
 def screen_sales(sales: DataFrame, stores: DataFrame, output_dir: str) -> Screened:
@@ -47,7 +53,10 @@ def sales_fates(
 ) -> DataFrame:
     """Rows, stores and orders of each window day, by whether they are reported or why not."""
     store_fate = first_match(
-        {"unknown_store": F.col("registered").isNull(), "url_not_on_roster": F.col("url_id").isNull()},
+        {
+            "unknown_store": F.col("registered").isNull(),
+            "url_not_on_roster": F.col("url_id").isNull(),
+        },
         otherwise="reported",
     )
     listed = (
@@ -62,7 +71,9 @@ def sales_fates(
         .groupBy("store_id", "trx_date", F.col("is_paid").eqNullSafe(1).alias("paid"))
         .agg(F.count("*").alias("row_count"), F.sum(zero_fill("trx_count")).alias("trx"))
         .join(listed, "store_id", "left")
-        .groupBy("trx_date", F.coalesce(row_fate, "store_fate", F.lit("not_on_roster")).alias("fate"))
+        .groupBy(
+            "trx_date", F.coalesce(row_fate, "store_fate", F.lit("not_on_roster")).alias("fate")
+        )
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("store_id").alias("store_count"),
@@ -93,7 +104,9 @@ def repeated_row_impact(
     )
     empty_days = settings.window_days - F.count("*")
     good_days = F.count_if(is_good_day(F.col("trx"), settings))
-    by_row, by_day = (activity_status(F.col(name), settings) for name in ("low_by_row", "low_by_day"))
+    by_row, by_day = (
+        activity_status(F.col(name), settings) for name in ("low_by_row", "low_by_day")
+    )
     return (
         days.groupBy("url_id")
         .agg(
@@ -117,7 +130,7 @@ def sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreported_sales_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Every sales row of the window accounted for: which reach the report, and why others do not."""
+    """Which of the window's sales rows reach the report, and why the others are lost."""
     tables = Tables(spark, data_dir)
     return sales_fates(tables.roster, tables.sales, tables.stores, settings)
 

@@ -62,7 +62,8 @@ def extract_and_publish(
     """
     roster = extract_new_merchants(tables, output_dir, settings.run_date)
     folder = ReportFolder(tables.spark, output_dir, NEW_MERCHANTS)
-    return Publication(tables, folder, settings, roster=roster, replace_history=replace_history).run()
+    job = Publication(tables, folder, settings, roster=roster, replace_history=replace_history)
+    return job.run()
 
 
 def acquisition_extract(

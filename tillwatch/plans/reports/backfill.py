@@ -83,7 +83,9 @@ def _activity_by_date(
         *keys,
         F.inline(F.array(step(F.col("first_day"), 1, -1), step(F.date_add("last_day", 1), -1, 1))),
     )
-    kinds = F.struct((F.col("active") > 0).alias("active"), (F.col("inactive") > 0).alias("inactive"))
+    kinds = F.struct(
+        (F.col("active") > 0).alias("active"), (F.col("inactive") > 0).alias("inactive")
+    )
     spans = state_spans(all_inactive.unionByName(switches), keys, run_dates, kinds)
 
     # A null key is a span with a count of 0, so a sum is null only where no entry matches at all.

@@ -4,9 +4,9 @@ The *classic* rules are the default because the report history was built with th
 known faults, which the *corrected* rules repair:
 
 1. Several sales rows of one merchant and day are flagged separately. Corrected, they are summed.
-2. Four counts are of store ids, so merchants without one drop out of them and ``merchant_not_found``
-   never exceeds 0. Corrected, every count is of merchants.
-3. A count that no entry matches is null, and so is every figure derived from it. Corrected, it is 0.
+2. Four counts are of store ids, so merchants without one drop out of them and
+   ``merchant_not_found`` never exceeds 0. Corrected, every count is of merchants.
+3. A count that no entry matches is null, and so is all that derives from it. Corrected, it is 0.
 4. ``total_onboard`` adds two counts that can overlap. Corrected, it counts each merchant once.
 """
 
@@ -98,7 +98,9 @@ def finish_report(counted: DataFrame, settings: Settings, scope: Sequence[str] =
     return counted.withColumns(derived).select(*scope, RUN_DATE, "acc_date", *COUNTS, *PERCENTAGES)
 
 
-def summarize_cohorts(summary: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
+def summarize_cohorts(
+    summary: DataFrame, settings: Settings, scope: Sequence[str] = ()
+) -> DataFrame:
     """The cohort report of a merchant summary. Entries without a cohort key are left out."""
     counted = count_distinct_where(
         summary.where(F.col("acc_date").isNotNull()),

@@ -29,7 +29,10 @@ def _entries(roster: str = "roster") -> str:
 
 
 def _summary(
-    roster: str = "roster", sales: str = "sales_daily", run_date: str = RUN_DATE, summed: bool = False
+    roster: str = "roster",
+    sales: str = "sales_daily",
+    run_date: str = RUN_DATE,
+    summed: bool = False,
 ) -> str:
     matrix = activity_matrix(daily_rows(roster, sales, run_date, summed))
     return f"SELECT * FROM ({matrix}) JOIN ({_entries(roster)}) USING (url_id)"
@@ -71,10 +74,15 @@ def _cohort_counts(dated_summary: str, corrected: bool = False, scope: str = "")
 
 
 def _report(
-    roster: str = "roster", sales: str = "sales_daily", run_date: str = RUN_DATE, corrected: bool = False
+    roster: str = "roster",
+    sales: str = "sales_daily",
+    run_date: str = RUN_DATE,
+    corrected: bool = False,
 ) -> str:
     summary = _summary(roster, sales, run_date, corrected)
-    return _cohort_counts(f"SELECT *, DATE '{run_date}' AS data_collection_date FROM ({summary})", corrected)
+    return _cohort_counts(
+        f"SELECT *, DATE '{run_date}' AS data_collection_date FROM ({summary})", corrected
+    )
 
 
 def _snapshot_sizes(roster: str) -> str:
@@ -83,6 +91,10 @@ def _snapshot_sizes(roster: str) -> str:
     (SELECT count(url_id) FROM {roster}) AS summary_rows"""
 
 
+def _as_text(column: str) -> str:
+    return f"printf('%.2f', {column})" if column in PERCENTAGES else f"CAST({column} AS VARCHAR)"
+
+
 def _loaded_before(moment: str) -> str:
     return f"(SELECT * FROM sales_daily WHERE loaded_at < TIMESTAMP '{moment}')"
 
@@ -163,7 +175,7 @@ statuses AS (
     LEFT JOIN period_rows USING (period, url_id, trx_date)
     GROUP BY period, url_id
 )
-{_cohort_counts(f"SELECT * FROM ({_entries()}) JOIN statuses USING (period, url_id)", scope="period,")}
+{_cohort_counts(f"FROM ({_entries()}) JOIN statuses USING (period, url_id)", scope="period,")}
 """
 
 _COMPARED_COUNTS = " UNION ALL ".join(
@@ -185,7 +197,8 @@ WITH identified AS (
     SELECT * REPLACE (
         coalesce(store_id, (SELECT CASE WHEN count(*) = 1 THEN min(stores.store_id) END
                             FROM stores
-                            WHERE {folded("stores.url_id")} = {folded("roster.url_id")})) AS store_id,
+                            WHERE {folded("stores.url_id")} = {folded("roster.url_id")}))
+            AS store_id,
         trim(payment_date, ' ') AS payment_date)
     FROM roster
 ),
@@ -203,7 +216,7 @@ repaired AS (
 
 _CELLS = " UNION ALL ".join(
     f"""SELECT row_no, {column_no} AS column_no, '{header}' AS header,
-               coalesce({f"printf('%.2f', {name})" if name in PERCENTAGES else f"{name} || ''"}, '') AS cell
+               coalesce({_as_text(name)}, '') AS cell
         FROM numbered"""
     for column_no, (name, header) in enumerate(REPORT_HEADERS.items(), start=1)
 )

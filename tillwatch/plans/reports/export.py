@@ -55,7 +55,7 @@ def export_report(report: DataFrame, output_dir: str) -> str:
 def export_published(published: ReportFolder) -> None:
     """Replace the exports that lie beside the three published tables.
 
-    The snapshots grow with the roster, so they become several files, whose names continue the order.
+    The snapshots grow with the roster, so each becomes several files, numbered in order.
     """
     daily = published.read_daily().orderBy("url_id", "trx_date")
     write_csv(daily.withColumnsRenamed(DAILY_HEADERS), f"{published.daily_path}_csv")

@@ -32,7 +32,9 @@ def repair_roster(roster: DataFrame, stores: DataFrame) -> DataFrame:
         .where(F.col("owners") == 1)
         .drop("owners")
     )
-    named = lookup(roster.withColumn("folded_name", fold_name("url_id")), sole_owners, "folded_name")
+    named = lookup(
+        roster.withColumn("folded_name", fold_name("url_id")), sole_owners, "folded_name"
+    )
     identified = named.withColumn("store_id", F.coalesce("store_id", "owner_id"))
     repairs = {
         "url_id": F.coalesce("registered_url", "url_id"),

@@ -1 +1 @@
-"""Patterns in the stores' daily sales: streaks, trends, anomalies, concentration and day effects."""
+"""Patterns in daily sales: streaks, trends, anomalies, concentration and day effects."""

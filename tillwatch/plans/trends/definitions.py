@@ -43,7 +43,9 @@ GROUP BY store_id
 HAVING count(*) >= 28
 """
 
-_SAME_WEEKDAYS = ", ".join(f"CAST(lag(trx, {7 * week}) OVER in_order AS DOUBLE)" for week in range(1, 9))
+_SAME_WEEKDAYS = ", ".join(
+    f"CAST(lag(trx, {7 * week}) OVER in_order AS DOUBLE)" for week in range(1, 9)
+)
 SALES_ANOMALIES_SQL = f"""
 WITH {_EVERY_DAY},
 compared AS (
@@ -98,7 +100,8 @@ followed AS MATERIALIZED (
 names AS (SELECT unnest(['active', 'low', 'silent']) AS name),
 chances AS MATERIALIZED (
     SELECT a.name AS source, b.name AS target,
-           coalesce(avg(CAST(next_state = b.name AS DOUBLE)), CAST(a.name = b.name AS DOUBLE)) AS chance
+           coalesce(avg(CAST(next_state = b.name AS DOUBLE)),
+                    CAST(a.name = b.name AS DOUBLE)) AS chance
     FROM names a CROSS JOIN names b LEFT JOIN followed ON state = a.name
     GROUP BY a.name, b.name
 ),

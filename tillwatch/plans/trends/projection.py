@@ -37,7 +37,9 @@ def weekly_state_runs(sales: DataFrame, settings: Settings) -> DataFrame:
     )
     in_order = Window.partitionBy("store_id").orderBy("first_day")
     return (
-        state_spans(steps.withColumn("day", week_closing("day", weeks.last)), ["store_id"], weeks, state)
+        state_spans(
+            steps.withColumn("day", week_closing("day", weeks.last)), ["store_id"], weeks, state
+        )
         .select(
             "state",
             divide_down(F.datediff("last_day", "first_day"), 7).alias("stays"),
@@ -65,7 +67,10 @@ def project_states(sales: DataFrame, settings: Settings, horizon_weeks: int = 26
     """
     chain = weekly_state_runs(sales, settings).agg(
         F.array(
-            *(F.count_if((F.col("state") == state) & F.col("next_state").isNull()) for state in STATES)
+            *(
+                F.count_if((F.col("state") == state) & F.col("next_state").isNull())
+                for state in STATES
+            )
         )
         .cast("array<double>")
         .alias("today"),

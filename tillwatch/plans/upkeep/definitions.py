@@ -64,7 +64,8 @@ QUALIFY row_number() OVER (PARTITION BY recap_id ORDER BY change_id DESC) = 1 AN
 """
 
 _WINNERS = ", ".join(
-    f"last({name} ORDER BY edited_at, edit_id) FILTER ({name} IS NOT NULL) AS {name}" for name in EDITABLE
+    f"last({name} ORDER BY edited_at, edit_id) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in EDITABLE
 )
 _EDITED = ", ".join(f"coalesce(winners.{name}, roster.{name}) AS {name}" for name in EDITABLE)
 _ANY_EDITED = " OR ".join(
@@ -83,7 +84,9 @@ SELECT *, 'inserted' AS merge_action FROM winners ANTI JOIN roster USING (url_id
 """
 
 _FILLED = ", ".join(f"coalesce(roster.{name}, acquired.{name}) AS {name}" for name in ROSTER.names)
-_ANY_FILLED = " OR ".join(f"roster.{name} IS NULL AND acquired.{name} IS NOT NULL" for name in ROSTER.names)
+_ANY_FILLED = " OR ".join(
+    f"roster.{name} IS NULL AND acquired.{name} IS NOT NULL" for name in ROSTER.names
+)
 ROSTER_ACQUISITION_MERGE_SQL = f"""
 WITH acquired AS ({ACQUISITION_EXTRACT_SQL})
 SELECT {_FILLED}, CASE WHEN {_ANY_FILLED} THEN 'filled' ELSE 'kept' END AS merge_action
@@ -101,14 +104,17 @@ WITH {MERCHANTS},
 both_tables AS (
     SELECT merchants.url_id, day,
            CASE WHEN day < DATE '2024-01-28' THEN
-               coalesce(sum(trx_count) FILTER (loaded_at < TIMESTAMP '2024-01-28'), 0) END AS old_trx,
+               coalesce(sum(trx_count) FILTER (loaded_at < TIMESTAMP '2024-01-28'), 0)
+           END AS old_trx,
            CASE WHEN day > DATE '2024-01-20' THEN
-               coalesce(sum(trx_count) FILTER (loaded_at < TIMESTAMP '2024-01-29'), 0) END AS new_trx
+               coalesce(sum(trx_count) FILTER (loaded_at < TIMESTAMP '2024-01-29'), 0)
+           END AS new_trx
     FROM merchants CROSS JOIN {days("2024-01-20")}
     LEFT JOIN merchant_rows ON merchant_rows.url_id = merchants.url_id AND trx_date = day
     GROUP BY merchants.url_id, day
 )
-SELECT url_id, day AS trx_date, CAST(old_trx AS BIGINT) AS old_trx, CAST(new_trx AS BIGINT) AS new_trx,
+SELECT url_id, day AS trx_date,
+       CAST(old_trx AS BIGINT) AS old_trx, CAST(new_trx AS BIGINT) AS new_trx,
        CASE day WHEN DATE '2024-01-20' THEN 'expired'
                 WHEN DATE '2024-01-28' THEN 'added'
                 ELSE 'revised' END AS change_kind

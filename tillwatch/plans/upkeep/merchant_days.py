@@ -55,7 +55,7 @@ class MerchantDays:
         self._days.overwrite(grid.withColumn("trx_count", zero_fill("trx_count")), version)
 
     def refresh(self, tables: Tables, settings: Settings) -> DataFrame:
-        """Move yesterday's table on to the run date and return what was added, revised or expired."""
+        """Move yesterday's table on by a day and return what was added, revised or expired."""
         if not self.can_refresh(settings):
             raise ValueError(f"the day before {settings.run_date} is not stored; rebuild instead")
         version = version_of(settings.run_date)
@@ -116,7 +116,7 @@ def _differences(parts: DataFrame) -> DataFrame:
 
 
 def update_merchant_days(tables: Tables, folder: str, settings: Settings) -> DataFrame:
-    """Bring the table in ``folder`` to the run date: by a refresh if possible, else from scratch."""
+    """Bring the table in ``folder`` to the run date: by a refresh or else from scratch."""
     table = MerchantDays(tables.spark, folder)
     if table.can_refresh(settings):
         table.refresh(tables, settings)

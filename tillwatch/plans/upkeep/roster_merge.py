@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,11 +37,12 @@ def winning_edits(edits: DataFrame) -> DataFrame:
 
     Edits are ordered by ``edited_at`` and then ``edit_id``. ``edits`` may be a stream.
     """
-    latest = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct("edited_at", "edit_id", name)))[name].alias(name)
-        for name in EDITABLE
-    ]
-    return edits.where(F.col("url_id").isNotNull()).groupBy("url_id").agg(*latest)
+
+    def latest(name: str) -> Column:
+        setting = F.when(F.col(name).isNotNull(), F.struct("edited_at", "edit_id", name))
+        return F.max(setting)[name].alias(name)
+
+    return edits.where(F.col("url_id").isNotNull()).groupBy("url_id").agg(*map(latest, EDITABLE))
 
 
 def apply_edits(roster: DataFrame, winners: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def upsert_roster_edits(tables: Tables, folder: str) -> DataFrame:
 
 
 def merge_acquisitions(tables: Tables, folder: str, end_date: date) -> DataFrame:
-    """Merge the merchants acquired in the three months up to ``end_date`` into the stored roster."""
+    """Merge the merchants acquired in the three months up to ``end_date`` into the roster."""
     table = stored_roster(tables.spark, folder)
     acquired = new_merchant_roster(tables.payments, tables.stores, end_date)
     table.write(add_acquisitions(_current_roster(table, tables), acquired))

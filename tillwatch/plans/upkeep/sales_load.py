@@ -69,7 +69,9 @@ class SalesCopy:
         return load
 
     def record(self, load: Load) -> None:
-        cutoff = self._spark.range(1, numPartitions=1).select(local_time(load.cutoff).alias("cutoff"))
+        cutoff = self._spark.range(1, numPartitions=1).select(
+            local_time(load.cutoff).alias("cutoff")
+        )
         self._progress.write(cutoff, load.load_no)
         log.info("Load %d copied the sales that arrived before %s", load.load_no, load.cutoff)
 

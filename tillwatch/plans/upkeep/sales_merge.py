@@ -56,7 +56,9 @@ class MergedSales:
         changed = self._table.read().where(F.col("change_id").isNotNull())
         applied = changed.select("recap_id", F.col("change_id").alias("applied_id"))
         is_news = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
-        self._table.upsert(deciding_changes(changes).join(applied, "recap_id", "left").where(is_news))
+        self._table.upsert(
+            deciding_changes(changes).join(applied, "recap_id", "left").where(is_news)
+        )
 
     def compact(self) -> None:
         """Rewrite the table with all merges folded in, which makes reading it a plain scan."""
@@ -68,7 +70,7 @@ class MergedSales:
 
 
 def merge_sales_changes(tables: Tables, folder: str, compact: bool = False) -> DataFrame:
-    """Apply the change log to the table in ``folder``, which the first run copies from the sales."""
+    """Apply the change log to the table in ``folder``, which starts as a copy of the sales."""
     table = MergedSales(tables.spark, folder)
     if not table.exists():
         table.initialize(tables.sales)

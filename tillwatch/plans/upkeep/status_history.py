@@ -20,7 +20,7 @@ _SCHEMA = "url_id string, version_no int, status string, valid_from date, valid_
 
 
 class StatusHistory:
-    """One row per merchant and run of dates with one status; the current one has no ``valid_to``."""
+    """One row per merchant and run of dates with one status; the current one is open-ended."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = UpsertTable(spark, folder, _SCHEMA, ["url_id", "version_no"])
@@ -43,7 +43,9 @@ class StatusHistory:
         if not new_dates:
             return
         steps = good_day_steps(tables.roster, tables.sales, tables.stores, new_dates, settings)
-        runs = _status_runs(merchants(tables.roster), active_spans(steps, new_dates, settings), new_dates)
+        runs = _status_runs(
+            merchants(tables.roster), active_spans(steps, new_dates, settings), new_dates
+        )
         current = self.read().where(F.col("valid_to").isNull())
         self._table.upsert(_continue_versions(current, runs), version_of(settings.run_date))
 

@@ -19,7 +19,9 @@ _OPTIONS = {
 }
 
 
-def build_session(name: str = "tillwatch", options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillwatch", options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()

@@ -1,4 +1,4 @@
-"""CSV files as spreadsheets write and read them: a header record, doubled quotes, multi-line cells."""
+"""CSV as spreadsheets write and read it: a header record, doubled quotes, multi-line cells."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by CSV files with a header each. Null and empty text become empty cells."""
+    """Replace ``folder`` by CSV files with a header each. Null and empty text are both blank."""
     rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", emptyValue="").csv(folder)
 
 
@@ -45,7 +45,9 @@ def read_roster_csv(spark: SparkSession, path: str, line_end: str = "\n") -> Dat
     """
     cells = StructType([StructField(header, StringType()) for header in ROSTER_HEADERS.values()])
     strict = {"enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.schema(cells).options(**_DIALECT, **strict, multiLine=True, lineSep=line_end)
+    reader = spark.read.schema(cells).options(
+        **_DIALECT, **strict, multiLine=True, lineSep=line_end
+    )
     text = reader.csv(path).toDF(*ROSTER_HEADERS)
     typed = text.withColumns({name: parse_whole_number(F.col(name)) for name in ROSTER_NUMBERS})
     return typed.na.drop(how="all")

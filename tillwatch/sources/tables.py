@@ -32,7 +32,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_parts(spark: SparkSession, base: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+def read_parts(
+    spark: SparkSession, base: str, parts: Sequence[str], schema: StructType
+) -> DataFrame:
     """Read some ``column=value`` folders of a partitioned table. Without any, there are no rows."""
     if not parts:
         return no_rows(spark, schema)
@@ -55,7 +57,9 @@ class Tables:
     files are listed once, on first use, so every step of a run sees the same rows.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **sources: str | DataFrame):
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None = None, **sources: str | DataFrame
+    ):
         unknown = sorted(sources.keys() - schemas.BY_TABLE.keys())
         if unknown:
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")

@@ -144,7 +144,9 @@ class UpsertTable:
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows."""
-        self._copies.write(rows, _next_version(self.latest_version()) if version is None else version)
+        if version is None:
+            version = _next_version(self.latest_version())
+        self._copies.write(rows, version)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: Column | None = None
@@ -156,15 +158,16 @@ class UpsertTable:
         if self.latest_version(before=version) is None:
             self.overwrite(changes.where(~F.col(_REMOVED)), version)
             return
+        # Only earlier writes are folded, because this one may still be repeated.
+        if len(self._pending(before=version)) >= self._compact_every:
+            self.compact(before=version)
         self._changes.write(changes, version)
-        if len(self._pending()) >= self._compact_every:
-            self.compact()
 
-    def compact(self) -> None:
+    def compact(self, before: int | None = None) -> None:
         """Fold the pending changes into a new full copy."""
-        pending = self._pending()
+        pending = self._pending(before)
         if pending:
-            self.overwrite(self.read(), pending[-1])
+            self.overwrite(self.read(before), pending[-1])
 
     def _pending(self, before: int | None = None) -> list[int]:
         first = _next_version(self._copies.latest_version(before))

@@ -33,7 +33,9 @@ def parse_worksheets(sheets: DataFrame) -> DataFrame:
             for name, header in ROSTER_HEADERS.items()
         )
     )
-    layouts = sheets.where(F.col("row_no") == _HEADER_ROW).select("sheet_id", indexes.alias("index"))
+    layouts = sheets.where(F.col("row_no") == _HEADER_ROW).select(
+        "sheet_id", indexes.alias("index")
+    )
     has_content = F.exists("cells", lambda cell: blank_to_null(cell).isNotNull())
     rows = lookup(sheets.where((F.col("row_no") != _HEADER_ROW) & has_content), layouts, "sheet_id")
 

@@ -91,7 +91,9 @@ class ReportHistory(StreamJob):
 
     @cached_property
     def _history(self) -> AppendTable:
-        schema = "data_collection_date date, acc_date string, store_acq bigint, active_merchant bigint"
+        schema = (
+            "data_collection_date date, acc_date string, store_acq bigint, active_merchant bigint"
+        )
         return AppendTable(self.spark, f"{self.folder}/history", schema)
 
     def plan(self, sales: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ class ReportHistory(StreamJob):
 
 
 def onboarding_paths(roster: DataFrame, settings: Settings, weight: int = 1) -> DataFrame:
-    """What each member adds to its cohort's counts: onboarded by support, else unaided, else not."""
+    """What each member adds to its cohort: onboarded by support, else unaided, else not."""
     by_support = F.bool_or(parse_day_first(F.col("onboard_date")).isNotNull())
     stocked = F.bool_or(is_stocked(F.col("product_count"), settings))
     counted_in = {

@@ -1,4 +1,4 @@
-"""The streams' final tables in plain DuckDB SQL over the whole input, which the tests compare with."""
+"""The streams' final tables in plain DuckDB SQL, which the tests compare with."""
 
 from tillwatch.plans.core.definitions import (
     ACTIVE_AS_KNOWN,

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import hour_start, local_time
+from tillwatch.functions.dates import hour_start
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.operators.joins import rows_matching, rows_possibly_matching
@@ -32,7 +32,7 @@ class ArrivalMonitor(StreamJob):
     @cached_property
     def _ledger(self) -> AppendTable:
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        schema = f"load_hour timestamp_ntz, store_id bigint, {counts}"
+        schema = f"load_day date, load_hour timestamp_ntz, store_id bigint, {counts}"
         return AppendTable(self.spark, f"{self.folder}/ledger", schema)
 
     @cached_property
@@ -49,18 +49,19 @@ class ArrivalMonitor(StreamJob):
         return AppendTable(self.spark, f"{self.folder}/too_late", schemas.SALES)
 
     def plan(self, sales: DataFrame) -> DataFrame:
-        lag_days = F.datediff(F.col("loaded_at").cast("date"), "trx_date")
+        load_day = F.col("loaded_at").cast("date")
         return sales.withColumns(
             {
+                "load_day": load_day,
                 "load_hour": hour_start(F.col("loaded_at")),
                 "is_incomplete": F.greatest(*(F.col(name).isNull() for name in _VALUES)),
-                "is_too_late": lag_days > self.settings.lookback_days,
+                "is_too_late": F.datediff(load_day, "trx_date") > self.settings.lookback_days,
             }
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.too_late.write(batch.where("is_too_late"), batch_id)
-        by_store = batch.groupBy("load_hour", "store_id").agg(
+        by_store = batch.groupBy("load_day", "load_hour", "store_id").agg(
             F.count("*").alias("row_count"),
             F.count_if("is_incomplete").alias("incomplete_rows"),
             F.count_if("is_too_late").alias("too_late_rows"),
@@ -68,13 +69,11 @@ class ArrivalMonitor(StreamJob):
         self._ledger.write(by_store, batch_id)
 
         arrived = self._ledger.read_versions([batch_id])
-        first, last = arrived.agg(F.min("load_hour"), F.max("load_hour")).first()
-        if first is None:
-            return
-        # An hour can span batches. File statistics skip the ledger's older parts.
+        first, last = arrived.agg(F.min("load_day"), F.max("load_day")).first()
+        # An hour can span batches. A filter on dates, unlike one on local times, skips older files.
         hours = (
             self._ledger.read()
-            .where(F.col("load_hour").between(local_time(first), local_time(last)))
+            .where(F.col("load_day").between(F.lit(first), F.lit(last)))
             .groupBy("load_hour")
             .agg(
                 F.count_distinct("store_id").alias("store_count"),
@@ -90,8 +89,8 @@ class ArrivalMonitor(StreamJob):
 class SalesCorrections(StreamJob):
     """The store-days whose paid total the change log has moved away from the fixed sales table.
 
-    The state holds each row's deciding change, so a stale or repeated change alters nothing. A batch
-    takes its rows' previous values out of the totals and puts their new values in.
+    The state holds each row's deciding change, so a stale or repeated change alters nothing. A
+    batch takes its rows' previous values out of the totals and puts their new values in.
     """
 
     feeds = ("sales_changes",)
@@ -104,7 +103,9 @@ class SalesCorrections(StreamJob):
 
     @cached_property
     def _changed_days(self) -> UpsertTable:
-        schema = "store_id bigint, trx_date date, old_trx bigint, new_trx bigint, flag_changed boolean"
+        schema = (
+            "store_id bigint, trx_date date, old_trx bigint, new_trx bigint, flag_changed boolean"
+        )
         return UpsertTable(self.spark, f"{self.folder}/changed_days", schema, _STORE_DAY)
 
     def plan(self, changes: DataFrame) -> DataFrame:

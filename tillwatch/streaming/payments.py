@@ -43,7 +43,10 @@ class NewMerchants(StreamJob):
             .select("invoice_no", "store_id", "paid_on", "data_channel")
             .dropDuplicates(["invoice_no"])
             .groupBy("store_id")
-            .agg(earliest_payment(["data_channel"]).alias("first"), (F.count("*") - 1).alias("renewals"))
+            .agg(
+                earliest_payment(["data_channel"]).alias("first"),
+                (F.count("*") - 1).alias("renewals"),
+            )
             .select("store_id", "first.*", month_label("first.paid_on").alias("cohort"), "renewals")
         )
 
@@ -57,8 +60,8 @@ class NewMerchants(StreamJob):
 def usage_after_payment(invoices: DataFrame, selling: DataFrame) -> DataFrame:
     """Each invoice with its store's first sale, selling days and orders in the two weeks from it.
 
-    ``selling`` may hold several partial sums of one store and day. The invoices of one store and day
-    are matched as one, and by equal dates, so a chain's invoices never meet all of its sales.
+    ``selling`` may hold several partial sums of one store and day. The invoices of one store and
+    day are matched as one, and by equal dates, so a chain's invoices never meet all of its sales.
     """
     keys, store_day = ["store_id", "paid_on"], ["store_id", "trx_date"]
     usage_days = each_day("paid_on", F.date_add("paid_on", USAGE_DAYS - 1))
@@ -78,9 +81,9 @@ def usage_after_payment(invoices: DataFrame, selling: DataFrame) -> DataFrame:
 class SalesAfterPayment(StreamJob):
     """What each paid invoice was used for, whichever of the two feeds delivers first.
 
-    A stream-to-stream join without a watermark would keep every sales row as state, a chain's all in
-    one task. Here each batch is summed per store and day into a ledger, and only the invoices that
-    it brings or touches are worked out again.
+    A stream-to-stream join without a watermark would keep every sales row as state, a chain's all
+    in one task. Here each batch is summed per store and day into a ledger, and only the invoices
+    that it brings or touches are worked out again.
     """
 
     feeds = ("payments", "sales_daily")
@@ -100,7 +103,9 @@ class SalesAfterPayment(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/usage", schema, ["invoice_no"])
 
     def plan(self, payments: DataFrame, sales: DataFrame) -> DataFrame:
-        paid = dated_payments(payments).select("invoice_no", "store_id", F.col("paid_on").alias("day"))
+        paid = dated_payments(payments).select(
+            "invoice_no", "store_id", F.col("paid_on").alias("day")
+        )
         sold = selling_rows(sales).select("store_id", F.col("trx_date").alias("day"), "trx_count")
         return paid.unionByName(sold, allowMissingColumns=True)
 
@@ -113,14 +118,20 @@ class SalesAfterPayment(StreamJob):
         touched = (
             arrived.where(is_sale)
             .groupBy("store_id")
-            .agg(F.date_sub(F.min("day"), USAGE_DAYS - 1).alias("since"), F.max("day").alias("until"))
+            .agg(
+                F.date_sub(F.min("day"), USAGE_DAYS - 1).alias("since"), F.max("day").alias("until")
+            )
         )
         stored = self._usage.read(before=batch_id).select(columns)
         stale = lookup(stored, touched, "store_id", "inner").where(
             F.col("paid_on").between(F.col("since"), F.col("until"))
         )
         new = arrived.where(~is_sale).withColumnRenamed("day", "paid_on")
-        selling = self._ledger.read().where(is_sale).select("store_id", F.col("day").alias("trx_date"), "trx")
+        selling = (
+            self._ledger.read()
+            .where(is_sale)
+            .select("store_id", F.col("day").alias("trx_date"), "trx")
+        )
         with cached(new.select(columns).union(stale.select(columns)).distinct()) as invoices:
             self._usage.upsert(usage_after_payment(invoices, selling), batch_id)
 

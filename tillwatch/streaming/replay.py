@@ -43,7 +43,9 @@ def replay(job: StreamJob, landing_dir: str, deliveries: int = 3) -> None:
     scheduler runs it. Files that land later carry on from where the replay ended.
     """
     if any(filesystem.list_names(job.spark, f"{landing_dir}/{table}") for table in job.feeds):
-        raise ValueError(f"{landing_dir} already holds files, and a replay would deliver rows twice")
+        raise ValueError(
+            f"{landing_dir} already holds files, and a replay would deliver rows twice"
+        )
     parts = {
         table: split_by_arrival(job.tables.read(table), ARRIVAL[table], deliveries)
         for table in job.feeds
@@ -55,7 +57,10 @@ def replay(job: StreamJob, landing_dir: str, deliveries: int = 3) -> None:
 
 
 def replayed_result(
-    job_type: type[StreamJob], spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+    job_type: type[StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """A job's final table after a replay of the whole input into a new folder."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "stream")

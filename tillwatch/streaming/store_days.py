@@ -1,4 +1,4 @@
-"""Per-store tables that follow the sales feed: daily totals, activation dates and selling spells."""
+"""Per-store tables that follow the sales feed: daily totals, activations and selling spells."""
 
 from __future__ import annotations
 
@@ -107,7 +107,9 @@ class ActivationDates(StreamJob):
             .select("store_id", was_activated.alias("was_activated"))
         )
         with cached(open_stores):
-            history = gather(rows_matching(self._ledger.read(), open_stores, "store_id"), "store_id")
+            history = gather(
+                rows_matching(self._ledger.read(), open_stores, "store_id"), "store_id"
+            )
             totals = unpack_days(sum_blocks(history, ["store_id"]), "trx_date", "trx")
             judged = open_stores.join(first_activations(totals, self.settings), "store_id", "left")
             not_activated = F.col("activated_on").isNull()
@@ -138,10 +140,14 @@ class SellingSpells(StreamJob):
         with cached(store_day_totals(batch)) as totals:
             day = F.col("trx_date")
             arrived = totals.withColumns({"first_day": day, "last_day": day, "days": F.array(day)})
-            stored = self._spells.read(before=batch_id, keys_of=totals.select("store_id").distinct())
+            stored = self._spells.read(
+                before=batch_id, keys_of=totals.select("store_id").distinct()
+            )
             pieces = stored.unionByName(arrived.select(stored.columns))
             spells = (
-                number_runs(pieces, ["store_id"], "first_day", "last_day", self.settings.lookback_days)
+                number_runs(
+                    pieces, ["store_id"], "first_day", "last_day", self.settings.lookback_days
+                )
                 .groupBy("store_id", "run_no")
                 .agg(
                     F.min("first_day").alias("first_day"),
