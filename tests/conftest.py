@@ -17,6 +17,8 @@ from tillwatch.session import build_session, session_options
 def spark(tmp_path_factory) -> SparkSession:
     options = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",

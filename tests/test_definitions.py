@@ -1,29 +1,47 @@
 """Every query that SQL can state returns exactly what its definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
 from tests.support.definitions import DEFINITIONS
 from tests.support.frames import plan_of
 from tillwatch.catalog import QUERIES
-
-# The streams meet the awkward rows in test_streaming, out of order and with a crash.
-BATCH_QUERIES = [name for name in DEFINITIONS if not name.startswith("stream_")]
+from tillwatch.session import session_options
+
+# The awkward rows go through the plans for large input, in a time zone that has summer time.
+OPTIONS = {
+    "typical": {},
+    "awkward": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
+    "empty": {},
+}
+
+
+def check(spark, name: str, rows: str, data_dir: str) -> None:
+    session = spark.newSession()
+    with session_options(session, OPTIONS[rows]):
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, DEFINITIONS[name], data_dir)
+        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert unscalable not in plan_of(result)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected checks, run side by side: on so few rows each is mostly serial planning."""
+    folders = {"typical": small_dir, "awkward": awkward_dir, "empty": empty_dir}
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["rows"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(check, spark, *case, folders[case[1]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_typical_rows(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), DEFINITIONS[name], small_dir)
-
-
-@pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_on_awkward_rows_with_the_plans_for_large_input(
-    spark, as_large, configure, awkward_dir, name
-):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    result = QUERIES[name](spark, awkward_dir)
-
-    plan = plan_of(result)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
-    assert_matches_sql(result, DEFINITIONS[name], awkward_dir)
+@pytest.mark.parametrize("rows", OPTIONS)
+def test_query_matches_its_definition(checks, rows, name):
+    checks[name, rows].result()

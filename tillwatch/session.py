@@ -16,6 +16,8 @@ _OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and loops repeat plans that outgrow the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
