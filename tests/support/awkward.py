@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, time, timedelta
 
+from tests.support.tables import sold
 from tillwatch.sources.schemas import ROSTER_HEADERS
 
 HOT_STORE = 7
@@ -134,7 +135,7 @@ class _Maker:
 
     def sale(self, store_id: int, trx_date: date, busy: bool) -> dict:
         usual = self.pick(8, 9, 9, 12, 30, 31) if busy else self.pick(0, 1, 4, 8, 9)
-        wrong_clock = self.pick(date(2001, 1, 1), date(2031, 7, 19))
+        wrong_clock = self.pick(date.min, date(2001, 1, 1), date(2031, 7, 19), date.max)
         arrival = trx_date + timedelta(self.pick(*[0] * 12, 1, 1, 2, 7, 8, 40, 366, -1))
         return self.with_nulls(
             {
@@ -162,6 +163,9 @@ class _Maker:
                 rows += (self.sale(store_id, trx_date, mood == "busy") for _ in range(per_day))
         steady = {"store_id": 58, "is_paid": 1, "trx_count": 9, "loaded_at": datetime(2024, 1, 28)}
         rows += ({**steady, "trx_date": date(2024, 1, day)} for day in range(1, 29))
+        rows += ({**steady, "loaded_at": moment} for moment in (datetime.min, datetime.max))
+        rows += sold(2, "2023-06-01", [10**16, 2**53 + 1])
+        rows += sold(3, "2023-06-02", [2**54, -(2**54)])
         self.random.shuffle(rows)
         return [{**row, "recap_id": number} for number, row in enumerate(rows)]
 
@@ -238,6 +242,8 @@ class _Maker:
         for change_id in self.random.sample(range(10_000), 600):
             op = self.pick("I", "U", "U", "U", "D", "D", "d")
             sale = self.sale(self.store_id(), date(2024, 1, self.pick(20, 21, 22)), busy=True)
+            if self.often(0.05):
+                sale["trx_date"] = date.min
             rows.append(
                 {
                     **({} if op == "D" and self.often(0.8) else sale),

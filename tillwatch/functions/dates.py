@@ -72,9 +72,14 @@ def midnight_after(day: date) -> datetime:
     return datetime.combine(day + timedelta(1), time.min)
 
 
-def local_time(moment: datetime) -> Column:
+def date_literal(day: date | None) -> Column:
+    """A literal for a date taken from the data. ``lit`` fails on years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def local_time(moment: datetime | None) -> Column:
     """A wall-clock literal that no session or machine time zone can shift."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def hour_start(moment: Column) -> Column:

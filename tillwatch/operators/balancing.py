@@ -3,8 +3,8 @@
 The table may have any number of rows but few columns, such as stores by days. Given the factors,
 each row's level follows from its own total, which leaves a convex problem in the factors alone.
 Newton's method solves it in a handful of passes over the rows, where proportional fitting can need
-thousands when the columns are only loosely connected. Each pass is a distributed sum of one small
-matrix, columns by columns, and only that sum is collected.
+thousands when the columns are only loosely connected. Each pass is a distributed sum of two small
+matrices, columns by columns, and only those sums are collected.
 """
 
 from collections.abc import Iterator
@@ -15,77 +15,87 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-_TOLERANCE = 1e-5
+# A Newton step this small leaves an error of about its square.
+_LAST_STEP = 5e-4
 _MAX_PASSES = 200
 
 
-def fit_column_factors(rows: DataFrame, column_totals: np.ndarray, guess: np.ndarray) -> np.ndarray:
+def fit_column_factors(rows: DataFrame, guess: np.ndarray) -> np.ndarray:
     """The factor of each column, with a mean of 1 in every set of columns linked by shared rows.
 
     Args:
-        rows: ``columns``, the positions of a row's cells, and ``total``, their positive sum.
-        column_totals: The sum of each column's cells.
+        rows: The ``columns``, counted from 0, and positive ``values`` of each row's cells.
         guess: Positive factors to start from.
     """
     log_factors = np.log(guess)
     for _ in range(_MAX_PASSES):
-        overlap = _expected_overlap(rows, log_factors)
-        linked = overlap > 0
-        sets = _linked_sets(linked)
-        step = _newton_step(overlap, column_totals, pinned=sets == np.arange(len(sets)))
-        widest = np.abs(np.subtract.outer(step, step))[linked].max(initial=_TOLERANCE)
+        overlap, pull = _pairwise_sums(rows, log_factors)
+        step, sets = _newton_step(overlap, pull)
+        widest = np.abs(np.subtract.outer(step, step))[overlap > 0].max()
         # This damping always improves the fit, so no pass is spent on a line search (Sun and
         # Tran-Dinh, "Generalized self-concordant functions", 2019).
-        log_factors += step * np.log1p(widest) / widest
-        if np.abs(step).max() < _TOLERANCE:
+        log_factors += step * (np.log1p(widest) / widest if widest else 1)
+        if np.abs(step).max() < _LAST_STEP:
             return _scaled_to_mean_one(log_factors, sets)
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
 
 
-def _expected_overlap(rows: DataFrame, log_factors: np.ndarray) -> np.ndarray:
-    """Summed over rows: total times the outer product of the row's fitted shares by column."""
+def _pairwise_sums(rows: DataFrame, log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of columns: how tightly the rows tie them, and how they pull them apart.
+
+    These are the curvature and the gradient of the fit. The gradient stays in pairs, because summed
+    per column the pull of one absurdly large row would drown that of all others.
+    """
     width = len(log_factors)
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlap = np.zeros((width, width))
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * width, width))
         for batch in batches:
             columns = batch["columns"].flatten().to_numpy()
             owners = np.repeat(np.arange(len(batch)), batch["columns"].value_lengths().to_numpy())
-            logs = np.full((len(batch), width), -np.inf)
-            logs[owners, columns] = log_factors[columns]
+            actual = np.zeros((len(batch), width))
+            actual[owners, columns] = batch["values"].flatten().to_numpy()
+            logs = np.where(actual > 0, log_factors, -np.inf)
             shares = np.exp(logs - logs.max(axis=1, keepdims=True))
             shares /= shares.sum(axis=1, keepdims=True)
-            overlap += (shares.T * batch["total"].to_numpy()) @ shares
-        yield pa.record_batch({"column": np.arange(width), "overlap": list(overlap)})
+            fitted = shares * actual.sum(axis=1, keepdims=True)
+            sums += np.vstack([fitted.T @ shares, actual.T @ shares])
+        yield pa.record_batch({"line": np.arange(len(sums)), "sums": list(sums)})
 
     summed = (
-        rows.mapInArrow(partial_sum, "column bigint, overlap array<double>")
-        .groupBy("column")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("overlap"))).alias("overlap"))
+        rows.mapInArrow(partial_sums, "line bigint, sums array<double>")
+        .groupBy("line")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         .toArrow()
-        .sort_by("column")
+        .sort_by("line")
     )
-    return np.stack(summed["overlap"].to_numpy())
-
-
-def _linked_sets(linked: np.ndarray) -> np.ndarray:
-    """For each column, the smallest column that it is linked to in any number of steps."""
-    labels = np.arange(len(linked))
-    while True:
-        lower = np.where(linked | linked.T, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lower, labels):
-            return labels
-        labels = lower[lower]
-
-
-def _newton_step(overlap: np.ndarray, column_totals: np.ndarray, pinned: np.ndarray) -> np.ndarray:
-    """The Newton step of the log factors. One column per linked set stays put to fix its scale."""
-    between = overlap - np.diag(np.diag(overlap))
-    curvature = np.diag(between.sum(axis=1)) - between
-    shortfall = column_totals - overlap.sum(axis=1)
-    step = np.zeros(len(pinned))
-    step[~pinned] = np.linalg.solve(curvature[np.ix_(~pinned, ~pinned)], shortfall[~pinned])
-    return step
+    overlap, actual_overlap = np.split(np.stack(summed["sums"].to_numpy()), 2)
+    return overlap, actual_overlap - actual_overlap.T
+
+
+def _newton_step(overlap: np.ndarray, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The step of the log factors, and for each column the first column of its linked set.
+
+    Columns are eliminated from the last to the first, each handing its ties on to its neighbours.
+    Unlike a general solver this never subtracts ties, so weak ones survive beside strong ones. A
+    column left without neighbours is the first of its set, and stays put to fix the set's scale.
+    """
+    overlap, pull = overlap.copy(), pull.copy()
+    columns = np.arange(len(overlap))
+    for last in columns[::-1]:
+        ties = overlap[last, :last]
+        if ties.any():
+            overlap[:last, :last] += np.outer(ties, ties / ties.sum())
+            handed_on = np.outer(pull[:last, last], ties / ties.sum())
+            pull[:last, :last] += handed_on - handed_on.T
+
+    step, sets = np.zeros(len(columns)), columns.copy()
+    for column in columns:
+        ties = overlap[column, :column]
+        if ties.any():
+            step[column] = (pull[column, :column].sum() + ties @ step[:column]) / ties.sum()
+            sets[column] = sets[ties.argmax()]
+    return step, sets
 
 
 def _scaled_to_mean_one(log_factors: np.ndarray, sets: np.ndarray) -> np.ndarray:

@@ -26,17 +26,17 @@ def day_factors(sales: DataFrame, settings: Settings) -> DataFrame:
     stores = (
         selling_days(sales, days)
         .groupBy("store_id")
-        .agg(F.collect_list(cell).alias("cells"), F.sum(F.col("trx").cast("double")).alias("total"))
-        .select(F.col("cells.offset").alias("columns"), F.col("cells.trx").alias("trx"), "total")
+        .agg(F.collect_list(cell).alias("cells"))
+        .select(F.col("cells.offset").alias("columns"), F.col("cells.trx").alias("values"))
     )
     with cached(stores):
         by_day = (
-            stores.select(F.inline(F.arrays_zip("columns", "trx")))
+            stores.select(F.inline(F.arrays_zip("columns", "values")))
             .groupBy(F.col("columns").alias("offset"))
-            .agg(F.count("*").alias("store_count"), F.sum("trx").alias("trx"))
+            .agg(F.count("*").alias("store_count"), F.sum("values").alias("trx"))
             .toArrow()
         )
-        factors = _fit(stores.select("columns", "total"), by_day, len(days))
+        factors = _fit(stores, by_day, len(days))
     fitted = sales.sparkSession.createDataFrame(by_day.append_column("factor", pa.array(factors)))
     return fitted.select(days.day_at("offset").alias("trx_date"), "store_count", "trx", "factor")
 
@@ -45,11 +45,9 @@ def _fit(stores: DataFrame, by_day: pa.Table, day_count: int) -> np.ndarray:
     """The factor for each row of ``by_day``, starting from the day's mean orders per store."""
     if not by_day.num_rows:
         return np.empty(0)
-    offsets = by_day["offset"].to_numpy()
-    totals, guess = np.zeros(day_count), np.ones(day_count)
-    totals[offsets] = by_day["trx"].to_numpy()
-    guess[offsets] = totals[offsets] / by_day["store_count"].to_numpy()
-    return fit_column_factors(stores, totals, guess)[offsets]
+    offsets, guess = by_day["offset"].to_numpy(), np.ones(day_count)
+    guess[offsets] = by_day["trx"].to_numpy() / by_day["store_count"].to_numpy()
+    return fit_column_factors(stores, guess)[offsets]
 
 
 def calendar_day_effects(

@@ -66,7 +66,7 @@ def fit_trends(sales: DataFrame, settings: Settings) -> DataFrame:
         .groupBy("store_id", n)
         .agg(
             F.count("*").alias("recorded"),
-            F.sum(trx).alias("total"),
+            F.sum("trx").alias("total"),
             F.var_pop(trx).alias("recorded_variance"),
             F.sum(centred_day * trx).alias("cross_products"),
         )

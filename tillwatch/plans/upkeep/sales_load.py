@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -23,10 +23,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """A load, numbered from 1, after which all rows that arrived before ``cutoff`` are copied."""
+    """A load, numbered from 1, that copies the rows that arrived up to and including ``cutoff``."""
 
     load_no: int
-    cutoff: datetime
+    cutoff: datetime | None
+
+
+def _arrived_by(cutoff: datetime | None) -> Column:
+    return F.lit(False) if cutoff is None else F.col("loaded_at") <= local_time(cutoff)
 
 
 class SalesCopy:
@@ -56,12 +60,13 @@ class SalesCopy:
     def write_rows(self, sales: DataFrame, loaded_before: datetime | None = None) -> Load:
         previous = self._last_load()
         if loaded_before is None:
-            newest = sales.agg(F.max("loaded_at")).first()[0]
-            loaded_before = newest + timedelta(microseconds=1) if newest else previous.cutoff
-        load = Load(previous.load_no + 1, max(previous.cutoff, loaded_before))
+            wanted = sales.agg(F.max("loaded_at")).first()[0]
+        else:
+            wanted = loaded_before - timedelta(microseconds=1)
+        cutoffs = [cutoff for cutoff in (previous.cutoff, wanted) if cutoff is not None]
+        load = Load(previous.load_no + 1, max(cutoffs, default=None))
 
-        arrival = F.col("loaded_at")
-        is_new = (arrival >= local_time(previous.cutoff)) & (arrival < local_time(load.cutoff))
+        is_new = _arrived_by(load.cutoff) & ~_arrived_by(previous.cutoff)
         # Rebalancing gathers each day into few files and still splits a day that is very large.
         new_rows = sales.select(schemas.SALES.names).where(is_new).hint("rebalance", "trx_date")
         writer = new_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -73,12 +78,12 @@ class SalesCopy:
             local_time(load.cutoff).alias("cutoff")
         )
         self._progress.write(cutoff, load.load_no)
-        log.info("Load %d copied the sales that arrived before %s", load.load_no, load.cutoff)
+        log.info("Load %d copied the sales that arrived by %s", load.load_no, load.cutoff)
 
     def _last_load(self) -> Load:
         load_no = self._progress.latest_version()
         if load_no is None:
-            return Load(0, datetime.min)
+            return Load(0, None)
         return Load(load_no, self._progress.read().first().cutoff)
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import hour_start
+from tillwatch.functions.dates import date_literal, hour_start
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.operators.joins import rows_matching, rows_possibly_matching
@@ -73,7 +73,7 @@ class ArrivalMonitor(StreamJob):
         # An hour can span batches. A filter on dates, unlike one on local times, skips older files.
         hours = (
             self._ledger.read()
-            .where(F.col("load_day").between(F.lit(first), F.lit(last)))
+            .where(F.col("load_day").between(date_literal(first), date_literal(last)))
             .groupBy("load_hour")
             .agg(
                 F.count_distinct("store_id").alias("store_count"),
@@ -142,7 +142,7 @@ class SalesCorrections(StreamJob):
 
     def _revised_days(self, shifts: DataFrame, batch_id: int) -> DataFrame:
         # Naming the dates, at most one per calendar day, lets the scan skip all others.
-        dates = [day for (day,) in shifts.select("trx_date").distinct().collect()]
+        dates = [date_literal(day) for (day,) in shifts.select("trx_date").distinct().collect()]
         on_those_dates = self.tables.sales.where(F.col("trx_date").isin(dates))
         originals = (
             rows_possibly_matching(paid_rows(on_those_dates), shifts, _STORE_DAY)

@@ -13,12 +13,11 @@ from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
 from tillwatch.sources.tables import Tables
 
-# Without a watermark the state only grows. So it is kept on disk, and a batch uploads its changes.
+# Without a watermark the state only grows, so it is kept on disk and not on the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
