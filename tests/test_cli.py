@@ -90,6 +90,8 @@ def test_publish_and_fetch_from_the_configured_database(
         ("extend-roster", "stored_roster/roster"),
         ("refresh-days", "merchant_days"),
         ("extend-statuses", "status_history"),
+        ("predict activation", "activation_scores"),
+        ("predict renewal", "renewal_model"),
         ("query roster_deduplicate", "roster_deduplicate"),
         ("query support_call_list", "support_call_list"),
     ],

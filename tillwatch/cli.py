@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 
 from tillwatch import catalog
 from tillwatch.functions.dates import DateRange
+from tillwatch.plans.models.activation import predict_activation
+from tillwatch.plans.models.inactivity import predict_inactivity
+from tillwatch.plans.models.renewal import predict_renewals
+from tillwatch.plans.models.uplift import predict_uplift
 from tillwatch.plans.quality.roster_checks import validate_roster
 from tillwatch.plans.quality.sales_checks import screen_sales
 from tillwatch.plans.reports import publish
@@ -51,6 +55,12 @@ STREAMS = {
     "sales-corrections": SalesCorrections,
     "selling-spells": SellingSpells,
 }
+MODELS = {
+    "activation": predict_activation,
+    "inactivity": predict_inactivity,
+    "renewal": predict_renewals,
+    "uplift": predict_uplift,
+}
 
 _Handler = Callable[[Tables, Settings, argparse.Namespace], None]
 
@@ -149,6 +159,12 @@ def _stream(tables: Tables, settings: Settings, args: argparse.Namespace) -> Non
         job.finish()
 
 
+def _predict(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
+    """Train and save a model, and score the cases that are open on the run date."""
+    scores = MODELS[args.model](tables, args.out, settings)
+    write_snapshot(scores, f"{args.out}/{args.model}_scores")
+
+
 def _query(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """Run a named query on the data folder and write its result as Parquet."""
     result = catalog.run_query(args.name, tables.spark, args.data, settings)
@@ -231,6 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("extend-roster", _extend_roster)
     command("refresh-days", _refresh_days)
     command("extend-statuses", _extend_statuses)
+    command("predict", _predict).add_argument("model", choices=MODELS)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

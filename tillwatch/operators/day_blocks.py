@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import evaluated_once
-from tillwatch.functions.numbers import zero_fill
+from tillwatch.functions.numbers import divide_down, zero_fill
 from tillwatch.operators.sizing import shuffle_partitions
 
 BLOCK_DAYS = 8
@@ -23,12 +23,16 @@ _SLOTS = [f"slot_{slot}" for slot in range(BLOCK_DAYS)]
 BLOCK_SCHEMA = ", ".join(["block date", *(f"{name} bigint" for name in _SLOTS)])
 
 
+def _slot_of(day: Column | str) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str], day: str, value: Column) -> DataFrame:
     """Sum a whole-number value per key and day. ``block`` is the first date of each block."""
     slot, amount = F.col("slot"), F.col("amount")
     sums = [F.sum(F.when(slot == index, amount)).alias(name) for index, name in enumerate(_SLOTS)]
     return (
-        rows.withColumns({"slot": F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS)), "amount": value})
+        rows.withColumns({"slot": _slot_of(day), "amount": value})
         .groupBy(*keys, F.date_sub(day, slot).alias("block"))
         .agg(*sums)
     )
@@ -79,24 +83,20 @@ def to_series(blocks: DataFrame, key: str, first_day: Column, length: int) -> Da
     Days without a value are 0; they are filled in after the shuffle. ``first_day`` may differ from
     key to key, and a key has at most one row per block, so ``length`` bounds what is collected.
     """
-    piece = F.struct(
-        F.datediff("block", first_day).alias("offset"),
-        F.array(*map(zero_fill, _SLOTS)).alias("values"),
-    )
-    pieces, zero = F.col("pieces"), F.lit(0).cast("bigint")
-
-    # The first block can begin before the first day, so the layout starts one block early.
-    def with_gap_before(current: Column, index: Column) -> Column:
-        filled_to = F.coalesce(F.get(pieces, index - 1)["offset"] + BLOCK_DAYS, F.lit(-BLOCK_DAYS))
-        return F.concat(F.array_repeat(zero, current["offset"] - filled_to), current["values"])
-
-    laid_out = F.concat(
-        F.flatten(F.transform(pieces, with_gap_before)), F.array_repeat(zero, length)
+    # The first day can lie inside a block, so whole blocks are laid out and then cut to size.
+    lead = _slot_of(first_day)
+    block_no = divide_down(F.datediff("block", first_day) + lead, BLOCK_DAYS).cast("int")
+    numbered = F.struct(block_no, F.array(*map(zero_fill, _SLOTS)))
+    empty_block = F.array_repeat(F.lit(0).cast("bigint"), BLOCK_DAYS)
+    laid_out = F.transform(
+        F.sequence(F.lit(0), F.lit(length // BLOCK_DAYS + 1)),
+        lambda number: F.coalesce(F.try_element_at("blocks", number), empty_block),
     )
+    series = F.slice(F.flatten(laid_out), F.col("lead") + 1, length)
     # Collecting a list shrinks nothing, so it is not worth starting before the shuffle.
     return (
         gather(blocks.where(overlaps(first_day, length)), key)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .select(key, evaluated_once(F.slice(laid_out, BLOCK_DAYS + 1, length)).alias("series"))
+        .groupBy(key, lead.alias("lead"))
+        .agg(F.map_from_entries(F.collect_list(numbered)).alias("blocks"))
+        .select(key, evaluated_once(series).alias("series"))
     )

@@ -68,30 +68,28 @@ def new_store_examples(payments: DataFrame, sales: DataFrame, settings: Settings
     )
 
 
-def train_activation_model(examples: DataFrame, settings: Settings) -> LinearModel:
-    known = examples.where(F.col("active_day_60").isNotNull())
-    return fit_logistic(known, list(_features(settings)), "active_day_60")
+def predict_activation(
+    tables: Tables, output_dir: str, settings: Settings, started: DateRange | None = None
+) -> DataFrame:
+    """Score the stores that started in a range, with a model saved from those that started before.
 
+    By default these are the stores that have had their first two weeks but not yet their day 60.
+    """
+    if started is None:
+        started = DateRange.ending(settings.run_date, OUTCOME_DAY)
+    examples = materialize(new_store_examples(tables.payments, tables.sales, settings), "starters")
+    earlier = examples.where((F.col("start") < started.first) & F.col("active_day_60").isNotNull())
+    model_path = f"{output_dir}/activation_model"
+    fit_logistic(earlier, list(_features(settings)), "active_day_60").save(tables.spark, model_path)
 
-def score_activation(examples: DataFrame, model: LinearModel) -> DataFrame:
-    return examples.select("store_id", model.probability().alias("score"), "active_day_60")
+    score = LinearModel.load(tables.spark, model_path).probability().alias("score")
+    return examples.where(started.holds("start")).select("store_id", score, "active_day_60")
 
 
 def early_activation_score(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Scores and outcomes of the latest 90 days of starters that have reached day 60.
-
-    The model learns only from the stores that started before them.
-    """
-    tables = Tables(spark, data_dir)
+    """Scores and outcomes of the latest 90 days of starters that have reached their day 60."""
     held_out = DateRange.ending(settings.run_date - timedelta(OUTCOME_DAY), HELD_OUT_DAYS)
-    examples = materialize(
-        new_store_examples(tables.payments, tables.sales, settings), "new-stores"
-    )
-    model_path = new_folder(spark, "activation-model")
-    earlier = examples.where(F.col("start") < held_out.first)
-    train_activation_model(earlier, settings).save(spark, model_path)
-    return score_activation(
-        examples.where(held_out.holds("start")), LinearModel.load(spark, model_path)
-    )
+    output_dir = new_folder(spark, "models")
+    return predict_activation(Tables(spark, data_dir), output_dir, settings, held_out)

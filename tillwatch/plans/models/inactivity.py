@@ -79,17 +79,21 @@ def score_inactivity(sales: DataFrame, model: LinearModel, settings: Settings) -
     return _active_stores(looks, settings).select("store_id", model.probability().alias("risk"))
 
 
+def predict_inactivity(tables: Tables, output_dir: str, settings: Settings) -> DataFrame:
+    """Train on all that is known by the run date, save the model, and score that day's stores."""
+    model_path = f"{output_dir}/inactivity_model"
+    train_inactivity_model(tables.sales, settings).save(tables.spark, model_path)
+    return score_inactivity(tables.sales, LinearModel.load(tables.spark, model_path), settings)
+
+
 def inactivity_risk(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The risks as they stood four weeks before the run date, next to what has happened since."""
-    sales = Tables(spark, data_dir).sales
+    tables = Tables(spark, data_dir)
     back_then = settings.on(settings.run_date - timedelta(HORIZON_DAYS))
-    model_path = new_folder(spark, "inactivity-model")
-    train_inactivity_model(sales, back_then).save(spark, model_path)
-    risks = score_inactivity(sales, LinearModel.load(spark, model_path), back_then)
-
-    windows = risks.join(store_windows(sales, settings), "store_id", "left")
+    risks = predict_inactivity(tables, new_folder(spark, "models"), back_then)
+    windows = risks.join(store_windows(tables.sales, settings), "store_id", "left")
     return with_activity(windows, settings.with_corrections()).select(
         "store_id", "risk", (F.col("status") == NON_ACTIVE).alias("went_inactive")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def _with_payments_so_far(expiring: DataFrame) -> DataFrame:
 
 
 def expiry_examples(payments: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
-    """Each expiry with ``renewed``, and features from the sales and payments up to its notice day.
+    """Each expiry, whether it is ``renewed`` so far, and features as of its notice day.
 
     Only expiries whose four weeks of sales lie within the history are taken.
     """
@@ -77,28 +77,31 @@ def expiry_examples(payments: DataFrame, sales: DataFrame, settings: Settings) -
     )
 
 
-def train_renewal_model(examples: DataFrame, trained_on: date, settings: Settings) -> LinearModel:
-    """Learn from the expiries whose grace period was over before ``trained_on``."""
-    settled = examples.where(F.col("expire_date") < trained_on - timedelta(GRACE_DAYS))
-    return fit_logistic(settled, list(_features(settings)), "renewed")
+def predict_renewals(
+    tables: Tables, output_dir: str, settings: Settings, expiring: DateRange | None = None
+) -> DataFrame:
+    """Score the expiries in a range, by default those of the coming two weeks.
 
+    The model is saved from the expiries whose outcome was known when the first of them was judged.
+    """
+    if expiring is None:
+        expiring = DateRange.ending(settings.run_date + timedelta(NOTICE_DAYS), NOTICE_DAYS)
+    examples = materialize(expiry_examples(tables.payments, tables.sales, settings), "expiries")
+    settled_before = expiring.first - timedelta(NOTICE_DAYS + GRACE_DAYS)
+    settled = examples.where(F.col("expire_date") < settled_before)
+    model_path = f"{output_dir}/renewal_model"
+    fit_logistic(settled, list(_features(settings)), "renewed").save(tables.spark, model_path)
 
-def score_renewals(examples: DataFrame, model: LinearModel) -> DataFrame:
-    return examples.select("store_id", "expire_date", model.probability().alias("score"), "renewed")
+    score = LinearModel.load(tables.spark, model_path).probability().alias("score")
+    due = examples.where(expiring.holds("expire_date"))
+    return due.select("store_id", "expire_date", score, "renewed")
 
 
 def renewal_propensity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Scores and outcomes of the settled expiries in the two months before the run month.
-
-    The model learns only from outcomes that were known when the first of them was judged.
-    """
-    tables = Tables(spark, data_dir)
+    """Scores and outcomes of the settled expiries in the two months before the run month."""
     first = add_months(settings.run_date.replace(day=1), -2)
     held_out = DateRange(first, settings.run_date - timedelta(GRACE_DAYS))
-    examples = materialize(expiry_examples(tables.payments, tables.sales, settings), "expiries")
-    model_path = new_folder(spark, "renewal-model")
-    train_renewal_model(examples, first - timedelta(NOTICE_DAYS), settings).save(spark, model_path)
-    model = LinearModel.load(spark, model_path)
-    return score_renewals(examples.where(held_out.holds("expire_date")), model)
+    output_dir = new_folder(spark, "models")
+    return predict_renewals(Tables(spark, data_dir), output_dir, settings, held_out)

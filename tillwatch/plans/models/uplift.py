@@ -140,14 +140,18 @@ def score_waiting_stores(histories: DataFrame, model: UpliftModel, settings: Set
     )
 
 
+def predict_uplift(tables: Tables, output_dir: str, settings: Settings) -> DataFrame:
+    """Train on all that is known by the run date, save the model, and score the waiting stores."""
+    histories = listed_store_histories(tables.roster, tables.payments, tables.sales, settings)
+    histories = materialize(histories, "store-histories")
+    model_path = f"{output_dir}/uplift_model"
+    train_uplift_model(histories, settings).save(tables.spark, model_path)
+    return score_waiting_stores(histories, UpliftModel.load(tables.spark, model_path), settings)
+
+
 def onboarding_uplift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The waiting stores by the daily orders that onboarding would add, largest gain first."""
-    tables = Tables(spark, data_dir)
-    histories = listed_store_histories(tables.roster, tables.payments, tables.sales, settings)
-    histories = materialize(histories, "store-histories")
-    folder = new_folder(spark, "uplift-model")
-    train_uplift_model(histories, settings).save(spark, folder)
-    scored = score_waiting_stores(histories, UpliftModel.load(spark, folder), settings)
+    scored = predict_uplift(Tables(spark, data_dir), new_folder(spark, "models"), settings)
     return scored.orderBy(F.desc("uplift"), "store_id")

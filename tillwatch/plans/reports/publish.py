@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange, local_time
+from tillwatch.operators.joins import rows_possibly_matching
 from tillwatch.plans.core.roster import drop_blank_rows, in_period, max_period
 from tillwatch.plans.core.window import pivot_window
 from tillwatch.plans.reports.cohorts import REPORT_SCHEMA, RUN_DATE, summarize_cohorts
@@ -62,7 +63,8 @@ class Publication:
     started again. All inputs are opened and checked here, before anything is written.
 
     Args:
-        roster: Entries to report on in place of the whole roster.
+        roster: A few entries to report on in place of the whole roster. Most other stores' sales
+            are then discarded where they are read.
         loaded_before: Ignore sales rows that arrived at or after this time.
         replace_history: Let the run replace its own date's history rows, so that repeating it
             changes nothing. By default every run appends, and a rerun adds its rows again.
@@ -83,6 +85,8 @@ class Publication:
         self._sales = tables.sales
         if loaded_before is not None:
             self._sales = self._sales.where(F.col("loaded_at") < local_time(loaded_before))
+        if roster is not None:
+            self._sales = rows_possibly_matching(self._sales, roster, ["store_id"])
         self._folder = folder
         self._settings = settings
         self._replace_history = replace_history

@@ -82,5 +82,5 @@ def merge_sales_changes(tables: Tables, folder: str, compact: bool = False) -> D
 
 def sales_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after all logged inserts, corrections and deletes."""
-    merged = merge_sales_changes(Tables(spark, data_dir), new_folder(spark, "merged-sales"))
-    return merged.drop("loaded_at")
+    folder = new_folder(spark, "merged-sales")
+    return merge_sales_changes(Tables(spark, data_dir), folder, compact=True).drop("loaded_at")
