@@ -57,29 +57,39 @@ class LinearModel:
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression. Without both outcomes to learn from, it predicts their smoothed rate."""
-    return _fit(rows, features, label, "binomial")
-
-
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Ridge regression. If the label never varies it predicts that value, and 0 without rows."""
-    return _fit(rows, features, label, "gaussian")
-
-
-def _fit(rows: DataFrame, features: Sequence[str], label: str, family: str) -> LinearModel:
+    with cached(_examples(rows, features, label)) as examples:
+        yes, no = examples.agg(*(F.count_if(F.col("label") == value) for value in (1, 0))).first()
+        if not (yes and no):
+            return LinearModel(math.log((yes + 1) / (no + 1)), {})
+        return _fit(examples, features, "binomial", _RIDGE)
+
+
+def fit_least_squares(
+    rows: DataFrame, features: Sequence[str], label: str, expected_effect: float = math.inf
+) -> LinearModel:
+    """Ridge regression. If the label never varies it predicts that value, and 0 without rows.
+
+    Args:
+        expected_effect: About how far one standard deviation of a feature is thought to move the
+            label. With few or noisy rows, this holds the predictions close to the mean.
+    """
+    with cached(_examples(rows, features, label)) as examples:
+        moments = F.count("*"), F.avg("label"), F.stddev_pop("label")
+        count, mean, spread = examples.agg(*moments).first()
+        if not spread:
+            return LinearModel(mean or 0.0, {})
+        shrinkage = max(_RIDGE, (spread / expected_effect) ** 2 / count)
+        # MLlib divides the penalty by the label's spread.
+        return _fit(examples, features, "gaussian", shrinkage * spread)
+
+
+def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    examples = rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    with cached(examples):
-        count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if low == high:
-            return _constant_model(low or 0.0, count, family)
-        fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(examples)
-    weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    return LinearModel(
-        round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True))
-    )
+    return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
 
 
-def _constant_model(label: float, count: int, family: str) -> LinearModel:
-    if family == "gaussian":
-        return LinearModel(label, {})
-    return LinearModel(math.log((label * count + 1) / ((1 - label) * count + 1)), {})
+def _fit(examples: DataFrame, features: Sequence[str], family: str, penalty: float) -> LinearModel:
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(examples)
+    intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
+    weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+    return LinearModel(intercept, dict(zip(features, weights, strict=True)))

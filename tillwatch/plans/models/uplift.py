@@ -1,10 +1,10 @@
 """How much onboarding would raise the sales of each merchant who is still waiting for it.
 
 Comparing a store with its own past would credit support with the ramp-up that new stores go through
-anyway. So every store is looked at once a week for as long as it waits. Those onboarded in the week
-that follows are compared with those that were not, at the same age and recent sales, by one
-regression for either group. This assumes that support does not pick stores by something that the
-features miss; it is an estimate from observation, not an experiment.
+anyway. So every store is looked at once a week for as long as it waits. One regression learns what
+stores go on to sell if they keep waiting. A second, much smaller one learns by how much the stores
+onboarded in the following week beat that. This assumes that support does not pick stores by
+something that the features miss; it is an estimate from observation, not an experiment.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import array_total, each_of
-from tillwatch.functions.numbers import clamp
 from tillwatch.operators.linear import LinearModel, fit_least_squares
 from tillwatch.plans.core.payments import first_payments
 from tillwatch.plans.core.roster import onboarding_days
@@ -35,37 +34,48 @@ PAST_DAYS = 14
 OUTCOME_DAYS = 28
 # Support seldom gets to a store later than this, so older stores are treated as this old.
 MAX_AGE_DAYS = 91
+# New stores find their level within about this many days.
+SETTLING_DAYS = 14
+# Few stores are onboarded, and mostly young ones, so the effect may vary with these features only,
+# and is expected to do so by about a tenth.
+EFFECT_FEATURES = ["newness", "fortnight_orders", "products"]
+EFFECT_VARIATION = 0.1
 
 
 @dataclass(frozen=True)
 class UpliftModel:
-    """Predictions of ln(1 + mean daily orders) with and without onboarding."""
+    """ln(1 + mean daily orders) if a store keeps waiting, and what onboarding adds to that."""
 
-    onboarded: LinearModel
-    left_waiting: LinearModel
+    baseline: LinearModel
+    effect: LinearModel
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.onboarded.save(spark, f"{folder}/onboarded")
-        self.left_waiting.save(spark, f"{folder}/left_waiting")
+        self.baseline.save(spark, f"{folder}/baseline")
+        self.effect.save(spark, f"{folder}/effect")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> UpliftModel:
         return cls(
-            *(LinearModel.load(spark, f"{folder}/{arm}") for arm in ("onboarded", "left_waiting"))
+            baseline=LinearModel.load(spark, f"{folder}/baseline"),
+            effect=LinearModel.load(spark, f"{folder}/effect"),
         )
 
 
 def _features() -> dict[str, Column]:
-    past = F.col("past")
-    has_sold = (selling_count(past) > 0).cast("int")
-    age = F.log1p(clamp(F.col("days_waiting"), 0, MAX_AGE_DAYS) / 7)
+    past, days_waiting = F.col("past"), F.least("days_waiting", F.lit(MAX_AGE_DAYS))
+    silent = (selling_count(past) == 0).cast("int")
+    age, newness = F.log1p(days_waiting / 7), F.exp(-days_waiting / SETTLING_DAYS)
+    products = log_count("product_count")
     return {
         "week_orders": mean_log_orders(last_days(past, 7)),
         "fortnight_orders": F.log1p(array_total(past) / PAST_DAYS),
-        "has_sold": has_sold,
+        "products": products,
         "age": age,
-        "age_without_sales": age * (1 - has_sold),
-        "products": log_count("product_count"),
+        "newness": newness,
+        "silent": silent,
+        "silent_age": silent * age,
+        "silent_newness": silent * newness,
+        "silent_new_products": silent * newness * products,
     }
 
 
@@ -107,22 +117,23 @@ def train_uplift_model(histories: DataFrame, settings: Settings) -> UpliftModel:
     still_to_wait = F.datediff("onboarded_on", "start") - F.col("days_waiting")
     onboarded_that_week = still_to_wait.between(0, 6)
     waits_throughout = still_to_wait.isNull() | (still_to_wait >= 7 + OUTCOME_DAYS)
-    onboarded, left_waiting = (
-        fit_least_squares(examples.where(group), list(_features()), "outcome")
-        for group in (onboarded_that_week, waits_throughout)
-    )
-    # If either group is empty or never varies, nothing can be compared and no uplift is claimed.
-    if not (onboarded.weights and left_waiting.weights):
-        onboarded = left_waiting
-    return UpliftModel(onboarded, left_waiting)
+    baseline = fit_least_squares(examples.where(waits_throughout), list(_features()), "outcome")
+    if not baseline.weights:
+        # Without waiting stores to compare with, no uplift is claimed.
+        return UpliftModel(baseline, LinearModel(0.0, {}))
+    gain = F.col("outcome") - baseline.predict()
+    onboarded = examples.where(onboarded_that_week).withColumn("gain", gain)
+    effect = fit_least_squares(onboarded, EFFECT_FEATURES, "gain", EFFECT_VARIATION)
+    return UpliftModel(baseline, effect)
 
 
 def score_waiting_stores(histories: DataFrame, model: UpliftModel, settings: Settings) -> DataFrame:
     """Each store not onboarded by the run date, with its expected daily orders either way."""
 
-    def expected(arm: LinearModel) -> Column:
-        return F.greatest(F.expm1(arm.predict()), F.lit(0.0))
+    def daily_orders(prediction: Column) -> Column:
+        return F.greatest(F.expm1(prediction), F.lit(0.0))
 
+    baseline = model.baseline.predict()
     waiting = histories.where(
         F.col("onboarded_on").isNull() | (F.col("onboarded_on") > settings.run_date)
     )
@@ -133,8 +144,8 @@ def score_waiting_stores(histories: DataFrame, model: UpliftModel, settings: Set
             "store_id",
             "days_waiting",
             (array_total(F.col("past")) / PAST_DAYS).alias("recent_daily_trx"),
-            expected(model.left_waiting).alias("daily_trx_if_waiting"),
-            expected(model.onboarded).alias("daily_trx_if_onboarded"),
+            daily_orders(baseline).alias("daily_trx_if_waiting"),
+            daily_orders(baseline + model.effect.predict()).alias("daily_trx_if_onboarded"),
         )
         .withColumn("uplift", F.col("daily_trx_if_onboarded") - F.col("daily_trx_if_waiting"))
     )
