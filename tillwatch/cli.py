@@ -37,6 +37,7 @@ from tillwatch.sources.csv_files import read_roster_csv
 from tillwatch.sources.database import CONFIG_PREFIX, Database
 from tillwatch.sources.sinks import write_snapshot
 from tillwatch.sources.tables import Tables
+from tillwatch.sources.workspace import materialize
 from tillwatch.streaming.cohorts import CohortActivity, OnboardingFunnel, ReportHistory
 from tillwatch.streaming.feed_health import ArrivalMonitor, SalesCorrections
 from tillwatch.streaming.payments import NewMerchants, SalesAfterPayment
@@ -278,7 +279,9 @@ def _tables(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     given = vars(args)
     sources = {table: given[table] for table in schemas.BY_TABLE if given.get(table)}
     if given.get("roster_csv"):
-        sources["roster"] = read_roster_csv(spark, args.roster_csv, "\r\n" if args.crlf else "\n")
+        # Parsed once and up front, so that a wrong header fails before anything is replaced.
+        roster = read_roster_csv(spark, args.roster_csv, "\r\n" if args.crlf else "\n")
+        sources["roster"] = materialize(roster, "roster")
     if given.get("from_database"):
         database = Database.from_config(spark.conf.getAll)
         sources["sales_daily"] = fetch_window(spark, database, settings)
