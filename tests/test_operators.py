@@ -50,6 +50,13 @@ def test_lookup_spreads_copies_and_null_keys_over_tasks(as_large, configure, ske
     assert largest_pile < 30_000 / 2
 
 
+def test_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, as_large, configure, labels):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(60_000, numPartitions=1).withColumn("key", F.col("id") % 1)
+    placed = lookup(rows, labels, "key").select("label", F.spark_partition_id().alias("task"))
+    assert max(bag(placed).values()) < 60_000 / 3
+
+
 def test_lookup_leaves_small_input_to_spark(skewed, labels):
     assert "_salt" not in plan_of(lookup(skewed, labels, "key"))
 

@@ -23,6 +23,12 @@ def test_the_report_reads_the_window_once_and_only_the_columns_it_needs(spark, a
         assert unneeded not in plan
 
 
+def test_a_hot_merchant_is_salted_without_reading_its_notes(spark, as_large, make_dir):
+    entries = [{"url_id": "-", "store_id": n, "payment_date": "2024-01"} for n in range(10_000)]
+    plan = plan_of(QUERIES["cohort_report"](spark, make_dir(roster=entries)), "formatted")
+    assert "_salt" in plan and "note" not in plan
+
+
 @pytest.mark.parametrize(
     "name", ["low_sales_streaks", "store_sales_trend", "sales_anomalies", "store_sales_forecast"]
 )

@@ -31,6 +31,8 @@ def lookup(
     key, the null key included, are salted into slices, and only those keys' table rows are copied
     to every slice. Adaptive execution cannot be left to do this: it does not split a join whose
     other side comes straight out of an aggregate, as most lookup tables do.
+
+    The salt reads every column of ``rows``, so select the needed ones first.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}")
@@ -41,10 +43,11 @@ def lookup(
     if hot_keys.isEmpty():
         return rows.join(table, keys, how)
 
-    # Salting by source partition parts even exact copies, and unlike a random salt it puts each row
-    # in the same place when a task is retried.
+    # The source partition parts even exact copies. Unlike a random salt, this one puts each row in
+    # the same place when a task is retried.
     slices = F.coalesce("_slices", F.lit(1))
-    salt = F.spark_partition_id() % slices
+    content = F.hash(*(rows[name] for name in rows.columns)).cast("bigint")
+    salt = F.pmod(content + F.spark_partition_id(), slices)
     salted = _with_slices(rows, hot_keys, keys).withColumn("_salt", salt)
     copies = _with_slices(table, hot_keys, keys).withColumn("_salt", each_of(0, slices - 1))
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")

@@ -47,6 +47,7 @@ REPORT_SCHEMA = ", ".join(
     + [f"{name} bigint" for name in COUNTS]
     + [f"{name} double" for name in PERCENTAGES]
 )
+_COUNTED_COLUMNS = ["store_id", "url_id", "payment_date", "product_count", "onboard_date"]
 
 
 def store_key(settings: Settings) -> str:
@@ -118,8 +119,9 @@ def build_cohort_report(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """The cohort report from the inputs, separately for each non-null value of ``scope``."""
-    roster = roster.na.drop(subset=list(scope)) if scope else roster
-    summary = build_merchant_summary(roster, sales, stores, settings, scope)
+    entries = roster.select(*dict.fromkeys([*scope, *_COUNTED_COLUMNS]))
+    entries = entries.na.drop(subset=list(scope)) if scope else entries
+    summary = build_merchant_summary(entries, sales, stores, settings, scope)
     return summarize_cohorts(summary, settings, scope)
 
 
@@ -127,11 +129,12 @@ def rule_differences(
     roster: DataFrame, sales: DataFrame, stores: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row per cohort and count on which the classic and the corrected report disagree."""
+    entries = roster.select(_COUNTED_COLUMNS)
     windows = reusable(merchant_windows(roster, sales, stores, settings), "merchant-windows")
 
     def cells(corrected: bool, name: str) -> DataFrame:
         rules = settings.with_corrections(corrected)
-        report = summarize_cohorts(score_entries(roster, windows, rules), rules)
+        report = summarize_cohorts(score_entries(entries, windows, rules), rules)
         return report.unpivot("acc_date", COUNTS, "metric", name)
 
     original, corrected = F.col("original_value"), F.col("corrected_value")
