@@ -89,7 +89,10 @@ def predict_activation(
 def early_activation_score(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Scores and outcomes of the latest 90 days of starters that have reached their day 60."""
+    """Each new store's chance of being active after two months, next to whether it was.
+
+    It covers the latest 90 days of starters that have reached their day 60.
+    """
     held_out = DateRange.ending(settings.run_date - timedelta(OUTCOME_DAY), HELD_OUT_DAYS)
     output_dir = new_folder(spark, "models")
     return predict_activation(Tables(spark, data_dir), output_dir, settings, held_out)

@@ -89,7 +89,10 @@ def predict_inactivity(tables: Tables, output_dir: str, settings: Settings) -> D
 def inactivity_risk(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The risks as they stood four weeks before the run date, next to what has happened since."""
+    """Each active store's risk of being inactive four weeks later, next to whether it was.
+
+    The risks are taken four weeks before the run date, so that the outcome is known.
+    """
     tables = Tables(spark, data_dir)
     back_then = settings.on(settings.run_date - timedelta(HORIZON_DAYS))
     risks = predict_inactivity(tables, new_folder(spark, "models"), back_then)

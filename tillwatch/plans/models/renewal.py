@@ -100,7 +100,10 @@ def predict_renewals(
 def renewal_propensity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Scores and outcomes of the settled expiries in the two months before the run month."""
+    """Each ending subscription's chance of being renewed, next to whether it was.
+
+    It covers the settled expiries of the two months before the run month.
+    """
     first = add_months(settings.run_date.replace(day=1), -2)
     held_out = DateRange(first, settings.run_date - timedelta(GRACE_DAYS))
     output_dir = new_folder(spark, "models")

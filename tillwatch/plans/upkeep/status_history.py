@@ -89,7 +89,10 @@ def _continue_versions(current: DataFrame, runs: DataFrame) -> DataFrame:
 def merchant_status_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The status history, stored up to a week before the run date and then extended to it."""
+    """When each merchant became active or inactive, as dated versions.
+
+    The history is stored up to a week before the run date and then extended to it.
+    """
     tables = Tables(spark, data_dir)
     history = StatusHistory(spark, new_folder(spark, "status-history"))
     history.extend(tables, settings.on(settings.run_date - timedelta(weeks=1)))
