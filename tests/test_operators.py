@@ -64,7 +64,7 @@ def test_lookup_leaves_small_input_to_spark(skewed, labels):
 def test_bit_filter_keeps_every_match_and_little_else(spark, as_large):
     rows, wanted = spark.range(-100_000, 100_000), spark.range(-150_000, 150_000, 50)
     assert 4_000 <= rows_possibly_matching(rows, wanted, ["id"]).count() < 4_200
-    assert bag(rows_matching(rows, wanted, "id")) == {
+    assert bag(rows_matching(rows, wanted, ["id"])) == {
         (key,): 1 for key in range(-100_000, 100_000, 50)
     }
 

@@ -53,25 +53,27 @@ def lookup(
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_matching(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows of a large table, with few rows per key, whose key is among the ``wanted`` ones.
-
-    If the keys are too many to broadcast, a semi-join would shuffle the whole table. A bit filter
-    of their hashes, of bounded size, then discards most other rows where they are read.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(wanted.select(keys)):
-        rows = rows_possibly_matching(rows, wanted, keys)
-    return rows.join(wanted, keys, "left_semi")
+def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table, with few rows per key, whose key is among the ``wanted`` ones."""
+    wanted = wanted.select(*keys)
+    if not fits_broadcast(wanted):
+        rows = _passing_bit_filter(rows, wanted, keys)
+    return rows.join(wanted, list(keys), "left_semi")
 
 
 def rows_possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of the wanted keys and of some others, found without shuffling ``rows``.
+    """All rows of the wanted keys and perhaps of some others. ``rows`` is never shuffled."""
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted):
+        return rows.join(wanted, list(keys), "left_semi")
+    return _passing_bit_filter(rows, wanted, keys)
+
+
+def _passing_bit_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Discard most unwanted rows where they are read, for keys too many to broadcast.
 
-    A small table is not worth filtering. The key columns must have the same types on both sides.
+    The filter has one bit per key's hash, so the key columns need the same types on both sides.
     """
-    if has_small_inputs(rows):
-        return rows
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))

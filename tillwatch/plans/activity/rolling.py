@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import activity_status, low_sales_flag
-from tillwatch.functions.numbers import add_up, zero_fill
+from tillwatch.functions.numbers import add_up
 from tillwatch.operators.day_blocks import to_series
 from tillwatch.operators.timelines import for_each_day
 from tillwatch.plans.core.roster import merchants
-from tillwatch.plans.core.sales import merchant_blocks
+from tillwatch.plans.core.sales import merchant_blocks, window_totals
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -27,8 +27,7 @@ def rolling_status(
     series = to_series(blocks, "url_id", F.lit(days.first), len(days))
     everyone = merchants(roster).join(series, "url_id", "left")
 
-    today = days.offset_of("run_date")
-    window = [zero_fill(F.get("series", today - back)) for back in range(settings.window_days)]
+    window = window_totals(days.offset_of("run_date"), settings)
     low_days = add_up(low_sales_flag(trx, settings) for trx in window)
     return (
         for_each_day(everyone, settings.run_dates, "run_date")

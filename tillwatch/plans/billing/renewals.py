@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import DateRange, each_day, month_label
-from tillwatch.functions.labels import is_good_day, status_label
+from tillwatch.functions.dates import DateRange, month_label
+from tillwatch.functions.labels import status_label
 from tillwatch.plans.core.payments import GRACE_DAYS, expiries
-from tillwatch.plans.core.sales import store_day_totals
-from tillwatch.plans.core.status import enough_good_days
+from tillwatch.plans.core.sales import is_active_at, store_series
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
 
@@ -22,21 +21,13 @@ def renewal_rates(payments: DataFrame, sales: DataFrame, settings: Settings) ->
     Only expiries with a full window before them and a full grace period after them count.
     """
     settled = DateRange(settings.run_dates.first, settings.run_date - timedelta(GRACE_DAYS))
-    totals = store_day_totals(sales, settled.with_lead_in(settings.lookback_days))
-    window_days = each_day(F.date_sub("expire_date", settings.lookback_days), "expire_date")
-    judged = (
+    days = settled.with_lead_in(settings.lookback_days)
+    status = status_label(is_active_at(days.offset_of("expire_date"), settings))
+    return (
         expiries(payments)
         .where(settled.holds("expire_date"))
-        .withColumn("trx_date", window_days)
-        .join(totals.where(is_good_day(F.col("trx"), settings)), ["store_id", "trx_date"], "left")
-        .groupBy("store_id", "expire_date", "renewed")
-        .agg(F.count("trx").alias("good_days"))
-    )
-    return (
-        judged.groupBy(
-            month_label("expire_date").alias("expiry_month"),
-            status_label(enough_good_days("good_days", settings)).alias("status"),
-        )
+        .join(store_series(sales, days), "store_id", "left")
+        .groupBy(month_label("expire_date").alias("expiry_month"), status.alias("status"))
         .agg(F.count("*").alias("expiries"), F.count_if("renewed").alias("renewed"))
         .withColumn("renewal_rate", F.col("renewed") / F.col("expiries"))
     )

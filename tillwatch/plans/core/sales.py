@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange
-from tillwatch.functions.numbers import zero_fill
+from tillwatch.functions.labels import is_good_day
+from tillwatch.functions.numbers import add_up, zero_fill
 from tillwatch.operators.day_blocks import gather, pack_days, sum_blocks, to_series, unpack_days
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.core.roster import listed_stores, merchant_stores
@@ -60,6 +61,17 @@ def store_series(sales: DataFrame, days: DateRange) -> DataFrame:
     return to_series(store_blocks(sales, days), "store_id", F.lit(days.first), len(days))
 
 
+def window_totals(offset: Column, settings: Settings) -> list[Column]:
+    """The totals of the window that ends at an offset of ``series``, latest first; 0 outside it."""
+    return [zero_fill(F.get("series", offset - back)) for back in range(settings.window_days)]
+
+
+def is_active_at(offset: Column, settings: Settings) -> Column:
+    """Whether the store or merchant is active on the day at an offset of its ``series``."""
+    good_days = (is_good_day(trx, settings).cast("int") for trx in window_totals(offset, settings))
+    return add_up(good_days) >= settings.min_good_days
+
+
 def with_series_since_start(
     starts: DataFrame, sales: DataFrame, days: DateRange, length: int
 ) -> DataFrame:

@@ -11,11 +11,10 @@ from tillwatch.functions.dates import DateRange
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.operators.linear import LinearModel, fit_logistic
 from tillwatch.plans.core.payments import first_payments
-from tillwatch.plans.core.sales import with_series_since_start
+from tillwatch.plans.core.sales import is_active_at, with_series_since_start
 from tillwatch.plans.models.features import (
     days_ending,
     good_count,
-    is_active_at,
     last_days,
     log_count,
     mean_log_orders,

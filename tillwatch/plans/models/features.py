@@ -48,9 +48,3 @@ def level_change(later: Column, earlier: Column) -> Column:
 def log_count(count: Column | str) -> Column:
     """ln(1 + count), with unknown and negative counts as 0."""
     return F.log1p(F.greatest(count, F.lit(0)))
-
-
-def is_active_at(offset: Column, settings: Settings) -> Column:
-    """Whether the store is active on the day at an offset of its series."""
-    window = days_ending(offset, settings.window_days)
-    return good_count(window, settings) >= settings.min_good_days

@@ -12,12 +12,11 @@ from tillwatch.functions.dates import DateRange
 from tillwatch.functions.labels import NON_ACTIVE
 from tillwatch.functions.numbers import zero_fill
 from tillwatch.operators.linear import LinearModel, fit_logistic
-from tillwatch.plans.core.sales import store_series
+from tillwatch.plans.core.sales import is_active_at, store_series
 from tillwatch.plans.core.window import store_windows, with_activity
 from tillwatch.plans.models.features import (
     days_ending,
     good_count,
-    is_active_at,
     last_days,
     level_change,
     selling_count,

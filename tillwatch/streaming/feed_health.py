@@ -125,7 +125,7 @@ class SalesCorrections(StreamJob):
         """By how much the batch moves each store-day's total."""
         batch = self._changed_rows.rows_of(batch_id)
         changed_before = self._changed_rows.read(before=batch_id, keys_of=batch)
-        originals = rows_matching(self.tables.sales, batch, "recap_id")
+        originals = rows_matching(self.tables.sales, batch, ["recap_id"])
 
         def signed(rows: DataFrame, shift: Column) -> DataFrame:
             return paid_rows(rows).select(*_STORE_DAY, shift.alias("shift"))
@@ -141,9 +141,9 @@ class SalesCorrections(StreamJob):
         )
 
     def _revised_days(self, shifts: DataFrame, batch_id: int) -> DataFrame:
-        # Naming the dates, at most one per calendar day, lets the scan skip all others.
-        dates = [date_literal(day) for (day,) in shifts.select("trx_date").distinct().collect()]
-        on_those_dates = self.tables.sales.where(F.col("trx_date").isin(dates))
+        # The calendar bounds these dates, and their broadcast lets the scan skip other partitions.
+        dates = F.broadcast(shifts.select("trx_date").distinct())
+        on_those_dates = self.tables.sales.join(dates, "trx_date", "left_semi")
         originals = (
             rows_possibly_matching(paid_rows(on_those_dates), shifts, _STORE_DAY)
             .groupBy(*_STORE_DAY)

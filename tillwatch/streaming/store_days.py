@@ -107,10 +107,9 @@ class ActivationDates(StreamJob):
             .select("store_id", was_activated.alias("was_activated"))
         )
         with cached(open_stores):
-            history = gather(
-                rows_matching(self._ledger.read(), open_stores, "store_id"), "store_id"
-            )
-            totals = unpack_days(sum_blocks(history, ["store_id"]), "trx_date", "trx")
+            history = rows_matching(self._ledger.read(), open_stores, ["store_id"])
+            blocks = sum_blocks(gather(history, "store_id"), ["store_id"])
+            totals = unpack_days(blocks, "trx_date", "trx")
             judged = open_stores.join(first_activations(totals, self.settings), "store_id", "left")
             not_activated = F.col("activated_on").isNull()
             changes = judged.where(F.col("was_activated") | ~not_activated)
