@@ -109,6 +109,12 @@ def test_features_use_nothing_after_the_day_of_judgement(
     assert then and then == features(Tables(spark, awkward_dir))
 
 
+def test_renewal_scores_are_the_same_on_a_rerun_with_other_partitions(spark, configure, medium_dir):
+    first = bag(renewal_propensity(spark, medium_dir))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert bag(renewal_propensity(spark, medium_dir)) == first
+
+
 def test_forecast_beats_repeating_last_week(spark, medium_dir):
     rows = checked(store_sales_forecast(spark, medium_dir), definitions.COMING_WEEK_SQL, medium_dir)
     errors = rows[["forecast_trx", "last_week_trx"]].sub(rows["actual_trx"], axis=0).abs().sum()
@@ -172,7 +178,7 @@ def test_a_linear_model_survives_saving_and_has_a_fallback(spark, tmp_path):
     model = fit_least_squares(rows, ["x", "fixed"], "y")
     model.save(spark, str(tmp_path))
     assert LinearModel.load(spark, str(tmp_path)) == model
-    assert model.weights["x"] == pytest.approx(3, abs=0.01)
+    assert model.weights == {"x": pytest.approx(3, abs=0.01)}
 
     one_outcome = fit_logistic(rows, ["x"], "fixed")
     assert rows.select(one_outcome.probability()).first()[0] == pytest.approx(101 / 102)

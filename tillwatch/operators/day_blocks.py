@@ -2,7 +2,7 @@
 
 A time series per key takes two shuffles if a key can be hot: one to sum each day, and one to bring
 a key's days together. Every join in between is another. Summing straight into blocks costs about
-the same as summing into days, and leaves an eighth of the rows for all shuffles after the first.
+the same as summing into days, and leaves as little as an eighth of the rows for later shuffles.
 
 A block has its keys, ``block`` and one slot per day, which is null if the day has no row.
 """

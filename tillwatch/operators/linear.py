@@ -9,13 +9,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import add_up
+from tillwatch.functions.numbers import add_up, zero_fill
 from tillwatch.sources.sinks import write_snapshot
 from tillwatch.sources.workspace import cached
 
@@ -55,41 +57,61 @@ class LinearModel:
         return cls(terms.pop(_INTERCEPT), terms)
 
 
+class _Summary(NamedTuple):
+    """The label's moments, and the features that vary. A constant one makes a fit singular."""
+
+    rows: int
+    mean: float
+    spread: float
+    features: list[str]
+
+
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression. Without both outcomes to learn from, it predicts their smoothed rate."""
+    """Logistic regression. With nothing to learn from, it predicts the outcomes' smoothed rate."""
     with cached(_examples(rows, features, label)) as examples:
-        yes, no = examples.agg(*(F.count_if(F.col("label") == value) for value in (1, 0))).first()
-        if not (yes and no):
-            return LinearModel(math.log((yes + 1) / (no + 1)), {})
-        return _fit(examples, features, "binomial", _RIDGE)
+        seen = _summarize(examples, features)
+        if not (seen.spread and seen.features):
+            positives = seen.mean * seen.rows
+            return LinearModel(math.log((positives + 1) / (seen.rows - positives + 1)), {})
+        return _fit(examples, seen.features, "binomial", _RIDGE)
 
 
 def fit_least_squares(
     rows: DataFrame, features: Sequence[str], label: str, expected_effect: float = math.inf
 ) -> LinearModel:
-    """Ridge regression. If the label never varies it predicts that value, and 0 without rows.
+    """Ridge regression. With nothing to learn from, it predicts the mean, and 0 without rows.
 
     Args:
         expected_effect: About how far one standard deviation of a feature is thought to move the
             label. With few or noisy rows, this holds the predictions close to the mean.
     """
     with cached(_examples(rows, features, label)) as examples:
-        moments = F.count("*"), F.avg("label"), F.stddev_pop("label")
-        count, mean, spread = examples.agg(*moments).first()
-        if not spread:
-            return LinearModel(mean or 0.0, {})
-        shrinkage = max(_RIDGE, (spread / expected_effect) ** 2 / count)
+        seen = _summarize(examples, features)
+        if not (seen.spread and seen.features):
+            return LinearModel(seen.mean, {})
+        shrinkage = max(_RIDGE, (seen.spread / expected_effect) ** 2 / seen.rows)
         # MLlib divides the penalty by the label's spread.
-        return _fit(examples, features, "gaussian", shrinkage * spread)
+        return _fit(examples, seen.features, "gaussian", shrinkage * seen.spread)
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    numbers = (F.col(name).cast("double") for name in (*features, label))
+    return rows.select(*numbers).toDF(*features, "label")
+
+
+def _summarize(examples: DataFrame, features: Sequence[str]) -> _Summary:
+    rows, mean, spread, *varies = examples.agg(
+        F.count("*"),
+        zero_fill(F.avg("label")),
+        zero_fill(F.stddev_pop("label")),
+        *(F.min(name) < F.max(name) for name in features),
+    ).first()
+    return _Summary(rows, mean, spread, list(compress(features, varies)))
 
 
 def _fit(examples: DataFrame, features: Sequence[str], family: str, penalty: float) -> LinearModel:
-    fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(examples)
+    vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), "label")
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(vectors)
     intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
     weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     return LinearModel(intercept, dict(zip(features, weights, strict=True)))
