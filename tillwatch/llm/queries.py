@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.contamination import find_leaks
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.exact_copies import find_exact_copies
 from tillwatch.llm.licenses import CORE_NOTICES, find_notices
 from tillwatch.llm.near_copies import find_near_copies
-from tillwatch.llm.personal_data import CORE_KINDS, find_personal_data
+from tillwatch.llm.packing import place_pieces, token_pieces
+from tillwatch.llm.personal_data import CORE_KINDS, find_personal_data, masking_edits
+from tillwatch.llm.quality import MIN_SCORE, is_held_out, score_quality, trusted_ids
+from tillwatch.llm.repeated_passages import remove_repeats
 from tillwatch.llm.shards import write_shards
+from tillwatch.llm.token_counts import apply_edits, count_tokens
+from tillwatch.llm.tokenizer import ByteBpe
 from tillwatch.operators.joins import lookup
 from tillwatch.sources.workspace import new_folder
 
@@ -49,11 +55,65 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_two_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing_manifest(read_corpus_table(spark, data_dir))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Each piece's place, with a checksum standing in for its ids so that those need no shuffle."""
+    pieces = token_pieces(docs, ByteBpe())
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learnt from the good labels that are not held out."""
+    trusted = trusted_ids(read_corpus_table(spark, data_dir, "labels"))
+    return score_quality(read_corpus_table(spark, data_dir), trusted).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what remains."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return find_exact_copies(read_corpus_table(spark, data_dir)).drop("row_key")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and the one it matches best."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.max("similarity").alias("similarity"),
+        F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("closest_item"),
+    )
+    # Structs are equal when their null fields match, so the rows without an id share a verdict.
+    key = F.struct("doc_id").alias("key")
+    found = per_document.select(key, "n_items", "similarity", "closest_item")
+    return lookup(docs.select(key), found, "key").select(
+        "key.doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        "closest_item",
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, and the places where a core name stands letter for letter."""
     phrases = [notice.phrase for notice in CORE_NOTICES]
@@ -78,6 +138,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_aware_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it stands, and once its personal data is masked."""
+    tokenizer = ByteBpe()
+    counted = count_tokens(read_corpus_table(spark, data_dir), tokenizer)
+    return apply_edits(counted, masking_edits(), tokenizer).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        "n_edits",
+        F.col("n_tokens").alias("n_tokens_masked"),
+        "n_reencoded_chars",
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
