@@ -3,7 +3,7 @@
 A window about as long as an item slides over each document one word at a time, and the SimHash of
 its pairs of neighbouring words is looked up in a multi-index of the items' fingerprints, which
 returns all within ``radius`` bits. Each such candidate is verified on the words themselves: the
-item and the passage aligned with it must have a weighted Jaccard similarity of ``min_similarity``
+item and a passage as long as it must have a weighted Jaccard similarity of ``min_similarity``
 or more, over five-word shingles that weigh as often as they occur.
 
 So that the work does not grow with the number of item lengths, windows come in sizes about a
@@ -17,11 +17,14 @@ benchmark too large for one index is searched in several passes.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +63,12 @@ class LeakRules:
 DEFAULT_RULES = LeakRules()
 
 
+class Passage(NamedTuple):
+    first_word: int
+    n_words: int
+    similarity: float
+
+
 class Words:
     """The words of some texts, numbered through all of them."""
 
@@ -69,8 +78,9 @@ class Words:
         self._starts, self._ends = word_bounds(np.frombuffer(self._data, np.uint8))
         self.bounds = np.searchsorted(self._starts, offsets_of(list(map(len, folded)))).tolist()
 
-    def between(self, first: int, end: int) -> bytes:
-        return self._data[self._starts[first] : self._ends[end - 1]]
+    def shingles(self, first: int, end: int) -> list[tuple[bytes, ...]]:
+        words = self._data[self._starts[first] : self._ends[end - 1]].split()
+        return list(zip(*(words[at:] for at in range(SHINGLE_WORDS)), strict=False))
 
     def pair_hashes(self) -> np.ndarray:
         """A hash of each word and the next, from their lengths and first and last eight bytes."""
@@ -105,14 +115,36 @@ class Votes:
         return np.packbits(counts > size // 2).view(np.uint64)
 
 
-def shingle_weights(passage: bytes) -> Counter:
-    words = passage.split()
-    return Counter(zip(*(words[at:] for at in range(SHINGLE_WORDS)), strict=False))
+def closest_passage(item: Counter, shingles: Sequence[tuple], starts: range) -> Passage:
+    """Of the item-sized runs of shingles with these starts, the first that is most like the item.
 
-
-def weighted_jaccard(one: Counter, other: Counter) -> float:
-    shared = (one & other).total()
-    return shared and shared / (one.total() + other.total() - shared)
+    A run that overhangs an end is cut short there. The weight that it shares with the item is kept
+    up to date as it slides.
+    """
+    size, window, best = item.total(), Counter(), Passage(0, 0, 0.0)
+    shared = first = end = 0
+    for start in starts:
+        for shingle in shingles[end : start + size]:
+            window[shingle] += 1
+            shared += window[shingle] <= item[shingle]
+            end += 1
+        for shingle in shingles[first : max(0, start)]:
+            shared -= window[shingle] <= item[shingle]
+            window[shingle] -= 1
+            first += 1
+        similarity = shared / (size + end - first - shared)
+        if similarity > best.similarity:
+            best = Passage(first, end - first + SHINGLE_WORDS - 1, similarity)
+    return best
+
+
+def _surroundings(places: Iterable[int], reach: int) -> list[range]:
+    """All numbers within reach of the places, as ordered ranges that do not touch."""
+    merged: list[range] = []
+    for place in sorted(places):
+        start = merged.pop().start if merged and place - reach <= merged[-1].stop else place - reach
+        merged.append(range(start, place + reach + 1))
+    return merged
 
 
 class ItemIndex:
@@ -140,23 +172,26 @@ class ItemIndex:
 
     def leaks_in(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """For each text, (item id, first word, words, similarity) of each item's closest passage."""
-        words, verified, weights = Words(texts), {}, {}
-        best: list[dict[int, tuple]] = [{} for _ in texts]
+        words, places = Words(texts), defaultdict(set)
         for text, item, aligned in self._candidates(words):
-            first = max(aligned, words.bounds[text])
-            end = min(aligned + self._lengths[item], words.bounds[text + 1])
-            passage = words.between(first, end)
-            if item not in weights:
-                weights[item] = shingle_weights(self._words.between(*self._words.bounds[item : item + 2]))
-            if (item, passage) not in verified:
-                verified[item, passage] = weighted_jaccard(weights[item], shingle_weights(passage))
-            if verified[item, passage] >= self._rules.min_similarity:
-                leak = (-verified[item, passage], first - words.bounds[text], end - first)
-                best[text][item] = min(leak, best[text].get(item, leak))
-        return [
-            [(self._ids[item], first, size, -score) for item, (score, first, size) in leaks.items()]
-            for leaks in best
-        ]
+            places[text, item].add(aligned)
+        leaks: list[list[tuple]] = [[] for _ in texts]
+        for (text, item), aligned in sorted(places.items()):
+            best = max(self._verify(words, text, item, aligned), key=attrgetter("similarity"))
+            if best.similarity >= self._rules.min_similarity:
+                leaks[text].append((self._ids[item], *best))
+        return leaks
+
+    def _verify(self, words: Words, text: int, item: int, aligned: set[int]) -> Iterator[Passage]:
+        """The best passages around the aligned places, which added or lost words may have shifted."""
+        weights = Counter(self._words.shingles(*self._words.bounds[item : item + 2]))
+        reach = math.ceil((1 - self._rules.min_similarity) * (weights.total() - 1))
+        for starts in _surroundings(aligned, reach):
+            first = max(starts[0], words.bounds[text])
+            end = min(starts[-1] + self._lengths[item], words.bounds[text + 1])
+            shifts = range(max(starts.start - first, -weights.total()), starts.stop - first)
+            passage = closest_passage(weights, words.shingles(first, end), shifts)
+            yield passage._replace(first_word=first + passage.first_word - words.bounds[text])
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """(text, item, the word at which the item would start) for each window near an item's."""
@@ -164,7 +199,7 @@ class ItemIndex:
         for start in range(0, len(pairs), _WINDOWS_AT_ONCE):
             votes = Votes(pairs[start : start + _WINDOWS_AT_ONCE + WINDOW_SIZES[-1]])
             for size, (index, origins) in self._by_size.items():
-                for _, window, entry in index.search(votes.fingerprints(size)[:_WINDOWS_AT_ONCE]):
+                for window, entry in index.search(votes.fingerprints(size)[:_WINDOWS_AT_ONCE]):
                     text = bisect_right(words.bounds, start + window) - 1
                     if start + window + size < words.bounds[text + 1]:
                         item, offset = origins[entry]
@@ -181,7 +216,7 @@ class ItemIndex:
             prints[text] = Votes(own).fingerprints(len(own))[0]
         for size, (index, origins) in self._by_size.items():
             texts = short[n_pairs[short] < size]
-            for _, query, entry in index.search(prints[texts]):
+            for query, entry in index.search(prints[texts]):
                 yield int(texts[query]), origins[entry][0], words.bounds[texts[query]]
 
 

@@ -32,8 +32,8 @@ class HammingIndex:
             entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
             self._tables.append((np.diff(bounds) > 0, bounds, entries))
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(distance, query, entry) for all pairs within the radius, once per block that finds it."""
+    def search(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(query, entry) for all pairs within the radius, once per block that finds it."""
         for block, (occupied, bounds, entries) in zip(_blocks_of(queries), self._tables, strict=True):
             asking = np.flatnonzero(occupied.take(block))
             keys = block[asking].astype(np.intp)
@@ -44,7 +44,7 @@ class HammingIndex:
                 entry = entries[ranges(starts[first:end], counts[first:end])]
                 distance = np.bitwise_count(queries[query] ^ self._fingerprints.take(entry))
                 near = np.flatnonzero(distance <= self._radius)
-                yield from zip(*(of[near].tolist() for of in (distance, query, entry)), strict=True)
+                yield from zip(query[near].tolist(), entry[near].tolist(), strict=True)
 
 
 def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
