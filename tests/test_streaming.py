@@ -1,7 +1,8 @@
 """The streams under disorder, crashes and late rows."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.tables import day, sold, write_table
 from tillwatch import DEFAULT_SETTINGS, Settings, Tables
+from tillwatch.sources.ledger import Ledger
 from tillwatch.streaming import definitions
 from tillwatch.streaming.cohorts import CohortActivity, OnboardingFunnel, ReportHistory
 from tillwatch.streaming.feed_health import ArrivalMonitor, SalesCorrections
@@ -17,6 +19,7 @@ from tillwatch.streaming.payments import NewMerchants, SalesAfterPayment
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.store_days import ActivationDates, DailyTotals, SellingSpells
 
+ALPHA = {"store_id": 1, "url_id": "alpha", "payment_date": "2024-01"}
 JOBS = {
     DailyTotals: definitions.STREAM_DAILY_TOTALS_SQL,
     ActivationDates: definitions.STREAM_ACTIVATION_DATES_SQL,
@@ -35,7 +38,8 @@ class Harness:
     """Delivers files to a job, and runs a new instance of it each time."""
 
     def __init__(self, job_type, tables, folder, settings=DEFAULT_SETTINGS):
-        self.job = lambda: job_type(tables, str(folder / "job"), settings)
+        self.settings = settings
+        self.job = lambda: job_type(tables, str(folder / "job"), self.settings)
         self.landing = folder / "landing"
         self._files = 0
 
@@ -68,7 +72,8 @@ def test_disorder_and_a_crash_do_not_change_the_result(
 ):
     configure("spark.sql.shuffle.partitions", "2")
     tables, feeds = Tables(spark, awkward_dir), awkward_tables()
-    stream = Harness(job_type, tables, tmp_path)
+    bounds = {"last_date": DEFAULT_SETTINGS.run_date} if job_type is ReportHistory else {}
+    stream = Harness(partial(job_type, **bounds), tables, tmp_path)
     for table in job_type.feeds:
         random.Random(0).shuffle(feeds[table])
     if job_type is ReportHistory:
@@ -107,9 +112,8 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
 
 
 def test_a_day_is_appended_when_it_closes_and_never_revised(make_tables, tmp_path):
-    alpha = {"store_id": 1, "url_id": "alpha", "payment_date": "2024-01"}
     settings = Settings(run_date=day("2024-01-10"), history_start=day("2024-01-01"))
-    stream = Harness(ReportHistory, make_tables(roster=[alpha], stores=[alpha]), tmp_path, settings)
+    stream = Harness(ReportHistory, make_tables(roster=[ALPHA], stores=[ALPHA]), tmp_path, settings)
 
     def active_by_day(history) -> list[tuple]:
         return sorted(
@@ -130,3 +134,88 @@ def test_a_replay_refuses_a_landing_folder_that_is_in_use(spark, small_dir, tmp_
     stream.deliver(sold(1, "2024-01-05", [9]))
     with pytest.raises(ValueError, match="twice"):
         replay(stream.job(), str(stream.landing))
+
+
+def test_a_withdrawn_activation_gives_way_to_one_months_later(spark, tmp_path):
+    stream = Harness(ActivationDates, Tables(spark), tmp_path)
+    stream.deliver(sold(1, "2023-03-01", [9] * 5) + sold(1, "2023-09-01", [9] * 5))
+    stream.run()
+    stream.deliver(sold(1, "2023-03-01", [-9]))
+    assert bag(stream.run()) == {(1, day("2023-03-02"), day("2023-09-05"), 187): 1}
+
+
+def test_spells_keep_the_rows_that_came_before_their_run_date(spark, tmp_path):
+    stream = Harness(SellingSpells, Tables(spark), tmp_path)
+    stream.deliver(sold(1, "2024-01-27", [1] * 4))
+    assert bag(stream.run()) == {(1, day("2024-01-27"), day("2024-01-28"), 2, 2, False): 1}
+    stream.settings = DEFAULT_SETTINGS.on(day("2024-01-31"))
+    stream.deliver(sold(1, "2024-01-31", [1]))
+    assert bag(stream.run()) == {(1, day("2024-01-27"), day("2024-01-31"), 5, 5, False): 1}
+    stream.settings = DEFAULT_SETTINGS.on(day("2024-02-08"))
+    assert bag(stream.run()) == {(1, day("2024-01-27"), day("2024-01-31"), 5, 5, True): 1}
+
+
+def test_cohort_activity_follows_the_run_date_with_or_without_new_sales(make_tables, tmp_path):
+    stream = Harness(CohortActivity, make_tables(roster=[ALPHA], stores=[ALPHA]), tmp_path)
+    nights = [
+        ("2024-01-28", sold(1, "2024-01-21", [9] * 4), 0),
+        ("2024-01-29", sold(1, "2024-01-29", [9] * 5), 0),
+        ("2024-02-02", [], 1),
+    ]
+    for run_date, rows, active in nights:
+        stream.settings = DEFAULT_SETTINGS.on(day(run_date))
+        if rows:
+            stream.deliver(rows)
+        assert bag(stream.run()) == {("2024-01", 1, active, 1 - active, active): 1}
+
+
+def test_a_live_history_closes_days_after_its_start_date(make_tables, tmp_path):
+    settings = Settings(run_date=day("2024-01-10"), history_start=day("2024-01-01"))
+    stream = Harness(ReportHistory, make_tables(roster=[ALPHA], stores=[ALPHA]), tmp_path, settings)
+    stream.deliver(sold(1, "2024-01-09", [9] * 8))
+    closed = {row.data_collection_date.day: row.active_merchant for row in stream.run().collect()}
+    assert closed == {8: 0, 9: 0, 10: 0, 11: 0, 12: 0, 13: 1, 14: 1, 15: 1}
+
+
+def test_a_resume_under_other_rules_is_refused(spark, tmp_path):
+    stream = Harness(SellingSpells, Tables(spark), tmp_path)
+    stream.deliver(sold(1, "2024-01-05", [9]))
+    stream.run()
+    stream.settings = Settings(run_date=day("2024-01-28"), lookback_days=13)
+    with pytest.raises(ValueError, match="other rules"):
+        stream.run()
+
+
+class FinelyPartedCorrections(SalesCorrections):
+    ids_per_part = 10
+
+
+@pytest.mark.parametrize("job_type", [ActivationDates, SalesAfterPayment, FinelyPartedCorrections])
+def test_a_batch_reads_no_more_after_a_year_than_after_a_month(
+    spark, make_tables, tmp_path, monkeypatch, job_type
+):
+    files, read = set(), Ledger.read
+
+    def watched_read(ledger, parts):
+        rows = read(ledger, parts)
+        files.update(rows.inputFiles())
+        return rows
+
+    def files_for_one_day(history_days: int) -> int:
+        history = sold(1, str(day("2024-01-28") - timedelta(history_days)), [3] * history_days)
+        tables = make_tables(sales_daily=history[::-1])
+        stream = Harness(job_type, tables, tmp_path / str(history_days))
+        for number, sales in enumerate([history, sold(1, "2024-01-28", [3])], start=1):
+            change = {**history[-number], "change_id": number, "recap_id": number, "op": "D"}
+            payment = {"invoice_no": str(number), "store_id": 1, "paid_on": day("2024-01-20")}
+            feeds = {"sales_daily": sales, "sales_changes": [change], "payments": [payment]}
+            for table in job_type.feeds:
+                stream.deliver(feeds[table], table)
+            files.clear()
+            stream.run()
+            # From here on, a job that went back to the fixed sales table would fail.
+            monkeypatch.setattr(tables, "read", None)
+        return len(files)
+
+    monkeypatch.setattr(Ledger, "read", watched_read)
+    assert 0 < files_for_one_day(30) == files_for_one_day(365)

@@ -9,12 +9,14 @@ A block has its keys, ``block`` and one slot per day, which is null if the day h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import evaluated_once
+from tillwatch.functions.dates import DateRange
 from tillwatch.functions.numbers import divide_down, zero_fill
 from tillwatch.operators.sizing import shuffle_partitions
 
@@ -27,6 +29,22 @@ def _slot_of(day: Column | str) -> Column:
     return F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))
 
 
+def block_number(day: Column | str) -> Column:
+    """The number of the block that holds a date. Neighbouring blocks differ by 1."""
+    return F.floor(F.unix_date(day) / BLOCK_DAYS)
+
+
+def block_numbers(days: DateRange) -> range:
+    first, last = ((day - date(1970, 1, 1)).days // BLOCK_DAYS for day in (days.first, days.last))
+    return range(first, last + 1)
+
+
+def blocks_around(numbers: Iterable[int], days_before: int, days_after: int) -> set[int]:
+    """The given blocks, and those that hold any day within reach of them."""
+    steps = range(-days_before // BLOCK_DAYS, (days_after - 1) // BLOCK_DAYS + 2)
+    return {number + step for number in numbers for step in steps}
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str], day: str, value: Column) -> DataFrame:
     """Sum a whole-number value per key and day. ``block`` is the first date of each block."""
     slot, amount = F.col("slot"), F.col("amount")
@@ -62,14 +80,6 @@ def unpack_days(blocks: DataFrame, day: str, value: str) -> DataFrame:
     )
 
 
-def first_day_in_block() -> Column:
-    """The earliest day of a block that has a value."""
-    slot = F.coalesce(
-        *(F.when(F.col(name).isNotNull(), index) for index, name in enumerate(_SLOTS))
-    )
-    return F.date_add("block", slot)
-
-
 def overlaps(first_day: Column, length: int) -> Column:
     """Whether a block holds any of the ``length`` days from ``first_day``."""
     return F.col("block").between(

@@ -21,4 +21,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    # Joined in the JVM, because asking for each name is a round trip of its own.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in lines.split("\n") if line]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    filesystem, location = _resolve(spark, source)
+    if not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")

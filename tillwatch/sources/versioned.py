@@ -45,9 +45,9 @@ class _VersionedFolder:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def versions(self, before: int | None = None) -> list[int]:
+    def versions(self, before: int | None = None, first: int = 0) -> list[int]:
         """The numbers of the completed writes, ascending."""
-        return [number for number in self._started(before) if self._is_complete(number)]
+        return [n for n in self._started(before) if n >= first and self._is_complete(n)]
 
     def latest_version(self, before: int | None = None) -> int | None:
         return next(filter(self._is_complete, reversed(self._started(before))), None)
@@ -170,5 +170,4 @@ class UpsertTable:
             self.overwrite(self.read(before), pending[-1])
 
     def _pending(self, before: int | None = None) -> list[int]:
-        first = _next_version(self._copies.latest_version(before))
-        return [version for version in self._changes.versions(before) if version >= first]
+        return self._changes.versions(before, _next_version(self._copies.latest_version(before)))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange, parse_day_first
 from tillwatch.functions.labels import ACTIVE, is_stocked
-from tillwatch.operators.day_blocks import BLOCK_SCHEMA, overlaps
+from tillwatch.operators.day_blocks import BLOCK_SCHEMA, block_number, block_numbers, unpack_days
 from tillwatch.operators.joins import lookup, rows_possibly_matching
 from tillwatch.operators.sizing import reusable
 from tillwatch.plans.core.roster import cohort_members
+from tillwatch.plans.core.sales import paid_rows, store_blocks
 from tillwatch.plans.core.status import (
     active_by_cohort,
     active_spans,
@@ -21,44 +22,56 @@ from tillwatch.plans.core.status import (
     good_day_revisions,
     window_steps,
 )
-from tillwatch.plans.core.window import day_columns, judge_by_day, store_windows, sum_by_merchant
+from tillwatch.plans.core.window import judge_by_day, pivot_window, sum_by_merchant
 from tillwatch.plans.upkeep.roster_merge import EDITABLE, apply_edits, winning_edits
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
+from tillwatch.sources.ledger import Ledger
 from tillwatch.sources.versioned import AppendTable, SnapshotTable, UpsertTable, date_of, version_of
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
+from tillwatch.streaming.store_days import store_ledger
 
 
 class CohortActivity(StreamJob):
     """Each cohort's active merchants on the run date, refreshed as the window's sales arrive.
 
-    The state is one row per store. It belongs to one run date, so another date needs a new folder.
+    The sums of all days are kept, and only the window's are read, so the run date may move freely.
     A day's batches touch nearly every selling store, so the counts are simply taken afresh.
     """
 
-    output_mode = "update"
-
     @cached_property
-    def _windows(self) -> UpsertTable:
-        columns = ["store_id", *day_columns(self.settings), "sales_rows", "low_rows"]
-        schema = ", ".join(f"{name} bigint" for name in columns)
-        return UpsertTable(self.spark, f"{self.folder}/store_windows", schema, ["store_id"])
+    def _ledger(self) -> Ledger:
+        return store_ledger(self)
 
     @cached_property
     def _cohorts(self) -> SnapshotTable:
         schema = (
-            "acc_date string, store_acq bigint, active_merchant bigint, "
+            "run_date date, acc_date string, store_acq bigint, active_merchant bigint, "
             "non_active_merchant bigint, active_share double"
         )
         return SnapshotTable(self.spark, f"{self.folder}/cohorts", schema)
 
     def plan(self, sales: DataFrame) -> DataFrame:
-        return store_windows(sales, self.settings)
+        return paid_rows(sales).select("store_id", "trx_date", "is_paid", "trx_count")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch, batch_id)
-        roster = self.tables.roster
-        windows = sum_by_merchant(self._windows.read(), roster, self.tables.stores)
+        self._ledger.add(store_blocks(batch), batch_id)
+        self._count()
+
+    def prepare(self) -> None:
+        """Move the counts to the run date, which must happen even if no sale has arrived since."""
+        is_outdated = F.col("run_date") != self.settings.run_date
+        if not self._cohorts.read().where(is_outdated).isEmpty():
+            self._count()
+
+    def read(self) -> DataFrame:
+        return self._cohorts.read().drop("run_date")
+
+    def _count(self) -> None:
+        roster, window = self.tables.roster, self.settings.window
+        sums = unpack_days(self._ledger.read(block_numbers(window)), "trx_date", "trx_count")
+        per_store = pivot_window(sums.where(window.holds("trx_date")), "store_id", self.settings)
+        windows = sum_by_merchant(per_store, roster, self.tables.stores)
         active = F.col("status") == ACTIVE
         cohorts = (
             judge_by_day(cohort_members(roster), windows, self.settings)
@@ -70,10 +83,7 @@ class CohortActivity(StreamJob):
             )
             .withColumn("active_share", F.col("active_merchant") / F.col("store_acq"))
         )
-        self._cohorts.write(cohorts, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._cohorts.read()
+        self._cohorts.write(cohorts.withColumn("run_date", F.lit(self.settings.run_date)))
 
 
 class ReportHistory(StreamJob):
@@ -82,12 +92,22 @@ class ReportHistory(StreamJob):
     The feed must come in ``loaded_at`` order: the first row of a later day closes the days before
     it. A day is judged on the rows loaded by its end and is never revised. Each append is numbered
     by the last day it closes, so the history is its own record of progress.
+
+    Days keep closing for as long as the feed goes on, unless ``last_date`` ends the history. The
+    run date only says through which day ``finish`` closes it.
     """
 
+    # A backlog's files are in no order, so a part of them could close a day that others still hold.
+    batch_bytes = None
+
+    def __init__(self, *job_arguments, last_date: date = date.max):
+        super().__init__(*job_arguments)
+        self._last_date = last_date
+
     @cached_property
-    def _arrivals(self) -> AppendTable:
+    def _arrivals(self) -> Ledger:
         schema = f"url_id string, delay int, {BLOCK_SCHEMA}"
-        return AppendTable(self.spark, f"{self.folder}/arrivals", schema)
+        return Ledger(self.spark, f"{self.folder}/arrivals", schema, block_number("block"))
 
     @cached_property
     def _history(self) -> AppendTable:
@@ -102,10 +122,10 @@ class ReportHistory(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = arrival_blocks(self.tables.roster, batch, self.tables.stores, self.settings)
         in_time = F.col("delay") < self.settings.window_days
-        self._arrivals.write(arrivals.where(in_time), batch_id)
+        self._arrivals.add(arrivals.where(in_time), batch_id)
         open_day = batch.agg(F.max("loaded_at").cast("date")).first()[0]
         if open_day is not None and open_day > self.settings.run_dates.first:
-            self._close_through(min(open_day - timedelta(1), self.settings.run_date))
+            self._close_through(open_day - timedelta(1))
 
     def finish(self) -> DataFrame:
         self._close_through(self.settings.run_date)
@@ -117,14 +137,14 @@ class ReportHistory(StreamJob):
     def _close_through(self, last: date) -> None:
         closed = self._history.latest_version()
         first = self.settings.run_dates.first if closed is None else date_of(closed) + timedelta(1)
-        days = DateRange(first, last)
+        days = DateRange(first, min(last, self._last_date))
         if days:
-            self._history.write(self._activity_as_known(days), version_of(last))
+            self._history.write(self._activity_as_known(days), version_of(days.last))
 
     def _activity_as_known(self, days: DateRange) -> DataFrame:
         settings = self.settings
         in_reach = days.with_lead_in(settings.lookback_days)
-        arrivals = self._arrivals.read().where(overlaps(F.lit(in_reach.first), len(in_reach)))
+        arrivals = self._arrivals.read(block_numbers(in_reach))
         steps = window_steps(good_day_revisions(arrivals, settings), "url_id", settings, "known_on")
         spans = active_spans(steps, days, settings)
         return active_by_cohort(cohort_members(self.tables.roster), spans, days).withColumnsRenamed(
@@ -216,7 +236,7 @@ def stream_report_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each day's cohort activity as it stood when that day closed."""
-    return replayed_result(ReportHistory, spark, data_dir, settings)
+    return replayed_result(ReportHistory, spark, data_dir, settings, last_date=settings.run_date)
 
 
 def stream_onboarding_funnel(

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import date_literal, hour_start
 from tillwatch.functions.labels import is_good_day
-from tillwatch.functions.numbers import zero_fill
-from tillwatch.operators.joins import rows_matching, rows_possibly_matching
-from tillwatch.plans.core.sales import paid_rows
+from tillwatch.functions.numbers import divide_down, zero_fill
+from tillwatch.operators.day_blocks import block_number
+from tillwatch.operators.joins import rows_matching
+from tillwatch.plans.core.sales import paid_rows, store_day_totals
 from tillwatch.plans.upkeep.sales_merge import deciding_changes
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
+from tillwatch.sources.ledger import Ledger
 from tillwatch.sources.versioned import AppendTable, UpsertTable
 from tillwatch.sources.workspace import materialize
 from tillwatch.streaming.job import StreamJob
@@ -22,6 +25,7 @@ from tillwatch.streaming.replay import replayed_result
 
 _STORE_DAY = ["store_id", "trx_date"]
 _VALUES = [*_STORE_DAY, "is_paid", "trx_count"]
+_ROW_SCHEMA = "recap_id bigint, store_id bigint, trx_date date, is_paid int, trx_count bigint"
 
 
 class ArrivalMonitor(StreamJob):
@@ -30,10 +34,10 @@ class ArrivalMonitor(StreamJob):
     _COUNTS = ("row_count", "incomplete_rows", "too_late_rows")
 
     @cached_property
-    def _ledger(self) -> AppendTable:
+    def _ledger(self) -> Ledger:
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         schema = f"load_day date, load_hour timestamp_ntz, store_id bigint, {counts}"
-        return AppendTable(self.spark, f"{self.folder}/ledger", schema)
+        return Ledger(self.spark, f"{self.folder}/ledger", schema, block_number("load_day"))
 
     @cached_property
     def _hours(self) -> UpsertTable:
@@ -66,13 +70,11 @@ class ArrivalMonitor(StreamJob):
             F.count_if("is_incomplete").alias("incomplete_rows"),
             F.count_if("is_too_late").alias("too_late_rows"),
         )
-        self._ledger.write(by_store, batch_id)
-
-        arrived = self._ledger.read_versions([batch_id])
+        arrived, blocks = self._ledger.add(by_store, batch_id)
         first, last = arrived.agg(F.min("load_day"), F.max("load_day")).first()
         # An hour can span batches. A filter on dates, unlike one on local times, skips older files.
         hours = (
-            self._ledger.read()
+            self._ledger.read(blocks)
             .where(F.col("load_day").between(date_literal(first), date_literal(last)))
             .groupBy("load_hour")
             .agg(
@@ -91,15 +93,32 @@ class SalesCorrections(StreamJob):
 
     The state holds each row's deciding change, so a stale or repeated change alters nothing. A
     batch takes its rows' previous values out of the totals and puts their new values in.
+
+    The fixed table is scanned once, to store its rows by id range and its totals by date. A batch
+    reads only the ranges and dates that it touches.
+
+    Attributes:
+        ids_per_part: How many consecutive ids are stored together.
+        id_parts: After this many parts the ranges wrap around, which bounds the number of folders.
     """
 
     feeds = ("sales_changes",)
     output_mode = "update"
+    ids_per_part: ClassVar[int] = 2**24
+    id_parts: ClassVar[int] = 2**14
+
+    @cached_property
+    def _original_rows(self) -> Ledger:
+        return Ledger(self.spark, f"{self.folder}/original_rows", _ROW_SCHEMA, self._id_part())
+
+    @cached_property
+    def _original_days(self) -> Ledger:
+        schema = "store_id bigint, trx_date date, trx bigint"
+        return Ledger(self.spark, f"{self.folder}/original_days", schema, block_number("trx_date"))
 
     @cached_property
     def _changed_rows(self) -> UpsertTable:
-        schema = "recap_id bigint, store_id bigint, trx_date date, is_paid int, trx_count bigint"
-        return UpsertTable(self.spark, f"{self.folder}/changed_rows", schema, ["recap_id"])
+        return UpsertTable(self.spark, f"{self.folder}/changed_rows", _ROW_SCHEMA, ["recap_id"])
 
     @cached_property
     def _changed_days(self) -> UpsertTable:
@@ -108,6 +127,11 @@ class SalesCorrections(StreamJob):
         )
         return UpsertTable(self.spark, f"{self.folder}/changed_days", schema, _STORE_DAY)
 
+    def prepare(self) -> None:
+        if not self._original_days.exists():
+            stored, _ = self._original_rows.add(paid_rows(self.tables.sales), 0)
+            self._original_days.add(store_day_totals(stored), 0)
+
     def plan(self, changes: DataFrame) -> DataFrame:
         # For the totals, a deleted row is as good as an unpaid one.
         is_paid = F.when(~F.col("deleted"), F.col("is_paid"))
@@ -121,11 +145,14 @@ class SalesCorrections(StreamJob):
     def read(self) -> DataFrame:
         return self._changed_days.read()
 
+    def _id_part(self) -> Column:
+        return F.pmod(divide_down(F.col("recap_id"), self.ids_per_part), F.lit(self.id_parts))
+
     def _shifts(self, batch_id: int) -> DataFrame:
         """By how much the batch moves each store-day's total."""
         batch = self._changed_rows.rows_of(batch_id)
         changed_before = self._changed_rows.read(before=batch_id, keys_of=batch)
-        originals = rows_matching(self.tables.sales, batch, ["recap_id"])
+        originals = rows_matching(self._original_rows.read_parts_of(batch), batch, ["recap_id"])
 
         def signed(rows: DataFrame, shift: Column) -> DataFrame:
             return paid_rows(rows).select(*_STORE_DAY, shift.alias("shift"))
@@ -141,14 +168,7 @@ class SalesCorrections(StreamJob):
         )
 
     def _revised_days(self, shifts: DataFrame, batch_id: int) -> DataFrame:
-        # The calendar bounds these dates, and their broadcast lets the scan skip other partitions.
-        dates = F.broadcast(shifts.select("trx_date").distinct())
-        on_those_dates = self.tables.sales.join(dates, "trx_date", "left_semi")
-        originals = (
-            rows_possibly_matching(paid_rows(on_those_dates), shifts, _STORE_DAY)
-            .groupBy(*_STORE_DAY)
-            .agg(F.sum("trx_count").alias("trx"))
-        )
+        originals = rows_matching(self._original_days.read_parts_of(shifts), shifts, _STORE_DAY)
         so_far = self._changed_days.read(before=batch_id, keys_of=shifts)
         old, new = (is_good_day(F.col(name), self.settings) for name in ("old_trx", "new_trx"))
         return (

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import asdict
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import session_options
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
 from tillwatch.sources.tables import Tables
+from tillwatch.sources.versioned import SnapshotTable
 
 # Without a watermark the state only grows, so it is kept on disk and not on the heap.
 _STATE_OPTIONS = {
@@ -22,9 +28,14 @@ _STATE_OPTIONS = {
 }
 
 
-def read_feed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, landing_dir: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in ``<landing_dir>/<table>``, with the declared schema."""
-    return spark.readStream.schema(schemas.BY_TABLE[table]).parquet(f"{landing_dir}/{table}")
+    reader = spark.readStream.schema(schemas.BY_TABLE[table])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{landing_dir}/{table}")
 
 
 class StreamJob(ABC):
@@ -32,18 +43,21 @@ class StreamJob(ABC):
 
     After a stop, Spark hands over the unfinished batch again under the same id. ``process`` numbers
     its writes by that id and reads only what earlier batches left, so it then writes the same again
-    and nothing is lost or doubled.
+    and nothing is lost or doubled. A job may be resumed on any run date, but only under the rules
+    that it was started with.
 
     Attributes:
         feeds: The tables read as streams, in the order that ``plan`` takes them. Any other table is
             read from ``tables`` and stays fixed.
         output_mode: 'update' if ``plan`` aggregates, so that a batch holds the groups it changed.
+        batch_bytes: A backlog is taken in as batches of about this size; None takes it whole.
         partitions: Into how many parts the query splits its state, by default the session's shuffle
             partitions. Spark keeps the number of the first start for good.
     """
 
     feeds: ClassVar[tuple[str, ...]] = ("sales_daily",)
     output_mode: ClassVar[str] = "append"
+    batch_bytes: ClassVar[int | None] = 256 * 2**30
 
     def __init__(
         self,
@@ -57,6 +71,7 @@ class StreamJob(ABC):
         self.folder = folder
         self.settings = settings
         self.partitions = partitions
+        self._today: Callable[[], date] | None = None
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -70,16 +85,21 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as stored."""
 
+    def prepare(self) -> None:
+        """Do what is needed before the first batch of each start; by default nothing."""
+
     def finish(self) -> DataFrame:
         """Declare that the feeds have ended, and return the final result."""
         return self.read()
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query with a trigger such as ``processingTime="10 minutes"``."""
+        self._insist_on_the_same_rules()
+        self.prepare()
         writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_today)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
@@ -94,9 +114,29 @@ class StreamJob(ABC):
         """Resume from the saved progress, take in all files that have arrived, and stop."""
         self.start(*self._open_feeds(landing_dir), availableNow=True).awaitTermination()
 
-    def follow(self, landing_dir: str, interval: str) -> None:
-        """Resume from the saved progress and keep taking in files until the query is stopped."""
+    def follow(
+        self, landing_dir: str, interval: str, today: Callable[[], date] | None = None
+    ) -> None:
+        """Resume from the saved progress and keep taking in files until the query is stopped.
+
+        If given, ``today`` is asked for the run date before each batch.
+        """
+        self._today = today
         self.start(*self._open_feeds(landing_dir), processingTime=interval).awaitTermination()
 
     def _open_feeds(self, landing_dir: str) -> list[DataFrame]:
-        return [read_feed(self.spark, landing_dir, table) for table in self.feeds]
+        return [read_feed(self.spark, landing_dir, table, self.batch_bytes) for table in self.feeds]
+
+    def _process_today(self, batch: DataFrame, batch_id: int) -> None:
+        if self._today is not None:
+            self.settings = self.settings.on(self._today())
+        self.process(batch, batch_id)
+
+    def _insist_on_the_same_rules(self) -> None:
+        rules = {name: value for name, value in asdict(self.settings).items() if name != "run_date"}
+        text = json.dumps(rules, default=str)
+        table = SnapshotTable(self.spark, f"{self.folder}/rules", "rules string")
+        if table.latest_version() is None:
+            table.write(self.spark.range(1, numPartitions=1).select(F.lit(text).alias("rules")))
+        elif (stored := table.read().first().rules) != text:
+            raise ValueError(f"{self.folder} was built under {stored}; other rules need a new folder")

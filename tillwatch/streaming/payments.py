@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import each_day, month_label
+from tillwatch.operators.day_blocks import block_number, blocks_around
 from tillwatch.operators.joins import lookup, rows_possibly_matching
 from tillwatch.plans.core.payments import dated_payments, earliest_payment
 from tillwatch.plans.core.sales import selling_rows
-from tillwatch.sources.versioned import AppendTable, UpsertTable
+from tillwatch.sources.ledger import Ledger
+from tillwatch.sources.versioned import UpsertTable
 from tillwatch.sources.workspace import cached
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
@@ -83,16 +85,16 @@ class SalesAfterPayment(StreamJob):
 
     A stream-to-stream join without a watermark would keep every sales row as state, a chain's all
     in one task. Here each batch is summed per store and day into a ledger, and only the invoices
-    that it brings or touches are worked out again.
+    that it brings or touches are worked out again, from the weeks around its dates.
     """
 
     feeds = ("payments", "sales_daily")
 
     @cached_property
-    def _ledger(self) -> AppendTable:
+    def _ledger(self) -> Ledger:
         """Each batch's distinct invoices, and under a null invoice its orders per store and day."""
         schema = "invoice_no string, store_id bigint, day date, trx bigint"
-        return AppendTable(self.spark, f"{self.folder}/ledger", schema)
+        return Ledger(self.spark, f"{self.folder}/ledger", schema, block_number("day"))
 
     @cached_property
     def _usage(self) -> UpsertTable:
@@ -111,8 +113,9 @@ class SalesAfterPayment(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("invoice_no", "store_id", "day").agg(F.sum("trx_count").alias("trx"))
-        self._ledger.write(summed, batch_id)
-        arrived = self._ledger.read_versions([batch_id])
+        arrived, blocks = self._ledger.add(summed, batch_id)
+        paid_in = blocks_around(blocks, days_before=USAGE_DAYS - 1, days_after=0)
+        used_in = blocks_around(paid_in, days_before=0, days_after=USAGE_DAYS - 1)
         is_sale, columns = F.col("invoice_no").isNull(), ["invoice_no", "store_id", "paid_on"]
 
         touched = (
@@ -122,16 +125,12 @@ class SalesAfterPayment(StreamJob):
                 F.date_sub(F.min("day"), USAGE_DAYS - 1).alias("since"), F.max("day").alias("until")
             )
         )
-        stored = self._usage.read(before=batch_id).select(columns)
-        stale = lookup(stored, touched, "store_id", "inner").where(
+        stored = self._ledger.read(paid_in).where(~is_sale).withColumnRenamed("day", "paid_on")
+        stale = lookup(stored.select(columns), touched, "store_id", "inner").where(
             F.col("paid_on").between(F.col("since"), F.col("until"))
         )
         new = arrived.where(~is_sale).withColumnRenamed("day", "paid_on")
-        selling = (
-            self._ledger.read()
-            .where(is_sale)
-            .select("store_id", F.col("day").alias("trx_date"), "trx")
-        )
+        selling = self._ledger.read(used_in).where(is_sale).withColumnRenamed("day", "trx_date")
         with cached(new.select(columns).union(stale.select(columns)).distinct()) as invoices:
             self._usage.upsert(usage_after_payment(invoices, selling), batch_id)
 

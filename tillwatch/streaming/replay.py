@@ -61,10 +61,11 @@ def replayed_result(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
+    **job_options: object,
 ) -> DataFrame:
     """A job's final table after a replay of the whole input into a new folder."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "stream")
     partitions = max(shuffle_partitions(tables.read(table)) for table in job_type.feeds)
-    job = job_type(tables, f"{folder}/job", settings, partitions)
+    job = job_type(tables, f"{folder}/job", settings, partitions, **job_options)
     replay(job, f"{folder}/landing")
     return job.finish()

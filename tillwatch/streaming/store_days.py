@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_good_day, low_sales_flag
 from tillwatch.operators.day_blocks import (
     BLOCK_SCHEMA,
-    first_day_in_block,
+    block_number,
+    blocks_around,
     gather,
     sum_blocks,
     unpack_days,
@@ -19,8 +20,9 @@ from tillwatch.operators.joins import rows_matching
 from tillwatch.operators.timelines import number_runs
 from tillwatch.plans.core.sales import paid_rows, selling_rows, store_blocks, store_day_totals
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
-from tillwatch.sources.versioned import AppendTable, UpsertTable
-from tillwatch.sources.workspace import cached
+from tillwatch.sources.ledger import Ledger
+from tillwatch.sources.versioned import UpsertTable
+from tillwatch.sources.workspace import cached, materialize
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
 
@@ -72,99 +74,143 @@ def first_activations(totals: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("active_on", F.when(is_active, F.col("trx_date")))
         .groupBy("store_id")
         .agg(F.min("trx_date").alias("first_sale_on"), F.min("active_on").alias("activated_on"))
-        .withColumn("days_to_activate", F.datediff("activated_on", "first_sale_on"))
     )
 
 
+def store_ledger(job: StreamJob) -> Ledger:
+    """Each batch's paid orders per store in day blocks, with a part for each block."""
+    schema = f"store_id bigint, {BLOCK_SCHEMA}"
+    return Ledger(job.spark, f"{job.folder}/ledger", schema, block_number("block"))
+
+
 class ActivationDates(StreamJob):
     """When each store first counted as active. Late rows can move the date or withdraw it.
 
-    Each batch's sums per store and day go into a ledger. A store is judged again only if the batch
-    touches a day up to its activation, so the daily sales of established stores cost nothing more.
+    A store is judged again only if a batch touches a day up to its activation, and then only on
+    the windows around the batch's days: more orders can but bring its dates forward. Only when
+    negative counts take a date away is the ledger read onward from there.
     """
 
     @cached_property
-    def _ledger(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/ledger", f"store_id bigint, {BLOCK_SCHEMA}")
+    def _ledger(self) -> Ledger:
+        return store_ledger(self)
 
     @cached_property
-    def _activations(self) -> UpsertTable:
-        schema = "store_id bigint, first_sale_on date, activated_on date, days_to_activate int"
+    def _stores(self) -> UpsertTable:
+        """Every store that has sold, also those that were never active."""
+        schema = "store_id bigint, first_sale_on date, activated_on date"
         return UpsertTable(self.spark, f"{self.folder}/activations", schema, ["store_id"])
 
     def plan(self, sales: DataFrame) -> DataFrame:
         return paid_rows(sales).select("store_id", "trx_date", "is_paid", "trx_count")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.write(store_blocks(batch), batch_id)
-        was_activated = F.col("activated_on").isNotNull()
-        open_stores = (
-            self._ledger.read_versions([batch_id])
-            .groupBy("store_id")
-            .agg(F.min(first_day_in_block()).alias("changed_from"))
-            .join(self._activations.read(before=batch_id), "store_id", "left")
-            .where(~was_activated | (F.col("changed_from") <= F.col("activated_on")))
-            .select("store_id", was_activated.alias("was_activated"))
-        )
-        with cached(open_stores):
-            history = rows_matching(self._ledger.read(), open_stores, ["store_id"])
-            blocks = sum_blocks(gather(history, "store_id"), ["store_id"])
-            totals = unpack_days(blocks, "trx_date", "trx")
-            judged = open_stores.join(first_activations(totals, self.settings), "store_id", "left")
-            not_activated = F.col("activated_on").isNull()
-            changes = judged.where(F.col("was_activated") | ~not_activated)
-            self._activations.upsert(changes, batch_id, remove=not_activated)
+        arrived, touched = self._ledger.add(store_blocks(batch), batch_id)
+        blocks = blocks_around(touched, self.settings.lookback_days, self.settings.lookback_days)
+        with cached(self._open_stores(arrived, batch_id)) as stores:
+            judged = materialize(self._judge(stores, blocks), "judged-stores")
+            lost_from = judged.agg(block_number(F.min("lost_from"))).first()[0]
+            if lost_from is not None:
+                onward = {block for block in self._ledger.parts() if block >= lost_from}
+                judged = self._judge(stores, blocks | onward)
+            self._stores.upsert(judged, batch_id, remove=F.col("first_sale_on").isNull())
 
     def read(self) -> DataFrame:
-        return self._activations.read()
+        activated = self._stores.read().where(F.col("activated_on").isNotNull())
+        return activated.withColumn("days_to_activate", F.datediff("activated_on", "first_sale_on"))
+
+    def _open_stores(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stores whose dates may move, with the ``stored`` ones and those that are ``sure``."""
+        day, first_sale, activation = map(F.col, ("trx_date", "first_sale_on", "activated_on"))
+        in_window = day >= F.date_sub(activation, self.settings.lookback_days)
+
+        def unless_lowered(stored: Column, days: Column) -> Column:
+            return F.when(~F.bool_or((F.col("trx") < 0) & days), stored)
+
+        return (
+            unpack_days(gather(arrived, "store_id"), "trx_date", "trx")
+            .join(self._stores.read(before=batch_id), "store_id", "left")
+            .where(activation.isNull() | (day <= activation))
+            .groupBy("store_id", first_sale, activation)
+            .agg(
+                unless_lowered(first_sale, day == first_sale).alias("sure_first_sale"),
+                unless_lowered(activation, in_window).alias("sure_activation"),
+            )
+            .withColumn("stored", F.struct(first_sale, activation))
+            .drop("first_sale_on", "activated_on")
+        )
+
+    def _judge(self, stores: DataFrame, blocks: set[int]) -> DataFrame:
+        """The stores whose dates change, as far as the given blocks show.
+
+        ``lost_from`` is the day from which more must be read, because a stored date has gone.
+        """
+        history = rows_matching(self._ledger.read(blocks), stores, ["store_id"])
+        totals = unpack_days(sum_blocks(gather(history, "store_id"), ["store_id"]), "trx_date", "trx")
+
+        def lost(name: str) -> Column:
+            stored = F.col("stored")[name]
+            return F.when(F.col(name).isNull() | (F.col(name) > stored), stored)
+
+        lost_window = F.date_sub(lost("activated_on"), self.settings.lookback_days)
+        return (
+            stores.join(first_activations(totals, self.settings), "store_id", "left")
+            .withColumn("first_sale_on", F.least("first_sale_on", "sure_first_sale"))
+            .withColumn("activated_on", F.least("activated_on", "sure_activation"))
+            .where(F.struct("first_sale_on", "activated_on") != F.col("stored"))
+            .withColumn("lost_from", F.least(lost("first_sale_on"), lost_window))
+        )
 
 
 class SellingSpells(StreamJob):
     """Each store's selling days grouped into spells, which a whole window without a sale ends.
 
-    A stored spell keeps its dates, at most one per calendar day. New selling days are merged into
-    their store's spells as spells of one day, so a late row can extend one or join two.
+    A stored spell keeps its days with their orders, also those after the run date, which are left
+    out only when the spells are read. A batch regroups the days of the stores that it touches, so
+    a late row can extend a spell or join two.
     """
 
     @cached_property
     def _spells(self) -> UpsertTable:
-        schema = "store_id bigint, first_day date, last_day date, days array<date>, trx bigint"
+        schema = "store_id bigint, days array<struct<trx_date: date, trx: bigint>>"
         return UpsertTable(self.spark, f"{self.folder}/spells", schema, ["store_id"])
 
     def plan(self, sales: DataFrame) -> DataFrame:
-        rows = selling_rows(sales.where(F.col("trx_date") <= self.settings.run_date))
-        return rows.select("store_id", "trx_date", "is_paid", "trx_count")
+        return selling_rows(sales).select("store_id", "trx_date", "is_paid", "trx_count")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(store_day_totals(batch)) as totals:
-            day = F.col("trx_date")
-            arrived = totals.withColumns({"first_day": day, "last_day": day, "days": F.array(day)})
-            stored = self._spells.read(
-                before=batch_id, keys_of=totals.select("store_id").distinct()
+        with cached(store_day_totals(batch)) as arrived:
+            stores = arrived.select("store_id").distinct()
+            stored = self._spells.read(before=batch_id, keys_of=stores)
+            pieces = stored.union(arrived.select("store_id", F.array(F.struct("trx_date", "trx"))))
+            days = (
+                gather(pieces, "store_id")
+                .select("store_id", F.inline("days"))
+                .groupBy("store_id", "trx_date")
+                .agg(F.sum("trx").alias("trx"))
             )
-            pieces = stored.unionByName(arrived.select(stored.columns))
             spells = (
-                number_runs(
-                    pieces, ["store_id"], "first_day", "last_day", self.settings.lookback_days
-                )
+                number_runs(days, ["store_id"], "trx_date", "trx_date", self.settings.lookback_days)
                 .groupBy("store_id", "run_no")
-                .agg(
-                    F.min("first_day").alias("first_day"),
-                    F.max("last_day").alias("last_day"),
-                    F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-                    F.sum("trx").alias("trx"),
-                )
+                .agg(F.collect_list(F.struct("trx_date", "trx")).alias("days"))
             )
             self._spells.upsert(spells, batch_id)
 
     def read(self) -> DataFrame:
-        return self._spells.read().select(
-            "store_id",
-            "first_day",
-            "last_day",
-            F.size("days").cast("bigint").alias("selling_days"),
-            "trx",
-            (F.col("last_day") < self.settings.window.first).alias("ended"),
+        so_far = F.filter("days", lambda day: day.trx_date <= self.settings.run_date)
+        last_day = F.array_max("days.trx_date")
+        return (
+            self._spells.read()
+            .withColumn("days", so_far)
+            .where(F.size("days") > 0)
+            .select(
+                "store_id",
+                F.array_min("days.trx_date").alias("first_day"),
+                last_day.alias("last_day"),
+                F.size("days").cast("bigint").alias("selling_days"),
+                F.aggregate("days.trx", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("trx"),
+                (last_day < self.settings.window.first).alias("ended"),
+            )
         )
 
 
