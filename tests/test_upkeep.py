@@ -1,5 +1,6 @@
 """The jobs that change stored tables can be stopped, repeated and fed in any batches."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.frames import plan_of
-from tests.support.tables import day
+from tests.support.tables import day, sold, write_table
 from tillwatch import DEFAULT_SETTINGS, Tables
 from tillwatch.plans.quality.sales_checks import screen_sales
 from tillwatch.plans.upkeep import definitions
@@ -41,6 +42,36 @@ def test_loads_store_every_row_once_and_unchanged(spark, tables, tmp_path):
     assert "PartitionFilters: [isnotnull(trx_date" in one_day
 
 
+@pytest.mark.parametrize("second_file", ["1.parquet", "2.parquet"], ids=["rewritten", "added"])
+def test_rows_that_arrive_behind_an_earlier_load_are_copied(spark, tmp_path, second_file):
+    source, copy = tmp_path / "source", SalesCopy(spark, f"{tmp_path}/copy")
+    rows = [*sold(1, "2024-01-20", [1]), *sold(2, "2024-01-19", [2, 3, 4])]
+    rows = [{**row, "recap_id": number} for number, row in enumerate(rows)]
+    write_table(source / "1.parquet", "sales_daily", rows[:1])
+    copy.load(Tables(spark, sales_daily=str(source)).sales, loaded_before=datetime(2030, 1, 1))
+
+    write_table(source / second_file, "sales_daily", rows[second_file != "1.parquet" :])
+    sales = Tables(spark, sales_daily=str(source)).sales
+    copy.load(sales)
+    copy.load(sales.union(sales.limit(0)))
+    assert bag(copy.read().drop("load_no")) == bag(sales) and sales.count() == 4
+
+
+def test_a_load_does_not_open_the_files_it_has_finished(spark, tmp_path):
+    source, copy = tmp_path / "source", SalesCopy(spark, f"{tmp_path}/copy")
+    old = source / "old.parquet"
+    write_table(old, "sales_daily", sold(1, "2024-01-20", [1]))
+    copy.load(Tables(spark, sales_daily=str(source)).sales)
+
+    # Ruined on purpose, with its size and time kept: opening it would fail the load.
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_table(source / "new.parquet", "sales_daily", sold(1, "2024-01-21", [2], recap_id=2))
+    copy.load(Tables(spark, sales_daily=str(source)).sales)
+    assert bag(copy.read().select("load_no", "trx_count")) == {(1, 1): 1, (2, 2): 1}
+
+
 def test_the_change_log_can_be_merged_in_any_batches_and_again(spark, tables, tmp_path):
     table, changes = MergedSales(spark, str(tmp_path)), tables.sales_changes
     table.initialize(tables.sales)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
 from tillwatch.functions.dates import local_time, midnight_after
@@ -20,71 +24,106 @@ from tillwatch.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = "newest array<timestamp_ntz>, finished_files array<bigint>"
+
 
 @dataclass(frozen=True)
-class Load:
-    """A load, numbered from 1, that copies the rows that arrived up to and including ``cutoff``."""
+class Progress:
+    """How far the copy has come.
+
+    Attributes:
+        newest: For each load so far, the latest ``loaded_at`` that it saw, if any.
+        finished_files: Stamps of the source files of which every row has been copied.
+    """
+
+    newest: list[datetime | None]
+    finished_files: list[int]
 
-    load_no: int
-    cutoff: datetime | None
+    @property
+    def load_no(self) -> int:
+        return len(self.newest)
 
 
-def _arrived_by(cutoff: datetime | None) -> Column:
-    return F.lit(False) if cutoff is None else F.col("loaded_at") <= local_time(cutoff)
+def _file_stamp(sales: DataFrame) -> Column:
+    """A number that changes whenever a row's file does; null if the rows are not from files."""
+    try:
+        file = sales.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(None).cast("bigint")
+    return F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
 
 
 class SalesCopy:
     """Sales partitioned by load and by ``trx_date``, so that a date window can be read alone.
 
-    Progress is kept by arrival time, so late rows for old days are picked up like any others. A
-    load first writes a folder of its own and then records itself. Readers see recorded loads only,
-    and a load that stopped in between is overwritten by the next, so no row is ever doubled.
+    A load opens only the source files that are new, changed or not yet copied in full, and adds
+    their rows unless the copy has them. It assumes nothing about the order of arrival, so no row is
+    missed, however old its ``loaded_at``. A load first writes a folder of its own and then records
+    itself. Readers see recorded loads only, and a load that stopped in between is overwritten by
+    the next, so no row is ever doubled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._rows_path = f"{folder}/rows"
-        self._progress = SnapshotTable(spark, f"{folder}/progress", "cutoff timestamp_ntz")
+        self._progress = SnapshotTable(spark, f"{folder}/progress", _PROGRESS)
 
     def read(self) -> DataFrame:
-        schema = schemas.extended(schemas.SALES, load_no=IntegerType())
-        loads = [f"load_no={load_no}" for load_no in self._progress.versions()]
-        return read_parts(self._spark, self._rows_path, loads, schema)
+        return self._read_loads(range(1, (self._progress.latest_version() or 0) + 1))
 
-    def load(self, sales: DataFrame, loaded_before: datetime | None = None) -> Load:
+    def load(self, sales: DataFrame, loaded_before: datetime | None = None) -> Progress:
         """Copy the rows not yet copied that arrived before the given time, by default all."""
-        load = self.write_rows(sales, loaded_before)
-        self.record(load)
-        return load
-
-    def write_rows(self, sales: DataFrame, loaded_before: datetime | None = None) -> Load:
-        previous = self._last_load()
-        if loaded_before is None:
-            wanted = sales.agg(F.max("loaded_at")).first()[0]
-        else:
-            wanted = loaded_before - timedelta(microseconds=1)
-        cutoffs = [cutoff for cutoff in (previous.cutoff, wanted) if cutoff is not None]
-        load = Load(previous.load_no + 1, max(cutoffs, default=None))
-
-        is_new = _arrived_by(load.cutoff) & ~_arrived_by(previous.cutoff)
-        # Rebalancing gathers each day into few files and still splits a day that is very large.
-        new_rows = sales.select(schemas.SALES.names).where(is_new).hint("rebalance", "trx_date")
-        writer = new_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("trx_date").parquet(f"{self._rows_path}/load_no={load.load_no}")
-        return load
-
-    def record(self, load: Load) -> None:
-        cutoff = self._spark.range(1, numPartitions=1).select(
-            local_time(load.cutoff).alias("cutoff")
+        progress = self.write_rows(sales, loaded_before)
+        self.record(progress)
+        return progress
+
+    def write_rows(self, sales: DataFrame, loaded_before: datetime | None = None) -> Progress:
+        before = self._recorded()
+        unread = sales.select(*schemas.SALES.names, _file_stamp(sales).alias("file"))
+        if before.finished_files:
+            # Spark applies a filter on file metadata when it lists the files.
+            stamps = ", ".join(f"{stamp}L" for stamp in before.finished_files)
+            unread = unread.where(f"file IS NULL OR file NOT IN ({stamps})")
+        loaded_at = F.col("loaded_at")
+        due = F.lit(True) if loaded_before is None else loaded_at < local_time(loaded_before)
+        files = unread.groupBy("file").agg(
+            F.bool_and(due).alias("finished"),
+            F.min(F.when(due, loaded_at)).alias("oldest"),
+            F.max(F.when(due, loaded_at)).alias("newest"),
         )
-        self._progress.write(cutoff, load.load_no)
-        log.info("Load %d copied the sales that arrived by %s", load.load_no, load.cutoff)
-
-    def _last_load(self) -> Load:
-        load_no = self._progress.latest_version()
-        if load_no is None:
-            return Load(0, None)
-        return Load(load_no, self._progress.read().first().cutoff)
+        oldest, newest, finished = files.agg(
+            F.min("oldest"), F.max("newest"), F.collect_list(F.when(F.col("finished"), F.col("file")))
+        ).first()
+
+        # Only a load that saw rows as new as these can have copied any of them.
+        overlapping = [
+            load_no
+            for load_no, seen in enumerate(before.newest, start=1)
+            if seen and oldest and seen >= oldest
+        ]
+        copied = self._read_loads(overlapping).where(loaded_at >= local_time(oldest))
+        new_rows = unread.where(due).join(copied, "recap_id", "left_anti").drop("file")
+        after = Progress([*before.newest, newest], [*before.finished_files, *finished])
+        # Rebalancing gathers each day into few files and still splits a day that is very large.
+        writer = new_rows.hint("rebalance", "trx_date").write.partitionBy("trx_date")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._rows_path}/load_no={after.load_no}")
+        return after
+
+    def record(self, progress: Progress) -> None:
+        row = pa.Table.from_pylist([asdict(progress)], to_arrow_schema(self._progress.schema))
+        rows = self._spark.createDataFrame(row, self._progress.schema)
+        self._progress.write(rows, progress.load_no)
+        log.info("Load %d copied the sales up to %s", progress.load_no, progress.newest[-1])
+
+    def _recorded(self) -> Progress:
+        if self._progress.latest_version() is None:
+            return Progress([], [])
+        return Progress(**self._progress.read().toArrow().to_pylist()[0])
+
+    def _read_loads(self, load_nos: Iterable[int]) -> DataFrame:
+        schema = schemas.extended(schemas.SALES, load_no=IntegerType())
+        return read_parts(self._spark, self._rows_path, [f"load_no={n}" for n in load_nos], schema)
 
 
 def summarize_loads(copy: DataFrame) -> DataFrame:
