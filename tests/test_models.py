@@ -144,13 +144,24 @@ def test_segments_are_tight_repeatable_and_stored(spark, medium_dir, tmp_path):
     np.testing.assert_allclose(stored[SHARES], by_segment.mean())
 
 
-def test_uplift_finds_a_planted_effect_and_not_the_ramp_up(spark, make_dir):
+def test_segments_do_not_depend_on_partitions_or_broadcasts(spark, configure, large_dir):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    first = bag(weekday_segments(spark, large_dir))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for partitions in ("2", "200"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        assert bag(weekday_segments(spark, large_dir)) == first
+
+
+@pytest.mark.parametrize("least_wait", [0, 121])
+def test_uplift_finds_a_planted_effect_and_not_the_ramp_up(spark, make_dir, least_wait):
     # Made-up stores: all ramp up, and onboarding adds half to those with few products only.
     chance = np.random.default_rng(0)
     tables = {"roster": [], "payments": [], "sales_daily": []}
     for store_id in range(400):
-        start = day("2023-09-01") + timedelta(int(chance.integers(60)))
-        needs_help, wait = store_id % 2 == 0, int(chance.integers(60)) if store_id < 240 else None
+        start = day("2023-09-01") + timedelta(int(chance.integers(60)) - least_wait)
+        needs_help = store_id % 2 == 0
+        wait = least_wait + int(chance.integers(60)) if store_id < 240 else None
         age = np.arange((DEFAULT_SETTINGS.run_date - start).days + 1)
         rate = chance.uniform(20, 60) * (1 - 0.5 * np.exp(-age / 20))
         if needs_help and wait is not None:

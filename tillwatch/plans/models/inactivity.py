@@ -28,7 +28,6 @@ from tillwatch.sources.workspace import new_folder
 
 HORIZON_DAYS = 28
 PAST_DAYS = 56
-# Training looks at every store once in this many days; closer looks would mostly repeat themselves.
 EXAMPLE_SPACING_DAYS = 14
 
 
@@ -60,11 +59,17 @@ def _active_stores(looks: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def train_inactivity_model(sales: DataFrame, settings: Settings) -> LinearModel:
-    """Learn from the earlier dates whose outcome is known by the run date."""
+def train_inactivity_model(
+    sales: DataFrame, settings: Settings, spacing_days: int = EXAMPLE_SPACING_DAYS
+) -> LinearModel:
+    """Learn from the earlier dates whose outcome is known by the run date.
+
+    Every store gives one labelled example in ``spacing_days``, as closer ones would mostly repeat
+    each other. 1 takes every day.
+    """
     days = settings.history
     latest = len(days) - 1 - HORIZON_DAYS
-    offsets = F.lit(list(range(latest, -1, -EXAMPLE_SPACING_DAYS))).cast("array<int>")
+    offsets = F.lit(list(range(latest, -1, -spacing_days))).cast("array<int>")
     looks = store_series(sales, days).withColumn("offset", F.explode(offsets))
     outcome = ~is_active_at(F.col("offset") + HORIZON_DAYS, settings)
     examples = _active_stores(looks, settings).withColumn("went_inactive", outcome)
@@ -78,10 +83,12 @@ def score_inactivity(sales: DataFrame, model: LinearModel, settings: Settings) -
     return _active_stores(looks, settings).select("store_id", model.probability().alias("risk"))
 
 
-def predict_inactivity(tables: Tables, output_dir: str, settings: Settings) -> DataFrame:
+def predict_inactivity(
+    tables: Tables, output_dir: str, settings: Settings, spacing_days: int = EXAMPLE_SPACING_DAYS
+) -> DataFrame:
     """Train on all that is known by the run date, save the model, and score that day's stores."""
     model_path = f"{output_dir}/inactivity_model"
-    train_inactivity_model(tables.sales, settings).save(tables.spark, model_path)
+    train_inactivity_model(tables.sales, settings, spacing_days).save(tables.spark, model_path)
     return score_inactivity(tables.sales, LinearModel.load(tables.spark, model_path), settings)
 
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import add_up, sum_where
-from tillwatch.operators.sizing import shuffle_partitions
+from tillwatch.functions.numbers import sum_where
 from tillwatch.plans.core.sales import selling_days
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.sinks import write_snapshot
@@ -20,7 +18,8 @@ from tillwatch.sources.workspace import cached, new_folder
 
 SHARES = [f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun")]
 MIN_SELLING_DAYS = 28
-FINE_CLUSTERS_PER_SEGMENT = 5
+FINE_CLUSTERS_PER_SEGMENT = 8
+REFINEMENTS = 4
 
 
 def weekday_shares(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -42,19 +41,27 @@ def learn_centres(shares: DataFrame, segments: int) -> list[tuple[float, ...]]:
     """The mean shares of at most ``segments`` groups, in a fixed order.
 
     With only a few centres, k-means often settles with two of them in one natural group. So it
-    finds many fine clusters, and those are merged, cheapest pair first.
+    finds many fine clusters, and those are merged, cheapest pair first. It starts from the stores
+    with the lowest hashes and sums exactly, so neither partitions nor row order move a centre.
     """
-    if shares.isEmpty():
+    by_lot = shares.orderBy(F.xxhash64("store_id"), "store_id").select(SHARES)
+    clusters = [(1, np.array(row)) for row in by_lot.take(FINE_CLUSTERS_PER_SEGMENT * segments)]
+    if not clusters:
         return [(1 / len(SHARES),) * len(SHARES)]
-    vectors = shares.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    fine = KMeans(k=FINE_CLUSTERS_PER_SEGMENT * segments, maxIter=5, seed=0).fit(vectors)
-    sizes = fine.summary.clusterSizes
-    clusters = [(sizes[i], centre) for i, centre in enumerate(fine.clusterCenters()) if sizes[i]]
+    for _ in range(REFINEMENTS):
+        clusters = _regroup(shares, [centre for _, centre in clusters])
     while len(clusters) > segments:
         clusters = _merge_cheapest(clusters)
     return sorted(tuple(centre.round(9).tolist()) for _, centre in clusters)
 
 
+def _regroup(shares: DataFrame, centres: Sequence[np.ndarray]) -> list[tuple[int, np.ndarray]]:
+    """The number and mean shares of the stores nearest to each centre that has any."""
+    means = [F.avg(F.col(name).cast("decimal(13, 12)")) for name in SHARES]
+    groups = shares.groupBy(nearest_centre(centres).alias("centre")).agg(F.count("*"), *means)
+    return [(size, np.array(mean, float)) for _, size, *mean in sorted(groups.collect())]
+
+
 def _merge_cheapest(clusters: list[tuple[int, np.ndarray]]) -> list[tuple[int, np.ndarray]]:
     """Merge the two clusters whose union adds the least squared distance (Ward's criterion)."""
 
@@ -68,13 +75,12 @@ def _merge_cheapest(clusters: list[tuple[int, np.ndarray]]) -> list[tuple[int, n
     return [*others, (m + n, (m * a + n * b) / (m + n))]
 
 
-def nearest_centre(centres: list[tuple[float, ...]]) -> Column:
-    distances = F.array(
-        *(
-            add_up((F.col(name) - mean) ** 2 for name, mean in zip(SHARES, centre, strict=True))
-            for centre in centres
-        )
-    )
+def nearest_centre(centres: Iterable[Sequence[float]]) -> Column:
+    def squared_distance(centre: Sequence[float]) -> Column:
+        gaps = (f"({name} - {float(mean)}D)" for name, mean in zip(SHARES, centre, strict=True))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(squared_distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -82,11 +88,8 @@ def segment_stores(
     sales: DataFrame, output_dir: str, settings: Settings, segments: int = 4
 ) -> DataFrame:
     """Store each store's segment, and each segment's size and mean shares. Returns the former."""
-    shares = weekday_shares(sales, settings)
-    # A fixed layout makes the seeded start of k-means, and so the grouping, repeatable.
-    by_store = shares.repartition(shuffle_partitions(shares), "store_id")
-    with cached(by_store.sortWithinPartitions("store_id")) as fixed:
-        segmented = fixed.withColumn("segment", nearest_centre(learn_centres(fixed, segments)))
+    with cached(weekday_shares(sales, settings)) as shares:
+        segmented = shares.withColumn("segment", nearest_centre(learn_centres(shares, segments)))
         stores = write_snapshot(segmented, f"{output_dir}/store_segments")
     means = [F.avg(name).alias(name) for name in SHARES]
     profiles = stores.groupBy("segment").agg(F.count("*").alias("stores"), *means)

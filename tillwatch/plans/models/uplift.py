@@ -32,13 +32,11 @@ from tillwatch.sources.workspace import materialize, new_folder
 
 PAST_DAYS = 14
 OUTCOME_DAYS = 28
-# Support seldom gets to a store later than this, so older stores are treated as this old.
-MAX_AGE_DAYS = 91
 # New stores find their level within about this many days.
 SETTLING_DAYS = 14
 # Few stores are onboarded, and mostly young ones, so the effect may vary with these features only,
 # and is expected to do so by about a tenth.
-EFFECT_FEATURES = ["newness", "fortnight_orders", "products"]
+EFFECT_FEATURES = ["age", "newness", "fortnight_orders", "products"]
 EFFECT_VARIATION = 0.1
 
 
@@ -62,7 +60,7 @@ class UpliftModel:
 
 
 def _features() -> dict[str, Column]:
-    past, days_waiting = F.col("past"), F.least("days_waiting", F.lit(MAX_AGE_DAYS))
+    past, days_waiting = F.col("past"), F.col("days_waiting")
     silent = (selling_count(past) == 0).cast("int")
     age, newness = F.log1p(days_waiting / 7), F.exp(-days_waiting / SETTLING_DAYS)
     products = log_count("product_count")
@@ -102,8 +100,8 @@ def listed_store_histories(
 
 
 def train_uplift_model(histories: DataFrame, settings: Settings) -> UpliftModel:
-    """Learn from the weekly looks at waiting stores whose outcome is known by the run date."""
-    weekly = each_of(0, MAX_AGE_DAYS, step=7)
+    """Learn from every weekly look at a waiting store whose outcome is known by the run date."""
+    weekly = each_of(0, F.datediff(F.lit(settings.run_date), "start"), step=7)
     looks = histories.where(F.col("start") >= settings.history_start).withColumn(
         "days_waiting", weekly
     )
