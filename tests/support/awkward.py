@@ -255,6 +255,16 @@ class _Maker:
             )
         return self.with_copies(rows)
 
+    def trial(self) -> list[dict]:
+        return [
+            {
+                "store_id": store_id,
+                "arm": self.pick(*["onboarded", "waiting"] * 4, "Waiting", None),
+                "trx_count": self.pick(0, 28, 300, 1_000, -4, None),
+            }
+            for store_id in [*STORE_IDS, *range(900, 904)]
+        ]
+
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     maker = _Maker(seed)
@@ -266,4 +276,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "roster_sheets": maker.sheets(),
         "roster_edits": maker.edits(),
         "sales_changes": maker.changes(),
+        "onboarding_trial": maker.trial(),
     }

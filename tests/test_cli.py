@@ -77,6 +77,8 @@ def test_publish_and_fetch_from_the_configured_database(
     "command, output",
     [
         ("publish --latest-period --replace-history", "latest_period/cohort_report"),
+        ("publish-sheets", "all_periods/merchant_summary"),
+        ("nightly", "all_periods/cohort_report"),
         ("acquire", "new_merchants/roster"),
         ("acquire --publish", "new_merchants/cohort_report"),
         ("backfill --first-date 2024-01-27", "all_periods/cohort_report"),

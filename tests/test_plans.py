@@ -6,6 +6,8 @@ import pytest
 
 from tests.support.frames import plan_of
 from tillwatch.catalog import QUERIES
+from tillwatch.operators import joins, sizing
+from tillwatch.sources.workspace import materialize
 
 
 def sales_scans(plan: str) -> list[str]:
@@ -23,6 +25,19 @@ def test_the_report_reads_the_window_once_and_only_the_columns_it_needs(spark, a
         assert unneeded not in plan
 
 
+def test_the_classic_daily_table_scans_the_sales_once(spark, as_large, small_dir, monkeypatch):
+    plans = []
+
+    def watched(rows, purpose):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows, purpose)
+
+    for module in (joins, sizing):
+        monkeypatch.setattr(module, "materialize", watched)
+    plans.append(plan_of(QUERIES["daily_activity"](spark, small_dir), "formatted"))
+    assert len(sales_scans("\n\n".join(plans))) == 1
+
+
 def test_a_hot_merchant_is_salted_without_reading_its_notes(spark, as_large, make_dir):
     entries = [{"url_id": "-", "store_id": n, "payment_date": "2024-01"} for n in range(10_000)]
     plan = plan_of(QUERIES["cohort_report"](spark, make_dir(roster=entries)), "formatted")

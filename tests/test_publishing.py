@@ -1,9 +1,11 @@
 """What the publishing jobs leave in their output folder, also when they fail or are repeated."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import bag
 from tests.support.tables import day, sold
@@ -21,6 +23,10 @@ from tillwatch.plans.reports.publish import (
     publish_all_periods,
     publish_latest_period,
 )
+from tillwatch.plans.upkeep.nightly import run_night
+from tillwatch.plans.upkeep.sheets import publish_worksheets
+from tillwatch.sources.csv_files import read_cells, sorted_for_export, write_csv
+from tillwatch.sources.schemas import REPORT_COLUMNS
 from tillwatch.sources.tables import MissingColumnsError
 
 TODAY = DEFAULT_SETTINGS
@@ -120,3 +126,78 @@ def test_snapshots_are_exported_in_order_under_the_spreadsheet_headers(spark, ta
     header, alpha, _ = exported_records(f"{folder.summary_path}_csv")
     cells = dict(zip(header, alpha, strict=True))
     assert (cells["2024-01-28"], cells["Periode"], cells["On Board Date"]) == ("9", "2023-12", "")
+
+
+def test_an_export_reads_back_in_order_from_any_number_of_files(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(300, numPartitions=5).select(F.least(F.col("id") % 150, F.lit(20)).alias("a.b"))
+    write_csv(sorted_for_export(rows), str(tmp_path))
+    cells = [int(row.cell) for row in read_cells(spark, str(tmp_path)).orderBy("row_no").collect()]
+    assert len(list(tmp_path.glob("*.csv"))) > 3
+    assert cells == sorted(min(number % 150, 20) for number in range(300))
+
+
+def test_files_with_only_the_needed_and_some_further_columns_are_published(spark, tables, tmp_path):
+    further = {"desk": F.upper("url_id"), "Status": F.lit("vip"), "a.`b": F.lit(1)}
+    for table, columns in REPORT_COLUMNS.items():
+        rows = tables.read(table).select(columns).withColumns(further if table == "roster" else {})
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    bare, out = Tables(spark, str(tmp_path)), f"{tmp_path}/out"
+    assert publish_all_periods(bare, out, TODAY) == RowsWritten(16, 2, 2)
+    alpha = ReportFolder(spark, out).read_summary().where("url_id = 'alpha'").first()
+    assert (alpha.status, alpha.note, *alpha[-3:]) == ("Active", None, "ALPHA", "vip", 1)
+    assert list(alpha.asDict())[-3:] == ["desk", "Status_2", "a.`b"]
+    with pytest.raises(MissingColumnsError, match="period"):
+        publish_latest_period(bare, out, TODAY)
+
+
+def test_worksheet_columns_reach_the_summary_whatever_their_headers(spark, make_dir, tmp_path):
+    needed = ["store_id", "url_id", "Payment Date", "Number of Product", "On Board Date"]
+    grids = {
+        1: [["Desk", "desk", "Desk", " ", *needed], ["a", "b", "c", "d", "1", "alpha"], [*"abcdx"]],
+        2: [[*needed, "verdict", "No."], ["2", "bravo", "", "", "", " e ", "f", "unheaded"]],
+    }
+    sheets = [
+        {"sheet_id": sheet_id, "row_no": row_no, "cells": cells}
+        for sheet_id, grid in grids.items()
+        for row_no, cells in enumerate(grid, start=1)
+    ]
+    tables = Tables(spark, make_dir(roster_sheets=sheets))
+    broken = Tables(spark, tables.data_dir, stores=tables.stores.drop("url_id"))
+    with pytest.raises(MissingColumnsError):
+        publish_worksheets(broken, str(tmp_path), TODAY)
+    assert not list(tmp_path.iterdir())
+
+    names, _ = publish_worksheets(tables, str(tmp_path), TODAY)
+    assert names == {"Desk": "Desk", "No.": "No.", "desk": "desk_2", "verdict": "verdict_2"}
+    assert {row[-6:] for row in ReportFolder(spark, str(tmp_path)).read_summary().collect()} == {
+        (1, 2, "a", None, "b", None),
+        (2, 2, None, "f", None, " e "),
+    }
+
+
+def test_nights_take_late_deliveries_failures_and_reruns(spark, make_dir, tmp_path):
+    def edit(edit_id: int, hour: int, **values) -> dict:
+        return {"edit_id": edit_id, "edited_at": datetime(2024, 1, 27, hour), **values}
+
+    def inputs(*edits: dict, **others) -> Tables:
+        sales = sold(1, "2024-01-24", [9] * 5)
+        folder = make_dir(roster=ROSTER, stores=ROSTER[:1], sales_daily=sales, roster_edits=edits)
+        return Tables(spark, folder, **others)
+
+    published = ReportFolder(spark, str(tmp_path))
+    run_night(inputs(edit(1, 12, url_id="alpha", product_count=9), edit(2, 8)), str(tmp_path), YESTERDAY)
+    first_night = bag(published.history.read())
+
+    late = edit(3, 9, url_id="alpha", product_count=1, onboard_date="5/1/2024")
+    with pytest.raises(MissingColumnsError):
+        run_night(inputs(late, sales_changes=spark.range(1)), str(tmp_path), TODAY)
+    assert bag(published.history.read()) == first_night
+
+    assert run_night(inputs(late, late), str(tmp_path), TODAY) == RowsWritten(16, 2, 2)
+    alpha = published.read_summary().where("url_id = 'alpha'").first()
+    assert (alpha.product_count, alpha.onboard_month) == (9, "2024-01")
+    assert first_night < bag(published.history.read()) and published.history.read().count() == 4
+    assert spark.read.parquet(f"{tmp_path}/stored_roster/quarantined_edits").first().edit_id == 2
+    with pytest.raises(ValueError, match="moved on"):
+        run_night(inputs(), str(tmp_path), YESTERDAY)

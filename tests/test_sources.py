@@ -15,8 +15,9 @@ from tillwatch import DEFAULT_SETTINGS, Tables
 from tillwatch.functions.dates import DateRange
 from tillwatch.sources.csv_files import read_roster_csv, write_roster_csv
 from tillwatch.sources.database import CONFIG_PREFIX, Database
+from tillwatch.sources.ledger import Ledger
 from tillwatch.sources.schemas import ROSTER_HEADERS
-from tillwatch.sources.sinks import DatedHistory, write_screened
+from tillwatch.sources.sinks import DatedHistory, write_screened, write_snapshot
 from tillwatch.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from tillwatch.sources.workspace import new_folder
 
@@ -149,5 +150,26 @@ def test_upserts_and_removals_across_compactions(spark, tmp_path):
     assert dict(table.read(before=3).collect()) == states[3]
 
 
+def test_a_ledger_merges_its_parts_and_takes_a_repeated_write(spark, tmp_path):
+    def reopened() -> Ledger:
+        return Ledger(spark, str(tmp_path), "id bigint", F.col("id") % 2, compact_every=2)
+
+    for version in (0, 1, 2, 2, 3):
+        _, parts = reopened().add(spark.range(2 * version, 2 * version + 2), version)
+        assert parts == {0, 1}
+    odd = reopened().read([1, 5])
+    assert sorted(row.id for row in odd.collect()) == [1, 3, 5, 7] and len(odd.inputFiles()) == 2
+
+
+def test_a_failed_snapshot_leaves_the_previous_one(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    write_snapshot(spark.range(2), path)
+    with pytest.raises(SPARK_ERRORS):
+        write_snapshot(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 2
+    assert bag(write_snapshot(stored.select((F.col("id") + 5).alias("n")), path)) == {(5,): 1, (6,): 1}
+
+
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -42,6 +42,7 @@ from tillwatch.plans.network.chains import chain_rollup
 from tillwatch.plans.network.identity import merchant_identity_groups
 from tillwatch.plans.onboarding.funnel import onboarding_backlog, onboarding_funnel_by_channel
 from tillwatch.plans.onboarding.outcomes import activity_by_onboarding_path, onboarding_before_after
+from tillwatch.plans.onboarding.trial import onboarding_trial_effect
 from tillwatch.plans.quality.lateness import late_sales_restatement, sales_arrival_lag
 from tillwatch.plans.quality.reconciliation import (
     missing_store_match,
@@ -63,7 +64,7 @@ from tillwatch.plans.reports.cohorts import (
     report_mode_differences,
 )
 from tillwatch.plans.reports.daily import daily_activity, daily_activity_corrected
-from tillwatch.plans.reports.export import report_sheet_export
+from tillwatch.plans.reports.export import report_sheet_export, snapshot_sheet_export
 from tillwatch.plans.reports.publish import publish_cohort_reports, publish_latest_period_reports
 from tillwatch.plans.reports.repaired import cohort_report_repaired_roster
 from tillwatch.plans.reports.reruns import publish_restart_after_stop, report_history_append
@@ -74,10 +75,11 @@ from tillwatch.plans.trends.day_effects import calendar_day_effects
 from tillwatch.plans.trends.projection import activity_mix_projection
 from tillwatch.plans.trends.store_series import low_sales_streaks, store_sales_trend
 from tillwatch.plans.upkeep.merchant_days import daily_activity_refresh
+from tillwatch.plans.upkeep.nightly import nightly_update_and_publish
 from tillwatch.plans.upkeep.roster_merge import roster_acquisition_merge, roster_edits_upsert
 from tillwatch.plans.upkeep.sales_load import sales_incremental_load
 from tillwatch.plans.upkeep.sales_merge import sales_changes_merge
-from tillwatch.plans.upkeep.sheets import roster_sheet_ingest
+from tillwatch.plans.upkeep.sheets import publish_from_worksheets, roster_sheet_ingest
 from tillwatch.plans.upkeep.status_history import merchant_status_history
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.streaming.cohorts import (
@@ -104,6 +106,7 @@ _NAMED = (
     daily_activity,
     daily_activity_corrected,
     report_sheet_export,
+    snapshot_sheet_export,
     publish_cohort_reports,
     publish_latest_period_reports,
     cohort_report_repaired_roster,
@@ -120,7 +123,9 @@ _NAMED = (
     roster_acquisition_merge,
     sales_incremental_load,
     sales_changes_merge,
+    nightly_update_and_publish,
     roster_sheet_ingest,
+    publish_from_worksheets,
     merchant_status_history,
     subscription_periods,
     sales_by_subscription_state,
@@ -146,6 +151,7 @@ _NAMED = (
     onboarding_backlog,
     activity_by_onboarding_path,
     onboarding_before_after,
+    onboarding_trial_effect,
     merchant_cohort_ranking,
     support_call_list,
     merchant_audit_sample,

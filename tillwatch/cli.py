@@ -25,10 +25,11 @@ from tillwatch.plans.reports.export import export_published
 from tillwatch.plans.reports.repaired import write_repaired_roster
 from tillwatch.plans.upkeep.database_extract import extract_paid_sales, fetch_stores, fetch_window
 from tillwatch.plans.upkeep.merchant_days import update_merchant_days
+from tillwatch.plans.upkeep.nightly import run_night
 from tillwatch.plans.upkeep.roster_merge import merge_acquisitions, upsert_roster_edits
 from tillwatch.plans.upkeep.sales_load import SalesCopy
 from tillwatch.plans.upkeep.sales_merge import merge_sales_changes
-from tillwatch.plans.upkeep.sheets import ingest_worksheets
+from tillwatch.plans.upkeep.sheets import ingest_worksheets, publish_worksheets
 from tillwatch.plans.upkeep.status_history import StatusHistory
 from tillwatch.session import build_session
 from tillwatch.settings import Settings
@@ -72,6 +73,16 @@ def _publish(tables: Tables, settings: Settings, args: argparse.Namespace) -> No
     job(tables, args.out, settings, args.replace_history)
 
 
+def _publish_sheets(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
+    """Publish straight from raw worksheets, keeping their further columns in the summary."""
+    publish_worksheets(tables, args.out, settings, args.replace_history)
+
+
+def _nightly(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
+    """Apply new roster edits and sales changes to the stored tables, then publish from those."""
+    run_night(tables, args.out, settings)
+
+
 def _acquire(tables: Tables, settings: Settings, args: argparse.Namespace) -> None:
     """Write the roster of merchants who first paid in the three months up to the end date."""
     if args.publish:
@@ -153,7 +164,7 @@ def _stream(tables: Tables, settings: Settings, args: argparse.Namespace) -> Non
     if args.replay:
         replay(job, args.landing)
     if args.every:
-        job.follow(args.landing, args.every)
+        job.follow(args.landing, args.every, today=None if "run_date" in args else date.today)
     else:
         job.catch_up(args.landing)
     if args.ended:
@@ -181,7 +192,6 @@ def _rule_options() -> argparse.ArgumentParser:
         "--end-date",
         "--last-date",
         type=date.fromisoformat,
-        default=date.today(),
         help="last day to look at (default: today)",
     )
     rules.add_argument("--history-start", type=date.fromisoformat, help="first day with sales")
@@ -219,10 +229,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(handler=handler)
         return options
 
-    nightly, acquire = command("publish", _publish), command("acquire", _acquire)
-    nightly.add_argument("--latest-period", action="store_true", help="newest roster period only")
+    reports, acquire = command("publish", _publish), command("acquire", _acquire)
+    reports.add_argument("--latest-period", action="store_true", help="newest roster period only")
     acquire.add_argument("--publish", action="store_true", help="then report on that roster")
-    for options in (nightly, acquire):
+    for options in (reports, acquire, command("publish-sheets", _publish_sheets)):
         options.add_argument(
             "--replace-history", action="store_true", help="replace the run date's history rows"
         )
@@ -231,6 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
             action="store_true",
             help=f"read sales and stores from the database named by {CONFIG_PREFIX}*",
         )
+    command("nightly", _nightly)
     command("backfill", _backfill).add_argument("--first-date", type=date.fromisoformat)
     command("export", _export).add_argument(
         "--edition", choices=publish.EDITIONS, default=publish.ALL_PERIODS
@@ -269,7 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    given = vars(args)
+    given = {"run_date": date.today(), **vars(args)}
     return Settings(
         **{field.name: given[field.name] for field in fields(Settings) if field.name in given}
     )

@@ -167,8 +167,8 @@ def activity_matrix(daily: str) -> str:
     GROUP BY url_id"""
 
 
-def prepared(roster: str = "roster") -> str:
-    kept = ROSTER_COLUMNS.removesuffix(", onboard_date")
+def prepared(roster: str = "roster", further: str = "") -> str:
+    kept = further + ROSTER_COLUMNS.removesuffix(", onboard_date")
     return f"""
     SELECT {kept}, {month_of(valid_date("onboard_date"))} AS onboard_month, payment_date AS acc_date
     FROM {roster} AS roster

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_label, parse_day_first
+from tillwatch.functions.names import quoted
 from tillwatch.operators.joins import lookup
 from tillwatch.sources.tables import Tables
 
 
 def drop_blank_rows(roster: DataFrame) -> DataFrame:
     """Drop the rows that are null in every column."""
-    return roster.na.drop(how="all")
+    return roster.na.drop(how="all", subset=list(map(quoted, roster.columns)))
 
 
 def prepare_roster(roster: DataFrame) -> DataFrame:

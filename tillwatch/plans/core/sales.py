@@ -101,14 +101,6 @@ def with_merchant(rows: DataFrame, roster: DataFrame, stores: DataFrame) -> Data
     return lookup(rows, merchant_stores(roster, stores), "store_id", "inner")
 
 
-def merchant_rows(
-    roster: DataFrame, sales: DataFrame, stores: DataFrame, days: DateRange
-) -> DataFrame:
-    """(``url_id``, ``trx_date``, ``trx_count``) for each sales row that counts for a merchant."""
-    paid = paid_rows(sales, days).select("store_id", "trx_date", "trx_count")
-    return with_merchant(paid, roster, stores).select("url_id", "trx_date", "trx_count")
-
-
 def by_merchant(
     blocks: DataFrame, roster: DataFrame, stores: DataFrame, apart_by: Sequence[str] = ()
 ) -> DataFrame:

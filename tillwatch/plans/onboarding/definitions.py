@@ -94,3 +94,27 @@ SELECT store_id, onboarded_on,
 FROM around
 GROUP BY store_id, onboarded_on
 """
+
+ONBOARDING_TRIAL_EFFECT_SQL = """
+WITH changes AS (
+    SELECT arm,
+           (SELECT CASE WHEN count(*) = 0 THEN 'unlisted'
+                        WHEN max(product_count) > 5 THEN 'stocked'
+                        ELSE 'unstocked' END
+            FROM roster WHERE store_id = trial.store_id) AS kind,
+           (trx_count - (SELECT coalesce(sum(trx_count), 0)
+                         FROM sales_daily
+                         WHERE store_id = trial.store_id AND is_paid = 1
+                           AND trx_date BETWEEN DATE '2024-01-08' AND DATE '2024-02-04')) / 28 AS gain
+    FROM onboarding_trial trial
+    WHERE arm IN ('onboarded', 'waiting') AND trx_count IS NOT NULL
+)
+SELECT coalesce(kind, 'all') AS segment,
+       count(*) FILTER (arm = 'onboarded') AS onboarded_stores,
+       count(*) FILTER (arm = 'waiting') AS waiting_stores,
+       avg(gain) FILTER (arm = 'onboarded') - avg(gain) FILTER (arm = 'waiting') AS effect,
+       sqrt(var_samp(gain) FILTER (arm = 'onboarded') / onboarded_stores
+            + var_samp(gain) FILTER (arm = 'waiting') / waiting_stores) AS std_error
+FROM changes
+GROUP BY ROLLUP (kind)
+"""

@@ -13,7 +13,7 @@ from tillwatch.plans.core.payments import first_payments
 from tillwatch.plans.reports.publish import NEW_MERCHANTS, Publication, ReportFolder, RowsWritten
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
-from tillwatch.sources.sinks import write_snapshot
+from tillwatch.sources.sinks import RowCount, write_snapshot
 from tillwatch.sources.tables import Tables
 from tillwatch.sources.workspace import new_folder
 
@@ -48,8 +48,10 @@ def new_merchant_roster(
 def extract_new_merchants(tables: Tables, output_dir: str, end_date: date) -> DataFrame:
     """Replace the extracted roster under ``output_dir`` and return it as stored."""
     path = f"{output_dir}/{NEW_MERCHANTS}/roster"
-    stored = write_snapshot(new_merchant_roster(tables.payments, tables.stores, end_date), path)
-    log.info("Wrote %d merchants acquired up to %s to %s", stored.count(), end_date, path)
+    roster = new_merchant_roster(tables.payments, tables.for_reports.stores, end_date)
+    count = RowCount()
+    stored = write_snapshot(count.watch(roster), path)
+    log.info("Wrote %d merchants acquired up to %s to %s", count.value, end_date, path)
     return stored
 
 

@@ -24,6 +24,7 @@ from tillwatch.operators.sizing import reusable
 from tillwatch.plans.core.window import merchant_windows
 from tillwatch.plans.reports.summary import build_merchant_summary, score_entries
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
+from tillwatch.sources.schemas import REPORT_COLUMNS
 from tillwatch.sources.tables import Tables
 
 RUN_DATE = "data_collection_date"
@@ -47,7 +48,7 @@ REPORT_SCHEMA = ", ".join(
     + [f"{name} bigint" for name in COUNTS]
     + [f"{name} double" for name in PERCENTAGES]
 )
-_COUNTED_COLUMNS = ["store_id", "url_id", "payment_date", "product_count", "onboard_date"]
+_COUNTED_COLUMNS = REPORT_COLUMNS["roster"]
 
 
 def store_key(settings: Settings) -> str:
@@ -150,7 +151,7 @@ def cohort_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How many of each month's new merchants were onboarded, have products and are selling."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).for_reports
     return build_cohort_report(tables.roster, tables.sales, tables.stores, settings)
 
 

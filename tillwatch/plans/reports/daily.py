@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import low_sales_flag
 from tillwatch.functions.numbers import zero_fill
-from tillwatch.plans.core.roster import merchants
-from tillwatch.plans.core.sales import merchant_rows
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.sizing import reusable
+from tillwatch.plans.core.roster import merchant_stores, merchants
+from tillwatch.plans.core.sales import paid_rows
 from tillwatch.plans.core.window import day_columns, merchant_windows
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.tables import Tables
@@ -33,6 +35,32 @@ def merchant_day_grid(
     )
 
 
+def sales_rows_and_gaps(
+    roster: DataFrame, sales: DataFrame, stores: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each sales row that counts for a merchant, and a null ``trx_count`` for each day without one.
+
+    Large sales are scanned once: the window's rows and the stores' merchants are stored, and both
+    parts of the result are taken from those.
+    """
+    paid = paid_rows(sales, settings.window).select("store_id", "trx_date", "trx_count")
+    paid = reusable(paid, "window-sales")
+    owners = reusable(merchant_stores(roster, stores), "merchant-stores")
+    counted = lookup(paid, owners, "store_id", "inner").select("url_id", "trx_date", "trx_count")
+
+    with_rows = counted.groupBy("url_id").agg(
+        *(F.bool_or(F.col("trx_date") == day).alias(str(day)) for day in settings.window)
+    )
+    gaps = (F.when(~F.col(str(day)).eqNullSafe(True), F.lit(day)) for day in settings.window)
+    empty_days = (
+        merchants(roster)
+        .join(with_rows, "url_id", "left")
+        .select("url_id", F.explode(F.array(*gaps)).alias("trx_date"))
+        .where(F.col("trx_date").isNotNull())
+    )
+    return counted.unionByName(empty_days, allowMissingColumns=True)
+
+
 def build_daily_activity(
     roster: DataFrame, sales: DataFrame, stores: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -41,10 +69,8 @@ def build_daily_activity(
     Under the classic rules each sales row stays a row of its own. Under the corrected rules a
     merchant has exactly one row per day.
     """
-    rows = merchant_day_grid(roster, sales, stores, settings)
-    if not settings.corrected:
-        empty_days = rows.where(F.col("trx_count").isNull())
-        rows = merchant_rows(roster, sales, stores, settings.window).unionByName(empty_days)
+    fill_gaps = merchant_day_grid if settings.corrected else sales_rows_and_gaps
+    rows = fill_gaps(roster, sales, stores, settings)
     trx = zero_fill("trx_count")
     return rows.withColumns({"trx_count": trx, "flag_low_sales": low_sales_flag(trx, settings)})
 
@@ -53,7 +79,7 @@ def daily_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every merchant's paid sales on each day of the window, with low days flagged."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).for_reports
     return build_daily_activity(tables.roster, tables.sales, tables.stores, settings)
 
 

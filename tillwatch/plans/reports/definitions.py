@@ -16,26 +16,29 @@ from tillwatch.plans.core.definitions import (
     valid_month,
 )
 from tillwatch.plans.reports.cohorts import COUNTS, PERCENTAGES
-from tillwatch.plans.reports.export import REPORT_HEADERS
+from tillwatch.plans.reports.export import DAILY_HEADERS, REPORT_HEADERS
+from tillwatch.plans.reports.summary import summary_columns
+from tillwatch.settings import DEFAULT_SETTINGS
+from tillwatch.sources.schemas import ROSTER_HEADERS
 
 
-def _entries(roster: str = "roster") -> str:
+def labelled_entries(roster: str = "roster", further: str = "") -> str:
     return f"""
     SELECT *,
            CASE WHEN product_count > 5 THEN 'Active' ELSE 'Non active' END AS status_product,
            CASE WHEN store_id IS NULL THEN 'no' ELSE 'yes' END AS store_id_exists
-    FROM ({prepared(roster)})
+    FROM ({prepared(roster, further)})
     WHERE url_id IS NOT NULL"""
 
 
-def _summary(
+def summary_rows(
     roster: str = "roster",
     sales: str = "sales_daily",
     run_date: str = RUN_DATE,
     summed: bool = False,
 ) -> str:
     matrix = activity_matrix(daily_rows(roster, sales, run_date, summed))
-    return f"SELECT * FROM ({matrix}) JOIN ({_entries(roster)}) USING (url_id)"
+    return f"SELECT * FROM ({matrix}) JOIN ({labelled_entries(roster)}) USING (url_id)"
 
 
 def _cohort_counts(dated_summary: str, corrected: bool = False, scope: str = "") -> str:
@@ -73,13 +76,13 @@ def _cohort_counts(dated_summary: str, corrected: bool = False, scope: str = "")
     GROUP BY {scope} data_collection_date, acc_date"""
 
 
-def _report(
+def report_rows(
     roster: str = "roster",
     sales: str = "sales_daily",
     run_date: str = RUN_DATE,
     corrected: bool = False,
 ) -> str:
-    summary = _summary(roster, sales, run_date, corrected)
+    summary = summary_rows(roster, sales, run_date, corrected)
     return _cohort_counts(
         f"SELECT *, DATE '{run_date}' AS data_collection_date FROM ({summary})", corrected
     )
@@ -92,7 +95,17 @@ def _snapshot_sizes(roster: str) -> str:
 
 
 def _as_text(column: str) -> str:
-    return f"printf('%.2f', {column})" if column in PERCENTAGES else f"CAST({column} AS VARCHAR)"
+    has_decimals = column in (*PERCENTAGES, "avg_trx")
+    return f"printf('%.2f', {column})" if has_decimals else f"CAST({column} AS VARCHAR)"
+
+
+def _sorted_cells(sheet: str, rows: str, columns: list[str], headers: dict[str, str]) -> str:
+    return f"""
+    SELECT '{sheet}' AS sheet, row_no, unnest({list(range(1, len(columns) + 1))}) AS column_no,
+           unnest({[headers.get(name, name) for name in columns]}) AS header,
+           unnest([{", ".join(f"coalesce({_as_text(name)}, '')" for name in columns)}]) AS cell
+    FROM (SELECT *, row_number() OVER (ORDER BY {" NULLS FIRST, ".join(columns)} NULLS FIRST) row_no
+          FROM ({rows}))"""
 
 
 def _loaded_before(moment: str) -> str:
@@ -101,28 +114,28 @@ def _loaded_before(moment: str) -> str:
 
 DAILY_ACTIVITY_SQL = daily_rows()
 DAILY_ACTIVITY_CORRECTED_SQL = daily_rows(summed=True)
-MERCHANT_SUMMARY_SQL = _summary()
-MERCHANT_SUMMARY_CORRECTED_SQL = _summary(summed=True)
-COHORT_REPORT_SQL = _report()
-COHORT_REPORT_CORRECTED_SQL = _report(corrected=True)
+MERCHANT_SUMMARY_SQL = summary_rows()
+MERCHANT_SUMMARY_CORRECTED_SQL = summary_rows(summed=True)
+COHORT_REPORT_SQL = report_rows()
+COHORT_REPORT_CORRECTED_SQL = report_rows(corrected=True)
 
 PUBLISH_COHORT_REPORTS_SQL = f"SELECT *, {_snapshot_sizes('roster')} FROM ({COHORT_REPORT_SQL})"
 
 PUBLISH_LATEST_PERIOD_REPORTS_SQL = f"""
 WITH latest AS ({LATEST_PERIOD_ROSTER_SQL})
 SELECT *, (SELECT max(period) FROM roster) AS period, {_snapshot_sizes("latest")}
-FROM ({_report("latest")})
+FROM ({report_rows("latest")})
 """
 
 REPORT_HISTORY_APPEND_SQL = f"""
-{_report(sales=_loaded_before("2024-01-28 00:00:00"), run_date="2024-01-27")}
-UNION ALL {_report(sales=_loaded_before("2024-01-28 12:00:00"))}
-UNION ALL {_report(sales=_loaded_before("2024-01-29 00:00:00"))}
+{report_rows(sales=_loaded_before("2024-01-28 00:00:00"), run_date="2024-01-27")}
+UNION ALL {report_rows(sales=_loaded_before("2024-01-28 12:00:00"))}
+UNION ALL {report_rows(sales=_loaded_before("2024-01-29 00:00:00"))}
 """
 
 PUBLISH_RESTART_AFTER_STOP_SQL = f"""
 SELECT *, DATE '2024-01-21' AS snapshot_from, DATE '2024-01-28' AS snapshot_to
-FROM ({_report(run_date="2024-01-27")} UNION ALL {COHORT_REPORT_SQL})
+FROM ({report_rows(run_date="2024-01-27")} UNION ALL {COHORT_REPORT_SQL})
 """
 
 ACQUISITION_EXTRACT_SQL = f"""
@@ -138,7 +151,7 @@ WHERE payment_no = 1 AND paid_on BETWEEN DATE '2023-10-31' AND DATE '2024-01-31'
 
 ACQUISITION_TO_COHORT_REPORT_SQL = f"""
 WITH extracted AS ({ACQUISITION_EXTRACT_SQL})
-{_report("extracted", run_date="2024-01-31")}
+{report_rows("extracted", run_date="2024-01-31")}
 """
 
 REPORT_HISTORY_BACKFILL_SQL = f"""
@@ -156,7 +169,7 @@ statuses AS (
     FROM flags
     QUALIFY day >= DATE '2023-02-08'
 )
-{_cohort_counts(f"SELECT * FROM ({_entries()}) JOIN statuses USING (url_id)")}
+{_cohort_counts(f"SELECT * FROM ({labelled_entries()}) JOIN statuses USING (url_id)")}
 """
 
 COHORT_REPORT_BY_PERIOD_SQL = f"""
@@ -175,7 +188,7 @@ statuses AS (
     LEFT JOIN period_rows USING (period, url_id, trx_date)
     GROUP BY period, url_id
 )
-{_cohort_counts(f"FROM ({_entries()}) JOIN statuses USING (period, url_id)", scope="period,")}
+{_cohort_counts(f"FROM ({labelled_entries()}) JOIN statuses USING (period, url_id)", scope="period,")}
 """
 
 _COMPARED_COUNTS = " UNION ALL ".join(
@@ -211,7 +224,7 @@ repaired AS (
         END AS payment_date)
     FROM identified LEFT JOIN stores USING (store_id)
 )
-{_report("repaired", corrected=True)}
+{report_rows("repaired", corrected=True)}
 """
 
 _CELLS = " UNION ALL ".join(
@@ -226,3 +239,16 @@ WITH numbered AS MATERIALIZED (
 )
 {_CELLS}
 """
+
+_DAILY_COLUMNS = ["url_id", "trx_date", "trx_count", "flag_low_sales"]
+_SUMMARY_COLUMNS = summary_columns(DEFAULT_SETTINGS)
+_SUMMARY_HEADERS = {
+    **ROSTER_HEADERS,
+    **{f"trx_202401{day}": f"2024-01-{day}" for day in range(21, 29)},
+    "onboard_month": "On Board Date",
+}
+SNAPSHOT_SHEET_EXPORT_SQL = f"""
+{_sorted_cells("daily_activity", DAILY_ACTIVITY_SQL, _DAILY_COLUMNS, DAILY_HEADERS)}
+UNION ALL
+{_sorted_cells("merchant_summary", MERCHANT_SUMMARY_SQL, _SUMMARY_COLUMNS, _SUMMARY_HEADERS)}
+"""

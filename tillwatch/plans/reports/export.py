@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.names import free_names
 from tillwatch.plans.reports.cohorts import PERCENTAGES, RUN_DATE, cohort_report
-from tillwatch.plans.reports.publish import ReportFolder
+from tillwatch.plans.reports.publish import Publication, ReportFolder
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
-from tillwatch.sources.csv_files import read_cells, write_csv
+from tillwatch.sources.csv_files import read_cells, sorted_for_export, write_csv
 from tillwatch.sources.schemas import ROSTER_HEADERS
+from tillwatch.sources.tables import Tables
 from tillwatch.sources.workspace import new_folder
 
 # The headers that the readers' spreadsheets look up, odd spelling and spacing included.
@@ -34,6 +36,7 @@ REPORT_HEADERS = {
     "pct_onboard_acq": "% Onboard  Acq",
     "pct_cohort_merchant": "% Cohort Merchant",
 }
+_DAY_COLUMN = re.compile(r"trx_(\d{4})(\d\d)(\d\d)")
 
 
 def export_report(report: DataFrame, output_dir: str) -> str:
@@ -45,30 +48,46 @@ def export_report(report: DataFrame, output_dir: str) -> str:
     presented = (
         report.repartition(1)
         .sortWithinPartitions(RUN_DATE, "acc_date")
-        .withColumns({name: F.col(name).cast("decimal(24, 2)") for name in PERCENTAGES})
+        .withColumns({name: _with_two_decimals(name) for name in PERCENTAGES})
         .select(*(F.col(name).alias(header) for name, header in REPORT_HEADERS.items()))
     )
     write_csv(presented, folder)
     return folder
 
 
-def export_published(published: ReportFolder) -> None:
-    """Replace the exports that lie beside the three published tables.
+def export_snapshots(published: ReportFolder) -> dict[str, str]:
+    """Replace the exports that lie beside the two snapshots. Returns their folders by table.
 
-    The snapshots grow with the roster, so each becomes several files, numbered in order.
+    The snapshots grow with the roster, so each is sorted in parallel into several files.
     """
-    daily = published.read_daily().orderBy("url_id", "trx_date")
-    write_csv(daily.withColumnsRenamed(DAILY_HEADERS), f"{published.daily_path}_csv")
-    summary = published.read_summary().orderBy("url_id")
-    write_csv(summary.toDF(*map(_summary_header, summary.columns)), f"{published.summary_path}_csv")
+    folders = {
+        "daily_activity": f"{published.daily_path}_csv",
+        "merchant_summary": f"{published.summary_path}_csv",
+    }
+    daily = published.read_daily().withColumnsRenamed(DAILY_HEADERS)
+    summary = published.read_summary().withColumn("avg_trx", _with_two_decimals("avg_trx"))
+    headed = summary.toDF(*_summary_headers(summary.columns))
+    for rows, folder in zip((daily, headed), folders.values(), strict=True):
+        write_csv(sorted_for_export(rows), folder)
+    return folders
+
+
+def export_published(published: ReportFolder) -> None:
+    """Replace the exports that lie beside the three published tables."""
+    export_snapshots(published)
     export_report(published.history.read(), published.path)
 
 
-def _summary_header(column: str) -> str:
-    day = column.removeprefix("trx_")
-    if day.isdigit():
-        return date.fromisoformat(day).isoformat()
-    return ROSTER_HEADERS.get("onboard_date" if column == "onboard_month" else column, column)
+def _with_two_decimals(column: str) -> Column:
+    return F.col(column).cast("decimal(24, 2)")
+
+
+def _summary_headers(columns: list[str]) -> list[str]:
+    """The sheet's header for each of the summary's own columns; further ones keep their names."""
+    known = {**ROSTER_HEADERS, "onboard_month": ROSTER_HEADERS["onboard_date"]}
+    own = columns.index("store_id_exists") + 1
+    headers = [known.get(name, _DAY_COLUMN.sub(r"\1-\2-\3", name)) for name in columns[:own]]
+    return [*headers, *free_names(columns[own:], headers).values()]
 
 
 def report_sheet_export(
@@ -77,3 +96,18 @@ def report_sheet_export(
     """Export the cohort report for spreadsheets and show the file cell by cell."""
     report = cohort_report(spark, data_dir, settings)
     return read_cells(spark, export_report(report, new_folder(spark, "reports")))
+
+
+def snapshot_sheet_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Export the daily table and the merchant summary, and show their files cell by cell."""
+    published = ReportFolder(spark, new_folder(spark, "reports"))
+    job = Publication(Tables(spark, data_dir), published, settings)
+    job.write_daily()
+    job.write_summary()
+    daily, summary = (
+        read_cells(spark, folder).select(F.lit(sheet).alias("sheet"), "*")
+        for sheet, folder in export_snapshots(published).items()
+    )
+    return daily.union(summary)

@@ -17,9 +17,9 @@ from tillwatch.plans.reports.cohorts import REPORT_SCHEMA, RUN_DATE, summarize_c
 from tillwatch.plans.reports.daily import DAILY_SCHEMA, build_daily_activity
 from tillwatch.plans.reports.summary import score_entries
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
-from tillwatch.sources.sinks import DatedHistory, write_snapshot
+from tillwatch.sources.sinks import DatedHistory, write_counted_snapshot
 from tillwatch.sources.tables import Tables
-from tillwatch.sources.workspace import cached, new_folder
+from tillwatch.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,12 @@ class RowsWritten:
     merchant_summary: int
     cohort_report: int
 
+    def snapshot_sizes(self) -> dict[str, Column]:
+        return {
+            "daily_rows": F.lit(self.daily_activity).cast("bigint"),
+            "summary_rows": F.lit(self.merchant_summary).cast("bigint"),
+        }
+
 
 class Publication:
     """One run of the nightly job.
@@ -80,11 +86,13 @@ class Publication:
         loaded_before: datetime | None = None,
         replace_history: bool = False,
     ):
-        self._roster = drop_blank_rows(tables.roster if roster is None else roster)
-        self._stores = tables.stores
-        self._sales = tables.sales
-        if loaded_before is not None:
-            self._sales = self._sales.where(F.col("loaded_at") < local_time(loaded_before))
+        inputs = tables.for_reports
+        self._roster = drop_blank_rows(inputs.roster if roster is None else roster)
+        self._stores = inputs.stores
+        if loaded_before is None:
+            self._sales = inputs.sales
+        else:
+            self._sales = tables.sales.where(F.col("loaded_at") < local_time(loaded_before))
         if roster is not None:
             self._sales = rows_possibly_matching(self._sales, roster, ["store_id"])
         self._folder = folder
@@ -98,20 +106,19 @@ class Publication:
 
     def write_daily(self) -> int:
         daily = build_daily_activity(self._roster, self._sales, self._stores, self._settings)
-        return write_snapshot(daily, self._folder.daily_path).count()
+        return write_counted_snapshot(daily, self._folder.daily_path)
 
     def write_summary(self) -> int:
         windows = pivot_window(self._folder.read_daily(), "url_id", self._settings)
         summary = score_entries(self._roster, windows, self._settings)
-        return write_snapshot(summary, self._folder.summary_path).count()
+        return write_counted_snapshot(summary, self._folder.summary_path)
 
     def write_history(self) -> int:
-        with cached(summarize_cohorts(self._folder.read_summary(), self._settings)) as report:
-            if self._replace_history:
-                self._folder.history.replace(report, DateRange.ending(self._settings.run_date, 1))
-            else:
-                self._folder.history.append(report)
-            return report.count()
+        report = summarize_cohorts(self._folder.read_summary(), self._settings)
+        if self._replace_history:
+            run_date = DateRange.ending(self._settings.run_date, 1)
+            return self._folder.history.replace(report, run_date)
+        return self._folder.history.append(report)
 
 
 def publish_all_periods(
@@ -126,28 +133,23 @@ def publish_latest_period(
     tables: Tables, output_dir: str, settings: Settings, replace_history: bool = False
 ) -> tuple[str | None, RowsWritten]:
     """Publish the three tables for the newest period's entries, and say which period that was."""
-    period = max_period(tables.roster)
+    period = max_period(tables.for_reports.roster)
+    if period is None:
+        tables.require("roster", ["period"])
     log.info("The latest roster period is %s", period)
     folder = ReportFolder(tables.spark, output_dir, LATEST_PERIOD)
-    roster = in_period(tables.roster, period)
+    roster = in_period(tables.for_reports.roster, period)
     job = Publication(tables, folder, settings, roster=roster, replace_history=replace_history)
     return period, job.run()
 
 
-def _snapshot_sizes(written: RowsWritten) -> dict[str, Column]:
-    return {
-        "daily_rows": F.lit(written.daily_activity).cast("bigint"),
-        "summary_rows": F.lit(written.merchant_summary).cast("bigint"),
-    }
-
-
 def publish_cohort_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Run the nightly job into a new folder and show its history and snapshot sizes."""
     output_dir = new_folder(spark, "reports")
     written = publish_all_periods(Tables(spark, data_dir), output_dir, settings)
-    return ReportFolder(spark, output_dir).history.read().withColumns(_snapshot_sizes(written))
+    return ReportFolder(spark, output_dir).history.read().withColumns(written.snapshot_sizes())
 
 
 def publish_latest_period_reports(
@@ -157,4 +159,4 @@ def publish_latest_period_reports(
     output_dir = new_folder(spark, "reports")
     period, written = publish_latest_period(Tables(spark, data_dir), output_dir, settings)
     history = ReportFolder(spark, output_dir, LATEST_PERIOD).history.read()
-    return history.withColumns({"period": F.lit(period).cast("string"), **_snapshot_sizes(written)})
+    return history.withColumns({"period": F.lit(period).cast("string"), **written.snapshot_sizes()})

@@ -8,13 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import product_status, store_id_exists
+from tillwatch.functions.names import column_named, free_names
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.core.roster import prepare_roster
 from tillwatch.plans.core.window import day_columns, merchant_windows, with_activity
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
+from tillwatch.sources.schemas import ROSTER
 from tillwatch.sources.tables import Tables
 
 
+def _activity_columns(settings: Settings) -> list[str]:
+    return ["url_id", *day_columns(settings), "no_active_day", "avg_trx", "status"]
+
+
+def summary_columns(settings: Settings) -> list[str]:
+    """The summary's columns for a roster with exactly the declared ones."""
+    as_typed = [name for name in ROSTER.names if name not in ("url_id", "onboard_date")]
+    derived = ["onboard_month", "acc_date", "status_product", "store_id_exists"]
+    return [*_activity_columns(settings), *as_typed, *derived]
+
+
 def labelled_entries(roster: DataFrame, settings: Settings) -> DataFrame:
     """The entries that name a merchant, with the labels that do not depend on sales."""
     return prepare_roster(roster.where(F.col("url_id").isNotNull())).withColumns(
@@ -28,11 +41,20 @@ def labelled_entries(roster: DataFrame, settings: Settings) -> DataFrame:
 def score_entries(
     roster: DataFrame, windows: DataFrame, settings: Settings, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Put its merchant's pivoted window and status before each entry. Repeated entries stay."""
+    """Put its merchant's pivoted window and status before each entry. Repeated entries stay.
+
+    Undeclared roster columns come last, with a number added to any name that the summary uses.
+    """
+    declared = [name for name in roster.columns if name.lower() in (*ROSTER.names, *scope)]
+    names = free_names((n for n in roster.columns if n not in declared), summary_columns(settings))
+    if names:
+        # Packed together, they cannot be mistaken for a column of the steps in between.
+        further = F.struct(*(column_named(old).alias(new) for old, new in names.items()))
+        roster = roster.select(*declared, further.alias("further"))
     entries = labelled_entries(roster, settings)
     scored = with_activity(lookup(entries, windows, [*scope, "url_id"]), settings)
-    activity = [*day_columns(settings), "no_active_day", "avg_trx", "status"]
-    return scored.select("url_id", *activity, *entries.drop("url_id").columns)
+    columns = [*_activity_columns(settings), *entries.drop("url_id", "further").columns]
+    return scored.select(*columns, *(["further.*"] if names else []))
 
 
 def build_merchant_summary(
@@ -54,7 +76,7 @@ def merchant_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """A scorecard per roster entry: sales per day, low days, mean sales and activity labels."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).for_reports
     return build_merchant_summary(tables.roster, tables.sales, tables.stores, settings)
 
 

@@ -1,9 +1,20 @@
 """What the stored tables hold after each job, in plain DuckDB SQL, which the tests compare with."""
 
-from tillwatch.plans.core.definitions import MERCHANTS, NOT_BLANK, SCORECARDS, days
-from tillwatch.plans.reports.definitions import ACQUISITION_EXTRACT_SQL
+from tillwatch.plans.core.definitions import (
+    MERCHANTS,
+    NOT_BLANK,
+    SCORECARDS,
+    activity_matrix,
+    daily_rows,
+    days,
+)
+from tillwatch.plans.reports.definitions import (
+    ACQUISITION_EXTRACT_SQL,
+    labelled_entries,
+    report_rows,
+)
 from tillwatch.plans.upkeep.roster_merge import EDITABLE
-from tillwatch.sources.schemas import ROSTER
+from tillwatch.sources.schemas import ROSTER, ROSTER_HEADERS
 
 
 def _cell(header: str) -> str:
@@ -42,6 +53,25 @@ SELECT sheet_id, row_no, period, {_number("store_text")} AS store_id, url_id, pa
 FROM picked
 """
 
+_OTHER_CELLS = ", ".join(
+    f"{_cell(ROSTER_HEADERS[name])} AS {name}"
+    for name in "invoice_no billing_no data_channel note expire_date activated_date".split()
+)
+PUBLISH_FROM_WORKSHEETS_SQL = f"""
+WITH usable AS (
+    SELECT judged.*, {_OTHER_CELLS}, {_cell("Desk")} AS desk
+    FROM ({ROSTER_SHEET_INGEST_SQL}) judged
+    JOIN roster_sheets sheet USING (sheet_id, row_no)
+    JOIN roster_sheets head ON head.sheet_id = sheet.sheet_id AND head.row_no = 1
+    WHERE verdict = 'ok'
+),
+summary AS (
+    FROM ({activity_matrix(daily_rows("usable"))})
+    JOIN ({labelled_entries("usable", "sheet_id, row_no, desk, ")}) USING (url_id)
+)
+SELECT sheet_id, row_no, * EXCLUDE (sheet_id, row_no, desk), desk FROM summary
+"""
+
 SALES_INCREMENTAL_LOAD_SQL = """
 SELECT CASE WHEN loaded_at < TIMESTAMP '2024-01-22' THEN 1
             WHEN loaded_at < TIMESTAMP '2024-01-29' THEN 2
@@ -83,6 +113,25 @@ UNION ALL BY NAME
 SELECT *, 'inserted' AS merge_action FROM winners ANTI JOIN roster USING (url_id)
 """
 
+
+def _night(run_date: str) -> str:
+    """One night's report, built afresh from the inputs and all that was logged through that day."""
+    return f"""
+    (WITH edits AS (FROM roster_edits WHERE CAST(edited_at AS DATE) <= DATE '{run_date}'),
+     changes AS (FROM sales_changes WHERE CAST(changed_at AS DATE) <= DATE '{run_date}'),
+     edited AS ({ROSTER_EDITS_UPSERT_SQL.replace("roster_edits", "edits")}),
+     merged AS ({SALES_CHANGES_MERGE_SQL.replace("sales_changes", "changes")}),
+     daily AS ({daily_rows("edited", "merged", run_date)})
+     SELECT *, (SELECT count(*) FROM daily) AS daily_rows,
+            (SELECT count(url_id) FROM edited) AS summary_rows,
+            (SELECT CAST(sum(trx_count) AS BIGINT) FROM daily) AS daily_trx
+     FROM ({report_rows("edited", "merged", run_date)}))"""
+
+
+NIGHTLY_UPDATE_AND_PUBLISH_SQL = " UNION ALL ".join(
+    map(_night, ["2024-02-05", "2024-02-06", "2024-02-11"])
+)
+
 _FILLED = ", ".join(f"coalesce(roster.{name}, acquired.{name}) AS {name}" for name in ROSTER.names)
 _ANY_FILLED = " OR ".join(
     f"roster.{name} IS NULL AND acquired.{name} IS NOT NULL" for name in ROSTER.names

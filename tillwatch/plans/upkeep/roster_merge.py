@@ -82,17 +82,22 @@ def _with_inserted(listed: DataFrame, added: DataFrame, columns: list[str]) -> D
     return kept.unionByName(inserted, allowMissingColumns=True)
 
 
-def _current_roster(table: SnapshotTable, tables: Tables) -> DataFrame:
+def current_roster(table: SnapshotTable, tables: Tables) -> DataFrame:
     """The stored roster, or the input roster while none is stored."""
     roster = tables.roster if table.latest_version() is None else table.read()
     return roster.select(schemas.ROSTER.names)
 
 
+def quarantine_edits(edits: DataFrame, folder: str) -> None:
+    """Replace the list of edits that name no merchant."""
+    write_snapshot(edits.where(F.col("url_id").isNull()).distinct(), f"{folder}/quarantined_edits")
+
+
 def upsert_roster_edits(tables: Tables, folder: str) -> DataFrame:
     """Apply the edit log to the roster in ``folder``; edits that name no merchant are set aside."""
     table, edits = stored_roster(tables.spark, folder), tables.roster_edits
-    edited = apply_edits(_current_roster(table, tables), winning_edits(edits))
-    write_snapshot(edits.where(F.col("url_id").isNull()).distinct(), f"{folder}/quarantined_edits")
+    edited = apply_edits(current_roster(table, tables), winning_edits(edits))
+    quarantine_edits(edits, folder)
     table.write(edited)
     return table.read()
 
@@ -101,7 +106,7 @@ def merge_acquisitions(tables: Tables, folder: str, end_date: date) -> DataFrame
     """Merge the merchants acquired in the three months up to ``end_date`` into the roster."""
     table = stored_roster(tables.spark, folder)
     acquired = new_merchant_roster(tables.payments, tables.stores, end_date)
-    table.write(add_acquisitions(_current_roster(table, tables), acquired))
+    table.write(add_acquisitions(current_roster(table, tables), acquired))
     return table.read()
 
 

@@ -1,23 +1,60 @@
-"""Turn the support team's worksheets into a typed roster table and a quarantine."""
+"""Turn the support team's worksheets into a typed roster and a quarantine, and report on it."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.plans.reports.publish import Publication, ReportFolder, RowsWritten
+from tillwatch.plans.reports.summary import summary_columns
+from tillwatch.settings import DEFAULT_SETTINGS, Settings
+from tillwatch.sources.schemas import REPORT_COLUMNS
 from tillwatch.sources.sinks import Screened, write_screened
 from tillwatch.sources.tables import Tables
-from tillwatch.sources.worksheets import USABLE, parse_worksheets
+from tillwatch.sources.worksheets import USABLE, extra_columns, parse_worksheets
 from tillwatch.sources.workspace import new_folder
 
 
-def ingest_worksheets(sheets: DataFrame, output_dir: str) -> Screened:
+def ingest_worksheets(
+    sheets: DataFrame, output_dir: str, extras: Mapping[str, str] | None = None
+) -> Screened:
     """Store the usable rows as a roster, and the others with their verdict and raw cells."""
     rejected = F.col("verdict") != USABLE
-    parsed = parse_worksheets(sheets).withColumn("cells", F.when(rejected, F.col("cells")))
+    parsed = parse_worksheets(sheets, extras).withColumn("cells", F.when(rejected, F.col("cells")))
     return write_screened(parsed, rejected, f"{output_dir}/ingested_sheets")
 
 
+def publish_worksheets(
+    tables: Tables, output_dir: str, settings: Settings, replace_history: bool = False
+) -> tuple[dict[str, str], RowsWritten]:
+    """Ingest the worksheets and publish the three tables for their usable rows.
+
+    The summary also has each entry's ``sheet_id`` and ``row_no`` and every further column of any
+    sheet. Returns those columns' names by header, and the rows written.
+    """
+    inputs = tables.for_reports
+    sheets, sales, stores = inputs.roster_sheets, inputs.sales, inputs.stores
+    extras = extra_columns(sheets)
+    roster = ingest_worksheets(sheets, output_dir, extras).accepted.drop("verdict", "cells")
+    ingested = Tables(tables.spark, roster=roster, sales_daily=sales, stores=stores)
+    folder = ReportFolder(tables.spark, output_dir)
+    return extras, Publication(ingested, folder, settings, replace_history=replace_history).run()
+
+
+def publish_from_worksheets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Publish straight from the worksheets, and show the summary with each entry's support desk."""
+    inputs, output_dir = Tables(spark, data_dir).for_reports, new_folder(spark, "reports")
+    bare = {name: inputs.read(name).select(REPORT_COLUMNS[name]) for name in ("sales_daily", "stores")}
+    extras, _ = publish_worksheets(Tables(spark, data_dir, **bare), output_dir, settings)
+    desk = F.col(extras["Desk"]) if "Desk" in extras else F.lit(None).cast("string")
+    summary = ReportFolder(spark, output_dir).read_summary()
+    return summary.select("sheet_id", "row_no", *summary_columns(settings), desk.alias("desk"))
+
+
 def roster_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the worksheets and show each row's report columns with its verdict."""
     stored = ingest_worksheets(Tables(spark, data_dir).roster_sheets, new_folder(spark, "sheets"))

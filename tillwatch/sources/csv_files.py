@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillwatch.functions.names import column_named
 from tillwatch.functions.text import parse_whole_number
+from tillwatch.operators.joins import lookup
 from tillwatch.sources.schemas import ROSTER_HEADERS, ROSTER_NUMBERS
+from tillwatch.sources.workspace import materialize
 
 # Spark's defaults would trim cells, and treat backslashes and NUL characters as escapes.
 _DIALECT = {
@@ -25,6 +28,17 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", emptyValue="").csv(folder)
 
 
+def sorted_for_export(rows: DataFrame) -> DataFrame:
+    """Rows in ascending order of all columns, through partitions that become files in name order.
+
+    The source partition breaks ties, so that even a very common row is spread over several files.
+    """
+    names = [f"column_{number}" for number in range(len(rows.columns))]
+    ties_broken = rows.toDF(*names).withColumn("source", F.spark_partition_id())
+    ordered = ties_broken.repartitionByRange(*names, "source").sortWithinPartitions(*names)
+    return ordered.drop("source").toDF(*rows.columns)
+
+
 def write_roster_csv(roster: DataFrame, folder: str) -> None:
     """Export a roster under its spreadsheet headers."""
     headed = (F.col(name).alias(header) for name, header in ROSTER_HEADERS.items())
@@ -54,16 +68,31 @@ def read_roster_csv(spark: SparkSession, path: str, line_end: str = "\n") -> Dat
 
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """A single-file export as (``row_no``, ``column_no``, ``header``, ``cell``), counted from 1."""
+    """An export as (``row_no``, ``column_no``, ``header``, ``cell``), both numbers from 1.
+
+    Records are counted through the files in name order.
+    """
     sheet = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n").csv(folder)
-    cells = [
-        F.struct(
-            F.lit(column_no).alias("column_no"),
-            F.lit(header).alias("header"),
-            F.coalesce(sheet[column_no - 1], F.lit("")).alias("cell"),
+    # A multi-line file is never split, so these ids count its records in file order.
+    records = sheet.select(
+        F.col("_metadata.file_name").alias("file"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.array(*map(column_named, sheet.columns)).alias("cells"),
+    )
+    records = materialize(records, "records")
+    in_name_order = Window.orderBy("file")
+    files = (
+        records.groupBy("file")
+        .agg(F.count("*").alias("records"), F.max("serial").alias("last_serial"))
+        .select("file", (F.sum("records").over(in_name_order) - F.col("last_serial")).alias("shift"))
+    )
+    return (
+        lookup(records, files, "file")
+        .select((F.col("serial") + F.col("shift")).alias("row_no"), F.posexplode("cells"))
+        .select(
+            "row_no",
+            (F.col("pos") + 1).alias("column_no"),
+            F.lit(sheet.columns)[F.col("pos")].alias("header"),
+            F.coalesce("col", F.lit("")).alias("cell"),
         )
-        for column_no, header in enumerate(sheet.columns, start=1)
-    ]
-    # A multi-line file is one partition, in which these ids count the records in file order.
-    numbered = sheet.withColumn("row_no", F.monotonically_increasing_id() + 1)
-    return numbered.select("row_no", F.inline(F.array(*cells)))
+    )

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DateRange
 from tillwatch.sources import schemas
+from tillwatch.sources.tables import require_columns
 
 CONFIG_PREFIX = "spark.tillwatch.database."
 
@@ -21,7 +21,7 @@ class Database:
     Attributes:
         url: The JDBC URL.
         sales_table: A table or view with the columns of ``schemas.SALES``, or an aliased subquery
-            that renames a table's columns to those.
+            that renames a table's columns to those. Only the ones that the reports use are needed.
         stores_table: The same for ``schemas.STORES``.
         connections: How many connections read in parallel, each a range of ids.
         properties: Further JDBC options, such as ``user`` and ``password``.
@@ -54,27 +54,31 @@ class Database:
     def read_paid_sales(self, spark: SparkSession, days: DateRange) -> DataFrame:
         """The paid rows of ``days``. The database filters, so no other row leaves it."""
         wanted = f"is_paid = 1 AND trx_date BETWEEN '{days.first}' AND '{days.last}'"
-        return self._read(spark, f"{self.sales_table} WHERE {wanted}", schemas.SALES, "recap_id")
+        return self._read(spark, "sales_daily", self.sales_table, wanted)
 
     def read_stores(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.stores_table, schemas.STORES, "store_id")
+        return self._read(spark, "stores", self.stores_table)
 
-    def _read(self, spark: SparkSession, source: str, schema: StructType, key: str) -> DataFrame:
-        """Read in ranges of ``key`` that are cut from the wanted rows' own bounds.
+    def _read(self, spark: SparkSession, kind: str, table: str, wanted: str = "1 = 1") -> DataFrame:
+        """Read in ranges of row ids, else of store ids, cut from the wanted rows' own bounds.
 
         Cut from the whole table's, they would put all recent rows on the last connection. The outer
         ranges are open, so a row that arrives after the bounds were taken is not lost.
         """
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        offered = spark.read.jdbc(self.url, table, properties=properties).columns
+        require_columns(offered, schemas.REPORT_COLUMNS[kind], table)
+        fields = [f for f in schemas.BY_TABLE[kind] if f.name in map(str.lower, offered)]
+        source, key = f"{table} WHERE {wanted}", fields[0].name
         bounds = f"(SELECT MIN({key}) AS first_id, MAX({key}) AS last_id FROM {source}) bounds"
         first_id, last_id = spark.read.jdbc(self.url, bounds, properties=properties).first()
         rows = spark.read.jdbc(
             self.url,
-            f"(SELECT {', '.join(schema.names)} FROM {source}) wanted",
+            f"(SELECT {', '.join(field.name for field in fields)} FROM {source}) wanted",
             column=key,
             lowerBound=first_id or 0,
             upperBound=last_id or 0,
             numPartitions=self.connections,
             properties=properties,
         )
-        return rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in schema))
+        return rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in fields))

@@ -104,6 +104,8 @@ SALES_CHANGES = _table(
     changed_at=TimestampNTZType(),
 )
 
+ONBOARDING_TRIAL = _table(store_id=LongType(), arm=StringType(), trx_count=LongType())
+
 BY_TABLE = {
     "roster": ROSTER,
     "sales_daily": SALES,
@@ -112,4 +114,12 @@ BY_TABLE = {
     "roster_sheets": ROSTER_SHEETS,
     "roster_edits": ROSTER_EDITS,
     "sales_changes": SALES_CHANGES,
+    "onboarding_trial": ONBOARDING_TRIAL,
+}
+
+# The columns without which the three published tables cannot be made.
+REPORT_COLUMNS = {
+    "roster": ["store_id", "url_id", "payment_date", "product_count", "onboard_date"],
+    "sales_daily": ["store_id", "trx_date", "is_paid", "trx_count"],
+    "stores": ["store_id", "url_id"],
 }

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange
@@ -15,10 +16,46 @@ from tillwatch.sources.workspace import cached
 _HISTORY_WRITERS = 8
 
 
+class RowCount:
+    """Counts rows as they pass into a write, which saves a second job."""
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, F.count("*").alias("rows"))
+
+    @property
+    def value(self) -> int:
+        return self._observation.get["rows"]
+
+
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, old columns included, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table at ``path``, old columns included, and return it as stored.
+
+    A replacement is written beside the table and takes its place only when complete, so a failed
+    write leaves the old rows readable. Those move to a folder under ``<path>_replaced``.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if filesystem.exists(spark, path):
+        beside = f"{path}_replaced/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{beside}/new")
+        filesystem.rename(spark, path, f"{beside}/old")
+        try:
+            filesystem.rename(spark, f"{beside}/new", path)
+        except Exception:
+            filesystem.rename(spark, f"{beside}/old", path)
+            raise
+    else:
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_counted_snapshot(rows: DataFrame, path: str) -> int:
+    """``write_snapshot``, returning the number of rows."""
+    count = RowCount()
+    write_snapshot(count.watch(rows), path)
+    return count.value
 
 
 @dataclass(frozen=True)
@@ -63,29 +100,31 @@ class DatedHistory:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.select(self.date_column, *rows.drop(self.date_column).columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and leave the earlier ones untouched, also those of the same date."""
-        self._write(rows, "append")
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and say how many. Earlier ones stay untouched, also those of the same date."""
+        return self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, dates: DateRange) -> None:
-        """Make ``rows`` the only rows of these dates. Other dates stay as they are."""
+    def replace(self, rows: DataFrame, dates: DateRange) -> int:
+        """Make ``rows`` the only rows of these dates, and say how many. Other dates stay."""
         rows = rows.where(dates.holds(self.date_column))
         partitions = set(filesystem.list_names(self.spark, self.path))
         old_dates = {day for day in dates if f"{self.date_column}={day}" in partitions}
         if not old_dates:
-            self._write(rows, "overwrite")
-            return
+            return self._write(rows, "overwrite")
 
         with cached(rows):
             new_dates = {day for (day,) in rows.select(self.date_column).distinct().collect()}
-            self._write(rows, "overwrite")
+            written = self._write(rows, "overwrite")
         # A dynamic overwrite passes over the dates that no longer have any row.
         nothing = rows.drop(self.date_column).where(F.lit(False))
         for day in sorted(old_dates - new_dates):
-            write_snapshot(nothing, f"{self.path}/{self.date_column}={day}")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.date_column}={day}")
+        return written
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> int:
         # One file per date. The fixed task count keeps a backfill's many small files parallel.
-        by_date = rows.repartition(_HISTORY_WRITERS, self.date_column)
+        count = RowCount()
+        by_date = count.watch(rows.repartition(_HISTORY_WRITERS, self.date_column))
         writer = by_date.write.partitionBy(self.date_column).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return count.value

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,6 @@ def require_columns(found: Iterable[str], required: Iterable[str], source: str)
         raise MissingColumnsError(f"{source} lacks the required columns {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema.
-
-    Spark would fill a missing column with nulls, which makes every merchant look inactive, so the
-    stored columns are checked first.
-    """
-    require_columns(spark.read.parquet(path).columns, schema.names, path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_parts(
     spark: SparkSession, base: str, parts: Sequence[str], schema: StructType
 ) -> DataFrame:
@@ -73,15 +64,31 @@ class Tables:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    @cached_property
+    def for_reports(self) -> Tables:
+        """The same inputs as the published tables take them, which ``ReportInputs`` describes."""
+        return ReportInputs(self.spark, self.data_dir, **self._sources)
+
+    def require(self, table: str, columns: Iterable[str]) -> StructType:
+        """Check that a table has these columns, and return all that it has.
+
+        Spark would fill a missing column with nulls, which makes every merchant look inactive.
+        """
+        source = self._source(table)
+        is_path = isinstance(source, str)
+        found = (self.spark.read.parquet(source) if is_path else source).schema
+        require_columns(found.names, columns, source if is_path else table)
+        return found
+
     def _open(self, table: str) -> DataFrame:
-        schema = schemas.BY_TABLE[table]
-        source = self._sources.get(table)
-        if isinstance(source, DataFrame):
-            require_columns(source.columns, schema.names, table)
-            return source
-        if source is None and self.data_dir is None:
+        schema, source = schemas.BY_TABLE[table], self._source(table)
+        self.require(table, schema.names)
+        return self.spark.read.schema(schema).parquet(source) if isinstance(source, str) else source
+
+    def _source(self, table: str) -> str | DataFrame:
+        if table not in self._sources and self.data_dir is None:
             raise ValueError(f"no location is given for the {table} table")
-        return read_table(self.spark, source or f"{self.data_dir}/{table}.parquet", schema)
+        return self._sources.get(table, f"{self.data_dir}/{table}.parquet")
 
     @property
     def roster(self) -> DataFrame:
@@ -117,3 +124,24 @@ class Tables:
     def sales_changes(self) -> DataFrame:
         """The change log of the sales table."""
         return self.read("sales_changes")
+
+    @property
+    def onboarding_trial(self) -> DataFrame:
+        """The arm and outcome of each store in the randomised trial."""
+        return self.read("onboarding_trial")
+
+
+class ReportInputs(Tables):
+    """Inputs that need to hold only the columns that the reports use.
+
+    Other declared columns are null where they are missing, and undeclared ones are kept.
+    """
+
+    def _open(self, table: str) -> DataFrame:
+        schema, source = schemas.BY_TABLE[table], self._source(table)
+        found = self.require(table, schemas.REPORT_COLUMNS.get(table, schema.names))
+        if isinstance(source, str):
+            undeclared = (field for field in found if field.name.lower() not in schema.names)
+            return self.spark.read.schema(StructType([*schema, *undeclared])).parquet(source)
+        missing = (field for field in schema if field.name not in map(str.lower, found.names))
+        return source.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})

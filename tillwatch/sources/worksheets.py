@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import first_match
+from tillwatch.functions.names import free_names
 from tillwatch.functions.text import blank_to_null, parse_whole_number
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.schemas import ROSTER_HEADERS, ROSTER_NUMBERS
+from tillwatch.sources.schemas import REPORT_COLUMNS, ROSTER_HEADERS, ROSTER_NUMBERS
 
 USABLE = "ok"
+# More different headers than this mean that some first rows are no headers at all.
+MAX_EXTRA_COLUMNS = 2_000
 
 _HEADER_ROW = 1
-_REQUIRED = ["store_id", "url_id", "payment_date", "product_count", "onboard_date"]
+_PARSED = ["sheet_id", "row_no", *ROSTER_HEADERS, "verdict", "cells"]
 _MAX_DIGITS = 18
 
 
-def parse_worksheets(sheets: DataFrame) -> DataFrame:
+def extra_columns(sheets: DataFrame) -> dict[str, str]:
+    """Each header of any sheet beyond the roster's own, with a column name that is still free."""
+    headers = sheets.where(F.col("row_no") == _HEADER_ROW).select(F.explode("cells").alias("header"))
+    is_extra = ~blank_to_null(F.col("header")).isin(*ROSTER_HEADERS.values())
+    found = headers.where(is_extra).distinct().orderBy("header").take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the sheets have more than {MAX_EXTRA_COLUMNS} different headers")
+    return free_names((row.header for row in found), _PARSED)
+
+
+def parse_worksheets(sheets: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
     """Each non-blank data row with its raw ``cells``, the roster's columns and a ``verdict``.
 
     A column takes the cell under the first header of its name, and is filled whatever the verdict:
@@ -26,31 +41,38 @@ def parse_worksheets(sheets: DataFrame) -> DataFrame:
     * ``repeated_header``: the header row was pasted again.
     * ``bad_number``: a store id or product count is given but is no whole number.
     * ``ok``: the row can be used.
+
+    ``extras`` names further text columns by their headers.
     """
-    indexes = F.struct(
-        *(
-            (F.array_position("cells", header) - 1).cast("int").alias(name)
-            for name, header in ROSTER_HEADERS.items()
-        )
-    )
+
+    def index_of(header: str) -> Column:
+        return (F.array_position("cells", header) - 1).cast("int")
+
+    def cell_at(index: Column) -> Column:
+        return blank_to_null(F.get("cells", index))
+
+    extras = extras or {}
     layouts = sheets.where(F.col("row_no") == _HEADER_ROW).select(
-        "sheet_id", indexes.alias("index")
+        "sheet_id",
+        F.struct(*(index_of(h).alias(name) for name, h in ROSTER_HEADERS.items())).alias("index"),
+        F.array(*map(index_of, extras)).cast("array<int>").alias("extra_index"),
     )
     has_content = F.exists("cells", lambda cell: blank_to_null(cell).isNotNull())
     rows = lookup(sheets.where((F.col("row_no") != _HEADER_ROW) & has_content), layouts, "sheet_id")
 
-    text = {name: blank_to_null(F.get("cells", F.col("index")[name])) for name in ROSTER_HEADERS}
+    text = {name: cell_at(F.col("index")[name]) for name in ROSTER_HEADERS}
     numbers = {name: parse_whole_number(F.col(name), _MAX_DIGITS) for name in ROSTER_NUMBERS}
+    further = [cell_at(F.col("extra_index")[n]).alias(name) for n, name in enumerate(extras.values())]
     return (
         rows.withColumns(text)
         .withColumn("verdict", _verdict(numbers))
         .withColumns(numbers)
-        .select("sheet_id", "row_no", *ROSTER_HEADERS, "verdict", "cells")
+        .select(*_PARSED, *further)
     )
 
 
 def _verdict(numbers: dict[str, Column]) -> Column:
-    lowest_index = F.least(*(F.col("index")[name] for name in _REQUIRED))
+    lowest_index = F.least(*(F.col("index")[name] for name in REPORT_COLUMNS["roster"]))
     unreadable = [F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()]
     return first_match(
         {
