@@ -100,6 +100,10 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - began < 5
 
 
+def test_millions_of_digit_groups_do_not_exhaust_the_matcher():
+    assert found_in(f"{'1 ' * 4_000_000}or {CARD}") == [("card", CARD)]
+
+
 def test_masking_merges_overlaps_and_keeps_all_else(spark):
     docs = documents(spark, [(1, "😀 a@1.2.3.4, +49 30 5550100!"), (2, None), (None, "")])
     masked = mask_personal_data(docs)

@@ -33,7 +33,6 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>
 _EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
 _DIGITS = "0123456789"
 _WORD = regex.compile(r"\p{L}+")
-_NOT_DIGIT = regex.compile(r"[^0-9]+")
 
 # Words that suggest that a nearby number or address belongs to nobody.
 _DOUBTING_WORDS = frozenset(
@@ -63,12 +62,12 @@ def passes_mod_97(iban: str) -> bool:
 
 
 def _is_card(found: str, fewest: int, most: int) -> bool:
-    digits = _NOT_DIGIT.sub("", found)
+    digits = found.replace(" ", "").replace("-", "")
     return fewest <= len(digits) <= most and passes_luhn(digits)
 
 
 def _is_phone(found: str) -> bool:
-    return 8 <= len(_NOT_DIGIT.sub("", found)) <= 15
+    return 8 <= sum(map(found.count, _DIGITS)) <= 15
 
 
 def _is_ipv4(found: str) -> bool:
@@ -123,12 +122,20 @@ class Detector:
         return round(min(1.0, self.score + CONTEXT_WEIGHT * evidence), 2)
 
 
+def _chain(link: str, joint: str) -> str:
+    """What ``link(joint?link)*`` matches for two character classes, without memory for each link."""
+    return rf"(?=[{link}])[{link}{joint}]*?[{link}](?![{joint}]?[{link}])"
+
+
+_DIGIT_GROUPS = regex.compile(r"[0-9][ -]?" + _chain("0-9", r" \-"))
+_DOMAIN = r"[A-Za-z0-9-]++\." + _chain(r"A-Za-z0-9\-", ".")
+
 # (*SKIP) resumes after a run that led nowhere, instead of trying each of its characters as a start.
 DETECTORS = (
     Detector(
         kind="email",
         cues="@",
-        pattern=regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+        pattern=regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@" + _DOMAIN),
         confirm=bool,
         score=0.8,
         context="contact correo courriel email kontakt mail write",
@@ -144,7 +151,7 @@ DETECTORS = (
     Detector(
         kind="card",
         cues=_DIGITS,
-        pattern=regex.compile(r"[0-9](?:[\x20-]?[0-9])++"),
+        pattern=_DIGIT_GROUPS,
         confirm=partial(_is_card, fewest=16, most=19),
         score=0.7,
         context=_CARD_WORDS,
@@ -168,7 +175,7 @@ DETECTORS = (
     Detector(
         kind="short_card",
         cues=_DIGITS,
-        pattern=regex.compile(r"[0-9](?:[\x20-]?[0-9])++"),
+        pattern=_DIGIT_GROUPS,
         confirm=partial(_is_card, fewest=13, most=15),
         score=0.4,
         context=_CARD_WORDS,
