@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,20 @@ from tillwatch.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 1_024
 END_OF_DOCUMENT = 2
+# The least share of a sequence that each of the two exchanged pieces must have. Short pieces are
+# usually better spent on the gaps that nothing else fits, but that depends on the corpus.
+EXCHANGE_SHARES = (1 / 6, 0, 1 / 4)
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "offset")
 
 
+class Filling(NamedTuple):
+    """The number of pieces of each length in a sequence, and how many sequences get the same."""
+
+    pieces: Counter
+    times: int
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer: ByteBpe,
@@ -113,24 +124,30 @@ def pack_sequences(
     )
 
 
-def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Each filling of a sequence, as pieces by length, and how many sequences in a row get it.
+def best_two_fit(counts: Mapping[int, int], capacity: int) -> list[Filling]:
+    """The fillings for so many pieces of each length, under the exchange rule that does best.
 
     A filling is repeated until one of its lengths runs short, so the number of fillings depends on
     the capacity and not on the number of pieces.
     """
     if any(length is None or not 1 <= length <= capacity for length in counts):
         raise ValueError(f"every length must lie between 1 and {capacity}")
+    plans = (list(_fillings(counts, capacity, capacity * share)) for share in EXCHANGE_SHARES)
+    return min(plans, key=lambda plan: sum(filling.times for filling in plan))
+
+
+def _fillings(counts: Mapping[int, int], capacity: int, least_exchanged: float) -> Iterator[Filling]:
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(counts)] = list(counts.values())
+    exchangeable = np.arange(capacity + 1) >= least_exchanged
     while unpacked.any():
-        filling = _fill_one(unpacked.copy(), capacity)
-        times = min(int(unpacked[length]) // used for length, used in filling.items())
-        unpacked[list(filling)] -= times * np.array(list(filling.values()))
-        yield filling, times
+        pieces = _fill_one(unpacked.copy(), capacity, exchangeable)
+        times = min(int(unpacked[length]) // used for length, used in pieces.items())
+        unpacked[list(pieces)] -= times * np.array(list(pieces.values()))
+        yield Filling(pieces, times)
 
 
-def _fill_one(unpacked: np.ndarray, capacity: int) -> Counter:
+def _fill_one(unpacked: np.ndarray, capacity: int, exchangeable: np.ndarray) -> Counter:
     filling, gap = Counter(), capacity
     while len(fitting := np.flatnonzero(unpacked[: gap + 1])):
         length = int(fitting[-1])
@@ -139,15 +156,14 @@ def _fill_one(unpacked: np.ndarray, capacity: int) -> Counter:
         gap -= filling[length] * length
     if gap and filling.total() > 1:
         shortest = min(filling)
-        pair = _tightest_pair(unpacked, shortest + gap)
+        pair = _tightest_pair(unpacked * exchangeable, shortest + gap)
         if sum(pair) > shortest:
             return filling - Counter([shortest]) + Counter(pair)
     return filling
 
 
 def _tightest_pair(unpacked: np.ndarray, room: int) -> tuple[int, ...]:
-    """The two lengths that fill most of the room; of such pairs the most even, which spares the
-    short pieces that later gaps need. Empty if no two fit."""
+    """The two lengths that fill most of the room, the most even of such pairs; or none."""
     best: tuple[int, ...] = ()
     lengths = np.flatnonzero(unpacked[:room]).tolist()
     low, high = 0, len(lengths) - 1
@@ -161,7 +177,7 @@ def _tightest_pair(unpacked: np.ndarray, room: int) -> tuple[int, ...]:
     return best
 
 
-def _slots(fillings: Iterator[tuple[Counter, int]]) -> pa.Table:
+def _slots(fillings: list[Filling]) -> pa.Table:
     """For each length in each filling: the ranks of the pieces that go there, and their places."""
     rows, dealt, sequence = [], Counter(), 0
     for filling, times in fillings:
