@@ -175,7 +175,7 @@ def _flips_to_codewords(radius: int) -> Column:
 
 def _crowded_anchors(fingerprints: DataFrame, max_distance: int, tile_residents: int) -> DataFrame:
     """The anchors that need several tiles, with the ``rows`` and ``columns`` of their grids."""
-    sample = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(CROWD_SAMPLING)) == 0)
+    sample = fingerprints.sample(1 / CROWD_SAMPLING, seed=0)
     share = CROWD_SAMPLING / tile_residents
     rows = F.ceil(F.count_if("resident") * share)
     columns = F.ceil(F.count("*") * share / VISITORS_PER_RESIDENT)

@@ -41,7 +41,7 @@ MAX_CROWDED = 2**18
 # A suffix array is built for the minimizers at hand once they hold this many bytes.
 SHARE_BYTES = 2**17
 
-_SEGMENTS_AT_ONCE = 2**16
+_BATCH_BYTES = 2**24
 _SEGMENTS = "array<struct<minimizer: bigint, run: bigint, recurs: boolean>>"
 _REMAINDER = "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
@@ -81,8 +81,8 @@ def remove_repeats(
 
 def _cutter_for(texts: DataFrame, window: int, crowd_segments: int) -> Cutter:
     """A cutter that knows the crowded minimizers, level by level until there are none."""
-    sample = texts.where(F.pmod(F.hash("row_key"), F.lit(CROWD_SAMPLING)) == 0).select("data")
-    sample, cutter = materialize(sample, "crowd-sample"), Cutter(window)
+    sample = materialize(texts.select("data").sample(1 / CROWD_SAMPLING, seed=0), "crowd-sample")
+    cutter = Cutter(window)
     for _ in LEVELS[1:]:
         variants = over_texts(
             partial(_variants, cutter=cutter),
@@ -178,7 +178,7 @@ def _shared_segments(batches: Iterator[pa.RecordBatch], cutter: Cutter) -> Itera
             for minimizer, run, _ in cutter.segments(data):
                 if run not in settled:
                     tally.add(minimizer, cutter.bytes_of(data, run), 1, key, run)
-            if len(tally.entries) >= _SEGMENTS_AT_ONCE:
+            if tally.n_bytes >= _BATCH_BYTES:
                 yield tally.as_batch(key_type)
                 tally = _Tally()
     if tally.entries:
