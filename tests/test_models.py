@@ -19,6 +19,7 @@ from tillwatch.plans.models.inactivity import inactivity_risk
 from tillwatch.plans.models.renewal import expiry_examples, renewal_propensity
 from tillwatch.plans.models.segments import SHARES, segment_stores, weekday_segments
 from tillwatch.plans.models.uplift import onboarding_uplift
+from tillwatch.plans.onboarding.trial import TRIAL_DAYS, trial_changes
 
 CLASSIFIERS = [
     (inactivity_risk, definitions.INACTIVITY_OUTCOMES_SQL, "risk", "went_inactive", 0.68),
@@ -184,6 +185,20 @@ def test_uplift_finds_a_planted_effect_and_not_the_ramp_up(spark, make_dir, leas
     assert gain.tolist() == pytest.approx([0.5, 0.0], abs=0.1)
 
 
+def test_uplift_agrees_with_the_randomised_trial(spark, large_dir):
+    tables = Tables(spark, large_dir)
+    trial = trial_changes(
+        tables.onboarding_trial, tables.roster, tables.sales, TRIAL_DAYS, DEFAULT_SETTINGS
+    )
+    rows = onboarding_uplift(spark, large_dir).join(trial, "store_id").toArrow().to_pandas()
+    # A few absurd counts would drown the trial's means.
+    rows["change"] = rows["change"].clip(-60, 60)
+    for _, third in rows.groupby(pd.qcut(rows["uplift"], 3, labels=False)):
+        means = third.groupby("arm")["change"].mean()
+        found = means["onboarded"] - means["waiting"]
+        assert third["uplift"].mean() == pytest.approx(found, rel=0.3, abs=0.6)
+
+
 def test_a_linear_model_survives_saving_and_has_a_fallback(spark, tmp_path):
     rows = frame(spark, "x int, fixed int, y double", [(x, 1, 3.0 * x - 2) for x in range(100)])
     model = fit_least_squares(rows, ["x", "fixed"], "y")

@@ -34,9 +34,10 @@ PAST_DAYS = 14
 OUTCOME_DAYS = 28
 # New stores find their level within about this many days.
 SETTLING_DAYS = 14
-# Few stores are onboarded, and mostly young ones, so the effect may vary with these features only,
-# and is expected to do so by about a tenth.
-EFFECT_FEATURES = ["age", "newness", "fortnight_orders", "products"]
+# Few stores are onboarded, so the effect may vary with these features only, and is expected to do
+# so by about a tenth. Onboarding raises a selling store's orders by some share, while all it can do
+# for a silent one is get it started, which grows unlikely with age.
+EFFECT_FEATURES = ["selling_products", "silent_age", "silent_newness", "silent_new_products"]
 EFFECT_VARIATION = 0.1
 
 
@@ -70,6 +71,7 @@ def _features() -> dict[str, Column]:
         "products": products,
         "age": age,
         "newness": newness,
+        "selling_products": (1 - silent) * products,
         "silent": silent,
         "silent_age": silent * age,
         "silent_newness": silent * newness,
