@@ -18,6 +18,7 @@ from tillwatch.llm.contamination import (
     drop_contaminated,
     find_leaks,
 )
+from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.hamming_index import HammingIndex
 from tillwatch.llm.queries import benchmark_decontamination
 
@@ -54,7 +55,8 @@ def test_the_query_matches_brute_force(spark, as_large, corpus):
 
 def test_changed_items_are_found_and_nothing_below_the_threshold():
     draw = random.Random(0)
-    items = [prose(number, draw.choice([5, 14, 23, 37, 44, 52, 59, 120, 300])) for number in range(60)]
+    lengths = [5, 14, 23, 37, 44, 52, 59, 120, 300]
+    items = [prose(number, draw.choice(lengths)) for number in range(60)]
     index = ItemIndex([(number, item.encode()) for number, item in enumerate(items)], DEFAULT_RULES)
     outcomes = Counter()
     for trial in range(900):
@@ -107,6 +109,6 @@ def test_leaks_are_located_and_dropped_in_any_number_of_passes(spark, words_per_
 
 
 def test_the_filter_searches_once_and_shuffles_nothing(spark, small_dir):
-    docs, items = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs, items = (read_corpus_table(spark, small_dir, t) for t in ("documents", "benchmark"))
     plan = plan_of(drop_contaminated(docs, items))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -14,6 +14,8 @@ from tillwatch.llm.licenses import CORE_NOTICES, NOTICES, Notice, NoticeSearch
 from tillwatch.llm.queries import license_scan
 
 SEARCH = NoticeSearch(NOTICES)
+# Made-up damage to a notice: where, how many characters go, and what comes in their place.
+CHANGES = st.tuples(st.integers(0, 60), st.integers(0, 1), st.sampled_from(["", "x", "é", " "]))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -30,7 +32,8 @@ def plain_scan(doc_id: int | None, text: str | None) -> tuple:
         if words[at : at + len(phrase)] == phrase
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -71,7 +74,7 @@ def test_a_span_points_into_the_original_text():
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     st.sampled_from(NOTICES),
-    st.lists(st.tuples(st.integers(0, 60), st.integers(0, 1), st.sampled_from(["", "x", "é", " "])), max_size=5),
+    st.lists(CHANGES, max_size=5),
     st.sampled_from(["{}", "see {} here", "a{}s"]),
 )
 def test_a_notice_is_found_exactly_if_it_is_within_its_edits(notice, changes, setting):

@@ -56,7 +56,8 @@ def test_anchors_find_exactly_the_pairs_within_the_distance(spark, max_distance)
     centres = [draw.getrandbits(64) - 2**63 for _ in range(600)]
     prints = {*centres, *(flipped(c, draw.sample(range(64), draw.randint(3, 5))) for c in centres)}
     found = link_fingerprints(frame(spark, "fingerprint bigint", zip(prints)), max_distance)
-    assert set(map(frozenset, found.collect())) == set(map(frozenset, all_links(prints, max_distance)))
+    expected = all_links(prints, max_distance)
+    assert set(map(frozenset, found.collect())) == set(map(frozenset, expected))
 
 
 def test_a_crowd_is_tiled_without_losing_a_connection_or_listing_its_pairs(spark):
@@ -79,9 +80,9 @@ def test_a_fingerprint_visits_code_words_within_radius_plus_threshold(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    text = prose("original", 3000)
-    rows = [(5, text), (5, text), (3, f"{text} more"), (None, text.title()), (9, prose("other", 50))]
-    docs = documents(spark, [*rows, (9, rows[-1][1]), (12, None), (11, " ")])
+    text, other = prose("original", 3000), prose("other", 50)
+    rows = [(5, text), (5, text), (3, f"{text} more"), (None, text.replace("a", "A")), (9, other)]
+    docs = documents(spark, [*rows, (9, other), (12, None), (11, " ")])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.where("doc_id is not null").collect()) == [3, 9, 11]
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 9, 11]

@@ -48,8 +48,9 @@ def test_sequences_hold_the_documents_whatever_the_plan(spark, configure, tokeni
         ids = np.frombuffer(row.ids, "<u4").tolist()
         for piece in row.pieces:
             restored[piece.doc_id][piece.start] = ids[piece.offset : piece.offset + piece.length]
-    joined = {i: [t for _, part in sorted(parts.items()) for t in part] for i, parts in restored.items()}
-    assert joined == {doc_id: [*plain_ids(text), 2] for doc_id, text in texts.items()}
+    for doc_id, text in texts.items():
+        joined = [token for _, part in sorted(restored[doc_id].items()) for token in part]
+        assert joined == [*plain_ids(text), 2]
 
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     again = pack_sequences(docs.repartition(7), tokenizer, capacity=32)

@@ -15,6 +15,7 @@ from tillwatch.llm.personal_data import CORE_KINDS, mask_personal_data, spans_in
 from tillwatch.llm.queries import personal_data_scan
 
 CARD = "4111111111111111"
+PARTS = [*"a_.@ -+()é😀1", "b.c", "@d.e", "25", "00", ".7.8", "+1234", CARD]
 
 
 def digits_of(found: str) -> list[int]:
@@ -60,7 +61,7 @@ def test_the_query_matches_brute_force(spark, corpus):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_.@ -+()é😀1", "b.c", "@d.e", "25", "00", ".7.8", "+1234", CARD])))
+@given(st.lists(st.sampled_from(PARTS)))
 def test_core_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in spans_in(text) if span.kind in CORE_KINDS] == plain_spans(text)

@@ -10,7 +10,7 @@ from tillwatch.sources.workspace import materialize
 
 @pytest.fixture(scope="module")
 def planted_dir(make_corpus, small_dir) -> str:
-    """The small data set with one made-up case for each filter, numbered from 1001 in their order."""
+    """The small data set with one made-up case for each filter, numbered from 1001."""
     rows = stored_rows(small_dir)
     labels = stored_rows(small_dir, "labels", ["doc_id", "quality"])
     items = stored_rows(small_dir, "benchmark", ["item_id", "text"])

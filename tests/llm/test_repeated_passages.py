@@ -34,13 +34,14 @@ def plain_removal(rows, window: int) -> Counter:
             if counts[found] > 1:
                 marks[at : at + window] = b"r" * window
         kept = b"".join(data[run.start() : run.end()] for run in re.finditer(b"k+", marks))
-        results[doc_id, len(data), tuple(run.span() for run in re.finditer(b"r+", marks)), kept] += 1
+        removed = tuple(run.span() for run in re.finditer(b"r+", marks))
+        results[doc_id, len(data), removed, kept] += 1
     return results
 
 
 def removal(spark, rows, window: int, **options) -> Counter:
     found = remove_repeats(documents(spark, rows), window, **options).collect()
-    return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found)
+    return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), r.kept) for r in found)
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -60,7 +61,8 @@ def test_the_query_matches_brute_force(spark, corpus):
 
 def test_the_length_is_exact_and_no_match_crosses_documents(spark):
     passage, other = (prose(seed, 100).encode("ascii", "ignore").decode() for seed in "ab")
-    rows = [(1, f"<{passage[:200]}>"), (2, passage[:200]), (3, f"[{other[:199]}]"), (4, other[:200])]
+    rows = [(1, f"<{passage[:200]}>"), (2, passage[:200])]
+    rows += [(3, f"[{other[:199]}]"), (4, other[:200])]
     rows += [(5, other[300:400]), (6, other[400:500]), (7, other[300:500])]
     rows += [(8, "ab" * 100 + "a"), (9, "xy" * 101)]
     found = removal(spark, rows, 200)
@@ -77,7 +79,8 @@ def test_repetitive_texts_match_brute_force_however_crowds_are_split(spark, wind
     draw = random.Random(window)
     stock = ["a", "b", "é", "ab" * 9, "the same stock phrase"][: 2 if window < 20 else 5]
     rows = [(n, "".join(draw.choices(stock, k=draw.randrange(80)))) for n in range(400)]
-    assert removal(spark, rows, window, crowd_segments=crowd_segments) == plain_removal(rows, window)
+    found = removal(spark, rows, window, crowd_segments=crowd_segments)
+    assert found == plain_removal(rows, window)
 
 
 def test_longer_minimizers_break_up_the_crowd_around_a_stock_passage():

@@ -101,7 +101,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Votes:
-    """Running counts of each bit of some hashes, from which any window's SimHash follows at once."""
+    """Running counts of each bit of some hashes, from which any window's SimHash follows."""
 
     def __init__(self, hashes: np.ndarray):
         # Eight one-byte counters share a number. What they carry over cancels in a difference.
@@ -160,18 +160,21 @@ class ItemIndex:
     def _by_size(self) -> dict[int, tuple[HammingIndex, list[tuple[int, int]]]]:
         """For each size in use: the index, and the item and offset that each entry stands for."""
         pairs, prints, origins = self._words.pair_hashes(), defaultdict(list), defaultdict(list)
-        for item, (first, n_words) in enumerate(zip(self._words.bounds, self._lengths, strict=False)):
+        for item, n_words in enumerate(self._lengths):
             if n_words >= SHINGLE_WORDS:
+                first = self._words.bounds[item]
                 size = WINDOW_SIZES[bisect_right(WINDOW_SIZES, n_words - 1) - 1]
                 windows = Votes(pairs[first : first + n_words - 1]).fingerprints(size)
                 for offset in sorted({*range(0, len(windows), 1 + size // 16), len(windows) - 1}):
                     prints[size].append(windows[offset])
                     origins[size].append((item, offset))
-        radius = self._rules.radius
-        return {size: (HammingIndex(np.array(prints[size]), radius), origins[size]) for size in prints}
+        return {
+            size: (HammingIndex(np.array(prints[size]), self._rules.radius), origins[size])
+            for size in prints
+        }
 
     def leaks_in(self, texts: Sequence[bytes]) -> list[list[tuple]]:
-        """For each text, (item id, first word, words, similarity) of each item's closest passage."""
+        """For each text, (item id, first word, words, similarity) of each leaked item."""
         words, places = Words(texts), defaultdict(set)
         for text, item, aligned in self._candidates(words):
             places[text, item].add(aligned)
@@ -183,7 +186,7 @@ class ItemIndex:
         return leaks
 
     def _verify(self, words: Words, text: int, item: int, aligned: set[int]) -> Iterator[Passage]:
-        """The best passages around the aligned places, which added or lost words may have shifted."""
+        """The best passages near the aligned places, which added or lost words may have moved."""
         weights = Counter(self._words.shingles(*self._words.bounds[item : item + 2]))
         reach = math.ceil((1 - self._rules.min_similarity) * (weights.total() - 1))
         for starts in _surroundings(aligned, reach):
@@ -209,7 +212,8 @@ class ItemIndex:
     def _short_candidates(self, words: Words, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """A text shorter than a window is looked up, and then compared, as a whole."""
         n_pairs = np.diff(words.bounds) - 1
-        short = np.flatnonzero((n_pairs >= SHINGLE_WORDS - 1) & (n_pairs < max(self._by_size, default=0)))
+        largest_size = max(self._by_size, default=0)
+        short = np.flatnonzero((n_pairs >= SHINGLE_WORDS - 1) & (n_pairs < largest_size))
         prints = np.zeros(len(n_pairs), np.uint64)
         for text in short:
             own = pairs[words.bounds[text] : words.bounds[text + 1] - 1]
@@ -220,8 +224,10 @@ class ItemIndex:
                 yield int(texts[query]), origins[entry][0], words.bounds[texts[query]]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES) -> DataFrame:
-    """(``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``) per row and leaked item.
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES
+) -> DataFrame:
+    """(``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``) per leaked item.
 
     The passage is the item's most similar one in the document, and of those the first; words count
     from 0. Items of fewer than five words, null texts among them, match nothing, since so few words
@@ -258,7 +264,8 @@ def _leak_columns(benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
 
 
 def _leak_column(index: ItemIndex, id_type: str) -> Column:
-    leaks = f"array<struct<item_id: {id_type}, first_word: bigint, n_words: bigint, similarity: double>>"
+    passage = "first_word: bigint, n_words: bigint, similarity: double"
+    leaks = f"array<struct<item_id: {id_type}, {passage}>>"
     result_type = arrow_type(leaks)
 
     def search(texts: pa.Array) -> pa.Array:

@@ -28,7 +28,7 @@ def md5_bytes(content: Column) -> Column:
 def find_exact_copies(
     docs: DataFrame, content_hash: Callable[[Column], Column] = md5_bytes
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
 
     Texts are equal if they are identical once each run of ASCII white space is one space, and
     ``text_sha256`` is the digest of that form. ``keep_id`` is the smallest id among equal texts,

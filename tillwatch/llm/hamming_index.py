@@ -1,9 +1,9 @@
 """Multi-index hashing: every stored 64-bit fingerprint within a radius of a given one.
 
-Fingerprints are cut into four blocks of 16 bits. Two that differ by at most r bits differ by at most
-r // 4 in some block, so each block's table lists a fingerprint under all values that close to its
-own, and four look-ups miss nothing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
-Hashing", 2012).
+Fingerprints are cut into four blocks of 16 bits. Two that differ by at most r bits differ by at
+most r // 4 in some block, so each block's table lists a fingerprint under all values that close to
+its own, and four look-ups miss nothing (Norouzi et al., "Fast Search in Hamming Space with
+Multi-Index Hashing", 2012).
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
         """(query, entry) for all pairs within the radius, once per block that finds it."""
-        for block, (occupied, bounds, entries) in zip(_blocks_of(queries), self._tables, strict=True):
+        for block, table in zip(_blocks_of(queries), self._tables, strict=True):
+            occupied, bounds, entries = table
             asking = np.flatnonzero(occupied.take(block))
             keys = block[asking].astype(np.intp)
             starts = bounds[keys]

@@ -26,7 +26,8 @@ from tillwatch.llm.corpus import text_bytes
 from tillwatch.llm.words import WORD_BYTES, word_bounds
 
 _SCAN = """struct<n_words: bigint, notices: array<struct<
-    word: bigint, start: bigint, end: bigint, label: string, phrase: string, edits: int, score: double
+    word: bigint, start: bigint, end: bigint,
+    label: string, phrase: string, edits: int, score: double
 >>>"""
 
 
@@ -137,7 +138,7 @@ class NoticeSearch:
                     yield start, end, edits, notice
 
     def _verify(self, line: str, place: int, notice: Notice) -> Iterator[tuple[int, int, int]]:
-        """(edits, start, end) of the runs of whole words that match a notice seeded at ``place``."""
+        """(edits, start, end) of each run of whole words near ``place`` that matches a notice."""
         slack, patterns = notice.max_edits, self._patterns[notice]
 
         def near(position: int) -> range:

@@ -37,7 +37,7 @@ def unpack_run(run: int | np.ndarray) -> tuple:
 
 @dataclass(frozen=True)
 class Cutter:
-    """Cuts by the minimizers of windows of ``window`` bytes, given the crowded ones of each level."""
+    """Cuts for windows of ``window`` bytes, given the crowded minimizers of each level."""
 
     window: int
     crowded: tuple[frozenset[int], ...] = ()
@@ -79,7 +79,7 @@ class Cutter:
         return finer
 
     def _hashes(self, symbols: np.ndarray, length: int) -> np.ndarray:
-        """A polynomial hash of every substring. A collision only sends more bytes to be compared."""
+        """A polynomial hash of every substring. A collision only costs a needless comparison."""
         powers, inverses = self._powers
         sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(symbols * powers[: len(symbols)], out=sums[1:])

@@ -164,7 +164,7 @@ def _syndrome(word: Column) -> Column:
 
 
 def _flips_to_codewords(radius: int) -> Column:
-    """For each syndrome, the masks of at most ``radius`` bits that turn such a word into an anchor."""
+    """For each syndrome, the masks of at most ``radius`` bits that make such a word an anchor."""
     masks: list[list[str]] = [[] for _ in range(2**CHECK_BITS)]
     for weight in range(radius + 1):
         for places in combinations(range(1, CODE_BITS + 1), weight):
@@ -205,10 +205,10 @@ def _into_tiles(arrivals: DataFrame, crowded: DataFrame) -> DataFrame:
 
     down = line(rows, F.pmod(lot, columns), columns, resident=False)
     across = line(columns, F.pmod(lot, rows) * columns, F.lit(1), resident=True)
-    places = F.when(rows.isNotNull(), F.when(F.col("resident"), F.concat(down, across)).otherwise(down))
+    places = F.when(F.col("resident"), F.concat(down, across)).otherwise(down)
     return (
         arrivals.join(F.broadcast(crowded), "anchor", "left")
-        .withColumn("place", F.explode_outer(places))
+        .withColumn("place", F.explode_outer(F.when(rows.isNotNull(), places)))
         .select(
             (F.col("anchor") + F.shiftleft(F.coalesce("place.number", F.lit(0)), 32)).alias("tile"),
             "fingerprint",

@@ -114,7 +114,8 @@ def pack_sequences(
     """The training data: ``sequence_id``, its ``ids``, and the ``pieces`` that they come from."""
     pieces = token_pieces(docs, tokenizer, capacity, end_id)
     pieces = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), "tokens")
-    placed = place_pieces(pieces.drop("ids"), capacity).join(pieces.select("number", "ids"), "number")
+    places = place_pieces(pieces.drop("ids"), capacity)
+    placed = places.join(pieces.select("number", "ids"), "number")
     part = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
     sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return sequences.select(
@@ -136,10 +137,10 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> list[Filling]:
     return min(plans, key=lambda plan: sum(filling.times for filling in plan))
 
 
-def _fillings(counts: Mapping[int, int], capacity: int, least_exchanged: float) -> Iterator[Filling]:
+def _fillings(counts: Mapping[int, int], capacity: int, least_length: float) -> Iterator[Filling]:
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(counts)] = list(counts.values())
-    exchangeable = np.arange(capacity + 1) >= least_exchanged
+    exchangeable = np.arange(capacity + 1) >= least_length
     while unpacked.any():
         pieces = _fill_one(unpacked.copy(), capacity, exchangeable)
         times = min(int(unpacked[length]) // used for length, used in pieces.items())

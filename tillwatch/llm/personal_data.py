@@ -123,7 +123,7 @@ class Detector:
 
 
 def _chain(link: str, joint: str) -> str:
-    """What ``link(joint?link)*`` matches for two character classes, without memory for each link."""
+    """What ``link(joint?link)*`` matches for two character classes, but in constant memory."""
     return rf"(?=[{link}])[{link}{joint}]*?[{link}](?![{joint}]?[{link}])"
 
 

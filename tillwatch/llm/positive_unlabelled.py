@@ -2,7 +2,8 @@
 
 If a share p of all rows is positive, the loss on the negatives is the loss on all rows less p times
 that on the positives. A model can drive this estimate below zero by memorising the positives, so it
-is held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017):
+is held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator",
+2017):
 
     risk = p * loss(positives as 1) + max(0, loss(unlabelled as 0) - p * loss(positives as 0))
 
@@ -42,7 +43,7 @@ Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic model over ramps of features from 0 to 1, and the class prior it was fitted for."""
+    """A logistic model over ramps of features from 0 to 1, and the prior it was fitted for."""
 
     weights: tuple[float, ...]
     prior: float
@@ -52,7 +53,10 @@ class Classifier:
         return _sigmoid((_ramps(features) * self.weights).sum(axis=1))
 
     def score(self, features: Column) -> Column:
-        return over_batches(lambda rows: pa.array(self.predict(as_matrix(rows))), "double", features)
+        def predict_all(rows: pa.Array) -> pa.Array:
+            return pa.array(self.predict(as_matrix(rows)))
+
+        return over_batches(predict_all, "double", features)
 
 
 def as_matrix(rows: pa.Array) -> np.ndarray:
@@ -69,7 +73,7 @@ def fit(positives: np.ndarray, unlabelled: DataFrame, prior: float | None = None
         return Classifier((0.0,) * _ramps(positives).shape[1], 0.5)
     n_blocks = max(1, math.ceil(unlabelled.count() / BLOCK_ROWS))
     lot = F.xxhash64("features")
-    blocks = unlabelled.select("features", lot.alias("lot"), F.pmod(lot, F.lit(n_blocks)).alias("block"))
+    blocks = unlabelled.select("features").withColumns({"lot": lot, "block": F.pmod(lot, n_blocks)})
     if prior is None:
         prior = _estimate_prior(positives, blocks)
     weights = None
@@ -84,7 +88,8 @@ def non_negative_gradient(
     """The risk's gradient or, while the negatives' part is below zero, the way to raise that."""
     on_positives, on_unlabelled = positives @ weights, unlabelled @ weights
     negatives_risk = _softplus(on_unlabelled).mean() - prior * _softplus(on_positives).mean()
-    negatives_slope = _slope(unlabelled, on_unlabelled, 0) - prior * _slope(positives, on_positives, 0)
+    negatives_slope = _slope(unlabelled, on_unlabelled, 0)
+    negatives_slope -= prior * _slope(positives, on_positives, 0)
     if negatives_risk < 0:
         return -negatives_slope
     return prior * _slope(positives, on_positives, 1) + negatives_slope

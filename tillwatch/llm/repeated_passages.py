@@ -91,7 +91,8 @@ def _cutter_for(texts: DataFrame, window: int, crowd_segments: int) -> Cutter:
         )
         sizes = sample.select(F.inline(variants)).distinct().groupBy("minimizer").count()
         crowds = sizes.where(F.col("count") * CROWD_SAMPLING > crowd_segments)
-        crowded = crowds.orderBy(F.desc("count")).limit(MAX_CROWDED).collect()
+        largest = crowds.orderBy(F.desc("count")).limit(MAX_CROWDED)
+        crowded = materialize(largest, "crowded-minimizers").collect()
         if not crowded:
             break
         cutter = cutter.avoiding(frozenset(row.minimizer for row in crowded))
@@ -217,9 +218,9 @@ def _cut_out(texts: pa.Array, unique: pa.Array, window: int, result_type: pa.Dat
 def _removed_spans(n_bytes: int, unique: np.ndarray, window: int) -> list[tuple[int, int]]:
     """What the windows between the ordered unique runs cover, with touching spans merged."""
     firsts, counts = unpack_run(unique)
-    gaps = zip([0, *(firsts + counts).tolist()], [*firsts.tolist(), n_bytes - window + 1], strict=True)
+    starts, ends = [0, *(firsts + counts).tolist()], [*firsts.tolist(), n_bytes - window + 1]
     spans: list[tuple[int, int]] = []
-    for start, end in gaps:
+    for start, end in zip(starts, ends, strict=True):
         if start < end:
             if spans and start <= spans[-1][1]:
                 start = spans.pop()[0]

@@ -1,4 +1,4 @@
-"""Measures of a whole text that tell prose from junk in any language that puts spaces between words."""
+"""Measures of a whole text that tell prose from junk in any language with spaces between words."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def features_of(data: bytes) -> TextFeatures:
     """All zero for an empty text."""
     shapes, words, lines = data.translate(_SHAPES) + b" ", data.lower().split(), data.splitlines()
     n_bytes, n_words = len(data) + _SPARE_BYTES, len(words) + _SPARE_WORDS
-    triples = set(map(hash, zip(words, islice(words, 1, None), islice(words, 2, None), strict=False)))
+    triples = set(map(hash, zip(*(islice(words, at, None) for at in range(3)), strict=False)))
     return TextFeatures(
         capitals_in_a_row=2 * shapes.count(b"AA") / n_bytes,
         symbols=shapes.count(b"#") / n_bytes,

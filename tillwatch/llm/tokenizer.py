@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer, read from a ``tokenizers`` JSON file and sent along with the tasks."""
+"""A byte-level BPE tokenizer, read from a ``tokenizers`` JSON file and sent with the tasks."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import numpy as np
 SPACE = ord(" ")
 
 # For ``bytes.translate``: lower-cases A-Z and turns every byte between words into a space.
-WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
+WORD_BYTES = bytes(n if n > 127 or chr(n).isalnum() else SPACE for n in range(256)).lower()
 
 
 def word_bounds(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
