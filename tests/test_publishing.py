@@ -130,7 +130,8 @@ def test_snapshots_are_exported_in_order_under_the_spreadsheet_headers(spark, ta
 
 def test_an_export_reads_back_in_order_from_any_number_of_files(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(300, numPartitions=5).select(F.least(F.col("id") % 150, F.lit(20)).alias("a.b"))
+    mostly_twenty = F.least(F.col("id") % 150, F.lit(20))
+    rows = spark.range(300, numPartitions=5).select(mostly_twenty.alias("a.b"))
     write_csv(sorted_for_export(rows), str(tmp_path))
     cells = [int(row.cell) for row in read_cells(spark, str(tmp_path)).orderBy("row_no").collect()]
     assert len(list(tmp_path.glob("*.csv"))) > 3
@@ -186,7 +187,8 @@ def test_nights_take_late_deliveries_failures_and_reruns(spark, make_dir, tmp_pa
         return Tables(spark, folder, **others)
 
     published = ReportFolder(spark, str(tmp_path))
-    run_night(inputs(edit(1, 12, url_id="alpha", product_count=9), edit(2, 8)), str(tmp_path), YESTERDAY)
+    on_time, nameless = edit(1, 12, url_id="alpha", product_count=9), edit(2, 8)
+    run_night(inputs(on_time, nameless), str(tmp_path), YESTERDAY)
     first_night = bag(published.history.read())
 
     late = edit(3, 9, url_id="alpha", product_count=1, onboard_date="5/1/2024")

@@ -152,13 +152,14 @@ def test_upserts_and_removals_across_compactions(spark, tmp_path):
 
 def test_a_ledger_merges_its_parts_and_takes_a_repeated_write(spark, tmp_path):
     def reopened() -> Ledger:
-        return Ledger(spark, str(tmp_path), "id bigint", F.col("id") % 2, compact_every=2)
+        options = {"combine": lambda rows: rows.distinct(), "compact_every": 2}
+        return Ledger(spark, str(tmp_path), "id bigint", F.col("id") % 2, **options)
 
     for version in (0, 1, 2, 2, 3):
-        _, parts = reopened().add(spark.range(2 * version, 2 * version + 2), version)
+        _, parts = reopened().add(spark.range(version, version + 2), version)
         assert parts == {0, 1}
     odd = reopened().read([1, 5])
-    assert sorted(row.id for row in odd.collect()) == [1, 3, 5, 7] and len(odd.inputFiles()) == 2
+    assert sorted(row.id for row in odd.collect()) == [1, 3, 3] and len(odd.inputFiles()) == 2
 
 
 def test_a_failed_snapshot_leaves_the_previous_one(spark, tmp_path):
@@ -168,7 +169,8 @@ def test_a_failed_snapshot_leaves_the_previous_one(spark, tmp_path):
         write_snapshot(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), path)
     stored = spark.read.parquet(path)
     assert stored.count() == 2
-    assert bag(write_snapshot(stored.select((F.col("id") + 5).alias("n")), path)) == {(5,): 1, (6,): 1}
+    successor = stored.select((F.col("id") + 5).alias("n"))
+    assert bag(write_snapshot(successor, path)) == {(5,): 1, (6,): 1}
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):

@@ -5,7 +5,9 @@ from __future__ import annotations
 from tests.support.tables import day
 
 
-def paid(invoice_no: str, store_id: int | None, paid_on: str | None, term=(None, None), **more) -> dict:
+def paid(
+    invoice_no: str, store_id: int | None, paid_on: str | None, term=(None, None), **more
+) -> dict:
     """A payment, with the first and last day that it covers."""
     dates = dict(zip(("paid_on", "activated_date", "expire_date"), (paid_on, *term), strict=True))
     typed = {name: text and day(text) for name, text in dates.items()}

@@ -3,7 +3,8 @@ from tests.worked.rows import entry, paid
 
 
 def test_acquisitions_are_first_payments_of_the_last_three_months(rows_of):
-    tied = paid("INV-10", 3, "2023-12-05", ("2023-12-06", "2024-12-05"), product_count=4, note=" n ")
+    year = ("2023-12-06", "2024-12-05")
+    tied = paid("INV-10", 3, "2023-12-05", year, product_count=4, note=" n ")
     payments = [
         paid("A", 1, "2023-10-30"),
         paid("B", 1, "2023-11-15"),

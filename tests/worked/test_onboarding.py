@@ -28,8 +28,8 @@ def test_the_backlog_day_by_day(rows_of):
         entry(3, "done before paying", onboard_date="1/1/2024"),
     ]
     payments = [paid("A", 1, "2023-12-28"), paid("B", 2, "2024-01-26"), paid("C", 3, "2024-01-27")]
-    rows = rows_of("onboarding_backlog", "queue_date > '2024-01-25'", roster=roster, payments=payments)
-    assert rows == [
+    last_days = "queue_date > '2024-01-25'"
+    assert rows_of("onboarding_backlog", last_days, roster=roster, payments=payments) == [
         ("2024-01-26", 1, 0, 2, 0, 14.5),
         ("2024-01-27", 1, 1, 2, 0, 15.5),
         ("2024-01-28", 0, 1, 1, 1, 31.0),
@@ -66,16 +66,18 @@ def test_the_onboarding_day_is_neither_before_nor_after(rows_of):
     ]
 
 
-@pytest.mark.parametrize("arms, sign", [(("onboarded", "waiting"), 1), (("waiting", "onboarded"), -1)])
-def test_the_trial_compares_changes_in_daily_orders(rows_of, arms, sign):
+@pytest.mark.parametrize("sign", [1, -1], ids=["as drawn", "arms swapped"])
+def test_the_trial_compares_changes_in_daily_orders(rows_of, sign):
     # The changes are 3 and 5 in one arm, 0 and 2 in the other; each arm's variance is 2.
-    outcomes = [(arms[0], 112), (arms[0], 140), (arms[1], 0), (arms[1], 56), (arms[1], None), (None, 9)]
+    one, other = ("onboarded", "waiting")[::sign]
+    outcomes = [(one, 112), (one, 140), (other, 0), (other, 56), (other, None), (None, 9)]
     trial = [
         {"store_id": store_id, "arm": arm, "trx_count": trx}
         for store_id, (arm, trx) in enumerate(outcomes, start=1)
     ]
-    roster = [entry(1, "a"), entry(1, "a", product_count=6), entry(3, "c", product_count=7), entry(2, "b")]
-    sales = sold(1, "2024-01-07", [1] * 30)
-    rows = rows_of("onboarding_trial_effect", onboarding_trial=trial, roster=roster, sales_daily=sales)
+    products = [(1, None), (1, 6), (2, 5), (3, 7)]
+    roster = [entry(store_id, "any", product_count=count) for store_id, count in products]
+    tables = {"roster": roster, "sales_daily": sold(1, "2024-01-07", [1] * 30)}
+    rows = rows_of("onboarding_trial_effect", onboarding_trial=trial, **tables)
     assert rows[:2] == [("all", 2, 2, sign * 3.0, 1.414214), ("stocked", 1, 1, sign * 3.0, None)]
     assert [(row[0], row[3]) for row in rows[2:]] == [("unlisted", None), ("unstocked", None)]

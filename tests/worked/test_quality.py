@@ -95,7 +95,7 @@ def test_each_verdict_on_a_stores_cohort(rows_of):
 
 def test_every_sale_of_the_window_has_one_fate(rows_of):
     roster, stores = [*ONE, entry(3, "unknown"), entry(4, "old name")], [*ONE, entry(4, "new name")]
-    sales = [row for store_id in (1, 1, 2, 3, 4, None) for row in sold(store_id, "2024-01-20", [7, 5])]
+    sales = [row for n in (1, 1, 2, 3, 4, None) for row in sold(n, "2024-01-20", [7, 5])]
     sales += sold(1, "2024-01-21", [None], is_paid=None)
     rows = rows_of("unreported_sales_audit", roster=roster, stores=stores, sales_daily=sales)
     assert rows == [

@@ -105,7 +105,8 @@ WITH changes AS (
            (trx_count - (SELECT coalesce(sum(trx_count), 0)
                          FROM sales_daily
                          WHERE store_id = trial.store_id AND is_paid = 1
-                           AND trx_date BETWEEN DATE '2024-01-08' AND DATE '2024-02-04')) / 28 AS gain
+                           AND trx_date BETWEEN DATE '2024-01-08' AND DATE '2024-02-04')
+           ) / 28 AS gain
     FROM onboarding_trial trial
     WHERE arm IN ('onboarded', 'waiting') AND trx_count IS NOT NULL
 )

@@ -22,7 +22,7 @@ from tillwatch.settings import DEFAULT_SETTINGS
 from tillwatch.sources.schemas import ROSTER_HEADERS
 
 
-def labelled_entries(roster: str = "roster", further: str = "") -> str:
+def entry_rows(roster: str = "roster", further: str = "") -> str:
     return f"""
     SELECT *,
            CASE WHEN product_count > 5 THEN 'Active' ELSE 'Non active' END AS status_product,
@@ -38,7 +38,7 @@ def summary_rows(
     summed: bool = False,
 ) -> str:
     matrix = activity_matrix(daily_rows(roster, sales, run_date, summed))
-    return f"SELECT * FROM ({matrix}) JOIN ({labelled_entries(roster)}) USING (url_id)"
+    return f"SELECT * FROM ({matrix}) JOIN ({entry_rows(roster)}) USING (url_id)"
 
 
 def _cohort_counts(dated_summary: str, corrected: bool = False, scope: str = "") -> str:
@@ -169,7 +169,7 @@ statuses AS (
     FROM flags
     QUALIFY day >= DATE '2023-02-08'
 )
-{_cohort_counts(f"SELECT * FROM ({labelled_entries()}) JOIN statuses USING (url_id)")}
+{_cohort_counts(f"SELECT * FROM ({entry_rows()}) JOIN statuses USING (url_id)")}
 """
 
 COHORT_REPORT_BY_PERIOD_SQL = f"""
@@ -188,7 +188,7 @@ statuses AS (
     LEFT JOIN period_rows USING (period, url_id, trx_date)
     GROUP BY period, url_id
 )
-{_cohort_counts(f"FROM ({labelled_entries()}) JOIN statuses USING (period, url_id)", scope="period,")}
+{_cohort_counts(f"FROM ({entry_rows()}) JOIN statuses USING (period, url_id)", scope="period,")}
 """
 
 _COMPARED_COUNTS = " UNION ALL ".join(

@@ -8,11 +8,7 @@ from tillwatch.plans.core.definitions import (
     daily_rows,
     days,
 )
-from tillwatch.plans.reports.definitions import (
-    ACQUISITION_EXTRACT_SQL,
-    labelled_entries,
-    report_rows,
-)
+from tillwatch.plans.reports.definitions import ACQUISITION_EXTRACT_SQL, entry_rows, report_rows
 from tillwatch.plans.upkeep.roster_merge import EDITABLE
 from tillwatch.sources.schemas import ROSTER, ROSTER_HEADERS
 
@@ -67,7 +63,7 @@ WITH usable AS (
 ),
 summary AS (
     FROM ({activity_matrix(daily_rows("usable"))})
-    JOIN ({labelled_entries("usable", "sheet_id, row_no, desk, ")}) USING (url_id)
+    JOIN ({entry_rows("usable", "sheet_id, row_no, desk, ")}) USING (url_id)
 )
 SELECT sheet_id, row_no, * EXCLUDE (sheet_id, row_no, desk), desk FROM summary
 """

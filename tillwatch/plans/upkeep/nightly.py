@@ -40,9 +40,10 @@ def run_night(tables: Tables, output_dir: str, settings: Settings) -> RowsWritte
 
     The input roster and sales are read on the first night only, to start the stored tables.
     """
+    stores = tables.for_reports.stores
     roster = update_roster(tables, f"{output_dir}/stored_roster", settings.run_date)
     sales = update_sales(tables, f"{output_dir}/merged_sales", settings.run_date)
-    current = Tables(tables.spark, roster=roster, sales_daily=sales, stores=tables.for_reports.stores)
+    current = Tables(tables.spark, roster=roster, sales_daily=sales, stores=stores)
     return publish_all_periods(current, output_dir, settings, replace_history=True)
 
 
@@ -52,7 +53,8 @@ def update_roster(tables: Tables, folder: str, through: date) -> DataFrame:
     Applied edits are kept. A merchant with a new edit is patched from all of its edits, so one that
     is delivered late cannot undo a newer one.
     """
-    applied = UpsertTable(tables.spark, f"{folder}/applied_edits", schemas.ROSTER_EDITS, ["edit_id"])
+    spark = tables.spark
+    applied = UpsertTable(spark, f"{folder}/applied_edits", schemas.ROSTER_EDITS, ["edit_id"])
     tonight, latest = version_of(through), applied.latest_version()
     if latest is not None and latest > tonight:
         raise ValueError(f"the stored tables have already moved on to {date_of(latest)}")
@@ -63,7 +65,7 @@ def update_roster(tables: Tables, folder: str, through: date) -> DataFrame:
     edits = earlier.unionByName(new)
     winners = winning_edits(lookup(edits, merchants(new), "url_id", "left_semi"))
 
-    roster = stored_roster(tables.spark, folder)
+    roster = stored_roster(spark, folder)
     quarantine_edits(edits, folder)
     roster.write(apply_edits(current_roster(roster, tables), winners))
     applied.upsert(new, tonight)
@@ -85,7 +87,7 @@ def nightly_update_and_publish(
     settings: Settings = DEFAULT_SETTINGS,
     nights: Sequence[date] = SAMPLE_NIGHTS,
 ) -> DataFrame:
-    """Run several nights in a new folder, and show the history with each night's snapshot totals."""
+    """Run several nights in a new folder, and show the history with each night's totals."""
     tables, output_dir = Tables(spark, data_dir), new_folder(spark, "nightly")
     published, totals = ReportFolder(spark, output_dir), {}
     for night in nights:

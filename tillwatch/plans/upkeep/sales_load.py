@@ -91,9 +91,8 @@ class SalesCopy:
             F.min(F.when(due, loaded_at)).alias("oldest"),
             F.max(F.when(due, loaded_at)).alias("newest"),
         )
-        oldest, newest, finished = files.agg(
-            F.min("oldest"), F.max("newest"), F.collect_list(F.when(F.col("finished"), F.col("file")))
-        ).first()
+        done = F.collect_list(F.when(F.col("finished"), F.col("file")))
+        oldest, newest, finished = files.agg(F.min("oldest"), F.max("newest"), done).first()
 
         # Only a load that saw rows as new as these can have copied any of them.
         overlapping = [

@@ -48,8 +48,10 @@ def publish_from_worksheets(
 ) -> DataFrame:
     """Publish straight from the worksheets, and show the summary with each entry's support desk."""
     inputs, output_dir = Tables(spark, data_dir).for_reports, new_folder(spark, "reports")
-    bare = {name: inputs.read(name).select(REPORT_COLUMNS[name]) for name in ("sales_daily", "stores")}
-    extras, _ = publish_worksheets(Tables(spark, data_dir, **bare), output_dir, settings)
+    sales = inputs.sales.select(REPORT_COLUMNS["sales_daily"])
+    stores = inputs.stores.select(REPORT_COLUMNS["stores"])
+    bare = Tables(spark, data_dir, sales_daily=sales, stores=stores)
+    extras, _ = publish_worksheets(bare, output_dir, settings)
     desk = F.col(extras["Desk"]) if "Desk" in extras else F.lit(None).cast("string")
     summary = ReportFolder(spark, output_dir).read_summary()
     return summary.select("sheet_id", "row_no", *summary_columns(settings), desk.alias("desk"))

@@ -80,11 +80,11 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
         F.array(*map(column_named, sheet.columns)).alias("cells"),
     )
     records = materialize(records, "records")
-    in_name_order = Window.orderBy("file")
+    last_row_no = F.sum("records").over(Window.orderBy("file"))
     files = (
         records.groupBy("file")
         .agg(F.count("*").alias("records"), F.max("serial").alias("last_serial"))
-        .select("file", (F.sum("records").over(in_name_order) - F.col("last_serial")).alias("shift"))
+        .select("file", (last_row_no - F.col("last_serial")).alias("shift"))
     )
     return (
         lookup(records, files, "file")

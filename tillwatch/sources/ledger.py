@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +26,23 @@ class Ledger:
 
     Args:
         part: The whole number, never null, of the part that a row belongs to.
+        combine: Reduces the rows of a part that is merged, such as by adding up partial sums.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, part: Column, compact_every: int = 12
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: Column,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = 12,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._part = part
+        self._combine = combine
         self._compact_every = compact_every
         self._contents = SnapshotTable(spark, f"{path}/contents", _CONTENTS)
         self._known: tuple[int | None, dict[int, list[str]]] = (None, {})
@@ -47,9 +56,9 @@ class Ledger:
         added = self._store(rows, f"added/{version}")
         for part, folder in added.items():
             folders[part] = [*folders.get(part, []), folder]
-        spread = [name for names in folders.values() if len(names) > self._compact_every for name in names]
+        spread = [names for names in folders.values() if len(names) > self._compact_every]
         if spread:
-            merged = self._store(self._read(spread), f"merged/{version}")
+            merged = self._store(self._combine(self._read(chain(*spread))), f"merged/{version}")
             folders |= {part: [folder] for part, folder in merged.items()}
 
         listed = [{_PART: part, "folder": name} for part in folders for name in folders[part]]

@@ -24,7 +24,8 @@ _MAX_DIGITS = 18
 
 def extra_columns(sheets: DataFrame) -> dict[str, str]:
     """Each header of any sheet beyond the roster's own, with a column name that is still free."""
-    headers = sheets.where(F.col("row_no") == _HEADER_ROW).select(F.explode("cells").alias("header"))
+    header_rows = sheets.where(F.col("row_no") == _HEADER_ROW)
+    headers = header_rows.select(F.explode("cells").alias("header"))
     is_extra = ~blank_to_null(F.col("header")).isin(*ROSTER_HEADERS.values())
     found = headers.where(is_extra).distinct().orderBy("header").take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
@@ -62,7 +63,9 @@ def parse_worksheets(sheets: DataFrame, extras: Mapping[str, str] | None = None)
 
     text = {name: cell_at(F.col("index")[name]) for name in ROSTER_HEADERS}
     numbers = {name: parse_whole_number(F.col(name), _MAX_DIGITS) for name in ROSTER_NUMBERS}
-    further = [cell_at(F.col("extra_index")[n]).alias(name) for n, name in enumerate(extras.values())]
+    further = [
+        cell_at(F.col("extra_index")[at]).alias(name) for at, name in enumerate(extras.values())
+    ]
     return (
         rows.withColumns(text)
         .withColumn("verdict", _verdict(numbers))

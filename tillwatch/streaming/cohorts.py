@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DateRange, parse_day_first
 from tillwatch.functions.labels import ACTIVE, is_stocked
-from tillwatch.operators.day_blocks import BLOCK_SCHEMA, block_number, block_numbers, unpack_days
+from tillwatch.operators.day_blocks import (
+    BLOCK_SCHEMA,
+    block_number,
+    block_numbers,
+    sum_blocks,
+    unpack_days,
+)
 from tillwatch.operators.joins import lookup, rows_possibly_matching
 from tillwatch.operators.sizing import reusable
 from tillwatch.plans.core.roster import cohort_members
@@ -107,7 +113,8 @@ class ReportHistory(StreamJob):
     @cached_property
     def _arrivals(self) -> Ledger:
         schema = f"url_id string, delay int, {BLOCK_SCHEMA}"
-        return Ledger(self.spark, f"{self.folder}/arrivals", schema, block_number("block"))
+        add_up = partial(sum_blocks, keys=["url_id", "delay"])
+        return Ledger(self.spark, f"{self.folder}/arrivals", schema, block_number("block"), add_up)
 
     @cached_property
     def _history(self) -> AppendTable:

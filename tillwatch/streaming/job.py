@@ -139,4 +139,4 @@ class StreamJob(ABC):
         if table.latest_version() is None:
             table.write(self.spark.range(1, numPartitions=1).select(F.lit(text).alias("rules")))
         elif (stored := table.read().first().rules) != text:
-            raise ValueError(f"{self.folder} was built under {stored}; other rules need a new folder")
+            raise ValueError(f"{self.folder} was built under other rules: {stored}")

@@ -80,6 +80,10 @@ def usage_after_payment(invoices: DataFrame, selling: DataFrame) -> DataFrame:
     return lookup(invoices, usage, keys).na.fill(0, ["selling_days", "trx"])
 
 
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("invoice_no", "store_id", "day").agg(F.sum("trx").alias("trx"))
+
+
 class SalesAfterPayment(StreamJob):
     """What each paid invoice was used for, whichever of the two feeds delivers first.
 
@@ -94,7 +98,7 @@ class SalesAfterPayment(StreamJob):
     def _ledger(self) -> Ledger:
         """Each batch's distinct invoices, and under a null invoice its orders per store and day."""
         schema = "invoice_no string, store_id bigint, day date, trx bigint"
-        return Ledger(self.spark, f"{self.folder}/ledger", schema, block_number("day"))
+        return Ledger(self.spark, f"{self.folder}/ledger", schema, block_number("day"), _add_up)
 
     @cached_property
     def _usage(self) -> UpsertTable:
@@ -112,7 +116,7 @@ class SalesAfterPayment(StreamJob):
         return paid.unionByName(sold, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("invoice_no", "store_id", "day").agg(F.sum("trx_count").alias("trx"))
+        summed = _add_up(batch.withColumnRenamed("trx_count", "trx"))
         arrived, blocks = self._ledger.add(summed, batch_id)
         paid_in = blocks_around(blocks, days_before=USAGE_DAYS - 1, days_after=0)
         used_in = blocks_around(paid_in, days_before=0, days_after=USAGE_DAYS - 1)

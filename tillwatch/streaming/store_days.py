@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,7 +80,8 @@ def first_activations(totals: DataFrame, settings: Settings) -> DataFrame:
 def store_ledger(job: StreamJob) -> Ledger:
     """Each batch's paid orders per store in day blocks, with a part for each block."""
     schema = f"store_id bigint, {BLOCK_SCHEMA}"
-    return Ledger(job.spark, f"{job.folder}/ledger", schema, block_number("block"))
+    add_up = partial(sum_blocks, keys=["store_id"])
+    return Ledger(job.spark, f"{job.folder}/ledger", schema, block_number("block"), add_up)
 
 
 class ActivationDates(StreamJob):
@@ -146,7 +147,8 @@ class ActivationDates(StreamJob):
         ``lost_from`` is the day from which more must be read, because a stored date has gone.
         """
         history = rows_matching(self._ledger.read(blocks), stores, ["store_id"])
-        totals = unpack_days(sum_blocks(gather(history, "store_id"), ["store_id"]), "trx_date", "trx")
+        summed = sum_blocks(gather(history, "store_id"), ["store_id"])
+        totals = unpack_days(summed, "trx_date", "trx")
 
         def lost(name: str) -> Column:
             stored = F.col("stored")[name]
