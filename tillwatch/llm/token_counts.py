@@ -135,7 +135,9 @@ def _touched_regions(tree: SegmentTree, edits: Sequence[Edit]) -> list[tuple[int
     """Ranges of whole leaves with the edits inside. The cuts at their ends stay safe."""
     regions: list[tuple[int, int, list[Edit]]] = []
     for edit in edits:
-        start, end, inside = tree.leaf_at(edit.start - CONTEXT_CHARS)[1], tree.leaf_at(edit.end)[2], []
+        _, start, _ = tree.leaf_at(edit.start - CONTEXT_CHARS)
+        _, _, end = tree.leaf_at(edit.end)
+        inside = []
         if regions and (start < regions[-1][1] or start == end):
             start, _, inside = regions.pop()
         inside.append(edit)
@@ -159,7 +161,8 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """
 
     def build(data: bytes) -> tuple[np.ndarray, ...]:
-        return tuple(SegmentTree.over(measure_segments(data.decode(errors="replace"), tokenizer)).sums)
+        segments = measure_segments(data.decode(errors="replace"), tokenizer)
+        return tuple(SegmentTree.over(segments).sums)
 
     tree = over_texts(build, _TREE, text_bytes())
     trees = docs.select("doc_id", whole_text().alias("text"), tree.alias("tree"))
@@ -176,9 +179,11 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: ByteBpe) -> DataFr
     """
     result_type = arrow_type(_EDITED)
 
-    def edit(data: pa.Scalar, sums: pa.Scalar, wanted: pa.Scalar) -> tuple:
+    def edit(data: pa.Scalar, sums: pa.Scalar, wanted: pa.Scalar) -> tuple | None:
+        if not data.is_valid:
+            return None
         text = data.as_py().decode(errors="replace")
-        tidy = list(tidy_edits(wanted.as_py() or [], len(text)))
+        tidy = list(tidy_edits(wanted.as_py(), len(text)))
         tree = SegmentTree(np.array([row.values.to_numpy() for row in sums.values()]))
         tree, encoded = edit_tree(text, tree, tidy, tokenizer)
         return _apply(text, tidy, 0, len(text)), tuple(tree.sums), len(tidy), encoded
@@ -186,10 +191,14 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: ByteBpe) -> DataFr
     def edit_all(*arrays: pa.Array) -> pa.Array:
         return pa.array(list(map(edit, *arrays)), result_type)
 
-    edited = over_batches(edit_all, _EDITED, text_bytes(), F.col("tree"), edits)
+    # A text without edits is not sent to Python at all.
+    touched = F.when(F.size("edits") > 0, text_bytes())
+    edited = over_batches(edit_all, _EDITED, touched, F.col("tree"), F.col("edits"))
+    untouched = F.struct("text", "tree", F.lit(0), F.lit(0)).cast(_EDITED)
     return (
-        counted.select("doc_id", edited.alias("edited"), _total().alias("n_tokens_before"))
-        .select("doc_id", "edited.*", "n_tokens_before")
+        counted.select("doc_id", "text", "tree", edits.alias("edits"))
+        .withColumns({"result": F.coalesce(edited, untouched), "n_tokens_before": _total()})
+        .select("doc_id", "result.*", "n_tokens_before")
         .withColumn("n_tokens", _total())
     )
 
