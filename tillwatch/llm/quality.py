@@ -73,6 +73,13 @@ def _train(measured: DataFrame, trusted: DataFrame, max_positives: int) -> Class
     rows = with_id.unionByName(measured.where(F.col("doc_id").isNull()), allowMissingColumns=True)
     texts = rows.groupBy("features").agg(F.bool_or("trusted").alias("trusted"))
     texts = materialize(texts, "distinct-features")
-    sample = texts.where("trusted").orderBy(F.hash("features"), "features").limit(max_positives)
-    positives = np.array([row.features for row in sample.collect()])
-    return fit(positives.reshape(-1, len(TextFeatures._fields)), texts)
+    return fit(_sample(texts.where("trusted"), max_positives), texts)
+
+
+def _sample(rows: DataFrame, most: int) -> np.ndarray:
+    """The features of up to ``most`` rows, drawn and ordered by their hash."""
+    lot = F.hash("features")
+    # Without this threshold, every partition would send its own ``most`` rows to be merged.
+    drawn = rows.where(lot / 2**32 + 0.5 < most / max(1, rows.count()))
+    features = [row.features for row in drawn.orderBy(lot, "features").take(most)]
+    return np.array(features).reshape(-1, len(TextFeatures._fields))
