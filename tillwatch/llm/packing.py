@@ -105,6 +105,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     )
 
 
+def packing_manifest(
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT,
+) -> DataFrame:
+    """Each piece's place, with ``ids_crc32`` standing in for its ids, which so need no shuffle."""
+    pieces = token_pieces(docs, tokenizer, capacity, end_id)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def pack_sequences(
     docs: DataFrame,
     tokenizer: ByteBpe,

@@ -10,7 +10,7 @@ from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.exact_copies import find_exact_copies
 from tillwatch.llm.licenses import CORE_NOTICES, find_notices
 from tillwatch.llm.near_copies import find_near_copies
-from tillwatch.llm.packing import place_pieces, token_pieces
+from tillwatch.llm.packing import packing_manifest
 from tillwatch.llm.personal_data import CORE_KINDS, find_personal_data, masking_edits
 from tillwatch.llm.quality import MIN_SCORE, is_held_out, score_quality, trusted_ids
 from tillwatch.llm.repeated_passages import remove_repeats
@@ -58,13 +58,7 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_two_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return packing_manifest(read_corpus_table(spark, data_dir))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Each piece's place, with a checksum standing in for its ids so that those need no shuffle."""
-    pieces = token_pieces(docs, ByteBpe())
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing_manifest(read_corpus_table(spark, data_dir), ByteBpe())
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
