@@ -13,8 +13,9 @@ from tillwatch.llm.contamination import drop_contaminated
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.exact_copies import drop_exact_copies
 from tillwatch.llm.near_copies import drop_near_copies
+from tillwatch.llm.packing import packing_manifest
 from tillwatch.llm.quality import drop_low_quality, train_quality_model, trusted_ids
-from tillwatch.llm.queries import packing_manifest
+from tillwatch.llm.tokenizer import ByteBpe
 from tillwatch.sources.workspace import materialize
 
 
@@ -41,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences. A null or empty text is just its end token."""
-    return packing_manifest(docs)
+    return packing_manifest(docs, ByteBpe())
 
 
 STAGES = [
