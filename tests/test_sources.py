@@ -16,7 +16,7 @@ from tillwatch.functions.dates import DateRange
 from tillwatch.sources.csv_files import read_roster_csv, write_roster_csv
 from tillwatch.sources.database import CONFIG_PREFIX, Database
 from tillwatch.sources.ledger import Ledger
-from tillwatch.sources.schemas import ROSTER_HEADERS
+from tillwatch.sources.schemas import REPORT_COLUMNS, ROSTER_HEADERS
 from tillwatch.sources.sinks import DatedHistory, write_screened, write_snapshot
 from tillwatch.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from tillwatch.sources.workspace import new_folder
@@ -95,6 +95,13 @@ def test_a_divided_read_loses_and_doubles_no_row(spark, awkward_database, awkwar
     assert bag(database.read_stores(spark)) == bag(tables.stores)
 
 
+def test_a_database_needs_only_the_columns_of_the_reports(spark, awkward_database, awkward_dir):
+    columns, window = REPORT_COLUMNS["sales_daily"], DEFAULT_SETTINGS.window
+    bare = Database(awkward_database, f"(SELECT {', '.join(columns)} FROM sales_daily) bare")
+    wanted = Tables(spark, awkward_dir).sales.where("is_paid = 1").where(window.holds("trx_date"))
+    assert bag(bare.read_paid_sales(spark, window)) == bag(wanted.select(columns))
+
+
 def test_database_settings_come_from_configuration_and_stay_out_of_logs():
     # The address and the password are made up for the test.
     given = {"url": "jdbc:mysql://db.example/pos", "connections": "3", "password": "not-a-secret"}

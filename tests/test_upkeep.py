@@ -57,6 +57,15 @@ def test_rows_that_arrive_behind_an_earlier_load_are_copied(spark, tmp_path, sec
     assert bag(copy.read().drop("load_no")) == bag(sales) and sales.count() == 4
 
 
+def test_a_filtered_read_does_not_finish_its_files(spark, make_tables, tmp_path):
+    sales = make_tables(sales_daily=sold(1, "2024-01-20", [1]) + sold(2, "2024-01-20", [2])).sales
+    copy = SalesCopy(spark, str(tmp_path))
+    in_memory = spark.createDataFrame(sales.toArrow(), sales.schema)
+    for offered in (sales.where("store_id = 1"), sales, in_memory):
+        copy.load(offered)
+    assert bag(copy.read().select("load_no", "store_id")) == {(1, 1): 1, (2, 2): 1}
+
+
 def test_a_load_does_not_open_the_files_it_has_finished(spark, tmp_path):
     source, copy = tmp_path / "source", SalesCopy(spark, f"{tmp_path}/copy")
     old = source / "old.parquet"

@@ -8,7 +8,6 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +17,7 @@ from tillwatch.functions.dates import local_time, midnight_after
 from tillwatch.functions.numbers import sum_where
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
-from tillwatch.sources.tables import Tables, read_parts
+from tillwatch.sources.tables import Tables, is_plain_file_read, read_parts
 from tillwatch.sources.versioned import SnapshotTable
 from tillwatch.sources.workspace import new_folder
 
@@ -45,11 +44,14 @@ class Progress:
 
 
 def _file_stamp(sales: DataFrame) -> Column:
-    """A number that changes whenever a row's file does; null if the rows are not from files."""
-    try:
-        file = sales.metadataColumn("_metadata")
-    except AnalysisException:
+    """A number that changes whenever a row's file does.
+
+    It is null unless ``sales`` is a plain read of files: after a filter, a file would count as
+    finished with only some of its rows copied.
+    """
+    if not is_plain_file_read(sales):
         return F.lit(None).cast("bigint")
+    file = sales.metadataColumn("_metadata")
     return F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
 
 

@@ -33,6 +33,12 @@ def read_parts(
     return reader.parquet(*(f"{base}/{part}" for part in parts)).select(schema.names)
 
 
+def is_plain_file_read(rows: DataFrame) -> bool:
+    """Whether these are all rows of some files, with no step after the read."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.children().isEmpty() and plan.metadataOutput().nonEmpty()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -32,6 +32,7 @@ from tillwatch.plans.core.window import judge_by_day, pivot_window, sum_by_merch
 from tillwatch.plans.upkeep.roster_merge import EDITABLE, apply_edits, winning_edits
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources.ledger import Ledger
+from tillwatch.sources.tables import Tables
 from tillwatch.sources.versioned import AppendTable, SnapshotTable, UpsertTable, date_of, version_of
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
@@ -106,8 +107,15 @@ class ReportHistory(StreamJob):
     # A backlog's files are in no order, so a part of them could close a day that others still hold.
     batch_bytes = None
 
-    def __init__(self, *job_arguments, last_date: date = date.max):
-        super().__init__(*job_arguments)
+    def __init__(
+        self,
+        tables: Tables,
+        folder: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        partitions: int | None = None,
+        last_date: date = date.max,
+    ):
+        super().__init__(tables, folder, settings, partitions)
         self._last_date = last_date
 
     @cached_property
