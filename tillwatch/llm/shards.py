@@ -42,7 +42,7 @@ class Shards:
 def build_directory(
     docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, key: str = "doc_id"
 ) -> DataFrame:
-    """One row per bucket: ``bucket``, ``depth``, ``prefix``, ``n_docs``, ``n_bytes``, ``page_docs``.
+    """Each ``bucket`` with ``depth``, ``prefix``, ``n_docs``, ``n_bytes`` and ``page_docs``.
 
     Sizes are the texts' UTF-8 bytes, so null and empty texts weigh nothing. A null key hashes like
     any other value. Buckets without rows are left out. No bit can part the repeats of one row: if
@@ -114,7 +114,11 @@ def write_shards(
     spark = docs.sparkSession
     directory = build_directory(docs, max_bytes, key)
     rows = assign_shards(docs, directory, key)
-    writer = rows.repartition("shard").write.partitionBy("shard")
+    n_writers = directory.agg(F.sum(F.ceil(F.col("n_bytes") / max_bytes))).first()[0] or 1
+    # Buckets are numbered nearly in a row, so unlike their hashes they rarely share a writer.
+    is_page = F.col("shard").contains("-")
+    turn = F.pmod(F.when(is_page, F.hash("shard")).otherwise(F.col("bucket")), n_writers)
+    writer = rows.repartitionById(n_writers, turn.cast("int")).write.partitionBy("shard")
     writer.parquet(f"{path}/shards", compression="zstd")
     directory.write.parquet(f"{path}/directory")
     return Shards(
