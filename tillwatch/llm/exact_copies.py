@@ -35,14 +35,12 @@ def find_exact_copies(
     or null if none has an id. Null and empty texts form one group. A repeated row counts each
     time, and its repeats all get the same answer.
     """
-    content = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ").cast("binary")
-    texts = docs.select(row_key(), content.alias("content")).withColumns(
-        {"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
-    )
-    digests = materialize(texts.drop("content"), "digests")
+    texts = docs.select(row_key(), "text")
+    digests = materialize(_hashed(texts, content_hash).drop("content"), "digests")
     shared = materialize(_groups(digests, "hash").where(F.col("group_size") > 1), "shared-hashes")
     members = materialize(lookup(digests, shared, "hash"), "hash-groups")
-    members = _divide_collisions(members, texts)
+    grouped = rows_possibly_matching(texts, members.where(F.col("group_size") > 1), ["row_key"])
+    members = _divide_collisions(members, _hashed(grouped, content_hash))
 
     doc_id = F.col("row_key.doc_id")
     keep_id = F.coalesce("keep_id", doc_id)
@@ -61,15 +59,21 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return keep_one_per_group(docs, find_exact_copies(docs).where("kept"), "keep_id", "text_sha256")
 
 
+def _hashed(texts: DataFrame, content_hash: Callable[[Column], Column]) -> DataFrame:
+    content = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ").cast("binary")
+    return texts.select("row_key", content.alias("content")).withColumns(
+        {"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
+    )
+
+
 def _groups(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.min("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
 
 
-def _divide_collisions(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _divide_collisions(members: DataFrame, grouped: DataFrame) -> DataFrame:
     """Compare the bytes inside each group, and regroup the hashes that stand for several texts."""
-    grouped = rows_possibly_matching(texts, members.where(F.col("group_size") > 1), ["row_key"])
     variants = _groups(grouped, "hash", "content").groupBy("hash").count()
     collided = materialize(variants.where(F.col("count") > 1).select("hash"), "collisions")
     if collided.isEmpty():
