@@ -1,9 +1,12 @@
 """The whole pipeline, on planted cases and odd rows."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import stored_rows
+from tests.support.frames import plan_of
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.sources.workspace import materialize
 
@@ -39,6 +42,13 @@ def test_each_stage_drops_its_own_case_and_keeps_the_clean_document(spark, plant
     assert {row.doc_id for row in packed.collect()} == {row.doc_id for row in docs.collect()}
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, as_large, small_dir):
+    docs = read_corpus_table(spark, small_dir)
+    kept = corpus_pipeline.deduplicate_exactly(spark, docs, small_dir)
+    # One shuffle for the texts and one for the keys of those that stay.
+    assert len(re.findall(r"hashpartitioning\((cast\()?row_key", plan_of(kept))) == 2
+
+
 def test_odd_and_empty_tables_go_through(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).collect()
     n_rows, n_kept = len(stored_rows(corpus)), sum(row.piece == 0 for row in pieces)

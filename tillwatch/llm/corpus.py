@@ -55,6 +55,8 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame, *group: str) -> Data
     """
     first = F.min_by("row_key", F.struct(F.col("row_key.doc_id").isNull(), "row_key"))
     keepers = members.groupBy(*group).agg(first.alias("row_key")).select("row_key")
-    rows = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    # In the stored key's exact type. A cast for the join would cost the texts a second shuffle.
+    key = row_key().cast(keepers.schema["row_key"].dataType).alias("row_key")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
     # The keepers are most of the corpus, so they are never worth broadcasting.
     return rows.join(keepers.hint("merge"), "row_key", "left_semi").select("row.*")
