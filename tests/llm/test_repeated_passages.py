@@ -45,7 +45,7 @@ def removal(spark, rows, window: int, **options) -> Counter:
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), max_size=70), st.sampled_from([1, 2**25]))
+@given(st.lists(st.integers(0, 2), max_size=70), st.sampled_from([1, 2**19, 2**25]))
 def test_suffixes_are_sorted(symbols, scale):
     expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     assert suffix_array(np.array(symbols, np.int64) * scale).tolist() == expected

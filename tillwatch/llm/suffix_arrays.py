@@ -17,22 +17,21 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     text = np.zeros(n + 3, np.int64)
     text[:n] = symbols
     text[:n] += 1
-    base = max(int(text.max()), n) + 2
-    pairs = text[:-1] * base + text[1:]
-    if base**3 >= 2**63:
+    alphabet, n_ranks = int(text.max()) + 1, n + 1
+    pairs = text[:-1] * alphabet + text[1:]
+    if alphabet**2 * max(alphabet, n_ranks) >= 2**63:
         pairs = np.unique(pairs, return_inverse=True)[1]
 
     # Sort the sampled triples. The first residue's last triple must reach past the end of the text,
     # so that in the recursion no comparison runs on into the second residue.
     sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
-    triples = pairs[sample] * base + text[sample + 2]
-    order = np.argsort(triples)
-    is_new = np.diff(triples[order], prepend=-1) != 0
+    triples, order = _sorted(pairs[sample] * alphabet + text[2:][sample])
+    is_new = triples[1:] != triples[:-1]
 
     # Where triples tie, recurse on their names.
     if not is_new.all():
-        names = np.empty_like(sample)
-        names[order] = np.cumsum(is_new)
+        names = np.zeros_like(sample)
+        names[order[1:]] = np.cumsum(is_new)
         order = suffix_array(names)
     sample = sample[order]
     sample = sample[sample < n]
@@ -41,18 +40,28 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
     # Merge in the remaining suffixes. After one or two symbols, both of any pair are in the sample.
     def after_one(starts: np.ndarray) -> np.ndarray:
-        return text[starts] * base + rank[starts + 1]
+        return text[starts] * n_ranks + rank[1:][starts]
 
     def after_two(starts: np.ndarray) -> np.ndarray:
-        return pairs[starts] * base + rank[starts + 2]
+        return pairs[starts] * n_ranks + rank[2:][starts]
 
-    rest = 3 * np.argsort(after_one(np.arange(0, n, 3)))
-    is_first_residue = sample % 3 == 1
-    places = np.searchsorted(after_one(sample[is_first_residue]), after_one(rest))
-    places += np.searchsorted(after_two(sample[~is_first_residue]), after_two(rest))
+    rest_keys, order = _sorted(after_one(np.arange(0, n, 3)))
+    rest, residues = 3 * order, sample - sample // 3 * 3
+    places = np.searchsorted(after_one(sample.compress(residues == 1)), rest_keys)
+    places += np.searchsorted(after_two(sample.compress(residues == 2)), after_two(rest))
     return np.insert(sample, places, rest)
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, and where each came from. Sorting both as one number is much the quickest."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def repeated_starts(data: np.ndarray, eligible: np.ndarray, length: int) -> np.ndarray:
     """Which eligible places start ``length`` bytes that also start at another eligible place.
 
