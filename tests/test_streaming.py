@@ -1,6 +1,7 @@
 """The streams under disorder, crashes and late rows."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -66,11 +67,9 @@ class Harness:
             job.catch_up(str(self.landing))
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_disorder_and_a_crash_do_not_change_the_result(
-    spark, as_large, configure, awkward_dir, tmp_path, job_type
-):
-    configure("spark.sql.shuffle.partitions", "2")
+def check_disorder_and_a_crash(spark, awkward_dir, tmp_path, job_type) -> None:
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     tables, feeds = Tables(spark, awkward_dir), awkward_tables()
     bounds = {"last_date": DEFAULT_SETTINGS.run_date} if job_type is ReportHistory else {}
     stream = Harness(partial(job_type, **bounds), tables, tmp_path)
@@ -93,6 +92,22 @@ def test_disorder_and_a_crash_do_not_change_the_result(
         assert bag(stream.job().too_late.read()) == bag(too_late)
 
 
+@pytest.fixture(scope="module")
+def disorder_checks(spark, awkward_dir, tmp_path_factory):
+    """Every job's check, run side by side: on so few rows each is mostly serial planning."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        submit = partial(pool.submit, check_disorder_and_a_crash)
+        return {
+            job: submit(spark.newSession(), awkward_dir, tmp_path_factory.mktemp("stream"), job)
+            for job in JOBS
+        }
+
+
+@pytest.mark.parametrize("job_type", JOBS)
+def test_disorder_and_a_crash_do_not_change_the_result(disorder_checks, job_type):
+    disorder_checks[job_type].result()
+
+
 def test_late_rows_move_and_withdraw_an_activation(spark, tmp_path):
     stream = Harness(ActivationDates, Tables(spark), tmp_path)
     stream.deliver(sold(1, "2024-01-10", [9] * 5))
@@ -144,6 +159,17 @@ def test_a_withdrawn_activation_gives_way_to_one_months_later(spark, tmp_path):
     assert bag(stream.run()) == {(1, day("2023-03-02"), day("2023-09-05"), 187): 1}
 
 
+def test_sales_months_apart_in_one_batch_leave_the_invoices_between_them_whole(spark, tmp_path):
+    stream = Harness(SalesAfterPayment, Tables(spark), tmp_path)
+    paid_on = [day("2023-06-01") + timedelta(days) for days in range(1, 60, 3)]
+    payments = [{"invoice_no": str(date), "store_id": 1, "paid_on": date} for date in paid_on]
+    stream.deliver(payments, "payments")
+    stream.deliver(sold(1, "2023-06-02", [1] * 80))
+    stream.run()
+    stream.deliver(sold(1, "2023-06-01", [1]) + sold(1, "2023-12-01", [1]))
+    assert bag(stream.run().select("selling_days", "trx")) == {(14, 14): 20}
+
+
 def test_spells_keep_the_rows_that_came_before_their_run_date(spark, tmp_path):
     stream = Harness(SellingSpells, Tables(spark), tmp_path)
     stream.deliver(sold(1, "2024-01-27", [1] * 4))
