@@ -90,6 +90,25 @@ def test_checksums_and_context_decide(text, expected):
     assert found_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    "text, kind, expected",
+    [
+        ("IBAN BE68 5390 0754 7034 BIC TESTBEBB", "iban", ["BE68 5390 0754 7034"]),
+        ("BE68 5390 0754 7034 BE68 5390 0754 7034 101 EUR", "iban", ["BE68 5390 0754 7034"] * 2),
+        ("visa 4111 1111 1111 1111 12/25", "run_on_card", ["4111 1111 1111 1111"]),
+        ("visa 4111 1111 1111 1112 12/25", "run_on_card", []),
+        (f"card 2 {CARD} {CARD} 123", "run_on_card", [CARD] * 2),
+        ("amex 3782 822463 10005 1234", "run_on_card", ["3782 822463 10005"]),
+        ("scores 4111 1111 1111 1111 1111", "run_on_card", []),
+        ("call +44 20 7946 0958 (9.00-17.00)", "run_on_phone", ["+44 20 7946 0958"]),
+        ("+1 (017) 555-0100 4111111111111112", "run_on_phone", ["+1 (017) 555-0100"]),
+        ("+12345678901234567890", "run_on_phone", []),
+    ],
+)
+def test_a_number_is_found_although_others_adjoin_it(text, kind, expected):
+    assert found_in(text) == [(kind, found) for found in expected]
+
+
 def test_context_moves_a_score_but_never_drops_a_core_span():
     scores = [spans_in(f"{word} {CARD}")[0].score for word in ("Visa", "some", "serial")]
     assert scores == [1.0, 0.7, 0.4]

@@ -3,7 +3,9 @@
 A regular expression proposes each span, a validator such as the Luhn or mod-97 checksum confirms
 it, and the words around it raise or lower its score. E-mail addresses, IPv4 addresses, long card
 numbers and international phone numbers are *core* kinds, reported whatever their score. The other
-kinds look like many harmless strings and are reported only from ``min_score`` up.
+kinds look like many harmless strings and are reported only from ``min_score`` up. Among them are
+the *run-on* kinds: card and phone numbers that other digits adjoin, such as an expiry date, so that
+the run as a whole fails its validator.
 
 Every pattern takes time in proportion to the text, and nothing is shuffled. Positions count code
 points from 0, with the end excluded.
@@ -101,6 +103,8 @@ class Detector:
         cues: Characters of which a text must hold one to be worth searching.
         score: The score of a confirmed span, before its surroundings are read.
         context: Words that make the kind likelier, separated by spaces.
+        may_run_on: Whether to try every start, and to shorten a failing match group by group. The
+            pattern must then be of bounded length.
     """
 
     kind: str
@@ -109,11 +113,16 @@ class Detector:
     confirm: Callable[[str], bool]
     score: float
     context: str
+    may_run_on: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        for match in self.pattern.finditer(text):
-            if self.confirm(match[0]):
-                yield Span(self.kind, *match.span(), self._score_at(text, *match.span()))
+        for match in self.pattern.finditer(text, overlapped=self.may_run_on):
+            found = match[0]
+            while found and not self.confirm(found):
+                found = found.rpartition(" ")[0].rstrip(" ().-") if self.may_run_on else ""
+            if found:
+                start, end = match.start(), match.start() + len(found)
+                yield Span(self.kind, start, end, self._score_at(text, start, end))
 
     def _score_at(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
@@ -171,6 +180,7 @@ DETECTORS = (
         confirm=passes_mod_97,
         score=0.85,
         context="account bank compte cuenta iban konto transfer",
+        may_run_on=True,
     ),
     Detector(
         kind="short_card",
@@ -180,6 +190,26 @@ DETECTORS = (
         score=0.4,
         context=_CARD_WORDS,
     ),
+    Detector(
+        kind="run_on_card",
+        cues=_DIGITS,
+        pattern=regex.compile(
+            r"[2-6](?<!\w.)[0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{4,5})\b"
+        ),
+        confirm=partial(_is_card, fewest=14, most=16),
+        score=0.4,
+        context=_CARD_WORDS,
+        may_run_on=True,
+    ),
+    Detector(
+        kind="run_on_phone",
+        cues="+",
+        pattern=regex.compile(r"\+[1-9][\x20().0-9-]{6,24}[0-9]\b"),
+        confirm=_is_phone,
+        score=0.5,
+        context=_PHONE_WORDS,
+        may_run_on=True,
+    ),
     Detector(
         kind="ssn",
         cues=_DIGITS,
@@ -220,18 +250,18 @@ DETECTORS = (
 def spans_in(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """A text's spans, by kind in the order of ``DETECTORS`` and then by start.
 
-    Each kind takes its leftmost matches that do not overlap, and a match that fails its validator
-    is not tried again in a shorter form. A span of a further kind that ends where an earlier span
-    ends and begins no sooner, such as the local part of a phone number, is left out.
+    Each core kind takes its leftmost matches that do not overlap, and a match that fails its
+    validator is not tried again in a shorter form. A span of a further kind that earlier spans
+    cover, such as the local part of a phone number, is left out.
     """
     cued = {cues for cues in {d.cues for d in DETECTORS} if any(cue in text for cue in cues)}
-    spans, start_by_end = [], {}
+    spans, covered = [], bytearray(len(text))
     for detector in (d for d in DETECTORS if d.cues in cued):
         for span in detector.spans(text):
-            known_start = start_by_end.get(span.end, span.end)
-            if span.kind in CORE_KINDS or (span.score >= min_score and span.start < known_start):
+            is_new = not all(covered[span.start : span.end])
+            if span.kind in CORE_KINDS or (span.score >= min_score and is_new):
                 spans.append(span)
-                start_by_end[span.end] = min(known_start, span.start)
+                covered[span.start : span.end] = b"\1" * (span.end - span.start)
     return spans
 
 
