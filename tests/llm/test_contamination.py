@@ -73,6 +73,14 @@ def test_changed_items_are_found_and_nothing_below_the_threshold():
     assert outcomes[False, True, False] <= 0.01 * outcomes[False, True, True]
 
 
+@pytest.mark.parametrize("n_words", [10, 14, 22, 28])
+def test_an_item_that_lost_its_first_or_last_word_is_always_found(n_words):
+    items = [prose(number, n_words).encode() for number in range(300)]
+    index = ItemIndex(list(enumerate(items)), DEFAULT_RULES)
+    for kept in (slice(1, None), slice(-1)):
+        assert all(index.leaks_in([b" ".join(item.split()[kept]) for item in items]))
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 11])
 def test_the_index_returns_all_fingerprints_within_the_radius(radius):
     draw = random.Random(radius)

@@ -7,9 +7,9 @@ item and a passage as long as it must have a weighted Jaccard similarity of ``mi
 or more, over five-word shingles that weigh as often as they occur.
 
 So that the work does not grow with the number of item lengths, windows come in sizes about a
-quarter apart, and an item is indexed by several windows of the largest size that fits in it. An
-unchanged copy has distance zero and is always found. A changed one is found if any window stays
-within the radius, which is all but certain at the default threshold.
+quarter apart. An item is indexed by several windows, of the largest size that leaves it a word to
+spare at each end. An unchanged copy has distance zero and is always found. A changed one is found
+if any window stays within the radius, which is all but certain at the default threshold.
 
 Case and punctuation are ignored. The index travels to the documents, which are never shuffled; a
 benchmark too large for one index is searched in several passes.
@@ -138,6 +138,12 @@ def closest_passage(item: Counter, shingles: Sequence[tuple], starts: range) ->
     return best
 
 
+def _window_size(n_words: int) -> int:
+    """An item that filled its only window would hang on one fingerprint, which any edit moves."""
+    inner_pairs = n_words - 3
+    return WINDOW_SIZES[max(0, bisect_right(WINDOW_SIZES, inner_pairs) - 1)]
+
+
 def _surroundings(places: Iterable[int], reach: int) -> list[range]:
     """All numbers within reach of the places, as ordered ranges that do not touch."""
     merged: list[range] = []
@@ -163,7 +169,7 @@ class ItemIndex:
         for item, n_words in enumerate(self._lengths):
             if n_words >= SHINGLE_WORDS:
                 first = self._words.bounds[item]
-                size = WINDOW_SIZES[bisect_right(WINDOW_SIZES, n_words - 1) - 1]
+                size = _window_size(n_words)
                 windows = Votes(pairs[first : first + n_words - 1]).fingerprints(size)
                 for offset in sorted({*range(0, len(windows), 1 + size // 16), len(windows) - 1}):
                     prints[size].append(windows[offset])
