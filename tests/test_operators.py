@@ -57,6 +57,19 @@ def test_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, as_large, co
     assert max(bag(placed).values()) < 60_000 / 3
 
 
+def test_lookup_computes_its_rows_once_and_stores_no_plain_scan(spark, as_large, skewed, labels):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert lookup(skewed.mapInArrow(counted, skewed.schema), labels, "key").count() == 90_000
+    assert computed.value == 90_000
+    assert not any("lookup-rows" in path for path in lookup(skewed, labels, "key").inputFiles())
+
+
 def test_lookup_leaves_small_input_to_spark(skewed, labels):
     assert "_salt" not in plan_of(lookup(skewed, labels, "key"))
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillwatch.sources.workspace import materialize
 
+_ROW_WISE_STEPS = ("Filter", "Generate", "Project", "Union")
+
 
 def _estimated_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -32,6 +34,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _threshold(rows)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from their sources row by row, with no join, aggregate or Python."""
+
+    def is_row_wise(plan: JavaObject) -> bool:
+        children = plan.children()
+        return all(
+            plan.nodeName() in _ROW_WISE_STEPS and is_row_wise(children.apply(i))
+            for i in range(children.size())
+        )
+
+    return is_row_wise(rows._jdf.queryExecution().optimizedPlan())
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's partition count, or for small input no more than one per core."""
     spark = rows.sparkSession
