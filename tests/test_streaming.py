@@ -108,6 +108,15 @@ def test_disorder_and_a_crash_do_not_change_the_result(disorder_checks, job_type
     disorder_checks[job_type].result()
 
 
+def test_late_rows_revise_a_daily_total_without_state_in_the_stream(spark, tmp_path):
+    stream = Harness(DailyTotals, Tables(spark), tmp_path)
+    for orders, expected in [(9, (9, 1, 0)), (-4, (5, 2, 1))]:
+        stream.deliver(sold(1, "2023-03-01", [orders]))
+        assert bag(stream.run().select("trx_count", "row_count", "flag_low_sales")) == {expected: 1}
+    saved = {path.name for path in (tmp_path / "job" / "progress").iterdir()}
+    assert "offsets" in saved and "state" not in saved
+
+
 def test_late_rows_move_and_withdraw_an_activation(spark, tmp_path):
     stream = Harness(ActivationDates, Tables(spark), tmp_path)
     stream.deliver(sold(1, "2024-01-10", [9] * 5))
@@ -216,14 +225,16 @@ class FinelyPartedCorrections(SalesCorrections):
     ids_per_part = 10
 
 
-@pytest.mark.parametrize("job_type", [ActivationDates, SalesAfterPayment, FinelyPartedCorrections])
+@pytest.mark.parametrize(
+    "job_type", [DailyTotals, ActivationDates, SalesAfterPayment, FinelyPartedCorrections]
+)
 def test_a_batch_reads_no_more_after_a_year_than_after_a_month(
     spark, make_tables, tmp_path, monkeypatch, job_type
 ):
     files, read = set(), Ledger.read
 
-    def watched_read(ledger, parts):
-        rows = read(ledger, parts)
+    def watched_read(ledger, parts, before=None):
+        rows = read(ledger, parts, before)
         files.update(rows.inputFiles())
         return rows
 
@@ -238,7 +249,7 @@ def test_a_batch_reads_no_more_after_a_year_than_after_a_month(
             for table in job_type.feeds:
                 stream.deliver(feeds[table], table)
             files.clear()
-            stream.run()
+            stream.job().catch_up(str(stream.landing))
             # From here on, a job that went back to the fixed sales table would fail.
             monkeypatch.setattr(tables, "read", None)
         return len(files)

@@ -70,13 +70,14 @@ class Ledger:
     def parts(self) -> set[int]:
         return set(self._folders())
 
-    def read(self, parts: Iterable[int]) -> DataFrame:
-        folders = self._folders()
+    def read(self, parts: Iterable[int], before: int | None = None) -> DataFrame:
+        folders = self._folders(before)
         return self._read(name for part in set(parts) for name in folders.get(part, []))
 
-    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+    def read_parts_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The parts to which some other rows would belong."""
-        return self.read(part for (part,) in rows.select(self._part).distinct().collect())
+        parts = [part for (part,) in rows.select(self._part).distinct().collect()]
+        return self.read(parts, before)
 
     def _folders(self, before: int | None = None) -> dict[int, list[str]]:
         version = self._contents.latest_version(before)

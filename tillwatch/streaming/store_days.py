@@ -26,37 +26,60 @@ from tillwatch.sources.workspace import cached, materialize
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
 
+_STORE_DAY = ["store_id", "trx_date"]
+
+
+def _add_up_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_STORE_DAY).agg(
+        F.sum("trx_count").alias("trx_count"),
+        F.sum("row_count").alias("row_count"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
+def _latest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each store-day's current row. Every revision counts more sales rows than the one before."""
+    return revisions.groupBy(_STORE_DAY).agg(
+        F.max_by("trx_count", "row_count").alias("trx_count"),
+        F.max("row_count").alias("row_count"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
 
 class DailyTotals(StreamJob):
-    """Each store's paid total and low-sales flag per day. A late row revises its day."""
+    """Each store's paid total and low-sales flag per day. A late row revises its day.
 
-    output_mode = "update"
+    The table is the only state. A batch looks up its store-days in the parts of its own dates and
+    upserts their revised rows. The rows that these replace go when their part is next merged.
+    """
 
     @cached_property
-    def _totals(self) -> UpsertTable:
+    def _totals(self) -> Ledger:
         schema = (
             "store_id bigint, trx_date date, trx_count bigint, row_count bigint, "
-            "last_loaded_at timestamp_ntz, flag_low_sales int"
+            "last_loaded_at timestamp_ntz"
         )
-        return UpsertTable(self.spark, f"{self.folder}/totals", schema, ["store_id", "trx_date"])
+        part = block_number("trx_date")
+        return Ledger(self.spark, f"{self.folder}/totals", schema, part, _latest_revisions)
 
     def plan(self, sales: DataFrame) -> DataFrame:
-        return (
-            paid_rows(sales)
-            .groupBy("store_id", "trx_date")
-            .agg(
-                F.sum("trx_count").alias("trx_count"),
-                F.count("*").alias("row_count"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
-            .withColumn("flag_low_sales", low_sales_flag(F.col("trx_count"), self.settings))
+        return paid_rows(sales).select(
+            *_STORE_DAY,
+            "trx_count",
+            F.lit(1).alias("row_count"),
+            F.col("loaded_at").alias("last_loaded_at"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(batch, batch_id)
+        with cached(_add_up_days(batch)) as arrived:
+            parts = self._totals.read_parts_of(arrived, before=batch_id)
+            stored = _latest_revisions(rows_matching(parts, arrived, _STORE_DAY))
+            self._totals.add(_add_up_days(stored.unionByName(arrived)), batch_id)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        totals = _latest_revisions(self._totals.read(self._totals.parts()))
+        is_low = low_sales_flag(F.col("trx_count"), self.settings)
+        return totals.withColumn("flag_low_sales", is_low)
 
 
 def first_activations(totals: DataFrame, settings: Settings) -> DataFrame:
