@@ -37,16 +37,16 @@ def lookup(
     to every slice. Adaptive execution cannot be left to do this: it does not split a join whose
     other side comes straight out of an aggregate, as most lookup tables do.
 
-    Rows that take more than a scan to compute are stored first, so that the sample of their keys
-    does not compute them a second time. That and the salt read every column of ``rows``, so select
-    the needed ones first.
+    Rows whose keys take more than a scan to compute are stored first, so that the sample does not
+    compute them a second time. That and the salt read every column of ``rows``, so select the
+    needed ones first.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}")
     keys = [on] if isinstance(on, str) else list(on)
     if has_small_inputs(rows) or fits_broadcast(table):
         return rows.join(table, keys, how)
-    if not is_plain_scan(rows):
+    if not is_plain_scan(rows.select(keys)):
         rows = materialize(rows, "lookup-rows")
     hot_keys = _hot_keys(rows, keys)
     if hot_keys.isEmpty():
