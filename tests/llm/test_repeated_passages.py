@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, stored_rows
 from tests.support.compare import bag
@@ -97,6 +98,16 @@ def test_longer_minimizers_break_up_the_crowd_around_a_stock_passage():
     assert largest[0] > 200 and largest[-1] <= 10
 
 
+def test_a_much_repeated_row_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = [(0, prose("repeated", 40))] * 2_000 + [(n, prose(n, 40)) for n in range(100)]
+    found = remove_repeats(documents(spark, rows).repartition(8))
+    placed = found.select("doc_id", "kept", F.spark_partition_id().alias("task")).collect()
+    expected = Counter((row[0], row[3]) for row in plain_removal(rows, 200).elements())
+    assert Counter((row.doc_id, row.kept) for row in placed) == expected
+    assert max(Counter(row.task for row in placed).values()) < len(rows) / 2
+
+
 def test_the_texts_are_shuffled_once(spark, small_dir):
     result = suffix_array_dedup(spark, small_dir)
     result.collect()

@@ -32,11 +32,11 @@ from tillwatch.llm.suffix_arrays import repeated_starts
 from tillwatch.sources.workspace import materialize
 
 MIN_BYTES = 200
-# A minimizer is crowded from about this many different segments.
+# A minimizer is crowded from about this many different segments, and a row from so many repeats.
 CROWD_SEGMENTS = 512
 # Crowds are spotted from one document in so many. That only steers where windows go.
 CROWD_SAMPLING = 32
-# Bounds each level's list of crowded minimizers, which is sent to every task.
+# Bounds each list of crowded minimizers or rows, which is sent to every task.
 MAX_CROWDED = 2**18
 # A suffix array is built for the minimizers at hand once they hold this many bytes.
 SHARE_BYTES = 2**17
@@ -60,7 +60,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive")
     texts = docs.select(row_key(), text_bytes().alias("data"))
     key = f"row_key {texts.schema['row_key'].dataType.simpleString()}"
-    cutter = _cutter_for(texts, min_bytes, crowd_segments)
+    sample = materialize(texts.sample(1 / CROWD_SAMPLING, seed=0), "crowd-sample")
+    cutter = _cutter_for(sample, min_bytes, crowd_segments)
+    texts = _spread_out(texts, _largest_crowds(sample, "row_key", crowd_segments))
 
     screened = _with_runs(texts, _lonely_runs(texts, cutter), "lonely")
     segments = screened.mapInArrow(
@@ -79,9 +81,28 @@ def remove_repeats(
     )
 
 
-def _cutter_for(texts: DataFrame, window: int, crowd_segments: int) -> Cutter:
+def _largest_crowds(sampled: DataFrame, key: str, least: int) -> DataFrame:
+    """The keys that stand for over ``least`` rows in all, each with its ``count`` in the sample."""
+    crowds = sampled.groupBy(key).count().where(F.col("count") * CROWD_SAMPLING > least)
+    return materialize(crowds.orderBy(F.desc("count")).limit(MAX_CROWDED), "crowds")
+
+
+def _spread_out(texts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give a much repeated row another key in each input split, so that it fills no one task.
+
+    A row that was seen twice has no unique window, so nothing has to find it again by its key.
+    """
+    repeated = crowds.where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return texts
+    own = F.col("row_key.text_hash")
+    salted = F.when(F.col("count").isNull(), own).otherwise(F.xxhash64(own, F.spark_partition_id()))
+    key = F.struct("row_key.doc_id", salted.alias("text_hash")).alias("row_key")
+    return texts.join(F.broadcast(repeated), "row_key", "left").select(key, "data")
+
+
+def _cutter_for(sample: DataFrame, window: int, crowd_segments: int) -> Cutter:
     """A cutter that knows the crowded minimizers, level by level until there are none."""
-    sample = materialize(texts.select("data").sample(1 / CROWD_SAMPLING, seed=0), "crowd-sample")
     cutter = Cutter(window)
     for _ in LEVELS[1:]:
         variants = over_texts(
@@ -89,10 +110,8 @@ def _cutter_for(texts: DataFrame, window: int, crowd_segments: int) -> Cutter:
             "array<struct<minimizer: bigint, variant: bigint>>",
             F.col("data"),
         )
-        sizes = sample.select(F.inline(variants)).distinct().groupBy("minimizer").count()
-        crowds = sizes.where(F.col("count") * CROWD_SAMPLING > crowd_segments)
-        largest = crowds.orderBy(F.desc("count")).limit(MAX_CROWDED)
-        crowded = materialize(largest, "crowded-minimizers").collect()
+        different = sample.select(F.inline(variants)).distinct()
+        crowded = _largest_crowds(different, "minimizer", crowd_segments).collect()
         if not crowded:
             break
         cutter = cutter.avoiding(frozenset(row.minimizer for row in crowded))
