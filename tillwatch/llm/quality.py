@@ -15,6 +15,7 @@ from tillwatch.llm.batches import over_texts
 from tillwatch.llm.corpus import text_bytes
 from tillwatch.llm.positive_unlabelled import Classifier, fit
 from tillwatch.llm.text_features import TextFeatures, features_of
+from tillwatch.operators.joins import lookup
 from tillwatch.sources.workspace import materialize
 
 MIN_SCORE = 0.3
@@ -69,8 +70,7 @@ def _measure(docs: DataFrame) -> DataFrame:
 
 def _train(measured: DataFrame, trusted: DataFrame, max_positives: int) -> Classifier:
     known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    with_id = measured.where(F.col("doc_id").isNotNull()).join(known, "doc_id", "left")
-    rows = with_id.unionByName(measured.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    rows = lookup(measured, known, "doc_id")
     texts = rows.groupBy("features").agg(F.bool_or("trusted").alias("trusted"))
     texts = materialize(texts, "distinct-features")
     return fit(_sample(texts.where("trusted"), max_positives), texts)

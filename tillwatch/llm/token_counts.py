@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import arrow_type, over_batches, over_texts
 from tillwatch.llm.corpus import text_bytes, whole_text
 from tillwatch.llm.tokenizer import SAFE_CUT, ByteBpe
+from tillwatch.operators.joins import lookup
 
 SEGMENT_CHARS = 128
 # Whether a cut is safe depends on the two characters after it, so an edit there may undo it.
@@ -214,7 +215,7 @@ def apply_edit_table(counted: DataFrame, edits: DataFrame, tokenizer: ByteBpe) -
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "end", "replacement")).alias("edits"))
     )
-    joined = counted.select("doc_id", "text", "tree").join(lists, "doc_id", "left")
+    joined = lookup(counted.select("doc_id", "text", "tree"), lists, "doc_id")
     return apply_edits(joined, F.col("edits"), tokenizer)
 
 
