@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 from tests.support.tables import day
 from tillwatch import DEFAULT_SETTINGS, Tables
 from tillwatch.functions.dates import DateRange
@@ -157,6 +157,17 @@ def test_upserts_and_removals_across_compactions(spark, tmp_path):
     assert dict(table.read(before=3).collect()) == states[3]
 
 
+def test_the_keys_of_large_pending_changes_are_not_broadcast(spark, configure, tmp_path):
+    rows = spark.range(2_000, numPartitions=1).withColumns({name: F.lit(0) for name in "abcdef"})
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.upsert(rows.where("id < 1500"))
+    table.upsert(rows.where("id >= 500").withColumn("a", F.lit(1)))
+    pending = sum(path.stat().st_size for path in tmp_path.glob("changes/*/*.parquet"))
+    configure("spark.sql.autoBroadcastJoinThreshold", str(pending - 1))
+    assert "Broadcast" not in plan_of(table.read())
+    assert bag(table.read().select("a")) == {(0,): 500, (1,): 1_500}
+
+
 def test_a_ledger_merges_its_parts_and_takes_a_repeated_write(spark, tmp_path):
     def reopened() -> Ledger:
         options = {"combine": lambda rows: rows.distinct(), "compact_every": 2}

@@ -1,6 +1,7 @@
 """The streams under disorder, crashes and late rows."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, bag
+from tests.support.frames import frame, plan_of
 from tests.support.tables import day, sold, write_table
 from tillwatch import DEFAULT_SETTINGS, Settings, Tables
 from tillwatch.sources.ledger import Ledger
 from tillwatch.streaming import definitions
 from tillwatch.streaming.cohorts import CohortActivity, OnboardingFunnel, ReportHistory
 from tillwatch.streaming.feed_health import ArrivalMonitor, SalesCorrections
-from tillwatch.streaming.payments import NewMerchants, SalesAfterPayment
+from tillwatch.streaming.payments import NewMerchants, SalesAfterPayment, usage_after_payment
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.store_days import ActivationDates, DailyTotals, SellingSpells
 
@@ -179,6 +181,19 @@ def test_sales_months_apart_in_one_batch_leave_the_invoices_between_them_whole(s
     assert bag(stream.run().select("selling_days", "trx")) == {(14, 14): 20}
 
 
+def test_the_weeks_after_payments_are_matched_without_being_broadcast(spark):
+    dates = [day("2023-06-01") + timedelta(offset) for offset in range(30)]
+    invoices = [(str(n), 1, dates[n]) for n in range(1, 10)]
+    sales = [(store, date, n) for n, date in enumerate(dates) for store in (1, 1, 2)]
+    usage = usage_after_payment(
+        frame(spark, "invoice_no string, store_id bigint, paid_on date", invoices),
+        frame(spark, "store_id bigint, trx_date date, trx bigint", sales),
+    ).select("invoice_no", "first_sale_on", "selling_days", "trx")
+    expected = [(str(n), dates[n], 14, 2 * sum(range(n, n + 14))) for n in range(1, 10)]
+    assert bag(usage) == dict.fromkeys(expected, 1)
+    assert not re.search(r"BroadcastHashJoin \[store_id\S+ (?!paid_on)", plan_of(usage))
+
+
 def test_spells_keep_the_rows_that_came_before_their_run_date(spark, tmp_path):
     stream = Harness(SellingSpells, Tables(spark), tmp_path)
     stream.deliver(sold(1, "2024-01-27", [1] * 4))

@@ -11,6 +11,7 @@ from tillwatch.functions.arrays import each_of
 from tillwatch.operators.sizing import (
     fits_broadcast,
     has_small_inputs,
+    is_exploded,
     is_plain_scan,
     shuffle_partitions,
 )
@@ -73,7 +74,7 @@ def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
 def rows_possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the wanted keys and perhaps of some others. ``rows`` is never shuffled."""
     wanted = wanted.select(*keys)
-    if fits_broadcast(wanted):
+    if fits_broadcast(wanted) and not is_exploded(wanted):
         return rows.join(wanted, list(keys), "left_semi")
     return _passing_bit_filter(rows, wanted, keys)
 

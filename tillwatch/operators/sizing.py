@@ -34,6 +34,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _threshold(rows)
 
 
+def is_exploded(rows: DataFrame) -> bool:
+    """Whether a step makes several rows of one, which Spark's size estimates do not allow for."""
+
+    def explodes(plan: JavaObject) -> bool:
+        children = plan.children()
+        return plan.nodeName() == "Generate" or any(
+            explodes(children.apply(i)) for i in range(children.size())
+        )
+
+    return explodes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether ``rows`` come from their sources row by row, with no join, aggregate or Python."""
 

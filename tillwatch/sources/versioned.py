@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tillwatch.operators.joins import rows_matching
+from tillwatch.operators.sizing import has_small_inputs
 from tillwatch.sources import filesystem
 from tillwatch.sources.schemas import extended
 from tillwatch.sources.tables import read_parts
@@ -132,7 +133,11 @@ class UpsertTable:
         if len(pending) > 1:
             recency = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
             newest = changes.withColumn("recency", recency).where(F.col("recency") == 1)
-        untouched = copy.join(changes.select(self._keys), self._keys, "left_anti")
+        replaced = changes.select(self._keys)
+        # Spark sizes the keys as a share of the compressed files, far below their size in memory.
+        if not has_small_inputs(replaced):
+            replaced = replaced.hint("merge")
+        untouched = copy.join(replaced, self._keys, "left_anti")
         return newest.where(~F.col(_REMOVED)).select(copy.columns).unionByName(untouched)
 
     def rows_of(self, version: int) -> DataFrame:

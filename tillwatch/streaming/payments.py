@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import each_day, month_label
+from tillwatch.functions.arrays import each_of
+from tillwatch.functions.dates import month_label
 from tillwatch.operators.day_blocks import block_number, blocks_around
 from tillwatch.operators.joins import lookup, rows_possibly_matching
 from tillwatch.plans.core.payments import dated_payments, earliest_payment
@@ -63,13 +64,18 @@ def usage_after_payment(invoices: DataFrame, selling: DataFrame) -> DataFrame:
     """Each invoice with its store's first sale, selling days and orders in the two weeks from it.
 
     ``selling`` may hold several partial sums of one store and day. The invoices of one store and
-    day are matched as one, and by equal dates, so a chain's invoices never meet all of its sales.
+    day are matched as one, and by day block, so a chain's invoices never meet all of its sales.
     """
-    keys, store_day = ["store_id", "paid_on"], ["store_id", "trx_date"]
-    usage_days = each_day("paid_on", F.date_add("paid_on", USAGE_DAYS - 1))
-    wanted = invoices.select(keys).distinct().withColumn("trx_date", usage_days)
+    keys, store_block = ["store_id", "paid_on"], ["store_id", "block_no"]
+    last_day = F.date_add("paid_on", USAGE_DAYS - 1)
+    usage_blocks = each_of(block_number("paid_on"), block_number(last_day))
+    wanted = invoices.select(keys).distinct().withColumn("block_no", usage_blocks)
+    sales = selling.withColumn("block_no", block_number("trx_date"))
+    # Spark takes exploded rows to be as few as before, and would gather them for a broadcast.
     usage = (
-        wanted.join(rows_possibly_matching(selling, wanted, store_day), store_day)
+        wanted.hint("merge")
+        .join(rows_possibly_matching(sales, wanted, store_block), store_block)
+        .where(F.col("trx_date").between(F.col("paid_on"), last_day))
         .groupBy(*keys)
         .agg(
             F.min("trx_date").alias("first_sale_on"),
