@@ -236,6 +236,24 @@ def test_a_resume_under_other_rules_is_refused(spark, tmp_path):
         stream.run()
 
 
+def test_corrections_skip_stale_changes_without_state_and_keep_totals_in_blocks(
+    spark, make_tables, tmp_path
+):
+    sales = sold(1, "2023-03-01", range(1, 17))
+    stream = Harness(SalesCorrections, make_tables(sales_daily=sales), tmp_path)
+
+    def change(change_id: int, recap_id: int, op: str, **values) -> dict:
+        return dict(sales[recap_id - 1], change_id=change_id, recap_id=recap_id, op=op, **values)
+
+    expected = {(1, day("2023-03-02"), 2, 20, True): 1, (1, day("2023-03-07"), 7, 0, False): 1}
+    newest = [change(5, 2, "U", trx_count=20), change(6, 7, "D")]
+    for changes in (newest, [change(3, 2, "D"), change(4, 7, "U", trx_count=30), *newest]):
+        stream.deliver(changes, "sales_changes")
+        assert bag(stream.run()) == expected
+    assert not (tmp_path / "job" / "progress" / "state").exists()
+    assert spark.read.parquet(f"{tmp_path}/job/original_blocks/added/0").count() == 3
+
+
 class FinelyPartedCorrections(SalesCorrections):
     ids_per_part = 10
 

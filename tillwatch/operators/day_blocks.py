@@ -34,6 +34,11 @@ def block_number(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / BLOCK_DAYS)
 
 
+def block_start(day: Column | str) -> Column:
+    """The first date of the block that holds a date."""
+    return F.date_sub(day, _slot_of(day))
+
+
 def block_numbers(days: DateRange) -> range:
     first, last = ((day - date(1970, 1, 1)).days // BLOCK_DAYS for day in (days.first, days.last))
     return range(first, last + 1)
@@ -80,6 +85,11 @@ def unpack_days(blocks: DataFrame, day: str, value: str) -> DataFrame:
     )
 
 
+def value_on(day: Column | str) -> Column:
+    """A block's value on one of its days."""
+    return F.get(F.array(*_SLOTS), _slot_of(day))
+
+
 def overlaps(first_day: Column, length: int) -> Column:
     """Whether a block holds any of the ``length`` days from ``first_day``."""
     return F.col("block").between(

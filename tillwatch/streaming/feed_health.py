@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import date_literal, hour_start
 from tillwatch.functions.labels import is_good_day
 from tillwatch.functions.numbers import divide_down, zero_fill
-from tillwatch.operators.day_blocks import block_number
+from tillwatch.operators.day_blocks import BLOCK_SCHEMA, block_number, block_start, value_on
 from tillwatch.operators.joins import rows_matching
-from tillwatch.plans.core.sales import paid_rows, store_day_totals
+from tillwatch.plans.core.sales import paid_rows, store_blocks
 from tillwatch.plans.upkeep.sales_merge import deciding_changes
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import schemas
 from tillwatch.sources.ledger import Ledger
 from tillwatch.sources.versioned import AppendTable, UpsertTable
-from tillwatch.sources.workspace import materialize
+from tillwatch.sources.workspace import cached, materialize
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import replayed_result
 
 _STORE_DAY = ["store_id", "trx_date"]
+_STORE_BLOCK = ["store_id", "block"]
 _VALUES = [*_STORE_DAY, "is_paid", "trx_count"]
-_ROW_SCHEMA = "recap_id bigint, store_id bigint, trx_date date, is_paid int, trx_count bigint"
+_ROW_SCHEMA = "recap_id bigint, store_id bigint, trx_date date, trx_count bigint"
 
 
 class ArrivalMonitor(StreamJob):
@@ -91,11 +92,12 @@ class ArrivalMonitor(StreamJob):
 class SalesCorrections(StreamJob):
     """The store-days whose paid total the change log has moved away from the fixed sales table.
 
-    The state holds each row's deciding change, so a stale or repeated change alters nothing. A
-    batch takes its rows' previous values out of the totals and puts their new values in.
+    A table holds each row's deciding change, so a stale or repeated change alters nothing and the
+    stream needs no state. A batch takes its rows' previous values out of the totals and puts their
+    new values in.
 
-    The fixed table is scanned once, to store its rows by id range and its totals by date. A batch
-    reads only the ranges and dates that it touches.
+    The fixed table is scanned once, to store its paid rows by id range and their totals in day
+    blocks. A batch reads only the ranges and blocks that it touches.
 
     Attributes:
         ids_per_part: How many consecutive ids are stored together.
@@ -103,7 +105,6 @@ class SalesCorrections(StreamJob):
     """
 
     feeds = ("sales_changes",)
-    output_mode = "update"
     ids_per_part: ClassVar[int] = 2**24
     id_parts: ClassVar[int] = 2**14
 
@@ -113,12 +114,13 @@ class SalesCorrections(StreamJob):
 
     @cached_property
     def _original_days(self) -> Ledger:
-        schema = "store_id bigint, trx_date date, trx bigint"
-        return Ledger(self.spark, f"{self.folder}/original_days", schema, block_number("trx_date"))
+        schema = f"store_id bigint, {BLOCK_SCHEMA}"
+        return Ledger(self.spark, f"{self.folder}/original_blocks", schema, block_number("block"))
 
     @cached_property
     def _changed_rows(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/changed_rows", _ROW_SCHEMA, ["recap_id"])
+        schema = f"{_ROW_SCHEMA}, is_paid int, change_id bigint"
+        return UpsertTable(self.spark, f"{self.folder}/changed_rows", schema, ["recap_id"])
 
     @cached_property
     def _changed_days(self) -> UpsertTable:
@@ -130,15 +132,14 @@ class SalesCorrections(StreamJob):
     def prepare(self) -> None:
         if not self._original_days.exists():
             stored, _ = self._original_rows.add(paid_rows(self.tables.sales), 0)
-            self._original_days.add(store_day_totals(stored), 0)
+            self._original_days.add(store_blocks(stored.withColumn("is_paid", F.lit(1))), 0)
 
     def plan(self, changes: DataFrame) -> DataFrame:
-        # For the totals, a deleted row is as good as an unpaid one.
-        is_paid = F.when(~F.col("deleted"), F.col("is_paid"))
-        return deciding_changes(changes).withColumn("is_paid", is_paid).select("recap_id", *_VALUES)
+        return changes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._changed_rows.upsert(batch, batch_id)
+        with cached(deciding_changes(batch)) as arrived:
+            self._changed_rows.upsert(self._newer_changes(arrived, batch_id), batch_id)
         revised = self._revised_days(materialize(self._shifts(batch_id), "shifts"), batch_id)
         self._changed_days.upsert(revised, batch_id, remove=F.col("old_trx") == F.col("new_trx"))
 
@@ -148,6 +149,17 @@ class SalesCorrections(StreamJob):
     def _id_part(self) -> Column:
         return F.pmod(divide_down(F.col("recap_id"), self.ids_per_part), F.lit(self.id_parts))
 
+    def _newer_changes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The changes that come later in the log than the stored one of their row."""
+        stored = self._changed_rows.read(before=batch_id, keys_of=arrived)
+        applied = stored.select("recap_id", F.col("change_id").alias("applied_id"))
+        # For the totals, a deleted row is as good as an unpaid one.
+        return (
+            arrived.join(applied, "recap_id", "left")
+            .where(F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id")))
+            .withColumn("is_paid", F.when(~F.col("deleted"), F.col("is_paid")))
+        )
+
     def _shifts(self, batch_id: int) -> DataFrame:
         """By how much the batch moves each store-day's total."""
         batch = self._changed_rows.rows_of(batch_id)
@@ -155,26 +167,27 @@ class SalesCorrections(StreamJob):
         originals = rows_matching(self._original_rows.read_parts_of(batch), batch, ["recap_id"])
 
         def signed(rows: DataFrame, shift: Column) -> DataFrame:
-            return paid_rows(rows).select(*_STORE_DAY, shift.alias("shift"))
+            return rows.select(*_STORE_DAY, shift.alias("shift"))
 
         trx = F.col("trx_count")
         return (
             signed(originals.join(changed_before, "recap_id", "left_anti"), -trx)
-            .union(signed(changed_before, -trx))
-            .union(signed(batch, trx))
+            .union(signed(paid_rows(changed_before), -trx))
+            .union(signed(paid_rows(batch), trx))
             .groupBy(*_STORE_DAY)
             .agg(F.sum("shift").alias("shift"))
             .where(F.col("shift") != 0)
         )
 
     def _revised_days(self, shifts: DataFrame, batch_id: int) -> DataFrame:
-        originals = rows_matching(self._original_days.read_parts_of(shifts), shifts, _STORE_DAY)
+        shifts = shifts.withColumn("block", block_start("trx_date"))
+        originals = rows_matching(self._original_days.read_parts_of(shifts), shifts, _STORE_BLOCK)
         so_far = self._changed_days.read(before=batch_id, keys_of=shifts)
         old, new = (is_good_day(F.col(name), self.settings) for name in ("old_trx", "new_trx"))
         return (
-            shifts.join(originals, _STORE_DAY, "left")
+            shifts.join(originals, _STORE_BLOCK, "left")
             .join(so_far.select(*_STORE_DAY, "new_trx"), _STORE_DAY, "left")
-            .withColumn("old_trx", zero_fill("trx"))
+            .withColumn("old_trx", zero_fill(value_on("trx_date")))
             .withColumn("new_trx", F.coalesce("new_trx", "old_trx") + F.col("shift"))
             .withColumn("flag_changed", old != new)
         )
