@@ -15,7 +15,7 @@ from tests.support.frames import frame, plan_of
 from tests.support.tables import day, sold, write_table
 from tillwatch import DEFAULT_SETTINGS, Settings, Tables
 from tillwatch.sources.ledger import Ledger
-from tillwatch.streaming import definitions
+from tillwatch.streaming import definitions, store_days
 from tillwatch.streaming.cohorts import CohortActivity, OnboardingFunnel, ReportHistory
 from tillwatch.streaming.feed_health import ArrivalMonitor, SalesCorrections
 from tillwatch.streaming.payments import NewMerchants, SalesAfterPayment, usage_after_payment
@@ -119,6 +119,31 @@ def test_late_rows_revise_a_daily_total_without_state_in_the_stream(spark, tmp_p
     assert "offsets" in saved and "state" not in saved
 
 
+def test_daily_totals_look_up_and_compare_only_the_days_with_late_rows(
+    spark, tmp_path, monkeypatch
+):
+    looked_up, compared = [], []
+    matching, latest = store_days.rows_matching, store_days._latest_revisions
+
+    def watched_matching(rows, wanted, keys):
+        looked_up.append(wanted.count())
+        return matching(rows, wanted, keys)
+
+    def watched_latest(revisions):
+        compared.append(revisions.count())
+        return latest(revisions)
+
+    monkeypatch.setattr(store_days, "rows_matching", watched_matching)
+    monkeypatch.setattr(store_days, "_latest_revisions", watched_latest)
+    stream = Harness(DailyTotals, Tables(spark), tmp_path)
+    stream.deliver(sold(1, "2023-03-01", [9] * 20))
+    stream.run()
+    stream.deliver(sold(1, "2023-03-21", [9] * 20) + sold(1, "2023-03-05", [-4]))
+    totals = stream.run().select("trx_count", "row_count", "flag_low_sales")
+    assert bag(totals) == {(9, 1, 0): 39, (5, 2, 1): 1}
+    assert looked_up == [0, 1] and compared[-1] == 2
+
+
 def test_late_rows_move_and_withdraw_an_activation(spark, tmp_path):
     stream = Harness(ActivationDates, Tables(spark), tmp_path)
     stream.deliver(sold(1, "2024-01-10", [9] * 5))
@@ -162,6 +187,16 @@ def test_a_replay_refuses_a_landing_folder_that_is_in_use(spark, small_dir, tmp_
         replay(stream.job(), str(stream.landing))
 
 
+@pytest.mark.parametrize("days, sizes", [(9, [3, 3, 3]), (1, [1, 0, 0]), (9, [9])])
+def test_a_replay_lands_one_delivery_at_a_time(make_tables, tmp_path, days, sizes):
+    tables = make_tables(sales_daily=sold(1, "2024-01-05", [9] * days))
+    stream, batches = Harness(DailyTotals, tables, tmp_path), []
+    job = stream.job()
+    job.process = lambda batch, _: batches.append(batch.count())
+    replay(job, str(stream.landing), len(sizes))
+    assert batches == sizes
+
+
 def test_a_withdrawn_activation_gives_way_to_one_months_later(spark, tmp_path):
     stream = Harness(ActivationDates, Tables(spark), tmp_path)
     stream.deliver(sold(1, "2023-03-01", [9] * 5) + sold(1, "2023-09-01", [9] * 5))

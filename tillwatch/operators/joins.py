@@ -80,7 +80,14 @@ def rows_possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[st
 
 
 def _passing_bit_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Discard most unwanted rows where they are read, for keys too many to broadcast.
+    """Discard most unwanted rows where they are read, for keys too many to broadcast."""
+    return split_by_bit_filter(rows, wanted, keys)[0]
+
+
+def split_by_bit_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be wanted, and those whose key is surely not. Neither is shuffled.
 
     The filter has one bit per key's hash, so the key columns need the same types on both sides.
     """
@@ -89,7 +96,8 @@ def _passing_bit_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str])
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    words = F.broadcast(words)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,8 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [line.rpartition("/")[2] for line in lines.split("\n") if line]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"cannot make the folder {path}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that does not exist yet."""
+    """Move a file or folder to a path that does not exist yet."""
     filesystem, location = _resolve(spark, source)
     if not filesystem.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")

@@ -76,6 +76,8 @@ class Ledger:
 
     def read_parts_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The parts to which some other rows would belong."""
+        if not self._folders(before):
+            return self._read([])
         parts = [part for (part,) in rows.select(self._part).distinct().collect()]
         return self.read(parts, before)
 

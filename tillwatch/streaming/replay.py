@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.sizing import shuffle_partitions
+from tillwatch.session import session_options
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
 from tillwatch.sources import filesystem
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, no_rows
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.job import StreamJob
 
@@ -21,6 +24,8 @@ ARRIVAL = {
     "roster_edits": "edited_at",
     "sales_changes": "changed_at",
 }
+# Small row groups let many tasks share a delivery that few tasks wrote.
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
@@ -36,6 +41,26 @@ def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFram
     return [rows.where(condition) for condition in conditions]
 
 
+def _stage(parts: list[DataFrame], folder: str) -> None:
+    """Write all deliveries in one job, since each may lie in only a few of the table's files."""
+    numbered = (part.withColumn("delivery", F.lit(n)) for n, part in enumerate(parts))
+    writer = reduce(lambda rows, more: rows.union(more), numbered).write.partitionBy("delivery")
+    # With a spare writer, Spark does not first sort the rows by delivery.
+    with session_options(parts[0].sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
+
+def _land(job: StreamJob, table: str, staged: str, delivery: int, landing_dir: str) -> None:
+    """Move one staged delivery into its feed. One without rows arrives as an empty file."""
+    source, feed = f"{staged}/{table}/delivery={delivery}", f"{landing_dir}/{table}"
+    names = filesystem.list_names(job.spark, source)
+    filesystem.make_folder(job.spark, feed)
+    for name in names:
+        filesystem.rename(job.spark, f"{source}/{name}", f"{feed}/{delivery}-{name}")
+    if not names:
+        no_rows(job.spark, job.tables.read(table).schema).write.mode("append").parquet(feed)
+
+
 def replay(job: StreamJob, landing_dir: str, deliveries: int = 3) -> None:
     """Land the stored feeds in arrival order, and let the job catch up after each delivery.
 
@@ -46,13 +71,13 @@ def replay(job: StreamJob, landing_dir: str, deliveries: int = 3) -> None:
         raise ValueError(
             f"{landing_dir} already holds files, and a replay would deliver rows twice"
         )
-    parts = {
-        table: split_by_arrival(job.tables.read(table), ARRIVAL[table], deliveries)
-        for table in job.feeds
-    }
+    staged = f"{landing_dir}/_staged-{uuid.uuid4().hex}"
+    for table in job.feeds:
+        parts = split_by_arrival(job.tables.read(table), ARRIVAL[table], deliveries)
+        _stage(parts, f"{staged}/{table}")
     for delivery in range(deliveries):
         for table in job.feeds:
-            parts[table][delivery].write.mode("append").parquet(f"{landing_dir}/{table}")
+            _land(job, table, staged, delivery, landing_dir)
         job.catch_up(landing_dir)
 
 

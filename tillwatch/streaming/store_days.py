@@ -16,7 +16,7 @@ from tillwatch.operators.day_blocks import (
     sum_blocks,
     unpack_days,
 )
-from tillwatch.operators.joins import rows_matching
+from tillwatch.operators.joins import rows_matching, split_by_bit_filter
 from tillwatch.operators.timelines import number_runs
 from tillwatch.plans.core.sales import paid_rows, selling_rows, store_blocks, store_day_totals
 from tillwatch.settings import DEFAULT_SETTINGS, Settings
@@ -34,6 +34,7 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
         F.sum("trx_count").alias("trx_count"),
         F.sum("row_count").alias("row_count"),
         F.max("last_loaded_at").alias("last_loaded_at"),
+        F.bool_and("is_first").alias("is_first"),
     )
 
 
@@ -43,21 +44,23 @@ def _latest_revisions(revisions: DataFrame) -> DataFrame:
         F.max_by("trx_count", "row_count").alias("trx_count"),
         F.max("row_count").alias("row_count"),
         F.max("last_loaded_at").alias("last_loaded_at"),
+        F.lit(True).alias("is_first"),
     )
 
 
 class DailyTotals(StreamJob):
     """Each store's paid total and low-sales flag per day. A late row revises its day.
 
-    The table is the only state. A batch looks up its store-days in the parts of its own dates and
-    upserts their revised rows. The rows that these replace go when their part is next merged.
+    The table is the only state. A batch looks up those of its store-days whose date is already
+    stored, and upserts its new and revised rows. The rows that these replace go when their part is
+    next merged. A store-day's first row is marked, so a reader compares only the revised ones.
     """
 
     @cached_property
     def _totals(self) -> Ledger:
         schema = (
             "store_id bigint, trx_date date, trx_count bigint, row_count bigint, "
-            "last_loaded_at timestamp_ntz"
+            "last_loaded_at timestamp_ntz, is_first boolean"
         )
         part = block_number("trx_date")
         return Ledger(self.spark, f"{self.folder}/totals", schema, part, _latest_revisions)
@@ -68,16 +71,24 @@ class DailyTotals(StreamJob):
             "trx_count",
             F.lit(1).alias("row_count"),
             F.col("loaded_at").alias("last_loaded_at"),
+            F.lit(True).alias("is_first"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_add_up_days(batch)) as arrived:
-            parts = self._totals.read_parts_of(arrived, before=batch_id)
-            stored = _latest_revisions(rows_matching(parts, arrived, _STORE_DAY))
-            self._totals.add(_add_up_days(stored.unionByName(arrived)), batch_id)
+        parts = self._totals.read_parts_of(batch, before=batch_id)
+        stored_dates = F.broadcast(parts.select("trx_date").distinct())
+        late_rows = batch.join(stored_dates, "trx_date", "left_semi")
+        with cached(late_rows.select(_STORE_DAY).distinct()) as late:
+            # Cached keys are compressed, so Spark would broadcast millions of them.
+            stored = _latest_revisions(rows_matching(parts, late.hint("merge"), _STORE_DAY))
+            rows = stored.withColumn("is_first", F.lit(False)).unionByName(batch)
+            self._totals.add(_add_up_days(rows), batch_id)
 
     def read(self) -> DataFrame:
-        totals = _latest_revisions(self._totals.read(self._totals.parts()))
+        rows = self._totals.read(self._totals.parts())
+        revisions = rows.where(~F.col("is_first").eqNullSafe(True))
+        revised, untouched = split_by_bit_filter(rows, revisions, _STORE_DAY)
+        totals = _latest_revisions(revised).unionByName(untouched).drop("is_first")
         is_low = low_sales_flag(F.col("trx_count"), self.settings)
         return totals.withColumn("flag_low_sales", is_low)
 
